@@ -1,0 +1,129 @@
+"""A keyed Parquet table that takes changes exactly once, at a cost that follows the changes."""
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+
+from riskloom.operators.keyed import first_per_key, key_set
+from riskloom.sources import files
+
+COMPACT_AFTER = 16
+DELETED = "_deleted"
+
+
+class _Commit(NamedTuple):
+    sequence: int
+    kind: str
+    delivery: str
+
+    @property
+    def name(self) -> str:
+        return f"{self.sequence:010d}.{self.kind}.{self.delivery}"
+
+
+class UpsertTable:
+    """One current row per key, written by a single job in named deliveries.
+
+    A delivery is written to a folder of its own and counts once its marker exists in ``commits``.
+    So a stop halfway changes nothing that a reader sees, and a delivery that comes again is
+    skipped. Of several rows for a key, the greatest in the ``recency`` columns wins, then the one
+    delivered last. Now and then the current rows are written out whole to keep reads short.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType,
+        keys: Sequence[str],
+        recency: Sequence[str] = (),
+        compact_after: int = COMPACT_AFTER,
+    ):
+        self.spark = spark
+        self.folder = folder
+        self.schema = schema
+        self.keys = list(keys)
+        self.recency = recency
+        self.compact_after = compact_after
+
+    def is_empty(self) -> bool:
+        """Whether no delivery has been applied yet."""
+        return not self._commits()
+
+    def has(self, delivery: str) -> bool:
+        """Whether the delivery has been applied."""
+        return any(commit.delivery == delivery for commit in self._commits())
+
+    def upsert(self, delivery: str, rows: DataFrame) -> None:
+        """Apply at most one row per key. A row whose ``_deleted`` column is true removes its key."""
+        if not delivery or "/" in delivery:
+            raise ValueError(f"a delivery's name must be usable as a file name: {delivery!r}")
+        if self.has(delivery):
+            return
+        self._commit("whole" if self.is_empty() else "changes", delivery, rows)
+        if len(self._live()) > self.compact_after:
+            self._commit("whole", delivery, self.read())
+
+    def read(self) -> DataFrame:
+        """The current rows. Only those whose key changed since the last whole copy are shuffled."""
+        live = self._live()
+        whole = self._scan(live[:1])
+        if len(live) <= 1:
+            return self._visible(whole)
+        changes = self._scan(live[1:])
+        changed = key_set(changes, *self.keys)
+        contested = whole.join(changed, self.keys, "left_semi").unionByName(changes)
+        untouched = whole.join(changed, self.keys, "left_anti")
+        return self._visible(untouched.unionByName(self._newest(contested)))
+
+    def delivered(self, delivery: str) -> DataFrame:
+        """The rows that one delivery brought, whether or not they are still current."""
+        commits = [commit for commit in self._commits() if commit.delivery == delivery]
+        return self._visible(self._scan(commits[:1]))
+
+    def look_up(self, wanted: DataFrame, before: str | None = None) -> DataFrame:
+        """The rows that match ``wanted`` in some or all key columns, now or before a delivery."""
+        versions = self._scan(self._live(before)).join(wanted, wanted.columns, "left_semi")
+        return self._visible(self._newest(versions))
+
+    def having(self, wanted: DataFrame) -> DataFrame:
+        """The current rows that match a row of ``wanted`` in its columns, which need not be keys."""
+        ever_matched = self._scan(self._live()).join(wanted, wanted.columns, "left_semi")
+        current = self.look_up(key_set(ever_matched, *self.keys))
+        return current.join(wanted, wanted.columns, "left_semi")
+
+    def _commits(self) -> list[_Commit]:
+        names = files.list_names(self.spark, files.join(self.folder, "commits"))
+        parts = (name.split(".", 2) for name in names if name[0].isdigit())
+        return [_Commit(int(sequence), kind, delivery) for sequence, kind, delivery in parts]
+
+    def _live(self, before: str | None = None) -> list[_Commit]:
+        """The last whole copy and the changes after it."""
+        live = []
+        for commit in self._commits():
+            if commit.delivery == before:
+                break
+            live = [commit] if commit.kind == "whole" else [*live, commit]
+        return live
+
+    def _commit(self, kind: str, delivery: str, rows: DataFrame) -> None:
+        commit = _Commit(len(self._commits()), kind, delivery)
+        deleted = DELETED if DELETED in rows.columns else f"false AS {DELETED}"
+        stamped = rows.selectExpr(*self.schema.names, f"{commit.sequence}L AS _sequence", deleted)
+        stamped.write.mode("overwrite").parquet(files.join(self.folder, "rows", commit.name))
+        files.write_text(self.spark, files.join(self.folder, "commits", commit.name), "")
+
+    def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
+        stamps = [StructField("_sequence", LongType()), StructField(DELETED, BooleanType())]
+        paths = [files.join(self.folder, "rows", commit.name) for commit in commits]
+        return self.spark.read.schema(StructType([*self.schema, *stamps])).parquet(*paths)
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        order = [F.desc(name) for name in (*self.recency, "_sequence")]
+        return first_per_key(versions, self.keys, order)
+
+    def _visible(self, rows: DataFrame) -> DataFrame:
+        return rows.where(f"NOT {DELETED}").selectExpr(*self.schema.names)
