@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from riskloom.features.history import history_features
 from riskloom.functions.cleaning import cleaning_rules
-from riskloom.functions.columns import derive
+from riskloom.functions.columns import select_list
 from riskloom.functions.expressions import floored_ratio, indicator, named, row_mean, row_sum
 from riskloom.operators.keyed import union_all
 from riskloom.sources.schemas import APPLICANT
@@ -75,9 +75,11 @@ def attach_history(applications: DataFrame, history: Iterable[DataFrame]) -> Dat
     The rollups arrive partitioned by applicant and are first lined up on the bare ids. That way
     the wide application rows go through one join instead of one for each source.
     """
-    joined = applications.join(_line_up(applications, history), APPLICANT, "left")
-    cleaned = derive(joined, cleaning_rules(applications.schema))
-    return cleaned.selectExpr("*", *named(_FLAGS | CROSS_TABLE_FEATURES))
+    lined_up = _line_up(applications, history)
+    joined = applications.join(lined_up, APPLICANT, "left")
+    cleaned = select_list(applications, cleaning_rules(applications.schema))
+    flat = joined.selectExpr(*cleaned, *_unpacked(lined_up))
+    return flat.selectExpr("*", *named(_FLAGS | CROSS_TABLE_FEATURES))
 
 
 def applicant_features(sources: Tables) -> DataFrame:
@@ -88,11 +90,18 @@ def applicant_features(sources: Tables) -> DataFrame:
 def combined_history(sources: Tables) -> DataFrame:
     """All history features in one table, with a row for everyone whom any source knows."""
     history = history_features(sources).values()
-    return _line_up(union_all(features.select(APPLICANT) for features in history), history)
+    lined_up = _line_up(union_all(features.select(APPLICANT) for features in history), history)
+    return lined_up.selectExpr(APPLICANT, *_unpacked(lined_up))
 
 
 def _line_up(applicants: DataFrame, history: Iterable[DataFrame]) -> DataFrame:
+    """The ids, and a struct per source: joins copy that in one piece instead of field by field."""
     lined_up = applicants.select(APPLICANT).distinct()
-    for features in history:
-        lined_up = lined_up.join(features, APPLICANT, "left")
+    for number, features in enumerate(history):
+        packed = features.selectExpr(APPLICANT, f"struct(* EXCEPT ({APPLICANT})) AS source_{number}")
+        lined_up = lined_up.join(packed, APPLICANT, "left")
     return lined_up
+
+
+def _unpacked(lined_up: DataFrame) -> list[str]:
+    return [f"{source}.*" for source in lined_up.columns if source != APPLICANT]

@@ -30,14 +30,14 @@ def _of_type(table: DataFrame, kind: type, without: Collection[str]) -> list[str
 
 
 def derive(table: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
-    """Add or replace columns in a single projection; replaced columns keep their place."""
+    """Add or replace columns in a single projection."""
+    return table.selectExpr(*select_list(table, expressions))
+
+
+def select_list(table: DataFrame, expressions: Mapping[str, str]) -> list[str]:
+    """The table's columns, with the named expressions in place of theirs or else after them."""
     unchanged = {name: quoted(name) for name in table.columns}
-    return table.selectExpr(
-        *(
-            f"{expression} AS {quoted(name)}" if name in expressions else expression
-            for name, expression in (unchanged | dict(expressions)).items()
-        )
-    )
+    return list((unchanged | dict(zip(expressions, named(expressions)))).values())
 
 
 def aggregate(table: DataFrame, keys: Sequence[str], expressions: Mapping[str, str]) -> DataFrame:

@@ -4,11 +4,16 @@ Cells are produced and partly aggregated inside one stage; they are never stored
 """
 
 from collections.abc import Iterable, Mapping, Sequence
+from itertools import batched
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskloom.functions.columns import aggregate
 from riskloom.functions.expressions import array_of, literal, named
+from riskloom.operators.keyed import union_all
+
+COLUMNS_PER_SCAN = 32
 
 
 def melt(table: DataFrame, values: Iterable[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -19,6 +24,24 @@ def melt(table: DataFrame, values: Iterable[str], keep: Sequence[str] = ()) -> D
     return packed.selectExpr(*keep, "posexplode_outer(cells) AS (position, value)")
 
 
+def melt_stored(table: DataFrame, values: Iterable[str], keep: Sequence[str] = ()) -> DataFrame:
+    """``melt`` for a table that comes straight from columnar files, a few columns per scan.
+
+    Each column is still read once, but narrow scans stay vectorised and run side by side.
+    """
+    groups = list(batched(values, COLUMNS_PER_SCAN)) or [()]
+    return numbered_on((melt(table, group, keep), len(group)) for group in groups)
+
+
+def numbered_on(parts: Iterable[tuple[DataFrame, int]]) -> DataFrame:
+    """Several melts, each given with its number of columns, as one with consecutive positions."""
+    renumbered, start = [], 0
+    for cells, width in parts:
+        renumbered.append(cells.withColumn("position", F.expr(f"position + {start}")))
+        start += width
+    return union_all(renumbered)
+
+
 def at_position(constants: Iterable[str | float | None], position: str = "position") -> str:
     """SQL for the constant that belongs to a melted column, such as its name."""
     listed = [literal(constant) for constant in constants]

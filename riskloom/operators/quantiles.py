@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.columns import aggregate
 from riskloom.functions.expressions import array_of, as_double, literal
-from riskloom.operators.melt import at_position, melt
+from riskloom.operators.melt import melt, melt_stored, per_position
 from riskloom.sources.tables import literal_table
 
 FIRST_PASS_BUCKETS_PER_OCTAVE = 32
@@ -44,7 +44,8 @@ def order_statistics(
     """For each expression in ``values``, its non-null values at the given ranks, counted from 0.
 
     The values must all be doubles or all be bigints. Ranks are SQL expressions over ``n``, the
-    number of non-null values. Only one row per column and rank is ever collected.
+    number of non-null values. The table is read once per pass, so it should be a stored one.
+    Only one row per column and rank is ever collected.
     """
     found = [OrderStatistics(0, [None] * len(ranks)) for _ in values]
     brackets = _first_pass(table, values, ranks) if values else []
@@ -65,7 +66,7 @@ def order_statistics(
 
 def _first_pass(table: DataFrame, values: Sequence[str], ranks: Sequence[str]) -> list[Row]:
     bucket = magnitude_bucket("value", FIRST_PASS_BUCKETS_PER_OCTAVE)
-    cells = melt(table, values).where("value IS NOT NULL")
+    cells = melt_stored(table, values).where("value IS NOT NULL")
     buckets = _count_buckets(cells.selectExpr("position AS span", f"{bucket} AS bucket", "value"))
     wanted = array_of(f"bigint({rank})" for rank in ranks)
     return _brackets(buckets.selectExpr("*", "span AS source", f"posexplode({wanted}) AS (slot, rank)"))
@@ -74,7 +75,7 @@ def _first_pass(table: DataFrame, values: Sequence[str], ranks: Sequence[str]) -
 def _narrow(table: DataFrame, values: Sequence[str], brackets: Sequence[Row]) -> list[Row]:
     spark = table.sparkSession
     sources = sorted({bracket.source for bracket in brackets})
-    cells = melt(table, (values[source] for source in sources))
+    cells = melt_stored(table, (values[source] for source in sources))
     kind = dict(cells.dtypes)["value"]
     # Neighbouring ranks usually share a bucket; it is then split only once.
     spans, wanted = {}, []
@@ -130,17 +131,11 @@ def approximate_quantiles(
     """One row ``(column_name, n_values, *levels)`` per column, from one pass of mergeable sketches.
 
     Each estimate is a value of the column whose rank is off by at most ``rank_error * n_values``.
+    Beyond 128 columns in one call Spark sorts the cells instead of hashing them, which is slower.
     """
     wanted = array_of(map(literal, levels.values()))
-    sketches = (
-        f"named_struct('n', count({value}), "
-        f"'at', percentile_approx({value}, {wanted}, {round(2 / rank_error)}))"
-        for value in map(as_double, columns)
-    )
-    # The sketches sit side by side in one ungrouped aggregate. Grouping melted cells instead would
-    # make Spark sort them all once there are more than 128 columns.
-    return melt(table, sketches).selectExpr(
-        f"{at_position(columns)} AS column_name",
-        "value.n AS n_values",
-        *(f"value.at[{place}] AS {name}" for place, name in enumerate(levels)),
-    )
+    sketch = f"percentile_approx(value, {wanted}, {round(2 / rank_error)})"
+    estimates = {name: f"{sketch}[{place}]" for place, name in enumerate(levels)}
+    cells = melt(table, map(as_double, columns)).where("value IS NOT NULL")
+    described = per_position(cells, {"column_name": columns}, estimates)
+    return described.selectExpr("column_name", "n_rows AS n_values", *levels)

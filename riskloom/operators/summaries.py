@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from riskloom.functions.columns import aggregate, numeric_columns, text_columns
 from riskloom.functions.expressions import as_double, clipped, indicator, quoted
-from riskloom.operators.melt import at_position, melt, per_position
+from riskloom.operators.melt import at_position, melt, melt_stored, per_position
 
 NUMERIC, CATEGORICAL = "numeric", "categorical"
 
@@ -25,7 +25,10 @@ _STATISTICS = {
 
 
 def column_summary(
-    table: DataFrame, target: str | None = None, columns: Sequence[str] | None = None
+    table: DataFrame,
+    target: str | None = None,
+    columns: Sequence[str] | None = None,
+    stored: bool = True,
 ) -> DataFrame:
     """One row per column: its name, position, kind, row count and the statistics below.
 
@@ -35,7 +38,8 @@ def column_summary(
     (``mean_target0/1``) and the share of zeros (``zero_share_target0/1``) in each class, the mean
     target at the values 0 and 1 (``rate_at_0/1``) and the signed correlation ``target_corr``.
 
-    The result is lazy, so statistics that a caller does not select are never computed.
+    The result is lazy, so statistics that a caller does not select are never computed. Pass
+    ``stored=False`` if the table is a costly plan that must not be evaluated more than once.
     """
     columns = table.columns if columns is None else columns
     numeric = set(numeric_columns(table))
@@ -47,9 +51,8 @@ def column_summary(
         "column_name": columns,
         "kind": [NUMERIC if name in numeric else CATEGORICAL for name in columns],
     }
-    if target is None:
-        return per_position(melt(table, values), labels, _STATISTICS)
-    return per_position(melt(table, values, [target]), labels, _STATISTICS | _against(target))
+    cells = (melt_stored if stored else melt)(table, values, [target] if target else [])
+    return per_position(cells, labels, _STATISTICS | (_against(target) if target else {}))
 
 
 def _against(target: str) -> dict[str, str]:

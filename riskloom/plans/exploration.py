@@ -17,6 +17,7 @@ from riskloom.functions.columns import aggregate, derive, numeric_columns, text_
 from riskloom.operators.correlation import pairwise_correlations
 from riskloom.operators.keyed import union_all
 from riskloom.operators.summaries import category_counts, column_summary
+from riskloom.plans.digest import EXPLORATION_SECTIONS, write_digest
 from riskloom.plans.feature_table import FEATURE_TABLE
 from riskloom.profiling import (
     audits,
@@ -31,7 +32,7 @@ from riskloom.profiling import (
 from riskloom.session import concurrently
 from riskloom.sources.schemas import APPLICANT, TARGET
 from riskloom.sources.scratch import materialize
-from riskloom.sources.tables import Tables, checked_sources, read_table, write_table
+from riskloom.sources.tables import Tables, checked_source, checked_sources, read_table, write_table
 
 DROP_LISTS = ("application_drop_list", "joined_drop_list")
 
@@ -40,8 +41,7 @@ log = logging.getLogger(__name__)
 
 def run_application_profile(spark: SparkSession, input_dir: str, output_dir: str) -> Tables:
     """Write the findings about the application table alone."""
-    (applications,) = checked_sources(spark, input_dir, ["application_train"]).values()
-    return profile_applications(applications, output_dir)
+    return profile_applications(checked_source(spark, input_dir, "application_train"), output_dir)
 
 
 def run_joined_profile(spark: SparkSession, input_dir: str, output_dir: str) -> Tables:
@@ -52,7 +52,7 @@ def run_joined_profile(spark: SparkSession, input_dir: str, output_dir: str) ->
 
 
 def run_exploration(spark: SparkSession, input_dir: str, output_dir: str) -> Tables:
-    """Write the feature table, both sets of findings and, last, their ``headline`` figures."""
+    """Write the feature table, both sets of findings, their ``headline`` figures and a digest."""
     sources = checked_sources(spark, input_dir)
     applications = sources["application_train"]
 
@@ -64,7 +64,9 @@ def run_exploration(spark: SparkSession, input_dir: str, output_dir: str) -> Tab
         spark, partial(profile_applications, applications, output_dir), explore_joined
     )
     findings = alone | joined
-    return findings | {"headline": write_table(_headline(findings), output_dir, "headline")}
+    findings["headline"] = write_table(_headline(findings), output_dir, "headline")
+    write_digest(spark, "Exploration", EXPLORATION_SECTIONS, findings, output_dir)
+    return findings
 
 
 def read_drop_lists(spark: SparkSession, report_dir: str) -> list[str]:

@@ -8,7 +8,7 @@ from riskloom.sources.csv_files import read_csv_sources
 from riskloom.sources.csv_lines import parse_csv_lines
 from riskloom.sources.schemas import SCHEMAS
 from riskloom.sources.scratch import materialize
-from riskloom.sources.tables import Tables, checked_sources, write_tables
+from riskloom.sources.tables import Tables, checked_source, write_tables
 
 ACCEPTED, QUARANTINE = "accepted_applications", "quarantined_lines"
 
@@ -23,7 +23,7 @@ def run_csv_load(
 
 def run_branch_ingestion(spark: SparkSession, input_dir: str, output_dir: str) -> Tables:
     """Write the branches' earlier applications as a cleaned table, and broken lines beside it."""
-    (lines,) = checked_sources(spark, input_dir, ["previous_csv_lines"]).values()
+    lines = checked_source(spark, input_dir, "previous_csv_lines")
     parsed = materialize(parse_branch_lines(lines))
     accepted = parsed.where("reject_reason IS NULL")
     rejected = parsed.where("reject_reason IS NOT NULL")

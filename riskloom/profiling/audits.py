@@ -1,6 +1,7 @@
 """Audits of the source tables themselves: grain, repeats, dirt and distinct values."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import IntegralType, StringType, StructField
@@ -8,14 +9,15 @@ from pyspark.sql.types import IntegralType, StringType, StructField
 from riskloom.features.application import distinct_forms
 from riskloom.functions.cleaning import MISSING_DAYS, MISSING_TEXTS, is_day_offset, is_floating
 from riskloom.functions.columns import aggregate
-from riskloom.functions.expressions import is_any_of, quoted
+from riskloom.functions.expressions import array_of, is_any_of, named, quoted
 from riskloom.operators.keyed import union_all
-from riskloom.operators.melt import melt, per_position
+from riskloom.operators.melt import at_position, melt, numbered_on, per_position
 from riskloom.sources.schemas import APPLICANT, NATURAL_KEYS, SUBMISSION
 from riskloom.sources.tables import Tables
 
 # 2**14 registers give a standard error of 0.8%.
 SKETCH_LOG_SIZE = 14
+SKETCH_MERGE_GROUPS = 256
 
 _DEFECTS = ("n_null", "n_nan", "n_sentinel", "n_placeholder", "n_negative_days")
 
@@ -50,61 +52,61 @@ def repeated_applicant_forms(intake: DataFrame) -> DataFrame:
 
 def cleaning_audit(tables: Tables) -> DataFrame:
     """Per raw column: how many values cleaning will make null, for which reason, or flip in sign."""
-    counts = {name: f"count_if(value = {code})" for code, name in enumerate(_DEFECTS)}
-    return _per_column(tables, _cells(tables, _defect), counts).selectExpr(
-        "table_name",
-        "column_name",
-        "n_rows",
-        *counts,
-        "n_null + n_nan + n_sentinel + n_placeholder AS n_missing",
-    )
+    counted = numbered_on((melt(t, map(_defects, t.schema)), len(t.columns)) for t in tables.values())
+    names = {label: at_position(_labels(tables)[label]) for label in ("table_name", "column_name")}
+    missing = "n_null + n_nan + n_sentinel + n_placeholder AS n_missing"
+    return counted.selectExpr(*named(names), "value.*").selectExpr("*", missing)
 
 
 def approximate_distinct_counts(tables: Tables) -> DataFrame:
     """Per column: its non-null values, and an estimate of the distinct ones from a 16 KB sketch."""
-    estimate = f"hll_sketch_estimate(hll_sketch_agg(value, {SKETCH_LOG_SIZE}))"
-    counts = {"n_values": "count(value)", "approx_distinct": f"least({estimate}, count(value))"}
-    described = _per_column(tables, _cells(tables, _fingerprint), counts)
-    return described.select("table_name", "column_name", *counts)
+    sketches = numbered_on((_sketches(table), len(table.columns)) for table in tables.values())
+    n_values = "coalesce(sum(value.n), 0)"
+    estimate = "hll_sketch_estimate(hll_union_agg(value.sketch))"
+    counts = {"n_values": n_values, "approx_distinct": f"least({estimate}, {n_values})"}
+    return per_position(sketches, _labels(tables), counts).select("table_name", "column_name", *counts)
 
 
 def describe_tables(tables: Tables) -> DataFrame:
     """Per column: its place and type, and the exact numbers of rows, nulls and distinct values."""
-    cells = _cells(tables, _typed_slots).select("position", "value.*")
-    per_value = aggregate(cells, cells.columns, {"n": "count(*)"})
-    is_null = "whole IS NULL AND fractional IS NULL AND other IS NULL"
+    cells_by_type, start = defaultdict(list), 0
+    for table in tables.values():
+        for kind in dict.fromkeys(map(_lossless_type, table.schema)):
+            alike = {
+                position: f"CAST({quoted(field.name)} AS {kind})"
+                for position, field in enumerate(table.schema, start)
+                if _lossless_type(field) == kind
+            }
+            cells = melt(table, alike.values())
+            cells_by_type[kind].append(cells.selectExpr(f"int({at_position(alike)}) AS position", "value"))
+        start += len(table.columns)
+    per_value = union_all(
+        aggregate(union_all(cells), ["position", "value"], {"n": "count(*)"}).selectExpr(
+            "position", "value IS NULL AS is_null", "n"
+        )
+        for cells in cells_by_type.values()
+    )
     counts = {
         "n_rows": "coalesce(sum(n), 0)",
-        "n_null": f"coalesce(sum(IF({is_null}, n, 0)), 0)",
-        "n_distinct": f"count_if(NOT ({is_null}))",
+        "n_null": "coalesce(sum(IF(is_null, n, 0)), 0)",
+        "n_distinct": "count_if(NOT is_null)",
     }
-    described = _per_column(tables, per_value, counts)
-    return described.selectExpr(
+    return per_position(per_value, _labels(tables), counts).selectExpr(
         "table_name", "column_name", "int(column_no) AS column_no", "data_type", *counts
     )
 
 
-def _cells(tables: Tables, value_of: Callable[[StructField], str]) -> DataFrame:
-    """The cells of all tables, with positions counted on from one table to the next."""
-    melted, start = [], 0
-    for table in tables.values():
-        cells = melt(table, map(value_of, table.schema))
-        melted.append(cells.selectExpr(f"position + {start} AS position", "value"))
-        start += len(table.columns)
-    return union_all(melted)
-
-
-def _per_column(tables: Tables, cells: DataFrame, statistics: Mapping[str, str]) -> DataFrame:
+def _labels(tables: Tables) -> dict[str, Sequence]:
+    """What there is to know about each column, numbered on from one table to the next."""
     columns = [
         (name, column, number, kind)
         for name, table in tables.items()
         for number, (column, kind) in enumerate(table.dtypes, 1)
     ]
-    labels = dict(zip(("table_name", "column_name", "column_no", "data_type"), zip(*columns)))
-    return per_position(cells, labels, statistics)
+    return dict(zip(("table_name", "column_name", "column_no", "data_type"), zip(*columns)))
 
 
-def _defect(field: StructField) -> str:
+def _defects(field: StructField) -> str:
     value = quoted(field.name)
     tests = {"n_null": f"{value} IS NULL"}
     if is_floating(field):
@@ -113,22 +115,23 @@ def _defect(field: StructField) -> str:
         tests["n_placeholder"] = is_any_of(value, MISSING_TEXTS)
     elif is_day_offset(field):
         tests |= {"n_sentinel": f"{value} = {MISSING_DAYS}", "n_negative_days": f"{value} < 0"}
-    branches = (f"WHEN {test} THEN {_DEFECTS.index(name)}" for name, test in tests.items())
-    return f"CASE {' '.join(branches)} END"
+    counts = {name: f"count_if({tests[name]})" if name in tests else "0L" for name in _DEFECTS}
+    return f"struct(count(*) AS n_rows, {', '.join(named(counts))})"
 
 
-def _fingerprint(field: StructField) -> str:
-    return f"IF({quoted(field.name)} IS NULL, NULL, xxhash64({quoted(field.name)}))"
+def _sketches(table: DataFrame) -> DataFrame:
+    """Cells of a count and a sketch, for each of a few shares of the table's partitions."""
+    per_column = array_of(
+        f"struct(count({value}) AS n, "
+        f"hll_sketch_agg(nvl2({value}, xxhash64({value}), NULL), {SKETCH_LOG_SIZE}) AS sketch)"
+        for value in map(quoted, table.columns)
+    )
+    shared = table.selectExpr("*", f"spark_partition_id() % {SKETCH_MERGE_GROUPS} AS _share")
+    sketches = aggregate(shared, ["_share"], {"sketches": per_column})
+    return sketches.selectExpr("posexplode_outer(sketches) AS (position, value)")
 
 
-def _typed_slots(field: StructField) -> str:
-    """A value in the one of three slots that holds it without loss."""
-    slots = {"whole": "bigint", "fractional": "double", "other": "string"}
-    own = "fractional" if is_floating(field) else "other"
+def _lossless_type(field: StructField) -> str:
     if isinstance(field.dataType, IntegralType):
-        own = "whole"
-    filled = (
-        f"{cast}({quoted(field.name) if slot == own else 'NULL'}) AS {slot}"
-        for slot, cast in slots.items()
-    )
-    return f"struct({', '.join(filled)})"
+        return "BIGINT"
+    return "DOUBLE" if is_floating(field) else "STRING"

@@ -1,11 +1,14 @@
 """Checks of and findings about the joined feature table."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.features.applicant import CROSS_TABLE_COMPONENTS, HISTORY_FLAGS
 from riskloom.features.application import with_engineered_features
 from riskloom.functions.columns import numeric_columns
 from riskloom.operators.correlation import pairwise_correlations
+from riskloom.operators.keyed import union_all
 from riskloom.operators.quantiles import approximate_quantiles
 from riskloom.operators.summaries import column_summary
 from riskloom.plans.exploration import feature_correlations, run_exploration, run_joined_profile
@@ -22,7 +25,7 @@ QUANTILE_RANK_ERROR = 0.001
 
 def column_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kind, naming family and source of every column, marking numbers that are really categories."""
-    return structure.column_inventory(column_summary(joined_features(spark, data_dir)))
+    return structure.column_inventory(_summary(joined_features(spark, data_dir)))
 
 
 def missingness_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +40,7 @@ def feature_range_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_flag_signal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether having no record in a history source predicts default."""
-    summary = column_summary(joined_features(spark, data_dir), TARGET, list(HISTORY_FLAGS))
+    summary = _summary(joined_features(spark, data_dir), HISTORY_FLAGS)
     return signal.history_flag_signal(summary)
 
 
@@ -48,7 +51,8 @@ def no_history_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def joined_target_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """All features ranked by their correlation with default, with their source."""
-    summary = signal.numeric_summary(joined_features(spark, data_dir))
+    features = joined_features(spark, data_dir)
+    summary = _summary(features, numeric_columns(features))
     return ranking.ranking_by_source(ranking.strengths_from_summary(summary))
 
 
@@ -61,13 +65,13 @@ def history_separation_top20(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 history features whose class means differ most, beside their correlation rank."""
     features = joined_features(spark, data_dir)
     history = numeric_columns(features, without=APPLICATION_COLUMNS)
-    return ranking.history_separation(materialize(column_summary(features, TARGET, history)))
+    return ranking.history_separation(materialize(_summary(features, history)))
 
 
 def cross_features_vs_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each cross-table or trend feature adds signal to what it is made from."""
     compared = ranking.columns_compared(CROSS_TABLE_COMPONENTS)
-    summary = column_summary(joined_features(spark, data_dir), TARGET, compared)
+    summary = _summary(joined_features(spark, data_dir), compared)
     return ranking.cross_table_verdicts(ranking.strengths_from_summary(summary))
 
 
@@ -111,8 +115,10 @@ def delinquency_correlation_grid(spark: SparkSession, data_dir: str) -> DataFram
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clipping bounds and the median of every feature, within a thousandth in rank."""
     features = joined_features(spark, data_dir)
-    columns = numeric_columns(features, without=[APPLICANT, TARGET])
-    quantiles = approximate_quantiles(features, columns, CLIPPING_LEVELS, QUANTILE_RANK_ERROR)
+    quantiles = union_all(
+        approximate_quantiles(features, side, CLIPPING_LEVELS, QUANTILE_RANK_ERROR)
+        for side in _sides(numeric_columns(features, without=[APPLICANT, TARGET]))
+    )
     return quantiles.withColumnRenamed("column_name", "feature")
 
 
@@ -141,3 +147,19 @@ def joined_profile_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def exploration_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the findings about applications and joined table, and return the headline figures."""
     return run_exploration(spark, data_dir, scratch_folder(spark, "exploration"))["headline"]
+
+
+def _sides(columns: Collection[str]) -> tuple[list[str], list[str]]:
+    """The application's own columns, and the others.
+
+    Described apart, the former need no join at all and the latter join nothing but the target, so
+    the wide application rows are never shuffled.
+    """
+    own = [name for name in columns if name in APPLICATION_COLUMNS]
+    return own, [name for name in columns if name not in own]
+
+
+def _summary(features: DataFrame, columns: Collection[str] | None = None) -> DataFrame:
+    own, history = _sides(columns or features.columns)
+    sides = ((own, True), (history, False))
+    return union_all(column_summary(features, TARGET, side, stored) for side, stored in sides if side)

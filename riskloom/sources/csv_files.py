@@ -22,10 +22,15 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# A file whose values may hold line breaks cannot be split, so exports are cut into many files.
+VALUES_PER_FILE = 1_000_000
+
 
 def write_csv(table: DataFrame, folder: str, name: str) -> None:
     """Export a table to a new CSV folder; nulls become empty fields."""
-    table.write.options(**DIALECT).csv(files.join(folder, f"{name}.csv"))
+    rows_per_file = VALUES_PER_FILE // len(table.columns)
+    writer = table.write.options(**DIALECT, maxRecordsPerFile=rows_per_file)
+    writer.csv(files.join(folder, f"{name}.csv"))
 
 
 def read_csv_sources(

@@ -26,6 +26,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 file."""
+    system, location = _locate(spark, path)
+    stream = system.create(location)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def publish_text(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a new small file so that readers see all of it or nothing.
 
     Raises ``FileExistsError`` rather than replacing a file.
@@ -33,13 +43,9 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     system, location = _locate(spark, path)
     if system.exists(location):
         raise FileExistsError(path)
-    _, draft = _locate(spark, join(posixpath.dirname(path), f"_draft-{uuid4().hex}"))
-    stream = system.create(draft, False)
-    try:
-        stream.write(text.encode())
-    finally:
-        stream.close()
-    if not system.rename(draft, location):
+    draft = join(posixpath.dirname(path), f"_draft-{uuid4().hex}")
+    write_text(spark, draft, text)
+    if not system.rename(_locate(spark, draft)[1], location):
         raise FileExistsError(path)
 
 

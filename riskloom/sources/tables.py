@@ -50,6 +50,11 @@ def checked_sources(
     return read_sources(spark, folder, names)
 
 
+def checked_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One source table, checked in the same way."""
+    return checked_sources(spark, folder, [name])[name]
+
+
 def _problems(spark: SparkSession, folder: str, name: str) -> list[str]:
     if not files.exists(spark, table_path(folder, name)):
         return [f"table {name} is missing"]

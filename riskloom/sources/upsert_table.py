@@ -93,7 +93,7 @@ class UpsertTable:
         """The current rows that match a row of ``wanted`` in its columns, which need not be keys."""
         ever_matched = self._scan(self._live()).join(wanted, wanted.columns, "left_semi")
         current = self.look_up(key_set(ever_matched, *self.keys))
-        return current.join(wanted, wanted.columns, "left_semi")
+        return current.join(wanted, wanted.columns, "left_semi").selectExpr(*self.schema.names)
 
     def _commits(self) -> list[_Commit]:
         names = files.list_names(self.spark, files.join(self.folder, "commits"))
@@ -114,7 +114,7 @@ class UpsertTable:
         deleted = DELETED if DELETED in rows.columns else f"false AS {DELETED}"
         stamped = rows.selectExpr(*self.schema.names, f"{commit.sequence}L AS _sequence", deleted)
         stamped.write.mode("overwrite").parquet(files.join(self.folder, "rows", commit.name))
-        files.write_text(self.spark, files.join(self.folder, "commits", commit.name), "")
+        files.publish_text(self.spark, files.join(self.folder, "commits", commit.name))
 
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
         stamps = [StructField("_sequence", LongType()), StructField(DELETED, BooleanType())]

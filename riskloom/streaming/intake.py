@@ -1,12 +1,12 @@
 """Jobs on the feed of incoming application forms.
 
-``history`` is a stored ``combined_history``. It is rolled up once before a stream starts, and each
+``history`` comes from ``stored_history``. It is rolled up once before a stream starts, and each
 batch only picks out its own applicants.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.features.applicant import attach_history
+from riskloom.features.applicant import attach_history, combined_history
 from riskloom.features.application import FORM_RECENCY, latest_forms
 from riskloom.functions.cleaning import clean
 from riskloom.functions.columns import aggregate
@@ -17,7 +17,9 @@ from riskloom.operators.melt import at_position
 from riskloom.operators.summaries import column_summary
 from riskloom.profiling.structure import NULL_DROP_PCT, NULL_PCT
 from riskloom.sources import files
-from riskloom.sources.schemas import APPLICANT, FORM_COLUMNS, SUBMISSION
+from riskloom.sources.schemas import APPLICANT, FORM_COLUMNS, HISTORY_TABLES, SUBMISSION
+from riskloom.sources.scratch import materialize
+from riskloom.sources.tables import checked_sources
 from riskloom.sources.upsert_table import UpsertTable
 from riskloom.streaming.runner import StreamJob
 
@@ -27,6 +29,11 @@ SECONDS_PER_DAY = 86_400
 _UTC_DAY = f"date_from_unix_date(int(floor(unix_seconds(submitted_at) / {SECONDS_PER_DAY})))"
 
 
+def stored_history(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Everyone's history features, computed from the six history tables and stored."""
+    return materialize(combined_history(checked_sources(spark, input_dir, HISTORY_TABLES)))
+
+
 def application_feature_stream(forms: DataFrame, history: DataFrame, output_dir: str) -> StreamJob:
     """Keep one feature row per applicant, made from their newest form.
 

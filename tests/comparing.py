@@ -4,6 +4,7 @@ import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -37,6 +38,12 @@ def rows_of(table: DataFrame) -> list[tuple]:
     return [tuple(row) for row in table.orderBy(*table.columns).collect()]
 
 
+def auc_by_pairs(labels, risks) -> float:
+    """ROC-AUC by comparing every defaulter with every repayer."""
+    labels, risks = np.asarray(labels), np.asarray(risks)
+    return float((np.sign(risks[labels == 1, None] - risks[labels == 0]).mean() + 1) / 2)
+
+
 def _sorted_rows(table: pa.Table) -> list[dict]:
     scalars = [field for field in table.schema if not pa.types.is_nested(field.type)]
     exact_first = sorted(scalars, key=lambda field: pa.types.is_floating(field.type))
