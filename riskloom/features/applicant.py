@@ -1,6 +1,6 @@
-"""The wide feature table: applications with their history, absence flags and cross-table features."""
+"""The wide feature table: applications with history, absence flags and cross-table features."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -9,7 +9,7 @@ from riskloom.functions.cleaning import cleaning_rules
 from riskloom.functions.columns import select_list
 from riskloom.functions.expressions import floored_ratio, indicator, named, row_mean, row_sum
 from riskloom.operators.keyed import union_all
-from riskloom.sources.schemas import APPLICANT
+from riskloom.sources.schemas import APPLICANT, TARGET
 from riskloom.sources.tables import Tables
 
 # Each absence flag, and the feature that is present exactly when its source knows the applicant.
@@ -30,6 +30,7 @@ _EVER_DELINQUENT = {
     "cc_any_dpd": indicator("cc_dpd_month_count > 0"),
     "inst_any_late": indicator("inst_late_count > 0"),
 }
+_REQUESTED_AMOUNTS = ("amt_credit", "amt_annuity")
 _INTERNAL_DELINQUENCY = row_mean(["pos_dpd_rate", "cc_dpd_rate", "inst_late_rate"])
 
 CROSS_TABLE_FEATURES = {
@@ -87,6 +88,13 @@ def applicant_features(sources: Tables) -> DataFrame:
     return attach_history(sources["application_train"], history_features(sources).values())
 
 
+def applicant_history(sources: Tables, keep: Sequence[str] = ()) -> DataFrame:
+    """The feature table without the form, but for the requested amounts and ``keep``."""
+    needed = (APPLICANT, TARGET, *_REQUESTED_AMOUNTS, *keep)
+    applications = sources["application_train"].select(*needed)
+    return attach_history(applications, history_features(sources).values())
+
+
 def combined_history(sources: Tables) -> DataFrame:
     """All history features in one table, with a row for everyone whom any source knows."""
     history = history_features(sources).values()
@@ -98,7 +106,7 @@ def _line_up(applicants: DataFrame, history: Iterable[DataFrame]) -> DataFrame:
     """The ids, and a struct per source: joins copy that in one piece instead of field by field."""
     lined_up = applicants.select(APPLICANT).distinct()
     for number, features in enumerate(history):
-        packed = features.selectExpr(APPLICANT, f"struct(* EXCEPT ({APPLICANT})) AS source_{number}")
+        packed = features.selectExpr(APPLICANT, f"struct(* EXCEPT ({APPLICANT})) AS source{number}")
         lined_up = lined_up.join(packed, APPLICANT, "left")
     return lined_up
 

@@ -42,6 +42,11 @@ def with_engineered_features(applications: DataFrame) -> DataFrame:
     return derive(applications, ENGINEERED_FEATURES)
 
 
+def with_score_mean(applications: DataFrame) -> DataFrame:
+    """Append just ``ext_source_mean``."""
+    return derive(applications, {"ext_source_mean": ENGINEERED_FEATURES["ext_source_mean"]})
+
+
 def distinct_forms(intake: DataFrame) -> DataFrame:
     """Each submitted form once, however often it was delivered."""
     return first_per_key(intake, [SUBMISSION], [SUBMISSION])

@@ -224,7 +224,7 @@ def credit_card_features(snapshots: DataFrame) -> DataFrame:
     return CREDIT_CARDS.apply(clean(snapshots))
 
 
-def history_features(sources: Tables) -> dict[str, DataFrame]:
+def history_features(sources: Tables) -> Tables:
     """The per-applicant features of every history table, by the table's name."""
     loan_history = bureau_loan_history(sources["bureau_balance"])
     return {

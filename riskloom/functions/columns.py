@@ -4,11 +4,16 @@ from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType
+from pyspark.sql.types import DataType, NumericType, StringType
 
 from riskloom.functions.expressions import array_of, as_double, named, quoted
 
 
+def all_columns(table: DataFrame, without: Collection[str] = ()) -> list[str]:
+    """Names of the columns, in table order."""
+    return _of_type(table, DataType, without)
+
+
 def numeric_columns(
     table: DataFrame, without: Collection[str] = (), prefix: str | tuple[str, ...] = ""
 ) -> list[str]:
@@ -31,6 +36,8 @@ def _of_type(table: DataFrame, kind: type, without: Collection[str]) -> list[str
 
 def derive(table: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
     """Add or replace columns in a single projection."""
+    if expressions.keys().isdisjoint(table.columns):
+        return table.selectExpr("*", *named(expressions))
     return table.selectExpr(*select_list(table, expressions))
 
 
@@ -45,8 +52,10 @@ def aggregate(table: DataFrame, keys: Sequence[str], expressions: Mapping[str, s
     return table.groupBy(*keys).agg(*map(F.expr, named(expressions)))
 
 
-def pack_values(table: DataFrame, leading: Sequence[str], trailing: Sequence[str] = ()) -> DataFrame:
-    """Fold all but the named columns into ``numeric_values`` and ``text_values``, in table order."""
+def pack_values(
+    table: DataFrame, leading: Sequence[str], trailing: Sequence[str] = ()
+) -> DataFrame:
+    """Fold all other columns into ``numeric_values`` and ``text_values``, in table order."""
     unpacked = {*leading, *trailing}
     arrays = {
         "numeric_values": array_of(map(as_double, numeric_columns(table, unpacked))),

@@ -1,4 +1,4 @@
-"""Turning categories into numbers. Encoders learn from the rows they are fitted on, and only those."""
+"""Turning categories into numbers. Encoders learn only from the rows they are fitted on."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -30,8 +30,10 @@ class OrdinalEncoder:
     def fit(cls, train: DataFrame, columns: Sequence[str]) -> "OrdinalEncoder":
         """Learn the codes of all the columns in one pass."""
         counts = category_counts(train.selectExpr(*named(_null_as_text(columns))))
-        numbered = running_totals(counts.selectExpr("*", "1 AS one"), "position", "category", ["one"])
-        entries = numbered.selectExpr("column_name", "category", "n_rows", "int(running_one - 1) AS code")
+        ones = counts.selectExpr("*", "1 AS one")
+        numbered = running_totals(ones, "position", "category", ["one"])
+        code = "int(running_one - 1) AS code"
+        entries = numbered.selectExpr("column_name", "category", "n_rows", code)
         return cls(columns, Codebook(materialize(entries)))
 
     def encode(self, table: DataFrame, row_key: Sequence[str]) -> DataFrame:
@@ -77,7 +79,7 @@ class TargetEncoder:
         return cls(columns, priors, Codebook(materialize(entries)))
 
     def encode(self, table: DataFrame, row_key: Sequence[str], fold: str = "NULL") -> DataFrame:
-        """Replace the categories by their encodings, leaving out each row's ``fold`` if it has one."""
+        """Replace the categories by their encodings, leaving out each row's ``fold``, if any."""
         coded = self.codebook.look_up(table, row_key, _null_apart(self.columns))
         return _replace(coded, {name: self._encoding(name, fold) for name in self.columns})
 

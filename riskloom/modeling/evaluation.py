@@ -29,6 +29,7 @@ AUC_BANDS = {"strong": 0.80, "good": 0.77, "moderate": 0.74}
 AUC_TOLERANCE = 0.0005
 RISK_BUCKETS_PER_OCTAVE = 1024
 
+_OUTCOMES = ((0, 0), (0, 1), (1, 0), (1, 1))
 _CLASS_SIZES = {"positives": f"count_if({TARGET} = 1)", "negatives": f"count_if({TARGET} = 0)"}
 _PAIRS = "double(sum(positives)) * sum(negatives)"
 _AREA = {
@@ -86,7 +87,8 @@ def bucketed_auc(scored: DataFrame, names: Sequence[str]) -> DataFrame:
     """
     bucket = magnitude_bucket("risk", RISK_BUCKETS_PER_OCTAVE)
     content = _CLASS_SIZES | {"is_mixed": "min(risk) < max(risk)"}
-    buckets = aggregate(scored.selectExpr("*", f"{bucket} AS bucket"), ["position", "bucket"], content)
+    bucketed = scored.selectExpr("*", f"{bucket} AS bucket")
+    buckets = aggregate(bucketed, ["position", "bucket"], content)
     riskiest_first = "PARTITION BY position ORDER BY bucket DESC ROWS UNBOUNDED PRECEDING"
     steps = buckets.selectExpr("*", f"sum(positives) OVER ({riskiest_first}) AS running_positives")
     error = {"max_error": f"try_divide(sum(IF(is_mixed, positives / 2 * negatives, 0)), {_PAIRS})"}
@@ -98,7 +100,8 @@ def approximate_auc(
 ) -> DataFrame:
     """``roc_auc`` within ``tolerance``. A score too bunched for the buckets is judged exactly."""
     estimates = materialize(bucketed_auc(scored, names))
-    too_rough = [row.position for row in estimates.where(f"max_error > {literal(tolerance)}").collect()]
+    beyond_tolerance = estimates.where(f"max_error > {literal(tolerance)}")
+    too_rough = [row.position for row in beyond_tolerance.collect()]
     estimates = estimates.drop("max_error")
     if not too_rough:
         return estimates
@@ -109,14 +112,14 @@ def approximate_auc(
 
 def confusion_counts(scored: DataFrame, names: Sequence[str]) -> DataFrame:
     """The four cells of each score's confusion matrix."""
-    cells = ", ".join(f"{actual}, {guess}, n_{actual}{guess}" for actual in (0, 1) for guess in (0, 1))
+    cells = ", ".join(f"{actual}, {guess}, n_{actual}{guess}" for actual, guess in _OUTCOMES)
     return _confusion(scored, names).selectExpr(
         "score_name", f"stack(4, {cells}) AS ({TARGET}, predicted, n_rows)"
     )
 
 
 def class_metrics(scored: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Support, precision, recall and F1 per class, and averaged by support. Undefined ones are 0."""
+    """Support, precision, recall and F1 per class and averaged by support; 0 where undefined."""
     classes = ", ".join(
         f"'{name}', n_{level}{level}, n_{level}0 + n_{level}1, n_0{level} + n_1{level}"
         for level, name in enumerate(CLASS_NAMES)
@@ -129,16 +132,17 @@ def class_metrics(scored: DataFrame, names: Sequence[str]) -> DataFrame:
     per_class = (
         _confusion(scored, names)
         .selectExpr("score_name", f"stack(2, {classes}) AS (own, n_right, support, n_predicted)")
-        .selectExpr("*", *named(measures), f"explode(array(own, '{WEIGHTED_AVERAGE}')) AS class_name")
+        .selectExpr("*", *named(measures))
+        .selectExpr("*", f"explode(array(own, '{WEIGHTED_AVERAGE}')) AS class_name")
     )
     averages = {name: share(f"sum({name} * support)", "sum(support)") for name in measures}
-    return aggregate(per_class, ["score_name", "class_name"], {"support": "sum(support)"} | averages)
+    totals = {"support": "sum(support)"} | averages
+    return aggregate(per_class, ["score_name", "class_name"], totals)
 
 
 def _confusion(scored: DataFrame, names: Sequence[str]) -> DataFrame:
     cells = {
         f"n_{actual}{guess}": f"count_if({TARGET} = {actual} AND predicted = {guess})"
-        for actual in (0, 1)
-        for guess in (0, 1)
+        for actual, guess in _OUTCOMES
     }
     return per_position(scored, {"score_name": names}, cells)

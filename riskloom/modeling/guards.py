@@ -22,12 +22,11 @@ def guard_checks(data: TrainingData, min_rows: int = MIN_TRAINING_ROWS) -> DataF
     encoded = data.preparation.encode(data.fitted_on, [APPLICANT])
     n_unencoded = len(set(features) - set(numeric_columns(encoded)))
     n_fills = sum(fill is not None for fill in data.preparation.medians.values())
-    overall_rate = "try_divide(sum(train_positives + test_positives), sum(n_train + n_test))"
     drift_rule = f"<= {literal(MAX_DRIFT)}"
     checks = {
         "min_rows": ("coalesce(sum(n_train + n_test), 0)", f">= {min_rows}"),
-        "train_drift": (f"abs(try_divide(sum(train_positives), sum(n_train)) - {overall_rate})", drift_rule),
-        "test_drift": (f"abs(try_divide(sum(test_positives), sum(n_test)) - {overall_rate})", drift_rule),
+        "train_drift": (_drift("train"), drift_rule),
+        "test_drift": (_drift("test"), drift_rule),
         "string_features": (literal(n_unencoded), "= 0"),
         "missing_cells": ("coalesce(sum(n_missing), 0)", "= 0"),
         "split_overlap": ("count_if(n_train > 0 AND n_test > 0)", "= 0"),
@@ -43,6 +42,11 @@ def guard_checks(data: TrainingData, min_rows: int = MIN_TRAINING_ROWS) -> DataF
     )
 
 
+def _drift(split: str) -> str:
+    overall_rate = "try_divide(sum(train_positives + test_positives), sum(n_train + n_test))"
+    return f"abs(try_divide(sum({split}_positives), sum(n_{split})) - {overall_rate})"
+
+
 def _per_applicant(data: TrainingData) -> DataFrame:
     """How often each applicant occurs in either split and among the rows that were fitted on."""
     in_matrix = data.matrix.selectExpr(

@@ -81,4 +81,5 @@ def impute_by_role(features: DataFrame) -> DataFrame:
     fills |= dict.fromkeys(text_columns(features, APPLICATION_COLUMNS), literal(NO_CATEGORY))
     medians = fit_medians(features, history_roles(features)["amount"])
     fills |= {name: literal(median) for name, median in medians.items()}
-    return derive(features, {name: f"coalesce({quoted(name)}, {fill})" for name, fill in fills.items()})
+    filled = {name: f"coalesce({quoted(name)}, {fill})" for name, fill in fills.items()}
+    return derive(features, filled)

@@ -36,7 +36,8 @@ def permutation_importance(model: DefaultModel, matrix: DataFrame, seed: int = S
 
     positions = {feature: position for position, feature in enumerate(used, 1)}
     wanted = [(name, positions.get(feature, 0)) for feature, name in enumerate(model.features)]
-    judged = literal_table(matrix.sparkSession, [(None, 0), *wanted], "feature string, position int")
+    with_baseline = [(None, 0), *wanted]
+    judged = literal_table(matrix.sparkSession, with_baseline, "feature string, position int")
     return (
         judged.join(F.broadcast(aucs), "position")
         .selectExpr(

@@ -7,11 +7,11 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.errors import CheckFailed, InputError
-from riskloom.functions.columns import derive, numeric_columns, text_columns
+from riskloom.functions.columns import all_columns, derive, numeric_columns, text_columns
 from riskloom.functions.expressions import array_of, literal
 from riskloom.modeling.encoding import HIGH_CARDINALITY_COLUMNS, OrdinalEncoder, TargetEncoder
 from riskloom.modeling.imputation import fit_medians, imputed_array, require_complete
-from riskloom.modeling.split import IS_TRAIN, N_FOLDS, SPLIT_COLUMNS, StratifiedSplit
+from riskloom.modeling.split import IS_TRAIN, N_FOLDS, StratifiedSplit
 from riskloom.operators.codebook import Codebook
 from riskloom.profiling.signal import target_balance
 from riskloom.session import concurrently
@@ -35,18 +35,27 @@ class Preparation:
     @classmethod
     def fit(cls, train: DataFrame, features: Sequence[str]) -> "Preparation":
         """Learn from train rows that carry their ``fold``."""
+        spark = train.sparkSession
+        numbers = [name for name in numeric_columns(train) if name in features]
         texts = [name for name in text_columns(train) if name in features]
+        if unusable := sorted(set(features) - {*numbers, *texts}):
+            raise CheckFailed(f"features cannot be made numeric: {', '.join(unusable)}")
         by_rate = [name for name in texts if name in HIGH_CARDINALITY_COLUMNS]
-        ordinal, target = concurrently(
-            train.sparkSession,
-            lambda: OrdinalEncoder.fit(train, [name for name in texts if name not in by_rate]),
-            lambda: TargetEncoder.fit(train, by_rate, N_FOLDS),
-        )
-        encoded = cls(ordinal, target, {}).encode(train, [APPLICANT], "fold")
-        not_numeric = sorted(set(features) - set(numeric_columns(encoded)))
-        if not_numeric:
-            raise CheckFailed(f"features are not numeric after encoding: {', '.join(not_numeric)}")
-        return cls(ordinal, target, fit_medians(encoded, features))
+        by_code = [name for name in texts if name not in by_rate]
+
+        def fit_texts() -> Preparation:
+            encoders = concurrently(
+                spark,
+                lambda: OrdinalEncoder.fit(train, by_code),
+                lambda: TargetEncoder.fit(train, by_rate, N_FOLDS),
+            )
+            categories = train.selectExpr(APPLICANT, "fold", *texts)
+            encoded = cls(*encoders, {}).encode(categories, [APPLICANT], "fold")
+            return cls(*encoders, fit_medians(encoded, texts))
+
+        of_texts, medians = concurrently(spark, fit_texts, lambda: fit_medians(train, numbers))
+        medians |= of_texts.medians
+        return replace(of_texts, medians={name: medians[name] for name in features})
 
     @property
     def features(self) -> list[str]:
@@ -135,7 +144,7 @@ class TrainingData:
 def prepare_training_data(curated: DataFrame, split: StratifiedSplit) -> TrainingData:
     """Split, encode, impute and weight a stored table of id, target and features."""
     assigned = split.assign(curated)
-    features = [name for name in assigned.columns if name not in (APPLICANT, TARGET, *SPLIT_COLUMNS)]
+    features = all_columns(curated, without=[APPLICANT, TARGET])
     train = assigned.where(IS_TRAIN)
     preparation, weight = concurrently(
         curated.sparkSession,

@@ -61,7 +61,8 @@ class Codebook:
             f"IF({code_of(name)} IS NULL, {_short(category)}, NULL)"
             for name, category in categories.items()
         )
-        cells = melt(coded, misses, row_key).withColumn("column_name", F.expr(at_position(categories)))
+        column_name = f"{at_position(categories)} AS column_name"
+        cells = melt(coded, misses, row_key).selectExpr("*", column_name)
         hits = cells.join(self._keyed, ["column_name", "value"])
         joined = {
             f"{name}_joined": f"first(IF(position = {position}, code, NULL), true)"

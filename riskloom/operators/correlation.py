@@ -34,7 +34,8 @@ def pairwise_correlations(table: DataFrame, columns: Sequence[str]) -> DataFrame
     moments = table.selectExpr(*map(as_double, columns)).mapInArrow(_summarize, "moments binary")
     merge_tasks = table.sparkSession.sparkContext.defaultParallelism // CORES_PER_MERGE_TASK
     if merge_tasks > 1:
-        moments = moments.repartition(merge_tasks).mapInArrow(partial(_condense, width), moments.schema)
+        gathered = moments.repartition(merge_tasks)
+        moments = gathered.mapInArrow(partial(_condense, width), moments.schema)
     return moments.repartition(1).mapInArrow(partial(_correlate, list(columns)), _PAIR_SCHEMA)
 
 
@@ -49,7 +50,8 @@ def _condense(width: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Reco
 
 def _correlate(columns: list[str], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     width = len(columns)
-    n, _, _, squares, products = reduce(_merge, _unpack(width, batches), np.zeros((5, width, width)))
+    of_no_rows = np.zeros((5, width, width))
+    n, _, _, squares, products = reduce(_merge, _unpack(width, batches), of_no_rows)
     i, j = (index.astype(np.int32) for index in np.triu_indices(width))
     spreads = np.sqrt(squares[i, j]) * np.sqrt(squares[j, i])
     defined = (spreads > 0) & np.isfinite(spreads)

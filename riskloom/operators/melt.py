@@ -29,8 +29,12 @@ def melt_stored(table: DataFrame, values: Iterable[str], keep: Sequence[str] = (
 
     Each column is still read once, but narrow scans stay vectorised and run side by side.
     """
-    groups = list(batched(values, COLUMNS_PER_SCAN)) or [()]
-    return numbered_on((melt(table, group, keep), len(group)) for group in groups)
+    return numbered_on((melt(table, group, keep), len(group)) for group in scan_groups(values))
+
+
+def scan_groups(values: Iterable[str]) -> list[tuple[str, ...]]:
+    """Columns or expressions in groups that are narrow enough for one scan; at least one group."""
+    return list(batched(values, COLUMNS_PER_SCAN)) or [()]
 
 
 def numbered_on(parts: Iterable[tuple[DataFrame, int]]) -> DataFrame:

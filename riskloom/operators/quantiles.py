@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.columns import aggregate
 from riskloom.functions.expressions import array_of, as_double, literal
-from riskloom.operators.melt import melt, melt_stored, per_position
+from riskloom.operators.melt import melt_stored, per_position
 from riskloom.sources.tables import literal_table
 
 FIRST_PASS_BUCKETS_PER_OCTAVE = 32
 NARROWING_BUCKETS = 65_536
 
+# A KLL sketch of this size has all ranks right to 0.0005 with 99% confidence.
+SKETCH_SIZE = 6000
+
 # No positive double lies below two to the power of minus this.
 _LOWEST_OCTAVE = 1075
 
@@ -69,7 +72,8 @@ def _first_pass(table: DataFrame, values: Sequence[str], ranks: Sequence[str]) -
     cells = melt_stored(table, values).where("value IS NOT NULL")
     buckets = _count_buckets(cells.selectExpr("position AS span", f"{bucket} AS bucket", "value"))
     wanted = array_of(f"bigint({rank})" for rank in ranks)
-    return _brackets(buckets.selectExpr("*", "span AS source", f"posexplode({wanted}) AS (slot, rank)"))
+    candidates = buckets.selectExpr("*", "span AS source", f"posexplode({wanted}) AS (slot, rank)")
+    return _brackets(candidates)
 
 
 def _narrow(table: DataFrame, values: Sequence[str], brackets: Sequence[Row]) -> list[Row]:
@@ -81,7 +85,8 @@ def _narrow(table: DataFrame, values: Sequence[str], brackets: Sequence[Row]) ->
     spans, wanted = {}, []
     for bracket in brackets:
         bounds = (sources.index(bracket.source), bracket.low, bracket.high)
-        wanted.append((spans.setdefault(bounds, len(spans)), bracket.source, bracket.slot, bracket.rank))
+        span = spans.setdefault(bounds, len(spans))
+        wanted.append((span, bracket.source, bracket.slot, bracket.rank))
     span_table = literal_table(
         spark,
         [(span, *bounds) for bounds, span in spans.items()],
@@ -98,7 +103,7 @@ def _count_buckets(cells: DataFrame) -> DataFrame:
     statistics = {"size": "count(*)", "low": "min(value)", "high": "max(value)"}
     return aggregate(cells, ["span", "bucket"], statistics).selectExpr(
         "*",
-        "sum(size) OVER (PARTITION BY span ORDER BY bucket ROWS UNBOUNDED PRECEDING) - size AS below",
+        "sum(size) OVER (PARTITION BY span ORDER BY bucket) - size AS below",
         "sum(size) OVER (PARTITION BY span) AS n",
     )
 
@@ -106,13 +111,14 @@ def _count_buckets(cells: DataFrame) -> DataFrame:
 def _brackets(candidates: DataFrame) -> list[Row]:
     """The bucket that holds each wanted rank, with the rank counted from the bucket's start."""
     hits = candidates.where("rank >= below AND rank < below + size")
-    return hits.selectExpr("source", "slot", "n", "low", "high", "size", "rank - below AS rank").collect()
+    within = "rank - below AS rank"
+    return hits.selectExpr("source", "slot", "n", "low", "high", "size", within).collect()
 
 
 def exact_quantiles(
     table: DataFrame, columns: Sequence[str], levels: Sequence[float]
 ) -> dict[str, list[float | None]]:
-    """Quantiles of each column, interpolated linearly at ``level * (n - 1)``; None without values."""
+    """Each column's quantiles, interpolated at ``level * (n - 1)``; None without values."""
     ranks = [f"{side}({literal(float(q))} * (n - 1))" for q in levels for side in ("floor", "ceil")]
     found = order_statistics(table, [as_double(name) for name in columns], ranks)
     return {name: _interpolate(column, levels) for name, column in zip(columns, found)}
@@ -122,20 +128,19 @@ def _interpolate(column: OrderStatistics, levels: Sequence[float]) -> list[float
     if column.count == 0:
         return [None] * len(levels)
     neighbours = zip(levels, column.values[::2], column.values[1::2])
-    return [low + (high - low) * (level * (column.count - 1) % 1) for level, low, high in neighbours]
+    last = column.count - 1
+    return [low + (high - low) * (level * last % 1) for level, low, high in neighbours]
 
 
 def approximate_quantiles(
-    table: DataFrame, columns: Sequence[str], levels: Mapping[str, float], rank_error: float
+    cells: DataFrame, columns: Sequence[str], levels: Mapping[str, float]
 ) -> DataFrame:
-    """One row ``(column_name, n_values, *levels)`` per column, from one pass of mergeable sketches.
+    """One row ``(column_name, n_values, *levels)`` per melted column, from one pass of sketches.
 
-    Each estimate is a value of the column whose rank is off by at most ``rank_error * n_values``.
-    Beyond 128 columns in one call Spark sorts the cells instead of hashing them, which is slower.
+    Each estimate is a value of the column, and its rank is off by less than a thousandth.
     """
-    wanted = array_of(map(literal, levels.values()))
-    sketch = f"percentile_approx(value, {wanted}, {round(2 / rank_error)})"
-    estimates = {name: f"{sketch}[{place}]" for place, name in enumerate(levels)}
-    cells = melt(table, map(as_double, columns)).where("value IS NOT NULL")
-    described = per_position(cells, {"column_name": columns}, estimates)
+    sketch = f"kll_sketch_agg_double(value, {SKETCH_SIZE})"
+    found = f"kll_sketch_get_quantile_double({sketch}, {array_of(map(literal, levels.values()))})"
+    estimates = {name: f"IF(count(value) > 0, {found}[{n}], NULL)" for n, name in enumerate(levels)}
+    described = per_position(cells.where("value IS NOT NULL"), {"column_name": columns}, estimates)
     return described.selectExpr("column_name", "n_rows AS n_values", *levels)

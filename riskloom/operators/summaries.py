@@ -11,6 +11,7 @@ from riskloom.operators.melt import at_position, melt, melt_stored, per_position
 NUMERIC, CATEGORICAL = "numeric", "categorical"
 
 _N = "double(count(value))"
+_SKEW_CORRECTION = f"sqrt({_N} * ({_N} - 1)) / ({_N} - 2)"
 _VARIES = "min(value) < max(value)"
 
 _STATISTICS = {
@@ -18,7 +19,7 @@ _STATISTICS = {
     "min_value": "min(value)",
     "max_value": "max(value)",
     "mean_value": "avg(value)",
-    "skew": f"IF({_N} > 2 AND {_VARIES}, skewness(value) * sqrt({_N} * ({_N} - 1)) / ({_N} - 2), NULL)",
+    "skew": f"IF({_N} > 2 AND {_VARIES}, skewness(value) * {_SKEW_CORRECTION}, NULL)",
     "n_zeros": "count_if(value = 0)",
     "only_small_codes": "coalesce(bool_and(value IN (0, 1, 2)), false)",
 }

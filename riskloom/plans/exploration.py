@@ -11,9 +11,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.features.applicant import applicant_features
-from riskloom.features.application import ENGINEERED_FEATURES, with_engineered_features
+from riskloom.features.application import with_engineered_features, with_score_mean
 from riskloom.functions.cleaning import clean
-from riskloom.functions.columns import aggregate, derive, numeric_columns, text_columns
+from riskloom.functions.columns import aggregate, numeric_columns, text_columns
 from riskloom.operators.correlation import pairwise_correlations
 from riskloom.operators.keyed import union_all
 from riskloom.operators.summaries import category_counts, column_summary
@@ -32,7 +32,14 @@ from riskloom.profiling import (
 from riskloom.session import concurrently
 from riskloom.sources.schemas import APPLICANT, TARGET
 from riskloom.sources.scratch import materialize
-from riskloom.sources.tables import Tables, checked_source, checked_sources, read_table, write_table
+from riskloom.sources.tables import (
+    Tables,
+    checked_source,
+    checked_sources,
+    read_table,
+    write_table,
+    write_tables,
+)
 
 DROP_LISTS = ("application_drop_list", "joined_drop_list")
 
@@ -82,10 +89,10 @@ def feature_correlations(table: DataFrame) -> DataFrame:
     return pairwise_correlations(table, numeric_columns(table, without=[APPLICANT]))
 
 
-def profile_applications(applications: DataFrame, output_dir: str) -> dict[str, DataFrame]:
-    """Write all findings about raw applications; ``application_overview`` sums them up by column."""
+def profile_applications(applications: DataFrame, output_dir: str) -> Tables:
+    """Write all findings about raw applications, and ``application_overview`` to sum them up."""
     spark = applications.sparkSession
-    cleaned = clean(applications)
+    cleaned, texts = clean(applications), text_columns(applications)
     summary, counts, correlations = concurrently(
         spark,
         lambda: materialize(column_summary(cleaned, TARGET)),
@@ -103,7 +110,7 @@ def profile_applications(applications: DataFrame, output_dir: str) -> dict[str,
         "null_profile": lambda: nulls,
         "null_buckets": lambda: structure.null_buckets(summary),
         "numeric_extremes": lambda: structure.numeric_extremes(summary),
-        "category_cardinality": lambda: categories.category_cardinality(counts, text_columns(cleaned)),
+        "category_cardinality": lambda: categories.category_cardinality(counts, texts),
         "category_value_counts": lambda: categories.category_value_counts(counts),
         "target_balance": lambda: signal.target_balance(applications),
         "class_separation": lambda: signal.class_separation(summary),
@@ -128,24 +135,20 @@ def profile_applications(applications: DataFrame, output_dir: str) -> dict[str,
         written["application_target_correlation"].select("feature", "abs_corr"),
         written["application_drop_list"].selectExpr("column_name", "reason AS drop_reason"),
     )
-    return written | {"application_overview": write_table(overview, output_dir, "application_overview")}
+    return written | write_tables(spark, {"application_overview": overview}, output_dir)
 
 
-def profile_joined(
-    applications: DataFrame, features: DataFrame, output_dir: str
-) -> dict[str, DataFrame]:
+def profile_joined(applications: DataFrame, features: DataFrame, output_dir: str) -> Tables:
     """Write all findings about a stored feature table; ``joined_overview`` sums them up by column.
 
     Failed checks are written and logged, and do not stop the run.
     """
     spark = features.sparkSession
-    score_mean = "ext_source_mean"
-    with_score_mean = derive(features, {score_mean: ENGINEERED_FEATURES[score_mean]})
     summary, ranges, all_correlations = concurrently(
         spark,
         lambda: materialize(column_summary(features, TARGET)),
         lambda: materialize(validation.range_check(features)),
-        lambda: materialize(feature_correlations(with_score_mean)),
+        lambda: materialize(feature_correlations(with_score_mean(features))),
     )
     correlations = redundancy.among(all_correlations, features.columns)
     strengths = ranking.strengths_from_matrix(correlations)
@@ -174,21 +177,22 @@ def profile_joined(
     rows = written["row_count_check"].first()
     if rows.status != validation.PASS:
         log.warning("joining changed the row count from %d to %d", rows.n_applicants, rows.n_joined)
+    consistency = written["missingness_consistency_check"]
     overview = _by_column(
         summary.selectExpr("column_name", f"{structure.NULL_PCT} AS null_pct"),
         written["joined_target_ranking"].drop("history_rank"),
         written["feature_range_check"].selectExpr("column_name", "status AS range_status"),
-        written["missingness_consistency_check"].selectExpr("flag_name", "status AS consistency_status"),
+        consistency.selectExpr("flag_name", "status AS consistency_status"),
         written["history_flag_signal"].select("flag_name", "informative"),
         written["cross_features_vs_components"].select("feature", "recommendation"),
         written["joined_drop_list"].selectExpr("column_name", "reason AS drop_reason"),
     )
-    return written | {"joined_overview": write_table(overview, output_dir, "joined_overview")}
+    return written | write_tables(spark, {"joined_overview": overview}, output_dir)
 
 
 def _write_findings(
     spark: SparkSession, findings: Mapping[str, Callable[[], DataFrame]], output_dir: str
-) -> dict[str, DataFrame]:
+) -> Tables:
     def write(name: str) -> DataFrame:
         return write_table(findings[name](), output_dir, name)
 

@@ -80,14 +80,16 @@ class BureauFeatures:
 
     def read(self) -> DataFrame:
         """The current features, and whether a row has been ``refreshed`` since the start."""
-        return self.table.read().selectExpr("* EXCEPT (delivery)", f"delivery != '{START}' AS refreshed")
+        refreshed = f"delivery != '{START}' AS refreshed"
+        return self.table.read().selectExpr("* EXCEPT (delivery)", refreshed)
 
 
 class CardFeatures:
     """Stored credit-card features, kept with the sums and maxima needed to extend them."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        stored = CREDIT_CARDS.finish(CREDIT_CARDS.partials(empty_source(spark, "credit_card_balance")))
+        no_snapshots = empty_source(spark, "credit_card_balance")
+        stored = CREDIT_CARDS.finish(CREDIT_CARDS.partials(no_snapshots))
         path = files.join(folder, "card_features")
         self.table = UpsertTable(spark, path, stored.schema, [APPLICANT])
 
@@ -97,7 +99,8 @@ class CardFeatures:
             return
         partials = CREDIT_CARDS.partials(clean(snapshots))
         if not self.table.is_empty():
-            partials = CREDIT_CARDS.merge(self.table.look_up(key_set(partials, APPLICANT)), partials)
+            stored = self.table.look_up(key_set(partials, APPLICANT))
+            partials = CREDIT_CARDS.merge(stored, partials)
         self.table.upsert(delivery, CREDIT_CARDS.finish(partials))
 
     def read(self) -> DataFrame:

@@ -11,7 +11,14 @@ from riskloom.functions.cleaning import MISSING_DAYS, MISSING_TEXTS, is_day_offs
 from riskloom.functions.columns import aggregate
 from riskloom.functions.expressions import array_of, is_any_of, named, quoted
 from riskloom.operators.keyed import union_all
-from riskloom.operators.melt import at_position, melt, numbered_on, per_position
+from riskloom.operators.melt import (
+    at_position,
+    melt,
+    melt_stored,
+    numbered_on,
+    per_position,
+    scan_groups,
+)
 from riskloom.sources.schemas import APPLICANT, NATURAL_KEYS, SUBMISSION
 from riskloom.sources.tables import Tables
 
@@ -51,8 +58,11 @@ def repeated_applicant_forms(intake: DataFrame) -> DataFrame:
 
 
 def cleaning_audit(tables: Tables) -> DataFrame:
-    """Per raw column: how many values cleaning will make null, for which reason, or flip in sign."""
-    counted = numbered_on((melt(t, map(_defects, t.schema)), len(t.columns)) for t in tables.values())
+    """Per raw column: how many values cleaning will make null, and why, or flip in sign."""
+    counted = numbered_on(
+        (melt_stored(table, map(_defects, table.schema)), len(table.columns))
+        for table in tables.values()
+    )
     names = {label: at_position(_labels(tables)[label]) for label in ("table_name", "column_name")}
     missing = "n_null + n_nan + n_sentinel + n_placeholder AS n_missing"
     return counted.selectExpr(*named(names), "value.*").selectExpr("*", missing)
@@ -60,11 +70,16 @@ def cleaning_audit(tables: Tables) -> DataFrame:
 
 def approximate_distinct_counts(tables: Tables) -> DataFrame:
     """Per column: its non-null values, and an estimate of the distinct ones from a 16 KB sketch."""
-    sketches = numbered_on((_sketches(table), len(table.columns)) for table in tables.values())
+    sketches = numbered_on(
+        (_sketches(table, columns), len(columns))
+        for table in tables.values()
+        for columns in scan_groups(table.columns)
+    )
     n_values = "coalesce(sum(value.n), 0)"
     estimate = "hll_sketch_estimate(hll_union_agg(value.sketch))"
     counts = {"n_values": n_values, "approx_distinct": f"least({estimate}, {n_values})"}
-    return per_position(sketches, _labels(tables), counts).select("table_name", "column_name", *counts)
+    merged = per_position(sketches, _labels(tables), counts)
+    return merged.select("table_name", "column_name", *counts)
 
 
 def describe_tables(tables: Tables) -> DataFrame:
@@ -78,7 +93,8 @@ def describe_tables(tables: Tables) -> DataFrame:
                 if _lossless_type(field) == kind
             }
             cells = melt(table, alike.values())
-            cells_by_type[kind].append(cells.selectExpr(f"int({at_position(alike)}) AS position", "value"))
+            overall = f"int({at_position(alike)}) AS position"
+            cells_by_type[kind].append(cells.selectExpr(overall, "value"))
         start += len(table.columns)
     per_value = union_all(
         aggregate(union_all(cells), ["position", "value"], {"n": "count(*)"}).selectExpr(
@@ -119,14 +135,15 @@ def _defects(field: StructField) -> str:
     return f"struct(count(*) AS n_rows, {', '.join(named(counts))})"
 
 
-def _sketches(table: DataFrame) -> DataFrame:
+def _sketches(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Cells of a count and a sketch, for each of a few shares of the table's partitions."""
     per_column = array_of(
         f"struct(count({value}) AS n, "
         f"hll_sketch_agg(nvl2({value}, xxhash64({value}), NULL), {SKETCH_LOG_SIZE}) AS sketch)"
-        for value in map(quoted, table.columns)
+        for value in map(quoted, columns)
     )
-    shared = table.selectExpr("*", f"spark_partition_id() % {SKETCH_MERGE_GROUPS} AS _share")
+    share = f"spark_partition_id() % {SKETCH_MERGE_GROUPS} AS _share"
+    shared = table.selectExpr(*map(quoted, columns), share)
     sketches = aggregate(shared, ["_share"], {"sketches": per_column})
     return sketches.selectExpr("posexplode_outer(sketches) AS (position, value)")
 

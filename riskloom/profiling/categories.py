@@ -71,7 +71,9 @@ def widest_spreads(counts: DataFrame, top: int = 5) -> DataFrame:
     )
 
 
-def group_rare_categories(table: DataFrame, row_key: str, rare_below: int = RARE_BELOW) -> DataFrame:
+def group_rare_categories(
+    table: DataFrame, row_key: str, rare_below: int = RARE_BELOW
+) -> DataFrame:
     """Replace every string that is rare in its own column by 'Other'. Nulls stay null."""
     names = text_columns(table)
     common = category_counts(table).where(f"category IS NOT NULL AND n_rows >= {rare_below}")

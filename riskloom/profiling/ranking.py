@@ -99,7 +99,8 @@ def cross_table_verdicts(strengths: DataFrame) -> DataFrame:
     """Whether each cross-table or trend feature at least matches its components, to 4 decimals."""
     matches = f"{settled('abs_corr', 4)} >= {settled('best_component_corr', 4)}"
     compared = against_components(strengths, CROSS_TABLE_COMPONENTS)
-    return compared.selectExpr("*", f"IF({matches}, '{KEEP}', '{DROP_CANDIDATE}') AS recommendation")
+    recommendation = f"IF({matches}, '{KEEP}', '{DROP_CANDIDATE}') AS recommendation"
+    return compared.selectExpr("*", recommendation)
 
 
 def against_components(strengths: DataFrame, components: Mapping[str, Sequence[str]]) -> DataFrame:

@@ -46,7 +46,8 @@ SCORE_MEASURES = (*EXTERNAL_SCORES, "ext_source_mean")
 
 def among(correlations: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The part of a matrix that concerns the given columns only."""
-    return correlations.where(f"{is_any_of('column_1', columns)} AND {is_any_of('column_2', columns)}")
+    first, second = is_any_of("column_1", columns), is_any_of("column_2", columns)
+    return correlations.where(f"{first} AND {second}")
 
 
 def correlation_matrix(correlations: DataFrame) -> DataFrame:

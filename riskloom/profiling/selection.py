@@ -19,7 +19,7 @@ KEEPING_DECISIONS = ("informative_flag", "unlisted")
 
 
 def application_drop_list(null_profile: DataFrame, redundant_pairs: DataFrame) -> DataFrame:
-    """Application columns that are mostly missing, lose a redundant pair, or only identify a row."""
+    """Application columns that are mostly missing, lose a redundant pair, or identify a row."""
     identifier = literal_table(null_profile.sparkSession, [(APPLICANT,)], "column_name string")
     return _first_reason(
         {

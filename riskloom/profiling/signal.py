@@ -59,7 +59,7 @@ def target_balance(table: DataFrame) -> DataFrame:
 
 
 def class_separation(summary: DataFrame) -> DataFrame:
-    """Numeric features ranked by the gap between their class means, relative to the overall mean."""
+    """Numeric features ranked by the gap between their class means over the overall mean."""
     gaps = summary.where(_IS_FEATURE).selectExpr(
         "column_name AS feature",
         "mean_target0",
@@ -79,7 +79,8 @@ def skewed_features(table: DataFrame, summary: DataFrame) -> DataFrame:
     )
     tails = exact_quantiles(table, sorted(row.feature for row in skewed.collect()), [0.99])
     rows = [(name, p99) for name, (p99,) in tails.items()]
-    return skewed.join(literal_table(table.sparkSession, rows, "feature string, p99 double"), "feature")
+    percentiles = literal_table(table.sparkSession, rows, "feature string, p99 double")
+    return skewed.join(percentiles, "feature")
 
 
 def external_score_profile(summary: DataFrame, correlations: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ NULL_PCT = "try_divide(100 * (n_rows - n_values), n_rows)"
 def null_profile(summary: DataFrame) -> DataFrame:
     """Missing values per column, what to do about them, and how many columns are alike.
 
-    The labels judge the percentage as a report shows it, to two decimals.
+    The labels test the percentage as a report shows it, to two decimals.
     """
     shown = f"coalesce(bround({NULL_PCT}, 2), 0)"
     advice = {DROP_ADVICE: f"{shown} > {NULL_DROP_PCT}", "0% clean": f"{shown} = 0"}

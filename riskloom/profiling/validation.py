@@ -40,7 +40,10 @@ _ROWS_KEPT = f"IF(n_joined = n_applicants, '{PASS}', '{FAIL}') AS status"
 def row_count_check(applications: DataFrame, joined: DataFrame) -> DataFrame:
     """One row: whether the joined table has exactly as many rows as there are applications."""
     rows = applications.selectExpr("true AS is_application").union(joined.selectExpr("false"))
-    counts = {"n_applicants": "count_if(is_application)", "n_joined": "count_if(NOT is_application)"}
+    counts = {
+        "n_applicants": "count_if(is_application)",
+        "n_joined": "count_if(NOT is_application)",
+    }
     return aggregate(rows, [], counts).selectExpr("*", _ROWS_KEPT)
 
 
@@ -78,7 +81,8 @@ def range_check(
         "min_violation": f"min({stray})",
         "max_violation": f"max({stray})",
     }
-    cells = melt(features, ("double(NULL)" if name in absent else as_double(name) for name in ranges))
+    values = ("double(NULL)" if name in absent else as_double(name) for name in ranges)
+    cells = melt(features, values)
     labels = {"column_name": list(ranges), "low_limit": lows, "high_limit": highs}
     verdicts = {
         MISSING: is_any_of("column_name", absent),

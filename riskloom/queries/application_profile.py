@@ -23,13 +23,15 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def numeric_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each numeric column's extremes, with warnings for negative amounts and impossible ages."""
     applications = cleaned_applications(spark, data_dir)
-    return structure.numeric_extremes(column_summary(applications, columns=numeric_columns(applications)))
+    summary = column_summary(applications, columns=numeric_columns(applications))
+    return structure.numeric_extremes(summary)
 
 
 def category_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct values per string column, to tell which ones need target encoding."""
     applications = cleaned_applications(spark, data_dir)
-    return categories.category_cardinality(category_counts(applications), text_columns(applications))
+    counts = category_counts(applications)
+    return categories.category_cardinality(counts, text_columns(applications))
 
 
 def category_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:

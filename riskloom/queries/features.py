@@ -8,7 +8,12 @@ from riskloom.features.application import ENGINEERED_FEATURES
 from riskloom.features.curated import curate
 from riskloom.functions.columns import pack_values
 from riskloom.plans.feature_table import run_feature_table
-from riskloom.queries.inputs import cleaned_applications, engineered_applications, joined_features
+from riskloom.queries.inputs import (
+    cleaned_applications,
+    engineered_applications,
+    joined_features,
+    joined_history,
+)
 from riskloom.sources.schemas import APPLICANT, TARGET
 from riskloom.sources.scratch import scratch_folder
 from riskloom.sources.tables import read_source
@@ -42,7 +47,8 @@ def bureau_balance_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def previous_application_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each applicant's earlier applications, rolled up."""
-    return history.previous_application_features(read_source(spark, data_dir, "previous_application"))
+    earlier = read_source(spark, data_dir, "previous_application")
+    return history.previous_application_features(earlier)
 
 
 def installment_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,12 +69,12 @@ def credit_card_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which history sources know each applicant, and how many do not."""
     absent = f"{NO_HISTORY_COUNT} AS no_history_count"
-    return joined_features(spark, data_dir).selectExpr(APPLICANT, *HISTORY_FLAGS, absent)
+    return joined_history(spark, data_dir).selectExpr(APPLICANT, *HISTORY_FLAGS, absent)
 
 
 def cross_table_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delinquency scores, request ratios and credit breadth, which combine several sources."""
-    return joined_features(spark, data_dir).selectExpr(APPLICANT, *CROSS_TABLE_FEATURES)
+    return joined_history(spark, data_dir).selectExpr(APPLICANT, *CROSS_TABLE_FEATURES)
 
 
 def applicant_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,10 @@
 """The tables from which most queries start."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.features.applicant import applicant_features
+from riskloom.features.applicant import applicant_features, applicant_history
 from riskloom.features.application import with_engineered_features
 from riskloom.functions.cleaning import clean
 from riskloom.sources.tables import read_source, read_sources
@@ -19,5 +21,10 @@ def engineered_applications(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def joined_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature table as a lazy plan; Spark rolls up only the features that a query uses."""
+    """The whole feature table, as a lazy plan."""
     return applicant_features(read_sources(spark, data_dir))
+
+
+def joined_history(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -> DataFrame:
+    """The history side of the feature table. Spark rolls up only the features that are used."""
+    return applicant_history(read_sources(spark, data_dir), keep)

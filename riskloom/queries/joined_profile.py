@@ -1,58 +1,61 @@
-"""Checks of and findings about the joined feature table."""
+"""Checks of and findings about the joined feature table.
 
-from collections.abc import Collection
+Findings about single columns take the application side and the history side apart: the former
+needs no join at all and the latter joins little but the target, so no wide row is shuffled.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.features.applicant import CROSS_TABLE_COMPONENTS, HISTORY_FLAGS
-from riskloom.features.application import with_engineered_features
-from riskloom.functions.columns import numeric_columns
+from riskloom.features.application import with_score_mean
+from riskloom.functions.columns import all_columns, numeric_columns
+from riskloom.functions.expressions import as_double
 from riskloom.operators.correlation import pairwise_correlations
-from riskloom.operators.keyed import union_all
+from riskloom.operators.melt import melt, melt_stored, numbered_on
 from riskloom.operators.quantiles import approximate_quantiles
 from riskloom.operators.summaries import column_summary
 from riskloom.plans.exploration import feature_correlations, run_exploration, run_joined_profile
 from riskloom.plans.selection import DECISIONS, run_feature_selection
 from riskloom.profiling import ranking, redundancy, selection, signal, structure, validation
 from riskloom.profiling.origins import HISTORY_PREFIXES
-from riskloom.queries.inputs import joined_features
-from riskloom.sources.schemas import APPLICANT, APPLICATION_COLUMNS, TARGET
+from riskloom.queries.inputs import cleaned_applications, joined_features, joined_history
+from riskloom.sources.schemas import APPLICANT, APPLICATION_COLUMNS, EXTERNAL_SCORES, TARGET
 from riskloom.sources.scratch import materialize, scratch_folder
 
 CLIPPING_LEVELS = {"p01": 0.01, "p50": 0.5, "p99": 0.99}
-QUANTILE_RANK_ERROR = 0.001
 
 
 def column_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Kind, naming family and source of every column, marking numbers that are really categories."""
-    return structure.column_inventory(_summary(joined_features(spark, data_dir)))
+    """Kind, naming family and source of every column, marking categories in numeric disguise."""
+    return structure.column_inventory(_summary(spark, data_dir, all_columns))
 
 
 def missingness_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each absence flag agrees with the null rate of its source's features."""
-    return validation.missingness_check(joined_features(spark, data_dir))
+    return validation.missingness_check(joined_history(spark, data_dir))
 
 
 def feature_range_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rolled-up features against the ranges in which they are expected."""
-    return validation.range_check(joined_features(spark, data_dir))
+    return validation.range_check(joined_history(spark, data_dir))
 
 
 def history_flag_signal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether having no record in a history source predicts default."""
-    summary = _summary(joined_features(spark, data_dir), HISTORY_FLAGS)
-    return signal.history_flag_signal(summary)
+    flags = joined_history(spark, data_dir).select(TARGET, *HISTORY_FLAGS)
+    return signal.history_flag_signal(column_summary(flags, TARGET, stored=False))
 
 
 def no_history_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and default rate of the applicants, by how many history sources lack them."""
-    return signal.no_history_segments(joined_features(spark, data_dir))
+    return signal.no_history_segments(joined_history(spark, data_dir))
 
 
 def joined_target_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """All features ranked by their correlation with default, with their source."""
-    features = joined_features(spark, data_dir)
-    summary = _summary(features, numeric_columns(features))
+    summary = _summary(spark, data_dir, numeric_columns)
     return ranking.ranking_by_source(ranking.strengths_from_summary(summary))
 
 
@@ -63,15 +66,15 @@ def key_feature_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_separation_top20(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 history features whose class means differ most, beside their correlation rank."""
-    features = joined_features(spark, data_dir)
-    history = numeric_columns(features, without=APPLICATION_COLUMNS)
-    return ranking.history_separation(materialize(_summary(features, history)))
+    history = joined_history(spark, data_dir)
+    summary = column_summary(history, TARGET, numeric_columns(history), stored=False)
+    return ranking.history_separation(materialize(summary))
 
 
 def cross_features_vs_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each cross-table or trend feature adds signal to what it is made from."""
     compared = ranking.columns_compared(CROSS_TABLE_COMPONENTS)
-    summary = _summary(joined_features(spark, data_dir), compared)
+    summary = column_summary(joined_history(spark, data_dir), TARGET, compared, stored=False)
     return ranking.cross_table_verdicts(ranking.strengths_from_summary(summary))
 
 
@@ -94,31 +97,34 @@ def redundancy_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def within_source_redundancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate features that come from the same history table."""
-    features = joined_features(spark, data_dir)
+    features = joined_history(spark, data_dir)
     rolled_up = numeric_columns(features, prefix=tuple(HISTORY_PREFIXES.values()))
     return redundancy.within_source_redundancy(pairwise_correlations(features, rolled_up))
 
 
 def delinquency_signal_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far delinquency measures overlap with each other and with the external scores."""
-    features = with_engineered_features(joined_features(spark, data_dir))
+    features = with_score_mean(joined_history(spark, data_dir, EXTERNAL_SCORES))
     measures = [*redundancy.SCORE_MEASURES, *redundancy.DELINQUENCY_MEASURES]
     return redundancy.delinquency_overlap(pairwise_correlations(features, measures))
 
 
 def delinquency_correlation_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlations among the delinquency measures as a square table, ready for a heat map."""
-    features = joined_features(spark, data_dir)
-    return redundancy.correlation_grid(pairwise_correlations(features, redundancy.DELINQUENCY_MEASURES))
+    features, measures = joined_history(spark, data_dir), redundancy.DELINQUENCY_MEASURES
+    return redundancy.correlation_grid(pairwise_correlations(features, measures))
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clipping bounds and the median of every feature, within a thousandth in rank."""
-    features = joined_features(spark, data_dir)
-    quantiles = union_all(
-        approximate_quantiles(features, side, CLIPPING_LEVELS, QUANTILE_RANK_ERROR)
-        for side in _sides(numeric_columns(features, without=[APPLICANT, TARGET]))
-    )
+    applications, history = cleaned_applications(spark, data_dir), joined_history(spark, data_dir)
+    own = numeric_columns(applications, without=[APPLICANT, TARGET])
+    added = numeric_columns(history, without=APPLICATION_COLUMNS)
+    sides = [
+        (melt_stored(applications, map(as_double, own)), len(own)),
+        (melt(history, map(as_double, added)), len(added)),
+    ]
+    quantiles = approximate_quantiles(numbered_on(sides), own + added, CLIPPING_LEVELS)
     return quantiles.withColumnRenamed("column_name", "feature")
 
 
@@ -149,17 +155,12 @@ def exploration_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_exploration(spark, data_dir, scratch_folder(spark, "exploration"))["headline"]
 
 
-def _sides(columns: Collection[str]) -> tuple[list[str], list[str]]:
-    """The application's own columns, and the others.
-
-    Described apart, the former need no join at all and the latter join nothing but the target, so
-    the wide application rows are never shuffled.
-    """
-    own = [name for name in columns if name in APPLICATION_COLUMNS]
-    return own, [name for name in columns if name not in own]
-
-
-def _summary(features: DataFrame, columns: Collection[str] | None = None) -> DataFrame:
-    own, history = _sides(columns or features.columns)
-    sides = ((own, True), (history, False))
-    return union_all(column_summary(features, TARGET, side, stored) for side, stored in sides if side)
+def _summary(spark: SparkSession, data_dir: str, choose: Callable[..., list[str]]) -> DataFrame:
+    """The summary of the columns that ``choose`` picks from either side of the feature table."""
+    applications, history = cleaned_applications(spark, data_dir), joined_history(spark, data_dir)
+    own, added = choose(applications), choose(history, without=APPLICATION_COLUMNS)
+    sides = [
+        (column_summary(applications, TARGET, own), len(own)),
+        (column_summary(history, TARGET, added, stored=False), len(added)),
+    ]
+    return numbered_on(sides)

@@ -15,8 +15,8 @@ from riskloom.modeling.guards import guard_checks
 from riskloom.modeling.preparation import FEATURE_VALUES
 from riskloom.modeling.split import N_FOLDS, StratifiedSplit, mark_explanation_sample
 from riskloom.plans.training import load_training_data
-from riskloom.queries.inputs import cleaned_applications, joined_features
-from riskloom.sources.schemas import APPLICANT, FORM_COLUMNS, SUBMISSION, TARGET
+from riskloom.queries.inputs import cleaned_applications, joined_history
+from riskloom.sources.schemas import APPLICANT, SUBMISSION, TARGET
 from riskloom.sources.scratch import materialize, scratch_folder
 from riskloom.sources.tables import read_source, write_table
 
@@ -89,7 +89,7 @@ def median_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def role_based_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """History features without gaps, packed by role: counts and rates, amounts, and the rest."""
-    history = materialize(joined_features(spark, data_dir).drop(TARGET, *FORM_COLUMNS))
+    history = materialize(joined_history(spark, data_dir))
     arrays = {
         f"{role}_values": array_of(as_double(n) for n in names if n not in ALWAYS_PRESENT_FEATURES)
         for role, names in imputation.history_roles(history).items()

@@ -25,7 +25,8 @@ def duplicate_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_application_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned incoming forms of applicants who occur more than once, for inspection."""
-    forms = clean(audits.repeated_applicant_forms(read_source(spark, data_dir, "application_intake")))
+    intake = read_source(spark, data_dir, "application_intake")
+    forms = clean(audits.repeated_applicant_forms(intake))
     identity = [SUBMISSION, "submitted_at", "received_at", APPLICANT]
     return pack_values(forms, identity, ["n_copies", "n_applicant_rows"])
 

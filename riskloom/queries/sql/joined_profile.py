@@ -67,7 +67,8 @@ SELECT column_name, low_limit, high_limit, min(number) AS min_value, max(number)
        CASE WHEN n_violations > 0 THEN 'FAIL' WHEN count(number) = 0 THEN 'PASS (all null)'
             ELSE 'PASS' END AS status
 FROM (SELECT *, CASE WHEN number < low_limit OR number > high_limit THEN number END AS stray
-      FROM (SELECT unnest(ruled) AS column_name, low::DOUBLE AS low_limit, high::DOUBLE AS high_limit
+      FROM (SELECT unnest(ruled) AS column_name, low::DOUBLE AS low_limit,
+                   high::DOUBLE AS high_limit
             FROM (VALUES (0, 1, ['bureau_active_ratio', 'bureau_bal_dpd_rate', 'inst_late_rate',
                                  'inst_underpay_rate', 'pos_dpd_rate', 'cc_dpd_rate',
                                  'prev_approval_rate']),

@@ -12,7 +12,8 @@ MAX_CONCURRENT_ACTIONS = 8
 def build_session(name: str = "riskloom", options: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Master, memory and partition counts are left to ``spark-submit``."""
     defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    return SparkSession.builder.appName(name).config(map=defaults | dict(options or {})).getOrCreate()
+    settings = defaults | dict(options or {})
+    return SparkSession.builder.appName(name).config(map=settings).getOrCreate()
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:

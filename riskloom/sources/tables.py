@@ -13,7 +13,7 @@ from riskloom.session import concurrently
 from riskloom.sources import files
 from riskloom.sources.schemas import SCHEMAS, SOURCE_TABLES
 
-Tables = Mapping[str, DataFrame]
+Tables = dict[str, DataFrame]
 
 
 def table_path(folder: str, name: str) -> str:
@@ -81,13 +81,15 @@ def write_table(table: DataFrame, folder: str, name: str) -> DataFrame:
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
-def write_tables(spark: SparkSession, tables: Tables, folder: str) -> dict[str, DataFrame]:
+def write_tables(spark: SparkSession, tables: Tables, folder: str) -> Tables:
     """Write several output tables side by side and return them as stored."""
     writes = (partial(write_table, table, folder, name) for name, table in tables.items())
     return dict(zip(tables, concurrently(spark, *writes)))
 
 
-def literal_table(spark: SparkSession, rows: Iterable[Sequence | Mapping], schema: str) -> DataFrame:
+def literal_table(
+    spark: SparkSession, rows: Iterable[Sequence | Mapping], schema: str
+) -> DataFrame:
     """A few rows of rules or settings, embedded in the plan so that no Python task is needed."""
     struct = StructType.fromDDL(schema)
     records = [row if isinstance(row, Mapping) else dict(zip(struct.names, row)) for row in rows]

@@ -1,5 +1,6 @@
 """A keyed Parquet table that takes changes exactly once, at a cost that follows the changes."""
 
+import json
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -7,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
+from riskloom.errors import InputError
 from riskloom.operators.keyed import first_per_key, key_set
 from riskloom.sources import files
 
@@ -24,6 +26,12 @@ class _Commit(NamedTuple):
         return f"{self.sequence:010d}.{self.kind}.{self.delivery}"
 
 
+def _commits_in(spark: SparkSession, folder: str) -> list[_Commit]:
+    names = files.list_names(spark, files.join(folder, "commits"))
+    parts = (name.split(".", 2) for name in names if name[0].isdigit())
+    return [_Commit(int(sequence), kind, delivery) for sequence, kind, delivery in parts]
+
+
 class UpsertTable:
     """One current row per key, written by a single job in named deliveries.
 
@@ -49,6 +57,16 @@ class UpsertTable:
         self.recency = recency
         self.compact_after = compact_after
 
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> "UpsertTable":
+        """The table that a job keeps in a folder, as its last commit describes it."""
+        commits = _commits_in(spark, folder)
+        if not commits:
+            raise InputError(f"nothing has been delivered to {folder}")
+        layout = json.loads(files.read_text(spark, files.join(folder, "commits", commits[-1].name)))
+        schema = StructType.fromJson(layout["schema"])
+        return cls(spark, folder, schema, layout["keys"], layout["recency"])
+
     def is_empty(self) -> bool:
         """Whether no delivery has been applied yet."""
         return not self._commits()
@@ -58,7 +76,7 @@ class UpsertTable:
         return any(commit.delivery == delivery for commit in self._commits())
 
     def upsert(self, delivery: str, rows: DataFrame) -> None:
-        """Apply at most one row per key. A row whose ``_deleted`` column is true removes its key."""
+        """Apply at most one row per key. One whose ``_deleted`` column is true removes its key."""
         if not delivery or "/" in delivery:
             raise ValueError(f"a delivery's name must be usable as a file name: {delivery!r}")
         if self.has(delivery):
@@ -90,15 +108,13 @@ class UpsertTable:
         return self._visible(self._newest(versions))
 
     def having(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that match a row of ``wanted`` in its columns, which need not be keys."""
+        """The current rows that match ``wanted`` in its columns, which need not be keys."""
         ever_matched = self._scan(self._live()).join(wanted, wanted.columns, "left_semi")
         current = self.look_up(key_set(ever_matched, *self.keys))
         return current.join(wanted, wanted.columns, "left_semi").selectExpr(*self.schema.names)
 
     def _commits(self) -> list[_Commit]:
-        names = files.list_names(self.spark, files.join(self.folder, "commits"))
-        parts = (name.split(".", 2) for name in names if name[0].isdigit())
-        return [_Commit(int(sequence), kind, delivery) for sequence, kind, delivery in parts]
+        return _commits_in(self.spark, self.folder)
 
     def _live(self, before: str | None = None) -> list[_Commit]:
         """The last whole copy and the changes after it."""
@@ -114,7 +130,9 @@ class UpsertTable:
         deleted = DELETED if DELETED in rows.columns else f"false AS {DELETED}"
         stamped = rows.selectExpr(*self.schema.names, f"{commit.sequence}L AS _sequence", deleted)
         stamped.write.mode("overwrite").parquet(files.join(self.folder, "rows", commit.name))
-        files.publish_text(self.spark, files.join(self.folder, "commits", commit.name))
+        layout = {"schema": self.schema.jsonValue(), "keys": self.keys, "recency": self.recency}
+        marker = files.join(self.folder, "commits", commit.name)
+        files.publish_text(self.spark, marker, json.dumps(layout))
 
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
         stamps = [StructField("_sequence", LongType()), StructField(DELETED, BooleanType())]

@@ -24,10 +24,13 @@ def installment_feature_stream(payments: DataFrame, output_dir: str) -> StreamJo
     """Keep every applicant's repayment features current."""
     features = installment_features(payments)
     folder = files.join(output_dir, "installment_features")
-    return StreamJob(features, UpsertTable(payments.sparkSession, folder, features.schema, [APPLICANT]))
+    table = UpsertTable(payments.sparkSession, folder, features.schema, [APPLICANT])
+    return StreamJob(features, table)
 
 
-def bureau_balance_feature_stream(statuses: DataFrame, bureau: DataFrame, output_dir: str) -> StreamJob:
+def bureau_balance_feature_stream(
+    statuses: DataFrame, bureau: DataFrame, output_dir: str
+) -> StreamJob:
     """Keep every applicant's delinquency at other lenders current, given who owns which loan.
 
     The state is per loan, so a loan stays one loan however its months are spread over batches.

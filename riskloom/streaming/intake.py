@@ -61,7 +61,8 @@ def application_score_stream(
         return score(attach_history(batch, [_history_for(batch, history)]))
 
     schema = score(attach_history(forms, [history])).schema
-    table = UpsertTable(forms.sparkSession, files.join(output_dir, "form_scores"), schema, [SUBMISSION])
+    folder = files.join(output_dir, "form_scores")
+    table = UpsertTable(forms.sparkSession, folder, schema, [SUBMISSION])
     return StreamJob(forms.dropDuplicates([SUBMISSION]), table, to_scores)
 
 

@@ -40,7 +40,7 @@ class StreamJob:
     to_rows: Callable[[DataFrame, str], DataFrame] = _unchanged
 
     def start(self, interval: str | None = None) -> StreamingQuery:
-        """Look for new files at every ``interval``, or without one process what is there and end."""
+        """Look for new files at every ``interval``; without one, process what is there and end."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.changes.writeStream.outputMode("update")

@@ -21,7 +21,7 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tab
     """Both have the same columns, types and rows; doubles may differ in their last digits."""
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))
     assert actual.column_names == expected.column_names
-    assert [field.type.id for field in actual.schema] == [field.type.id for field in expected.schema]
+    assert [kind.id for kind in actual.schema.types] == [kind.id for kind in expected.schema.types]
     assert actual.num_rows == expected.num_rows
     for ours, theirs in zip(_sorted_rows(actual), _sorted_rows(expected)):
         if ours != theirs:

@@ -62,7 +62,8 @@ def test_a_bad_number_fails_the_load(spark, tmp_path):
 
 def test_missing_files_and_columns_are_named_before_anything_is_written(spark, tmp_path):
     (tmp_path / "bureau_balance.csv").write_text("sk_id_bureau,months_balance\n7,-1\n")
-    with pytest.raises(InputError, match=r"bureau\.csv is missing.*bureau_balance\.status is missing"):
+    both = r"bureau\.csv is missing.*bureau_balance\.status is missing"
+    with pytest.raises(InputError, match=both):
         run_csv_load(spark, str(tmp_path), str(tmp_path / "tables"))
     assert not (tmp_path / "tables").exists()
 
@@ -100,8 +101,10 @@ def test_fields_of_accepted_lines(spark):
 
 
 def test_reasons_of_rejected_lines(spark):
-    bad_counts = [RECORD + ",extra", RECORD.rpartition(",")[0], with_field("days_termination", '"1'), " "]
-    bad_numbers = [with_field("amt_credit", text) for text in ("1e5", " 1", "+1", ".5", "5.", "NaN")]
+    open_quote = with_field("days_termination", '"1')
+    bad_counts = [RECORD + ",extra", RECORD.rpartition(",")[0], open_quote, " "]
+    not_decimal = ("1e5", " 1", "+1", ".5", "5.", "NaN")
+    bad_numbers = [with_field("amt_credit", text) for text in not_decimal]
     bad_numbers += [with_field("cnt_payment", text) for text in ("1.5", "2147483648", "XNA", "1\n")]
     rows = parsed(spark, bad_counts + bad_numbers)
     assert [row.reject_reason for row in rows] == ["field_count"] * 4 + ["bad_number"] * 10

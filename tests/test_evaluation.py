@@ -14,14 +14,21 @@ def test_exact_and_approximate_auc_with_ties_bunching_and_empty_classes(spark):
     random = np.random.default_rng(1)
     labels = random.integers(0, 2, 600)
     signal = labels + random.normal(size=600)
-    risks = {"smooth": signal, "reversed": -signal, "tied": signal.round(), "bunched": 0.5 + signal / 1e9}
+    risks = {
+        "smooth": signal,
+        "reversed": -signal,
+        "tied": signal.round(),
+        "bunched": 0.5 + signal / 1e9,
+    }
     rows = [(n, *row) for n, risk in enumerate(risks.values()) for row in zip(labels, risk)]
     scored = literal_table(spark, [*rows, (4, 1, 0.3)], SCHEMA).repartition(3)
     names = [*risks, "one class", "no rows"]
-    expected = dict.fromkeys(names) | {name: auc_by_pairs(labels, risk) for name, risk in risks.items()}
+    expected = dict.fromkeys(names)
+    expected |= {name: auc_by_pairs(labels, risk) for name, risk in risks.items()}
 
     exact = evaluation.roc_auc(evaluation.risk_steps(scored), names)
-    assert dict(exact.select("score_name", "roc_auc").collect()) == pytest.approx(expected, abs=1e-12)
+    by_name = dict(exact.select("score_name", "roc_auc").collect())
+    assert by_name == pytest.approx(expected, abs=1e-12)
     estimates = evaluation.approximate_auc(scored, names).select("score_name", "roc_auc").collect()
     assert len(estimates) == len(names) and dict(estimates) == pytest.approx(expected, abs=0.0005)
 

@@ -21,7 +21,8 @@ def test_sums_without_values_are_zero_and_means_are_null(spark):
         {"sk_id_curr": None, "amt_credit_sum_debt": 5.0},
     )
     (row,) = history.bureau_features(loans).collect()
-    assert (row.bureau_total_debt, row.bureau_avg_debt, row.bureau_utilization_ratio) == (0, None, 0)
+    assert (row.bureau_total_debt, row.bureau_avg_debt) == (0, None)
+    assert row.bureau_utilization_ratio == 0
     assert (row.bureau_recent_inquiry_count, row.bureau_avg_credit_age) == (1, 365)
     assert (row.bureau_credit_type_count, row.bureau_has_microfinance) == (1, 1)
 
@@ -32,7 +33,8 @@ def test_statuses_reach_only_known_owners(spark):
     loans = source_rows(spark, "bureau", (10, 1), (11, 1), (12, None), (13, 1))
     per_loan = history.bureau_loan_history(statuses)
     assert per_loan.where("sk_id_bureau = 11").first().bb_worst_status is None
-    assert history.bureau_balance_features(per_loan, loans).collect() == [(1, 3, 2, 1.0, 2, 0, 2 / 3)]
+    per_applicant = history.bureau_balance_features(per_loan, loans)
+    assert per_applicant.collect() == [(1, 3, 2, 1.0, 2, 0, 2 / 3)]
 
 
 def test_most_common_value_ignores_placeholders_and_breaks_ties_by_code_point(spark):
@@ -62,7 +64,8 @@ def test_a_trend_needs_both_windows(spark):
 
 
 def test_merged_partials_give_the_features_of_all_rows(spark, rough_dir):
-    cards, rollup = clean(read_source(spark, rough_dir, "credit_card_balance")), history.CREDIT_CARDS
+    cards = clean(read_source(spark, rough_dir, "credit_card_balance"))
+    rollup = history.CREDIT_CARDS
     merged = rollup.merge(*map(rollup.partials, cards.randomSplit([0.3, 0.7], seed=1)))
     whole = rollup.apply(cards)
     assert_same_table(rollup.finish(merged).select(whole.columns), whole)

@@ -27,9 +27,11 @@ def test_every_written_finding_matches_its_statement(spark, rough_dir, rough_sql
     for name in stated:
         assert_same_table(findings[name], rough_sql(statements[name.upper()]))
 
-    informative = {row.flag_name for row in findings["history_flag_signal"].where("informative").collect()}
+    flags = findings["history_flag_signal"].collect()
+    informative = {row.flag_name for row in flags if row.informative}
     dropped = set(read_drop_lists(spark, str(tmp_path)))
-    assert {"commonarea_avg", "days_since_last_application"} <= dropped and not dropped & informative
+    assert {"commonarea_avg", "days_since_last_application"} <= dropped
+    assert not dropped & informative
     assert "| sk_id_curr | identifier |  |" in (tmp_path / "digest.md").read_text()
 
 
@@ -39,9 +41,11 @@ def test_empty_tables_give_empty_findings(spark, tiny_dir, tmp_path):
         pq.write_table(empty, tmp_path / f"{name}.parquet")
     findings = run_exploration(spark, str(tmp_path), str(tmp_path / "report"))
     headline = findings["headline"].first()
-    assert (headline.n_applicants, headline.n_joined_pairs, headline.n_joined_columns) == (0, 0, 215)
+    assert (headline.n_applicants, headline.n_joined_pairs) == (0, 0)
+    assert headline.n_joined_columns == 215
     assert (headline.positive_rate, headline.scale_pos_weight) == (0, 1)
-    assert {row.status for row in findings["missingness_consistency_check"].collect()} == {"MISSING"}
+    consistency = findings["missingness_consistency_check"].collect()
+    assert {row.status for row in consistency} == {"MISSING"}
 
 
 def test_checks_report_absent_columns_and_go_on(spark):
@@ -52,7 +56,8 @@ def test_checks_report_absent_columns_and_go_on(spark):
     )
     ranges = {row.column_name: row for row in validation.range_check(features).collect()}
     assert ranges["cc_dpd_rate"][3:] == (-0.25, 1.5, 2, -0.25, 1.5, "FAIL")
-    assert (ranges["cc_max_dpd"].status, ranges["pos_max_dpd"].status) == ("PASS (all null)", "MISSING")
+    assert ranges["cc_max_dpd"].status == "PASS (all null)"
+    assert ranges["pos_max_dpd"].status == "MISSING"
     flags = dict(validation.missingness_check(features).select("flag_name", "status").collect())
     assert (flags.pop("has_credit_card"), set(flags.values())) == ("FAIL", {"MISSING"})
 
@@ -76,7 +81,8 @@ def test_a_rerun_after_a_stop_leaves_one_complete_table(tiny_dir, tmp_path):
 def test_all_input_problems_are_named_at_once(tiny_dir, tmp_path, capsys):
     for name in set(SOURCE_TABLES) - {"bureau", "bureau_balance"}:
         shutil.copy(Path(tiny_dir) / f"{name}.parquet", tmp_path)
-    pq.write_table(pa.table({"sk_id_bureau": ["1"], "status": ["C"]}), tmp_path / "bureau_balance.parquet")
+    mistyped = pa.table({"sk_id_bureau": ["1"], "status": ["C"]})
+    pq.write_table(mistyped, tmp_path / "bureau_balance.parquet")
     assert cli.main(["features", "--input", str(tmp_path), "--output", str(tmp_path / "out")]) == 1
     assert capsys.readouterr().err.endswith(
         "table bureau is missing; column bureau_balance.sk_id_bureau is string, not bigint; "

@@ -119,7 +119,8 @@ def test_density_curves_stay_within_a_hundredth_of_the_peak(spark):
     assert len(curves) == 3 * 2 * 1000
     for (position, label), curve in curves.groupby(["position", "label"]):
         values = list(columns.values())[position][labels == label]
-        grid = np.linspace(values.min() - np.ptp(values) / 2, values.max() + np.ptp(values) / 2, 1000)
+        overhang = np.ptp(values) / 2
+        grid = np.linspace(values.min() - overhang, values.max() + overhang, 1000)
         width = values.std(ddof=1) * len(values) ** -0.2
         kernels = np.exp(-0.5 * ((grid[:, None] - values) / width) ** 2)
         exact = kernels.mean(axis=1) / (width * np.sqrt(2 * np.pi))

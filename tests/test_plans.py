@@ -28,7 +28,8 @@ def scan_widths(plan: str) -> list[int]:
 
 
 @pytest.mark.parametrize(
-    "query", [features.installment_features, features.pos_cash_features, features.credit_card_features]
+    "query",
+    [features.installment_features, features.pos_cash_features, features.credit_card_features],
 )
 def test_a_rollup_shuffles_once_and_combines_rows_before(plan_of, query):
     after, before = plan_of(query).split("Exchange")
@@ -55,5 +56,8 @@ def test_assigning_the_split_needs_no_shuffle(plan_of):
 
 
 def test_forms_of_a_hot_applicant_are_thinned_before_the_shuffle(plan_of):
-    plan = plan_of(lambda spark, folder: latest_forms(read_source(spark, folder, "application_intake")))
+    def newest_forms(spark, folder):
+        return latest_forms(read_source(spark, folder, "application_intake"))
+
+    plan = plan_of(newest_forms)
     assert "WindowGroupLimit" in plan.split("Exchange")[1]

@@ -124,7 +124,8 @@ def test_a_saved_preparation_gives_the_same_values(spark, data, tmp_path):
 
 def test_a_table_without_categories_can_be_prepared(spark, data):
     numbers = applicants(spark, 200).select("sk_id_curr", "target", "income")
-    assert_same_table(prepare_training_data(numbers, data.split).matrix, data.only(["income"]).matrix)
+    prepared = prepare_training_data(numbers, data.split)
+    assert_same_table(prepared.matrix, data.only(["income"]).matrix)
 
 
 @pytest.mark.parametrize("gap", ["NULL", "'NaN'"])
@@ -135,7 +136,8 @@ def test_a_remaining_gap_stops_the_job(spark, gap):
 
 
 def test_guards_notice_leaks_overlaps_and_gaps(data):
-    assert guard_checks(data, min_rows=200).where("NOT passed AND check_name != 'test_drift'").isEmpty()
+    sound = guard_checks(data, min_rows=200)
+    assert sound.where("NOT passed AND check_name != 'test_drift'").isEmpty()
     stray = data.matrix.where("split = 'test'").orderBy("sk_id_curr").limit(2)
     stray = derive(stray, {"split": "'train'", "feature_values": "array(1D, 2D, 3D, 4D, NULL)"})
     broken = replace(data, matrix=data.matrix.union(stray), fitted_on=data.assigned)

@@ -41,16 +41,19 @@ def test_newest_row_wins(spark, tmp_path, monkeypatch, compact_after, max_broadc
     monkeypatch.setattr(keyed, "MAX_BROADCAST_KEYS", max_broadcast)
     table = table_in(spark, tmp_path, recency=["version"], compact_after=compact_after)
     assert table.read().isEmpty()
-    table.upsert("a", changes(spark, (1, 5, "red", False), (2, 1, "red", False), (3, 1, "red", False)))
+    first = changes(spark, (1, 5, "red", False), (2, 1, "red", False), (3, 1, "red", False))
+    table.upsert("a", first)
     table.upsert("b", changes(spark, (1, 4, "stale", False), (2, 2, None, False)))
     table.upsert("c", changes(spark, (3, 2, None, True), (4, 1, "blue", False)))
     table.upsert("b", changes(spark, (2, 9, "repeated", False)))
     table.upsert("d", changes(spark, (4, 1, "green", False)))
-    assert rows_of(table.read()) == [(1, 5, "red"), (2, 2, None), (4, 1, "green")]
+    reopened = UpsertTable.open(spark, str(tmp_path))
+    assert rows_of(reopened.read()) == [(1, 5, "red"), (2, 2, None), (4, 1, "green")]
 
     ids = literal_table(spark, [(3,), (4,)], "id int")
     assert rows_of(table.look_up(ids, before="c")) == [(3, 1, "red")]
-    assert rows_of(table.having(literal_table(spark, [("red",)], "colour string"))) == [(1, 5, "red")]
+    red = literal_table(spark, [("red",)], "colour string")
+    assert rows_of(table.having(red)) == [(1, 5, "red")]
 
 
 def test_a_delivery_that_stopped_halfway_is_invisible(spark, tmp_path):
@@ -90,8 +93,10 @@ def test_a_refresh_that_stopped_between_its_two_tables_is_completed(spark, tmp_p
 
 def test_a_card_delivery_applied_twice_counts_once(spark, tmp_path):
     month = {"sk_id_curr": 1, "months_balance": -7, "sk_dpd": 2}
-    CardFeatures(spark, str(tmp_path)).apply("old", source_rows(spark, "credit_card_balance", month))
-    latest = source_rows(spark, "credit_card_balance", *[month | {"months_balance": -1, "sk_dpd": 5}] * 2)
+    oldest = source_rows(spark, "credit_card_balance", month)
+    CardFeatures(spark, str(tmp_path)).apply("old", oldest)
+    month |= {"months_balance": -1, "sk_dpd": 5}
+    latest = source_rows(spark, "credit_card_balance", month, month)
     for _ in range(2):
         CardFeatures(spark, str(tmp_path)).apply("new", latest)
     (row,) = CardFeatures(spark, str(tmp_path)).read().collect()

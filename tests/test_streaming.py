@@ -32,7 +32,8 @@ def form(submission_id, applicant, day, hour=12, **values):
 
 def test_a_batch_replayed_after_it_was_applied_counts_once(spark, rough_dir, tmp_path):
     payments = read_source(spark, rough_dir, "installments_payments")
-    stream = feed(spark, tmp_path, "installments_payments", *payments.randomSplit([1.0] * 3, seed=1))
+    thirds = payments.randomSplit([1.0] * 3, seed=1)
+    stream = feed(spark, tmp_path, "installments_payments", *thirds)
     job = history.installment_feature_stream(stream, str(tmp_path))
     upsert = job.table.upsert
 
