@@ -21,14 +21,31 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
-def key_set(rows: DataFrame, *keys: str) -> DataFrame:
-    """The distinct fixed-width keys of ``rows``, computed once, for semi and anti joins.
+class KeySet:
+    """The distinct values of short key columns, stored and counted, to filter other tables by.
 
-    They are counted, and marked for broadcast only if they are few; a large table can then be
-    filtered by them without being shuffled. Beyond that the join is an ordinary one.
+    They are broadcast only if they are few, so that a large table is filtered without a shuffle.
+    Beyond that the joins are ordinary ones.
     """
-    distinct = materialize(rows.select(*keys).distinct())
-    return F.broadcast(distinct) if distinct.count() <= MAX_BROADCAST_KEYS else distinct
+
+    def __init__(self, rows: DataFrame, *columns: str):
+        distinct = materialize(rows.select(*columns).dropna().distinct())
+        self.columns = list(columns)
+        self.is_small = distinct.count() <= MAX_BROADCAST_KEYS
+        self.rows = distinct
+        self._side = F.broadcast(distinct) if self.is_small else distinct
+
+    def matching(self, table: DataFrame) -> DataFrame:
+        """The rows of ``table`` that have one of the keys."""
+        return table.join(self._side, self.columns, "left_semi")
+
+    def others(self, table: DataFrame) -> DataFrame:
+        """The rows of ``table`` that have none of the keys."""
+        return table.join(self._side, self.columns, "left_anti")
+
+    def prefilter(self, table: DataFrame) -> DataFrame:
+        """At least the matching rows; the others are dropped only if that takes no shuffle."""
+        return self.matching(table) if self.is_small else table
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from riskloom.features.history import CREDIT_CARDS, bureau_features
 from riskloom.functions.cleaning import clean, nan_to_null
-from riskloom.operators.keyed import first_per_key, key_set
+from riskloom.operators.keyed import KeySet, first_per_key
 from riskloom.sources import files
 from riskloom.sources.schemas import APPLICANT, BUREAU_LOAN, SCHEMAS
 from riskloom.sources.tables import empty_source
@@ -46,7 +46,7 @@ class BureauLoans:
         current = self.table.read().drop("reported_at")
         updated = current.where("update_id IS NOT NULL")
         started = self.table.delivered(START).selectExpr(BUREAU_LOAN, "'updated' AS outcome")
-        known = started.join(key_set(updated, BUREAU_LOAN), BUREAU_LOAN, "left_semi")
+        known = KeySet(updated, BUREAU_LOAN).prefilter(started)
         changed = updated.join(known, BUREAU_LOAN, "left").fillna({"outcome": "inserted"})
         unchanged = current.where("update_id IS NULL").selectExpr("*", "'unchanged' AS outcome")
         return changed.unionByName(unchanged)
@@ -71,10 +71,10 @@ class BureauFeatures:
         if self.table.has(delivery):
             return
         self.loans.apply(delivery, updates)
-        loans, updated = self.loans.table, key_set(updates, BUREAU_LOAN)
+        loans, updated = self.loans.table, KeySet(updates, BUREAU_LOAN)
         versions = loans.look_up(updated, before=delivery).unionByName(loans.look_up(updated))
-        owners = key_set(versions.where(f"{APPLICANT} IS NOT NULL"), APPLICANT)
-        recomputed = owners.join(bureau_features(loans.having(owners)), APPLICANT, "left")
+        owners = KeySet(versions, APPLICANT)
+        recomputed = owners.rows.join(bureau_features(loans.having(owners)), APPLICANT, "left")
         marks = {"delivery": F.lit(delivery), DELETED: F.isnull("bureau_loan_count")}
         self.table.upsert(delivery, recomputed.withColumns(marks))
 
@@ -99,7 +99,7 @@ class CardFeatures:
             return
         partials = CREDIT_CARDS.partials(clean(snapshots))
         if not self.table.is_empty():
-            stored = self.table.look_up(key_set(partials, APPLICANT))
+            stored = self.table.look_up(KeySet(partials, APPLICANT))
             partials = CREDIT_CARDS.merge(stored, partials)
         self.table.upsert(delivery, CREDIT_CARDS.finish(partials))
 

@@ -7,7 +7,7 @@ from riskloom.features.application import latest_forms
 from riskloom.features.history import history_features
 from riskloom.modeling.model import DefaultModel
 from riskloom.modeling.tracking import RunStore
-from riskloom.operators.keyed import key_set
+from riskloom.operators.keyed import KeySet
 from riskloom.sources.schemas import APPLICANT, BUREAU_LOAN, HISTORY_TABLES, SUBMISSION
 from riskloom.sources.tables import Tables, checked_sources, write_table
 
@@ -33,16 +33,18 @@ def intake_features(spark: SparkSession, input_dir: str) -> DataFrame:
     """The feature table of the new applicants, each from their latest form."""
     sources = checked_sources(spark, input_dir, ["application_intake", *HISTORY_TABLES])
     intake = sources["application_intake"]
-    history = history_features(_history_of(key_set(intake, APPLICANT), sources))
+    history = history_features(_history_of(KeySet(intake, APPLICANT), sources))
     return attach_history(latest_forms(intake), history.values())
 
 
-def _history_of(applicants: DataFrame, sources: Tables) -> Tables:
-    """New applicants are few beside all history, so the rest is dropped before it is rolled up."""
+def _history_of(applicants: KeySet, sources: Tables) -> Tables:
+    """New applicants are usually few, and then others' history is dropped before the rollups."""
+    if not applicants.is_small:
+        return sources
     own = {
-        name: sources[name].join(applicants, APPLICANT, "left_semi")
+        name: applicants.matching(sources[name])
         for name in HISTORY_TABLES
         if APPLICANT in sources[name].columns
     }
-    loans = key_set(own["bureau"], BUREAU_LOAN)
-    return own | {"bureau_balance": sources["bureau_balance"].join(loans, BUREAU_LOAN, "left_semi")}
+    loans = KeySet(own["bureau"], BUREAU_LOAN)
+    return own | {"bureau_balance": loans.prefilter(sources["bureau_balance"])}

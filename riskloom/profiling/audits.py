@@ -22,6 +22,8 @@ from riskloom.operators.melt import (
 from riskloom.sources.schemas import APPLICANT, NATURAL_KEYS, SUBMISSION
 from riskloom.sources.tables import Tables
 
+SHARES_PER_APPLICANT = 4096
+
 # 2**14 registers give a standard error of 0.8%.
 SKETCH_LOG_SIZE = 14
 SKETCH_MERGE_GROUPS = 256
@@ -51,10 +53,16 @@ def repeated_applicant_forms(intake: DataFrame) -> DataFrame:
 
     ``n_copies`` counts the form's deliveries and ``n_applicant_rows`` all of the applicant's.
     """
-    copies = aggregate(intake, [SUBMISSION, APPLICANT], {"n_copies": "count(*)"})
-    per_applicant = aggregate(intake, [APPLICANT], {"n_applicant_rows": "count(*)"})
-    repeated = copies.join(per_applicant.where("n_applicant_rows > 1"), APPLICANT)
-    return distinct_forms(intake).join(repeated.drop(APPLICANT), SUBMISSION)
+    # An applicant's forms are spread over shares, so that no task has to join all of a hot one's.
+    salted = intake.selectExpr(
+        SUBMISSION, APPLICANT, f"pmod(xxhash64({SUBMISSION}), {SHARES_PER_APPLICANT}) AS share"
+    )
+    per_share = aggregate(salted, [APPLICANT, "share"], {"n": "count(*)"}).selectExpr(
+        APPLICANT, "share", f"sum(n) OVER (PARTITION BY {APPLICANT}) AS n_applicant_rows"
+    )
+    copies = aggregate(salted, salted.columns, {"n_copies": "count(*)"})
+    repeated = copies.join(per_share.where("n_applicant_rows > 1"), [APPLICANT, "share"])
+    return distinct_forms(intake).join(repeated.drop(APPLICANT, "share"), SUBMISSION)
 
 
 def cleaning_audit(tables: Tables) -> DataFrame:

@@ -8,11 +8,23 @@ from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_ACTIONS = 8
 
+# No result depends on these; they suit wide tables and stream state that never expires.
+SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # The JVM never compiles longer methods, so Spark had better not fuse a stage into one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def build_session(name: str = "riskloom", options: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Master, memory and partition counts are left to ``spark-submit``."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    settings = defaults | dict(options or {})
+    settings = SESSION_DEFAULTS | dict(options or {})
     return SparkSession.builder.appName(name).config(map=settings).getOrCreate()
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from riskloom.errors import InputError
-from riskloom.operators.keyed import first_per_key, key_set
+from riskloom.operators.keyed import KeySet, first_per_key
 from riskloom.sources import files
 
 COMPACT_AFTER = 16
@@ -92,9 +92,8 @@ class UpsertTable:
         if len(live) <= 1:
             return self._visible(whole)
         changes = self._scan(live[1:])
-        changed = key_set(changes, *self.keys)
-        contested = whole.join(changed, self.keys, "left_semi").unionByName(changes)
-        untouched = whole.join(changed, self.keys, "left_anti")
+        changed = KeySet(changes, *self.keys)
+        untouched, contested = changed.others(whole), changed.matching(whole).unionByName(changes)
         return self._visible(untouched.unionByName(self._newest(contested)))
 
     def delivered(self, delivery: str) -> DataFrame:
@@ -102,16 +101,14 @@ class UpsertTable:
         commits = [commit for commit in self._commits() if commit.delivery == delivery]
         return self._visible(self._scan(commits[:1]))
 
-    def look_up(self, wanted: DataFrame, before: str | None = None) -> DataFrame:
+    def look_up(self, wanted: KeySet, before: str | None = None) -> DataFrame:
         """The rows that match ``wanted`` in some or all key columns, now or before a delivery."""
-        versions = self._scan(self._live(before)).join(wanted, wanted.columns, "left_semi")
-        return self._visible(self._newest(versions))
+        return self._visible(self._newest(wanted.matching(self._scan(self._live(before)))))
 
-    def having(self, wanted: DataFrame) -> DataFrame:
+    def having(self, wanted: KeySet) -> DataFrame:
         """The current rows that match ``wanted`` in its columns, which need not be keys."""
-        ever_matched = self._scan(self._live()).join(wanted, wanted.columns, "left_semi")
-        current = self.look_up(key_set(ever_matched, *self.keys))
-        return current.join(wanted, wanted.columns, "left_semi").selectExpr(*self.schema.names)
+        ever_matched = KeySet(wanted.matching(self._scan(self._live())), *self.keys)
+        return wanted.matching(self.look_up(ever_matched)).selectExpr(*self.schema.names)
 
     def _commits(self) -> list[_Commit]:
         return _commits_in(self.spark, self.folder)

@@ -13,7 +13,7 @@ from riskloom.features.history import (
     bureau_loan_history,
     installment_features,
 )
-from riskloom.operators.keyed import key_set
+from riskloom.operators.keyed import KeySet
 from riskloom.sources import files
 from riskloom.sources.schemas import APPLICANT, BUREAU_LOAN
 from riskloom.sources.upsert_table import UpsertTable
@@ -47,7 +47,7 @@ def bureau_balance_feature_stream(
 
     def refresh_owners(changed_loans: DataFrame, delivery: str) -> DataFrame:
         loans.upsert(delivery, changed_loans.join(owners, BUREAU_LOAN))
-        return BUREAU_BALANCE.apply(loans.look_up(key_set(loans.delivered(delivery), APPLICANT)))
+        return BUREAU_BALANCE.apply(loans.look_up(KeySet(loans.delivered(delivery), APPLICANT)))
 
     schema = bureau_balance_features(loan_history, bureau).schema
     folder = files.join(output_dir, "bureau_balance_features")

@@ -7,12 +7,12 @@ batch only picks out its own applicants.
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.features.applicant import attach_history, combined_history
-from riskloom.features.application import FORM_RECENCY, latest_forms
+from riskloom.features.application import FORM_RECENCY, distinct_forms, latest_forms
 from riskloom.functions.cleaning import clean
 from riskloom.functions.columns import aggregate
 from riskloom.functions.expressions import quoted
 from riskloom.modeling.model import DefaultModel
-from riskloom.operators.keyed import key_set
+from riskloom.operators.keyed import KeySet
 from riskloom.operators.melt import at_position
 from riskloom.operators.summaries import column_summary
 from riskloom.profiling.structure import NULL_DROP_PCT, NULL_PCT
@@ -41,7 +41,7 @@ def application_feature_stream(forms: DataFrame, history: DataFrame, output_dir:
     """
 
     def to_features(batch: DataFrame, delivery: str) -> DataFrame:
-        return attach_history(latest_forms(batch), [_history_for(batch, history)])
+        return attach_history(latest_forms(batch), [KeySet(batch, APPLICANT).prefilter(history)])
 
     schema = attach_history(forms, [history]).drop("received_at").schema
     folder = files.join(output_dir, "application_features")
@@ -52,18 +52,21 @@ def application_feature_stream(forms: DataFrame, history: DataFrame, output_dir:
 def application_score_stream(
     forms: DataFrame, history: DataFrame, model: DefaultModel, output_dir: str
 ) -> StreamJob:
-    """Score each form once, when it first arrives. The state is the ids of the forms seen."""
+    """Score each form once, when it first arrives. The table itself tells which are known."""
 
     def score(features: DataFrame) -> DataFrame:
         return model.predict(features, [SUBMISSION], [APPLICANT, "total_credit_sources"])
 
-    def to_scores(batch: DataFrame, delivery: str) -> DataFrame:
-        return score(attach_history(batch, [_history_for(batch, history)]))
-
     schema = score(attach_history(forms, [history])).schema
     folder = files.join(output_dir, "form_scores")
     table = UpsertTable(forms.sparkSession, folder, schema, [SUBMISSION])
-    return StreamJob(forms.dropDuplicates([SUBMISSION]), table, to_scores)
+
+    def to_scores(batch: DataFrame, delivery: str) -> DataFrame:
+        scored_before = table.look_up(KeySet(batch, SUBMISSION))
+        new = distinct_forms(batch).join(scored_before, SUBMISSION, "left_anti")
+        return score(attach_history(new, [KeySet(batch, APPLICANT).prefilter(history)]))
+
+    return StreamJob(forms, table, to_scores)
 
 
 def null_rate_stream(forms: DataFrame, applications: DataFrame, output_dir: str) -> StreamJob:
@@ -96,7 +99,3 @@ def null_rate_stream(forms: DataFrame, applications: DataFrame, output_dir: str)
     folder = files.join(output_dir, "intake_null_rates")
     keys = ["submitted_on", "column_name"]
     return StreamJob(watched, UpsertTable(forms.sparkSession, folder, watched.schema, keys))
-
-
-def _history_for(batch: DataFrame, history: DataFrame) -> DataFrame:
-    return history.join(key_set(batch, APPLICANT), APPLICANT, "left_semi")

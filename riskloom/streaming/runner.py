@@ -22,10 +22,6 @@ def read_feed(
     return reader.parquet(landing_dir)
 
 
-def _unchanged(batch: DataFrame, delivery: str) -> DataFrame:
-    return batch
-
-
 @dataclass(frozen=True)
 class StreamJob:
     """A stream of changed rows, and the table that they keep current.
@@ -37,7 +33,7 @@ class StreamJob:
 
     changes: DataFrame
     table: UpsertTable
-    to_rows: Callable[[DataFrame, str], DataFrame] = _unchanged
+    to_rows: Callable[[DataFrame, str], DataFrame] | None = None
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Look for new files at every ``interval``; without one, process what is there and end."""
@@ -57,8 +53,12 @@ class StreamJob:
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         delivery = f"batch-{batch_id}"
+        # Spark saves a batch's state as its rows are read, so every branch reads them exactly once.
         with scratch_scope():
-            # Spark saves a batch's state as its rows are read, so even a replay is read, and once.
-            stored = materialize(batch, self.table.spark)
-            if not self.table.has(delivery):
+            if self.table.has(delivery):
+                batch.write.format("noop").mode("append").save()
+            elif self.to_rows is None:
+                self.table.upsert(delivery, batch)
+            else:
+                stored = materialize(batch, self.table.spark)
                 self.table.upsert(delivery, self.to_rows(stored, delivery))

@@ -50,9 +50,9 @@ def test_newest_row_wins(spark, tmp_path, monkeypatch, compact_after, max_broadc
     reopened = UpsertTable.open(spark, str(tmp_path))
     assert rows_of(reopened.read()) == [(1, 5, "red"), (2, 2, None), (4, 1, "green")]
 
-    ids = literal_table(spark, [(3,), (4,)], "id int")
+    ids = keyed.KeySet(literal_table(spark, [(3,), (4,)], "id int"), "id")
     assert rows_of(table.look_up(ids, before="c")) == [(3, 1, "red")]
-    red = literal_table(spark, [("red",)], "colour string")
+    red = keyed.KeySet(literal_table(spark, [("red",)], "colour string"), "colour")
     assert rows_of(table.having(red)) == [(1, 5, "red")]
 
 
