@@ -19,17 +19,17 @@ DELETED = "_deleted"
 class _Commit(NamedTuple):
     sequence: int
     kind: str
+    attempt: str
     delivery: str
 
     @property
     def name(self) -> str:
-        return f"{self.sequence:010d}.{self.kind}.{self.delivery}"
+        return f"{self.sequence:010d}.{self.kind}.{self.attempt}.{self.delivery}"
 
 
 def _commits_in(spark: SparkSession, folder: str) -> list[_Commit]:
-    names = files.list_names(spark, files.join(folder, "commits"))
-    parts = (name.split(".", 2) for name in names if name[0].isdigit())
-    return [_Commit(int(sequence), kind, delivery) for sequence, kind, delivery in parts]
+    marks = (name.split(".", 3) for name in files.list_marks(spark, files.join(folder, "commits")))
+    return [_Commit(int(sequence), *rest) for sequence, *rest in marks]
 
 
 class UpsertTable:
@@ -123,10 +123,10 @@ class UpsertTable:
         return live
 
     def _commit(self, kind: str, delivery: str, rows: DataFrame) -> None:
-        commit = _Commit(len(self._commits()), kind, delivery)
+        commit = _Commit(len(self._commits()), kind, files.unique_name(), delivery)
         deleted = DELETED if DELETED in rows.columns else f"false AS {DELETED}"
         stamped = rows.selectExpr(*self.schema.names, f"{commit.sequence}L AS _sequence", deleted)
-        stamped.write.mode("overwrite").parquet(files.join(self.folder, "rows", commit.name))
+        stamped.write.parquet(files.join(self.folder, "rows", commit.name))
         layout = {"schema": self.schema.jsonValue(), "keys": self.keys, "recency": self.recency}
         marker = files.join(self.folder, "commits", commit.name)
         files.publish_text(self.spark, marker, json.dumps(layout))

@@ -1 +1 @@
-"""Batch jobs. Each reads from an input folder, writes to an output folder and can be run again."""
+"""Batch jobs. Each reads from an input folder, publishes to an output folder and can be rerun."""

@@ -30,6 +30,7 @@ from riskloom.profiling import (
     validation,
 )
 from riskloom.session import concurrently
+from riskloom.sources.publishing import publication
 from riskloom.sources.schemas import APPLICANT, TARGET
 from riskloom.sources.scratch import materialize
 from riskloom.sources.tables import (
@@ -48,14 +49,17 @@ log = logging.getLogger(__name__)
 
 def run_application_profile(spark: SparkSession, input_dir: str, output_dir: str) -> Tables:
     """Write the findings about the application table alone."""
-    return profile_applications(checked_source(spark, input_dir, "application_train"), output_dir)
+    applications = checked_source(spark, input_dir, "application_train")
+    with publication(spark, output_dir) as folder:
+        return profile_applications(applications, folder)
 
 
 def run_joined_profile(spark: SparkSession, input_dir: str, output_dir: str) -> Tables:
     """Write the checks of and findings about the joined feature table, before any imputation."""
     sources = checked_sources(spark, input_dir)
     features = materialize(applicant_features(sources))
-    return profile_joined(sources["application_train"], features, output_dir)
+    with publication(spark, output_dir) as folder:
+        return profile_joined(sources["application_train"], features, folder)
 
 
 def run_exploration(spark: SparkSession, input_dir: str, output_dir: str) -> Tables:
@@ -63,17 +67,20 @@ def run_exploration(spark: SparkSession, input_dir: str, output_dir: str) -> Tab
     sources = checked_sources(spark, input_dir)
     applications = sources["application_train"]
 
-    def explore_joined() -> Tables:
-        features = write_table(applicant_features(sources), output_dir, FEATURE_TABLE)
-        return profile_joined(applications, features, output_dir)
+    def explore_joined(folder: str) -> Tables:
+        features = write_table(applicant_features(sources), folder, FEATURE_TABLE)
+        return profile_joined(applications, features, folder)
 
-    alone, joined = concurrently(
-        spark, partial(profile_applications, applications, output_dir), explore_joined
-    )
-    findings = alone | joined
-    findings["headline"] = write_table(_headline(findings), output_dir, "headline")
-    write_digest(spark, "Exploration", EXPLORATION_SECTIONS, findings, output_dir)
-    return findings
+    with publication(spark, output_dir) as folder:
+        alone, joined = concurrently(
+            spark,
+            partial(profile_applications, applications, folder),
+            partial(explore_joined, folder),
+        )
+        findings = alone | joined
+        findings["headline"] = write_table(_headline(findings), folder, "headline")
+        write_digest(spark, "Exploration", EXPLORATION_SECTIONS, findings, folder)
+        return findings
 
 
 def read_drop_lists(spark: SparkSession, report_dir: str) -> list[str]:
@@ -89,7 +96,7 @@ def feature_correlations(table: DataFrame) -> DataFrame:
     return pairwise_correlations(table, numeric_columns(table, without=[APPLICANT]))
 
 
-def profile_applications(applications: DataFrame, output_dir: str) -> Tables:
+def profile_applications(applications: DataFrame, folder: str) -> Tables:
     """Write all findings about raw applications, and ``application_overview`` to sum them up."""
     spark = applications.sparkSession
     cleaned, texts = clean(applications), text_columns(applications)
@@ -125,7 +132,7 @@ def profile_applications(applications: DataFrame, output_dir: str) -> Tables:
         "engineered_vs_components": lambda: ranking.engineered_verdicts(strengths),
         "application_drop_list": lambda: selection.application_drop_list(nulls, pairs),
     }
-    written = _write_findings(spark, findings, output_dir)
+    written = _write_findings(spark, findings, folder)
     overview = _by_column(
         summary.select("column_name", "kind"),
         written["null_profile"].select("column_name", "null_pct"),
@@ -135,10 +142,10 @@ def profile_applications(applications: DataFrame, output_dir: str) -> Tables:
         written["application_target_correlation"].select("feature", "abs_corr"),
         written["application_drop_list"].selectExpr("column_name", "reason AS drop_reason"),
     )
-    return written | write_tables(spark, {"application_overview": overview}, output_dir)
+    return written | write_tables(spark, {"application_overview": overview}, folder)
 
 
-def profile_joined(applications: DataFrame, features: DataFrame, output_dir: str) -> Tables:
+def profile_joined(applications: DataFrame, features: DataFrame, folder: str) -> Tables:
     """Write all findings about a stored feature table; ``joined_overview`` sums them up by column.
 
     Failed checks are written and logged, and do not stop the run.
@@ -173,7 +180,7 @@ def profile_joined(applications: DataFrame, features: DataFrame, output_dir: str
         "delinquency_correlation_grid": lambda: redundancy.correlation_grid(correlations),
         "joined_drop_list": lambda: selection.joined_drop_list(verdicts, pairs, ranges),
     }
-    written = _write_findings(spark, findings, output_dir)
+    written = _write_findings(spark, findings, folder)
     rows = written["row_count_check"].first()
     if rows.status != validation.PASS:
         log.warning("joining changed the row count from %d to %d", rows.n_applicants, rows.n_joined)
@@ -187,14 +194,14 @@ def profile_joined(applications: DataFrame, features: DataFrame, output_dir: str
         written["cross_features_vs_components"].select("feature", "recommendation"),
         written["joined_drop_list"].selectExpr("column_name", "reason AS drop_reason"),
     )
-    return written | write_tables(spark, {"joined_overview": overview}, output_dir)
+    return written | write_tables(spark, {"joined_overview": overview}, folder)
 
 
 def _write_findings(
-    spark: SparkSession, findings: Mapping[str, Callable[[], DataFrame]], output_dir: str
+    spark: SparkSession, findings: Mapping[str, Callable[[], DataFrame]], folder: str
 ) -> Tables:
     def write(name: str) -> DataFrame:
-        return write_table(findings[name](), output_dir, name)
+        return write_table(findings[name](), folder, name)
 
     return dict(zip(findings, concurrently(spark, *(partial(write, name) for name in findings))))
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.errors import CheckFailed
 from riskloom.features.applicant import applicant_features
 from riskloom.profiling.validation import PASS, row_count_check
+from riskloom.sources.publishing import publication
 from riskloom.sources.tables import checked_sources, write_table
 
 FEATURE_TABLE = "applicant_features"
@@ -17,8 +18,10 @@ def run_feature_table(spark: SparkSession, input_dir: str, output_dir: str) -> D
 
 
 def publish_features(applications: DataFrame, features: DataFrame, output_dir: str) -> DataFrame:
-    """Write the features, unless joining has lost or multiplied applications."""
-    check = row_count_check(applications, features).first()
-    if check.status != PASS:
-        raise CheckFailed(f"{check.n_applicants} applications became {check.n_joined} joined rows")
-    return write_table(features, output_dir, FEATURE_TABLE)
+    """Write the features, and publish them unless joining has lost or multiplied applications."""
+    with publication(features.sparkSession, output_dir) as folder:
+        stored = write_table(features, folder, FEATURE_TABLE)
+        rows = row_count_check(applications, stored).first()
+        if rows.status != PASS:
+            raise CheckFailed(f"{rows.n_applicants} applications became {rows.n_joined} rows")
+        return stored

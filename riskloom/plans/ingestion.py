@@ -6,6 +6,7 @@ from riskloom.functions.cleaning import cleaning_rules
 from riskloom.functions.columns import derive
 from riskloom.sources.csv_files import read_csv_sources
 from riskloom.sources.csv_lines import parse_csv_lines
+from riskloom.sources.publishing import publication
 from riskloom.sources.schemas import SCHEMAS
 from riskloom.sources.scratch import materialize
 from riskloom.sources.tables import Tables, checked_source, write_tables
@@ -18,7 +19,8 @@ def run_csv_load(
 ) -> Tables:
     """Write the seven source tables from CSV. Nothing is written unless all inputs are there."""
     sources = read_csv_sources(spark, csv_dir, line_breaks_in_values=line_breaks_in_values)
-    return write_tables(spark, sources, output_dir)
+    with publication(spark, output_dir) as folder:
+        return write_tables(spark, sources, folder)
 
 
 def run_branch_ingestion(spark: SparkSession, input_dir: str, output_dir: str) -> Tables:
@@ -31,7 +33,8 @@ def run_branch_ingestion(spark: SparkSession, input_dir: str, output_dir: str) -
         ACCEPTED: accepted.selectExpr("line_id", *SCHEMAS["previous_application"].names),
         QUARANTINE: rejected.selectExpr(*lines.columns, "reject_reason"),
     }
-    return write_tables(spark, outputs, output_dir)
+    with publication(spark, output_dir) as folder:
+        return write_tables(spark, outputs, folder)
 
 
 def parse_branch_lines(lines: DataFrame) -> DataFrame:

@@ -11,10 +11,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 from riskloom.features.history import CREDIT_CARDS, bureau_features
 from riskloom.functions.cleaning import clean, nan_to_null
 from riskloom.operators.keyed import KeySet, first_per_key
+from riskloom.operators.upsert_table import DELETED, UpsertTable
 from riskloom.sources import files
 from riskloom.sources.schemas import APPLICANT, BUREAU_LOAN, SCHEMAS
 from riskloom.sources.tables import empty_source
-from riskloom.sources.upsert_table import DELETED, UpsertTable
 
 START = "start"
 

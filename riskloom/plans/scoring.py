@@ -8,6 +8,7 @@ from riskloom.features.history import history_features
 from riskloom.modeling.model import DefaultModel
 from riskloom.modeling.tracking import RunStore
 from riskloom.operators.keyed import KeySet
+from riskloom.sources.publishing import publication
 from riskloom.sources.schemas import APPLICANT, BUREAU_LOAN, HISTORY_TABLES, SUBMISSION
 from riskloom.sources.tables import Tables, checked_sources, write_table
 
@@ -26,7 +27,8 @@ def run_scoring(
     model = load_model(spark, model_dir, version)
     features = intake_features(spark, input_dir)
     scores = model.predict(features, [APPLICANT], [SUBMISSION, "total_credit_sources"])
-    return write_table(scores, output_dir, APPLICATION_SCORES)
+    with publication(spark, output_dir) as folder:
+        return write_table(scores, folder, APPLICATION_SCORES)
 
 
 def intake_features(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from riskloom.operators.summaries import column_summary
 from riskloom.plans.exploration import feature_correlations
 from riskloom.profiling import ranking, redundancy, selection, structure, validation
 from riskloom.session import concurrently
+from riskloom.sources.publishing import publication
 from riskloom.sources.schemas import APPLICATION_COLUMNS, TARGET
 from riskloom.sources.scratch import materialize
 from riskloom.sources.tables import Tables, checked_sources, write_table
@@ -20,10 +21,11 @@ DECISIONS, SELECTED = "feature_decisions", "selected_features"
 def run_feature_selection(spark: SparkSession, input_dir: str, output_dir: str) -> Tables:
     """Write a decision for every column, and the feature table with only the kept ones."""
     features = materialize(applicant_features(checked_sources(spark, input_dir)))
-    decisions = write_table(decide_features(features), output_dir, DECISIONS)
-    dropped = [row.column_name for row in decisions.where("NOT kept").collect()]
-    selected = write_table(curate(features, dropped), output_dir, SELECTED)
-    return {DECISIONS: decisions, SELECTED: selected}
+    with publication(spark, output_dir) as folder:
+        decisions = write_table(decide_features(features), folder, DECISIONS)
+        dropped = [row.column_name for row in decisions.where("NOT kept").collect()]
+        selected = write_table(curate(features, dropped), folder, SELECTED)
+        return {DECISIONS: decisions, SELECTED: selected}
 
 
 def decide_features(features: DataFrame) -> DataFrame:

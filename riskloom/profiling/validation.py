@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 
 from riskloom.features.applicant import HISTORY_FLAGS
 from riskloom.features.history import history_features
+from riskloom.features.presence import rows_per_applicant
 from riskloom.functions.columns import aggregate
 from riskloom.functions.expressions import as_double, first_label, indicator, is_any_of, literal
 from riskloom.operators.keyed import union_all
 from riskloom.operators.melt import at_position, melt, per_position
-from riskloom.sources.schemas import APPLICANT, BUREAU_LOAN
+from riskloom.sources.schemas import APPLICANT, TARGET
 from riskloom.sources.tables import Tables
 
 PASS, FAIL, MISSING, ALL_NULL = "PASS", "FAIL", "MISSING", "PASS (all null)"
@@ -95,30 +96,21 @@ def range_check(
 
 def join_coverage(sources: Tables) -> DataFrame:
     """Per history table: how many of its rows reach an applicant, and whether its join is safe."""
-    applicants = sources["application_train"].selectExpr(APPLICANT, "true AS has_applied")
+    applicants, history = sources["application_train"].select(APPLICANT), history_features(sources)
+    owned = melt(rows_per_applicant(sources), history, [TARGET])
+    joined = (
+        applicants.join(features, APPLICANT, "left").selectExpr(
+            f"{number} AS position", "true AS is_joined"
+        )
+        for number, features in enumerate(history.values())
+    )
     coverage = {
-        "n_rows": "coalesce(sum(n), 0)",
-        "n_matched_rows": "coalesce(sum(IF(has_applied, n, 0)), 0)",
-        "n_unmatched_rows": "coalesce(sum(IF(has_applied, 0, n)), 0)",
-        "n_covered": "count_if(has_applied AND n > 0)",
-        "n_applicants": "count(has_applied)",
+        "n_rows": "coalesce(sum(value), 0)",
+        "n_matched_rows": f"coalesce(sum(IF({TARGET} IS NULL, 0, value)), 0)",
+        "n_unmatched_rows": f"coalesce(sum(IF({TARGET} IS NULL, value, 0)), 0)",
+        "n_covered": f"count_if({TARGET} IS NOT NULL AND value > 0)",
+        "n_applicants": f"count({TARGET})",
         "n_joined": "count(is_joined)",
     }
-    history = history_features(sources)
-    observed = []
-    for position, (name, features) in enumerate(history.items()):
-        owners = applicants.join(_rows_per_owner(sources, name), APPLICANT, "full")
-        joined = applicants.join(features, APPLICANT, "left")
-        observed.append(owners.selectExpr(f"{position} AS position", "has_applied", "n"))
-        observed.append(joined.selectExpr(f"{position} AS position", "true AS is_joined"))
-    measured = per_position(union_all(observed), {"table_name": list(history)}, coverage)
+    measured = per_position(union_all([owned, *joined]), {"table_name": list(history)}, coverage)
     return measured.selectExpr("table_name", *coverage, _ROWS_KEPT)
-
-
-def _rows_per_owner(sources: Tables, name: str) -> DataFrame:
-    """A history table's rows counted by applicant; those that have none share the null key."""
-    if APPLICANT in sources[name].columns:
-        return aggregate(sources[name], [APPLICANT], {"n": "count(*)"})
-    per_loan = aggregate(sources[name], [BUREAU_LOAN], {"n": "count(*)"})
-    traced = per_loan.join(sources["bureau"], BUREAU_LOAN, "left")
-    return aggregate(traced, [APPLICANT], {"n": "sum(n)"})

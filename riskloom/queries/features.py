@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.features import history
+from riskloom.features import history, presence
 from riskloom.features.applicant import CROSS_TABLE_FEATURES, HISTORY_FLAGS, NO_HISTORY_COUNT
 from riskloom.features.application import ENGINEERED_FEATURES
 from riskloom.features.curated import curate
@@ -16,7 +16,7 @@ from riskloom.queries.inputs import (
 )
 from riskloom.sources.schemas import APPLICANT, TARGET
 from riskloom.sources.scratch import scratch_folder
-from riskloom.sources.tables import read_source
+from riskloom.sources.tables import read_source, read_sources
 
 
 def clean_applications(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +69,8 @@ def credit_card_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which history sources know each applicant, and how many do not."""
     absent = f"{NO_HISTORY_COUNT} AS no_history_count"
-    return joined_history(spark, data_dir).selectExpr(APPLICANT, *HISTORY_FLAGS, absent)
+    flags = presence.history_flags(read_sources(spark, data_dir))
+    return flags.selectExpr(APPLICANT, *HISTORY_FLAGS, absent)
 
 
 def cross_table_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.features.applicant import CROSS_TABLE_COMPONENTS, HISTORY_FLAGS
 from riskloom.features.application import with_score_mean
+from riskloom.features.presence import history_flags
 from riskloom.functions.columns import all_columns, numeric_columns
 from riskloom.functions.expressions import as_double
 from riskloom.operators.correlation import pairwise_correlations
@@ -23,6 +24,7 @@ from riskloom.profiling.origins import HISTORY_PREFIXES
 from riskloom.queries.inputs import cleaned_applications, joined_features, joined_history
 from riskloom.sources.schemas import APPLICANT, APPLICATION_COLUMNS, EXTERNAL_SCORES, TARGET
 from riskloom.sources.scratch import materialize, scratch_folder
+from riskloom.sources.tables import read_sources
 
 CLIPPING_LEVELS = {"p01": 0.01, "p50": 0.5, "p99": 0.99}
 
@@ -44,13 +46,13 @@ def feature_range_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_flag_signal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether having no record in a history source predicts default."""
-    flags = joined_history(spark, data_dir).select(TARGET, *HISTORY_FLAGS)
+    flags = history_flags(read_sources(spark, data_dir)).select(TARGET, *HISTORY_FLAGS)
     return signal.history_flag_signal(column_summary(flags, TARGET, stored=False))
 
 
 def no_history_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and default rate of the applicants, by how many history sources lack them."""
-    return signal.no_history_segments(joined_history(spark, data_dir))
+    return signal.no_history_segments(history_flags(read_sources(spark, data_dir)))
 
 
 def joined_target_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Small files and folder listings on whichever file system a path names."""
 
 import posixpath
+from datetime import UTC, datetime
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -25,10 +26,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def list_marks(spark: SparkSession, folder: str) -> list[str]:
+    """Sorted names of the files that ``publish_text`` has completed in a folder."""
+    return [name for name in list_names(spark, folder) if not name.startswith(("_", "."))]
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small UTF-8 file."""
+    """Write a new, small UTF-8 file."""
     system, location = _locate(spark, path)
-    stream = system.create(location)
+    stream = system.create(location, False)
     try:
         stream.write(text.encode())
     finally:
@@ -43,7 +49,7 @@ def publish_text(spark: SparkSession, path: str, text: str = "") -> None:
     system, location = _locate(spark, path)
     if system.exists(location):
         raise FileExistsError(path)
-    draft = join(posixpath.dirname(path), f"_draft-{uuid4().hex}")
+    draft = join(posixpath.dirname(path), f"_draft-{unique_name()}")
     write_text(spark, draft, text)
     if not system.rename(_locate(spark, draft)[1], location):
         raise FileExistsError(path)
@@ -59,20 +65,29 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-class TemporaryFolder:
-    """A new, uniquely named folder that is removed on request or when the application ends."""
+def unique_name() -> str:
+    """A name that no other call gives. Later names sort after earlier ones."""
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid4().hex[:12]}"
+
+
+class NewFolder:
+    """A uniquely named folder that this object has made, and the only kind that is ever removed."""
 
-    def __init__(self, spark: SparkSession, parent: str, label: str):
-        self.path = join(parent, f"{label}-{uuid4().hex}")
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = ""):
+        self.name = prefix + unique_name()
+        self.path = join(parent, self.name)
         self._system, self._location = _locate(spark, self.path)
         self._system.mkdirs(self._location)
-        self._system.deleteOnExit(self._location)
 
     def remove(self) -> None:
         """Remove the folder and what was written into it."""
         self._system.delete(self._location, True)
         self._system.cancelDeleteOnExit(self._location)
 
+    def remove_on_exit(self) -> None:
+        """Have the folder removed when the application ends."""
+        self._system.deleteOnExit(self._location)
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))

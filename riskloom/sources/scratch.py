@@ -15,12 +15,13 @@ from riskloom.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_scope: ContextVar[list[files.TemporaryFolder] | None] = ContextVar("scratch", default=None)
+_scope: ContextVar[list[files.NewFolder] | None] = ContextVar("scratch", default=None)
 
 
 def scratch_folder(spark: SparkSession, label: str = "scratch") -> str:
     """A new, empty folder that every executor can reach, kept until the application ends."""
-    folder = files.TemporaryFolder(spark, _checkpoint_root(spark), label)
+    folder = files.NewFolder(spark, _checkpoint_root(spark), f"{label}-")
+    folder.remove_on_exit()
     if (made := _scope.get()) is not None:
         made.append(folder)
     return folder.path

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from riskloom.errors import InputError
 from riskloom.session import concurrently
 from riskloom.sources import files
+from riskloom.sources.publishing import current_version
 from riskloom.sources.schemas import SCHEMAS, SOURCE_TABLES
 
 Tables = dict[str, DataFrame]
@@ -21,14 +22,15 @@ def table_path(folder: str, name: str) -> str:
     return files.join(folder, f"{name}.parquet")
 
 
-def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One source table under its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
-
-
 def read_sources(spark: SparkSession, folder: str, names: Iterable[str] = SOURCE_TABLES) -> Tables:
     """Source tables by name, under their declared schemas."""
-    return {name: read_source(spark, folder, name) for name in names}
+    folder = current_version(spark, folder)
+    return {name: _read(spark, table_path(folder, name), SCHEMAS[name]) for name in names}
+
+
+def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One source table under its declared schema."""
+    return read_sources(spark, folder, [name])[name]
 
 
 def empty_source(spark: SparkSession, name: str) -> DataFrame:
@@ -43,6 +45,7 @@ def checked_sources(
 
     Only file footers are read for this, and all problems are named at once.
     """
+    folder = current_version(spark, folder)
     found = concurrently(spark, *(partial(_problems, spark, folder, name) for name in names))
     problems = [problem for of_table in found for problem in of_table]
     if problems:
@@ -55,30 +58,16 @@ def checked_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return checked_sources(spark, folder, [name])[name]
 
 
-def _problems(spark: SparkSession, folder: str, name: str) -> list[str]:
-    if not files.exists(spark, table_path(folder, name)):
-        return [f"table {name} is missing"]
-    stored = dict(read_table(spark, folder, name).dtypes)
-    problems = []
-    for field in SCHEMAS[name]:
-        declared = field.dataType.simpleString()
-        if field.name not in stored:
-            problems.append(f"column {name}.{field.name} is missing")
-        elif stored[field.name] != declared:
-            problems.append(f"column {name}.{field.name} is {stored[field.name]}, not {declared}")
-    return problems
-
-
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A table that a job wrote, with the schema that is stored in it."""
-    return spark.read.parquet(table_path(folder, name))
+    return spark.read.parquet(table_path(current_version(spark, folder), name))
 
 
 def write_table(table: DataFrame, folder: str, name: str) -> DataFrame:
-    """Write a job's output table and return it as stored. A rerun replaces it, never adds to it."""
+    """Write a new table and return it as stored."""
     path = table_path(folder, name)
-    table.write.mode("overwrite").parquet(path)
-    return table.sparkSession.read.schema(table.schema).parquet(path)
+    table.write.parquet(path)
+    return _read(table.sparkSession, path, table.schema)
 
 
 def write_tables(spark: SparkSession, tables: Tables, folder: str) -> Tables:
@@ -94,3 +83,21 @@ def literal_table(
     struct = StructType.fromDDL(schema)
     records = [row if isinstance(row, Mapping) else dict(zip(struct.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def _problems(spark: SparkSession, folder: str, name: str) -> list[str]:
+    if not files.exists(spark, table_path(folder, name)):
+        return [f"table {name} is missing"]
+    stored = dict(read_table(spark, folder, name).dtypes)
+    problems = []
+    for field in SCHEMAS[name]:
+        declared = field.dataType.simpleString()
+        if field.name not in stored:
+            problems.append(f"column {name}.{field.name} is missing")
+        elif stored[field.name] != declared:
+            problems.append(f"column {name}.{field.name} is {stored[field.name]}, not {declared}")
+    return problems
+
+
+def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(path)

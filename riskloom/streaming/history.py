@@ -14,9 +14,9 @@ from riskloom.features.history import (
     installment_features,
 )
 from riskloom.operators.keyed import KeySet
+from riskloom.operators.upsert_table import UpsertTable
 from riskloom.sources import files
 from riskloom.sources.schemas import APPLICANT, BUREAU_LOAN
-from riskloom.sources.upsert_table import UpsertTable
 from riskloom.streaming.runner import StreamJob
 
 

@@ -15,12 +15,12 @@ from riskloom.modeling.model import DefaultModel
 from riskloom.operators.keyed import KeySet
 from riskloom.operators.melt import at_position
 from riskloom.operators.summaries import column_summary
+from riskloom.operators.upsert_table import UpsertTable
 from riskloom.profiling.structure import NULL_DROP_PCT, NULL_PCT
 from riskloom.sources import files
 from riskloom.sources.schemas import APPLICANT, FORM_COLUMNS, HISTORY_TABLES, SUBMISSION
 from riskloom.sources.scratch import materialize
 from riskloom.sources.tables import checked_sources
-from riskloom.sources.upsert_table import UpsertTable
 from riskloom.streaming.runner import StreamJob
 
 SECONDS_PER_DAY = 86_400

@@ -6,10 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from riskloom.operators.upsert_table import UpsertTable
 from riskloom.sources import files
 from riskloom.sources.schemas import SCHEMAS
 from riskloom.sources.scratch import materialize, scratch_scope
-from riskloom.sources.upsert_table import UpsertTable
 
 
 def read_feed(

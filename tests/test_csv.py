@@ -17,7 +17,7 @@ from riskloom.profiling.audits import describe_tables
 from riskloom.queries.source_quality import ingest_previous_csv
 from riskloom.sources.csv_files import read_csv_sources, write_csv
 from riskloom.sources.schemas import SCHEMAS
-from riskloom.sources.tables import read_source, read_sources
+from riskloom.sources.tables import checked_sources, read_source, read_sources, read_table
 from tests.comparing import assert_same_table, rows_of
 from tests.samples import source_rows
 
@@ -32,7 +32,8 @@ def test_all_tables_survive_a_trip_through_csv(spark, rough_dir, tmp_path):
     sources = read_sources(spark, rough_dir)
     for name, table in sources.items():
         write_csv(table, str(tmp_path / "csv"), name)
-    loaded = run_csv_load(spark, str(tmp_path / "csv"), str(tmp_path / "tables"))
+    run_csv_load(spark, str(tmp_path / "csv"), str(tmp_path / "tables"))
+    loaded = checked_sources(spark, str(tmp_path / "tables"))
     for name, table in sources.items():
         assert_same_table(loaded[name], nan_to_null(table).replace("", None))
 
@@ -125,9 +126,10 @@ def test_sample_lines_are_split_as_the_standard_library_splits_them(spark, rough
             assert row.name_goods_category == (None if fields[6] in ("", "XNA") else fields[6])
 
 
-def test_a_second_ingestion_replaces_the_first(spark, rough_dir, tmp_path):
+def test_a_second_ingestion_doubles_nothing(spark, rough_dir, tmp_path):
     first = rows_of(run_branch_ingestion(spark, rough_dir, str(tmp_path))[ACCEPTED])
-    second = run_branch_ingestion(spark, rough_dir, str(tmp_path))
-    assert rows_of(second[ACCEPTED]) == first
-    assert {"file_name", "line_no", "raw_line", "reject_reason"} <= set(second[QUARANTINE].columns)
-    assert not second[QUARANTINE].isEmpty()
+    run_branch_ingestion(spark, rough_dir, str(tmp_path))
+    assert rows_of(read_table(spark, str(tmp_path), ACCEPTED)) == first
+    quarantine = read_table(spark, str(tmp_path), QUARANTINE)
+    assert {"file_name", "line_no", "raw_line", "reject_reason"} <= set(quarantine.columns)
+    assert not quarantine.isEmpty()

@@ -14,9 +14,11 @@ from riskloom.plans.feature_table import publish_features
 from riskloom.profiling import validation
 from riskloom.queries.sql import application_profile as application_sql
 from riskloom.queries.sql import joined_profile as joined_sql
+from riskloom.sources.publishing import current_version
 from riskloom.sources.schemas import SOURCE_TABLES
-from riskloom.sources.tables import literal_table
+from riskloom.sources.tables import literal_table, read_table
 from tests.comparing import assert_same_table
+from tests.samples import stop_before_publishing
 
 
 def test_every_written_finding_matches_its_statement(spark, rough_dir, rough_sql, tmp_path):
@@ -32,7 +34,8 @@ def test_every_written_finding_matches_its_statement(spark, rough_dir, rough_sql
     dropped = set(read_drop_lists(spark, str(tmp_path)))
     assert {"commonarea_avg", "days_since_last_application"} <= dropped
     assert not dropped & informative
-    assert "| sk_id_curr | identifier |  |" in (tmp_path / "digest.md").read_text()
+    digest = Path(current_version(spark, str(tmp_path))) / "digest.md"
+    assert "| sk_id_curr | identifier |  |" in digest.read_text()
 
 
 def test_empty_tables_give_empty_findings(spark, tiny_dir, tmp_path):
@@ -68,13 +71,14 @@ def test_a_join_that_multiplies_rows_is_not_published(spark, tmp_path):
     assert not list(tmp_path.iterdir())
 
 
-@pytest.mark.usefixtures("spark")
-def test_a_rerun_after_a_stop_leaves_one_complete_table(tiny_dir, tmp_path):
-    half_written = tmp_path / "applicant_features.parquet"
-    half_written.mkdir()
-    pq.write_table(pa.table({"sk_id_curr": [1]}), half_written / "part-00000.parquet")
+def test_a_rerun_after_a_stop_leaves_one_complete_table(spark, tiny_dir, tmp_path):
+    with stop_before_publishing("_published"):
+        publish_features(spark.range(3), spark.range(3), str(tmp_path))
+    assert current_version(spark, str(tmp_path)) == str(tmp_path)
     assert cli.main(["features", "--input", tiny_dir, "--output", str(tmp_path)]) == 0
-    assert pq.read_table(half_written).shape == (300, 215)
+    with stop_before_publishing("_published"):
+        publish_features(spark.range(3), spark.range(3), str(tmp_path))
+    assert read_table(spark, str(tmp_path), "applicant_features").toArrow().shape == (300, 215)
 
 
 @pytest.mark.usefixtures("spark")

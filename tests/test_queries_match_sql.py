@@ -1,5 +1,7 @@
 """Every query that SQL can state gives what its statement gives, on deliberately rough tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from riskloom.queries import (
@@ -36,7 +38,7 @@ CASES = [
     pytest.param(getattr(queries, name.lower()), statement, id=name.lower())
     for queries, statements in MODULES
     for name, statement in vars(statements).items()
-    if name.isupper() and not name.startswith("_") and hasattr(queries, name.lower())
+    if name.isupper() and isinstance(statement, str) and hasattr(queries, name.lower())
 ]
 CASES.append(
     pytest.param(
@@ -45,8 +47,18 @@ CASES.append(
 )
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, rough_dir):
+    """The selected queries' future results. On so little data a few can run at the same time."""
+    selected = (item for item in request.session.items if item.module is request.module)
+    queries = [item.callspec.params["query"] for item in selected]
+    pool = ThreadPoolExecutor(3)
+    yield {query: pool.submit(lambda q: q(spark, rough_dir).toArrow(), query) for query in queries}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize(("query", "statement"), CASES)
-def test_query_matches_its_statement(spark, rough_dir, rough_sql, query, statement):
+def test_query_matches_its_statement(results, rough_sql, query, statement):
     expected = rough_sql(statement)
     assert expected.num_rows > 0
-    assert_same_table(query(spark, rough_dir), expected)
+    assert_same_table(results[query].result(), expected)

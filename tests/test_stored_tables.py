@@ -6,10 +6,10 @@ from pathlib import Path
 import pytest
 
 from riskloom.operators import keyed
+from riskloom.operators.upsert_table import UpsertTable
 from riskloom.plans.refresh import BureauFeatures, BureauLoans, CardFeatures
 from riskloom.sources.scratch import materialize, scratch_folder, scratch_scope
 from riskloom.sources.tables import literal_table
-from riskloom.sources.upsert_table import UpsertTable
 from tests.comparing import rows_of
 from tests.samples import source_rows, stop_before_publishing
 
@@ -59,7 +59,7 @@ def test_newest_row_wins(spark, tmp_path, monkeypatch, compact_after, max_broadc
 def test_a_delivery_that_stopped_halfway_is_invisible(spark, tmp_path):
     table = table_in(spark, tmp_path)
     table.upsert("a", changes(spark, (1, 1, "red", False)))
-    with stop_before_publishing("changes.b"):
+    with stop_before_publishing(".changes."):
         table.upsert("b", changes(spark, (1, 2, "lost", False), (2, 2, "lost", False)))
     assert rows_of(table.read()) == [(1, 1, "red")]
     table.upsert("b", changes(spark, (1, 2, "blue", False)))
