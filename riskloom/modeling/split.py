@@ -9,7 +9,6 @@ one-to-one on ids, so there are no ties and the parts have exactly the intended
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from riskloom.functions.expressions import indicator, literal, named, row_sum
 from riskloom.operators.quantiles import order_statistics
@@ -83,8 +82,8 @@ def mark_explanation_sample(
 ) -> DataFrame:
     """Add ``sampled`` for at most ``size`` equally likely test applicants, and ``n_sampled``."""
     draw = _draw("explanation", seed)
-    drawn = assigned.where(IS_TEST).selectExpr(f"{draw} AS draw").orderBy("draw").limit(size)
-    last_draw, n_sampled = drawn.agg(F.max("draw"), F.count("*")).first()
+    (drawn,) = order_statistics(assigned.where(IS_TEST), [draw], [f"least(n, {size}) - 1"])
+    last_draw, n_sampled = drawn.values[0], min(drawn.count, size)
     return assigned.selectExpr(
         "*",
         f"coalesce({IS_TEST} AND {draw} <= {literal(last_draw)}, false) AS sampled",

@@ -13,8 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from riskloom.functions.expressions import as_double
+from riskloom.session import parallelism
 
-CORES_PER_MERGE_TASK = 8
+TASKS_PER_MERGE_TASK = 32
 
 # A variance below this share of the sum of squares has lost too many digits to cancellation.
 _CANCELLATION_LIMIT = 1e-4
@@ -32,7 +33,7 @@ def pairwise_correlations(table: DataFrame, columns: Sequence[str]) -> DataFrame
     """
     width = len(columns)
     moments = table.selectExpr(*map(as_double, columns)).mapInArrow(_summarize, "moments binary")
-    merge_tasks = table.sparkSession.sparkContext.defaultParallelism // CORES_PER_MERGE_TASK
+    merge_tasks = parallelism(table.sparkSession) // TASKS_PER_MERGE_TASK
     if merge_tasks > 1:
         gathered = moments.repartition(merge_tasks)
         moments = gathered.mapInArrow(partial(_condense, width), moments.schema)

@@ -1,8 +1,10 @@
 """Picking rows by key."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +23,18 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
+def drop_streamed_copies(rows: DataFrame, key: str) -> DataFrame:
+    """A stream with each numeric key once, however far apart its copies arrive.
+
+    Streaming ``dropDuplicates`` shuffles every copy to one task, so neighbouring ones go first.
+    """
+
+    def first_in_batch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (batch.take(np.unique(batch[key], return_index=True)[1]) for batch in batches)
+
+    return rows.mapInArrow(first_in_batch, rows.schema).dropDuplicates([key])
+
+
 class KeySet:
     """The distinct values of short key columns, stored and counted, to filter other tables by.
 

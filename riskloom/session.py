@@ -8,11 +8,10 @@ from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_ACTIONS = 8
 
-# No result depends on these; they suit wide tables and stream state that never expires.
-SESSION_DEFAULTS = {
-    "spark.ui.enabled": "false",
+# No result depends on these settings. They suit wide tables and stream state that never expires.
+STARTUP_SETTINGS = {"spark.ui.enabled": "false", "spark.sql.codegen.cache.maxEntries": "1000"}
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.codegen.cache.maxEntries": "1000",
     # The JVM never compiles longer methods, so Spark had better not fuse a stage into one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.streaming.stateStore.providerClass": (
@@ -23,9 +22,19 @@ SESSION_DEFAULTS = {
 
 
 def build_session(name: str = "riskloom", options: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session. Master, memory and partition counts are left to ``spark-submit``."""
-    settings = SESSION_DEFAULTS | dict(options or {})
-    return SparkSession.builder.appName(name).config(map=settings).getOrCreate()
+    """Start a session. Resources are left to ``spark-submit``, which may override the defaults."""
+    settings = STARTUP_SETTINGS | dict(options or {})
+    spark = SparkSession.builder.appName(name).config(map=settings).getOrCreate()
+    for key, value in SQL_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
+
+
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks a large stage is meant to have, even while executors are still starting."""
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
 from riskloom.errors import InputError
 from riskloom.functions.cleaning import is_day_offset, nan_to_null
@@ -71,8 +71,8 @@ def _header(spark: SparkSession, path: str) -> list[str]:
 def _read(
     spark: SparkSession, path: str, header: list[str], declared: StructType, line_breaks: bool
 ) -> DataFrame:
-    # Exports write an int column that has gaps as -210.0, so ints are parsed in a second step.
-    parsed = {f.name: f.dataType for f in declared if not isinstance(f.dataType, IntegerType)}
+    # Exports write whole numbers as -210.0 if their column has gaps, so these are parsed later.
+    parsed = {f.name: f.dataType for f in declared if not isinstance(f.dataType, IntegralType)}
     layout = StructType([StructField(name, parsed.get(name, StringType())) for name in header])
     has_text = any(isinstance(field.dataType, StringType) for field in declared)
     records = spark.read.options(**DIALECT).csv(
@@ -85,10 +85,11 @@ def _typed(field: StructField) -> str:
     value = quoted(field.name)
     if isinstance(field.dataType, StringType):
         return f"IF({value} = '', NULL, {value})"
-    if not isinstance(field.dataType, IntegerType):
+    if not isinstance(field.dataType, IntegralType):
         return value
     digits = f"IF(endswith({value}, '.0'), left({value}, length({value}) - 2), {value})"
+    whole = f"try_cast({digits} AS {field.dataType.simpleString()})"
     if is_day_offset(field):
-        return f"try_cast({digits} AS INT)"
+        return whole
     failure = f"raise_error(concat('{field.name} is not a whole number: ', {value}))"
-    return f"coalesce(try_cast({digits} AS INT), IF({value} NOT IN ('', 'NaN'), {failure}, NULL))"
+    return f"coalesce({whole}, IF({value} NOT IN ('', 'NaN'), {failure}, NULL))"

@@ -10,7 +10,7 @@ from riskloom.features.applicant import attach_history, combined_history
 from riskloom.features.application import FORM_RECENCY, distinct_forms, latest_forms
 from riskloom.functions.cleaning import clean
 from riskloom.functions.columns import aggregate
-from riskloom.functions.expressions import quoted
+from riskloom.functions.expressions import array_of, quoted
 from riskloom.modeling.model import DefaultModel
 from riskloom.operators.keyed import KeySet
 from riskloom.operators.melt import at_position
@@ -76,12 +76,9 @@ def null_rate_stream(forms: DataFrame, applications: DataFrame, output_dir: str)
     """
     usual = dict(column_summary(clean(applications)).selectExpr("column_name", NULL_PCT).collect())
     # Reducing a form to its null marks first keeps the shuffle that drops repeats narrow.
-    marks = ", ".join(f"{quoted(name)} IS NULL" for name in FORM_COLUMNS)
-    once = (
-        clean(forms)
-        .selectExpr(SUBMISSION, f"{_UTC_DAY} AS submitted_on", f"array({marks}) AS marks")
-        .dropDuplicates([SUBMISSION])
-    )
+    marks = array_of(f"{quoted(name)} IS NULL" for name in FORM_COLUMNS)
+    marked = clean(forms).selectExpr(SUBMISSION, f"{_UTC_DAY} AS submitted_on", f"{marks} AS marks")
+    once = drop_streamed_copies(marked, SUBMISSION)
     cells = once.selectExpr("submitted_on", "posexplode_outer(marks) AS (position, is_null)")
     counts = {
         "n_submissions": "count(*)",

@@ -32,6 +32,12 @@ def tiny_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    """The largest sample data set, as it is."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def rough_dir(tmp_path_factory) -> str:
     """A few thousand applicants, with odd values, repeats and a hot key worked into every table."""

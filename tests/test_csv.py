@@ -48,7 +48,7 @@ def test_awkward_texts_survive_unchanged(spark, tmp_path):
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_exports_may_differ_in_case_order_and_extra_columns(spark, tmp_path, line_end):
-    lines = ["MONTHS_BALANCE,NOTE,SK_ID_BUREAU,STATUS", "-3.0,x,7,C", ",,8,", ""]
+    lines = ["MONTHS_BALANCE,NOTE,SK_ID_BUREAU,STATUS", "-3.0,x,7,C", ",,8.0,", ""]
     (tmp_path / "Bureau_Balance.csv").write_bytes(line_end.join(lines).encode())
     loaded = read_statuses(spark, tmp_path)
     assert rows_of(loaded) == [(7, -3, "C"), (8, None, None)]

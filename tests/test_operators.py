@@ -74,9 +74,9 @@ def exact_pearson(x, y):
     return len(x), float(comoment(x, y)) / float(spreads) ** 0.5 if spreads else None
 
 
-@pytest.mark.parametrize("cores_per_merge_task", [1, 1000])
-def test_correlations_keep_their_precision(spark, monkeypatch, cores_per_merge_task):
-    monkeypatch.setattr(correlation, "CORES_PER_MERGE_TASK", cores_per_merge_task)
+@pytest.mark.parametrize("tasks_per_merge_task", [1, 1000])
+def test_correlations_keep_their_precision(spark, monkeypatch, tasks_per_merge_task):
+    monkeypatch.setattr(correlation, "TASKS_PER_MERGE_TASK", tasks_per_merge_task)
     random, n = np.random.default_rng(5), 300
     base, in_subset = random.normal(size=n), np.arange(n) < 60
     columns = {
