@@ -12,7 +12,7 @@ from riskloom.functions.cleaning import clean
 from riskloom.functions.columns import aggregate
 from riskloom.functions.expressions import array_of, quoted
 from riskloom.modeling.model import DefaultModel
-from riskloom.operators.keyed import KeySet
+from riskloom.operators.keyed import KeySet, drop_streamed_copies
 from riskloom.operators.melt import at_position
 from riskloom.operators.summaries import column_summary
 from riskloom.operators.upsert_table import UpsertTable
