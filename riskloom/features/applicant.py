@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 
 from riskloom.features.history import history_features
 from riskloom.functions.cleaning import cleaning_rules
-from riskloom.functions.columns import select_list
-from riskloom.functions.expressions import floored_ratio, indicator, named, row_mean, row_sum
+from riskloom.functions.columns import derive
+from riskloom.functions.expressions import floored_ratio, indicator, row_mean, row_sum
 from riskloom.operators.keyed import union_all
-from riskloom.sources.schemas import APPLICANT, TARGET
+from riskloom.sources.schemas import APPLICANT, HISTORY_TABLES, TARGET
 from riskloom.sources.tables import Tables
 
 # Each absence flag, and the feature that is present exactly when its source knows the applicant.
@@ -72,44 +72,45 @@ def attach_history(applications: DataFrame, history: Iterable[DataFrame]) -> Dat
 
     ``history`` holds tables with one row per applicant. No application is lost or doubled, and
     nothing is imputed: a source that lacks the applicant leaves all its features null.
+    """
+    joined = derive(_join_all(applications, history), cleaning_rules(applications.schema))
+    return derive(joined, _FLAGS | CROSS_TABLE_FEATURES)
+
+
+def history_of(applicants: DataFrame, sources: Tables) -> DataFrame:
+    """All history features in one table, with a row for each id in ``applicants``.
 
-    The rollups arrive partitioned by applicant and are first lined up on the bare ids. That way
-    the wide application rows go through one join instead of one for each source.
+    The rollups arrive partitioned by applicant, so lining them up moves nothing but ids. Wide rows
+    then go through one join with the result, instead of one for each source.
     """
-    lined_up = _line_up(applications, history)
-    joined = applications.join(lined_up, APPLICANT, "left")
-    cleaned = select_list(applications, cleaning_rules(applications.schema))
-    flat = joined.selectExpr(*cleaned, *_unpacked(lined_up))
-    return flat.selectExpr("*", *named(_FLAGS | CROSS_TABLE_FEATURES))
+    # Each source travels as one struct, which the joins copy whole instead of field by field.
+    packed = (
+        features.selectExpr(APPLICANT, f"struct(* EXCEPT ({APPLICANT})) AS {name}")
+        for name, features in history_features(sources).items()
+    )
+    lined_up = _join_all(applicants.select(APPLICANT).distinct(), packed)
+    return lined_up.selectExpr(APPLICANT, *(f"{name}.*" for name in HISTORY_TABLES))
+
+
+def history_of_everyone(sources: Tables) -> DataFrame:
+    """The same for every applicant whom any source knows."""
+    owned = (sources[name] for name in HISTORY_TABLES if APPLICANT in sources[name].columns)
+    return history_of(union_all(rows.select(APPLICANT) for rows in owned).dropna(), sources)
 
 
 def applicant_features(sources: Tables) -> DataFrame:
     """The feature table of the labelled applications."""
-    return attach_history(sources["application_train"], history_features(sources).values())
+    applications = sources["application_train"]
+    return attach_history(applications, [history_of(applications, sources)])
 
 
 def applicant_history(sources: Tables, keep: Sequence[str] = ()) -> DataFrame:
     """The feature table without the form, but for the requested amounts and ``keep``."""
-    needed = (APPLICANT, TARGET, *_REQUESTED_AMOUNTS, *keep)
-    applications = sources["application_train"].select(*needed)
-    return attach_history(applications, history_features(sources).values())
-
-
-def combined_history(sources: Tables) -> DataFrame:
-    """All history features in one table, with a row for everyone whom any source knows."""
-    history = history_features(sources).values()
-    lined_up = _line_up(union_all(features.select(APPLICANT) for features in history), history)
-    return lined_up.selectExpr(APPLICANT, *_unpacked(lined_up))
-
-
-def _line_up(applicants: DataFrame, history: Iterable[DataFrame]) -> DataFrame:
-    """The ids, and a struct per source: joins copy that in one piece instead of field by field."""
-    lined_up = applicants.select(APPLICANT).distinct()
-    for number, features in enumerate(history):
-        packed = features.selectExpr(APPLICANT, f"struct(* EXCEPT ({APPLICANT})) AS source{number}")
-        lined_up = lined_up.join(packed, APPLICANT, "left")
-    return lined_up
+    narrow = sources["application_train"].select(APPLICANT, TARGET, *_REQUESTED_AMOUNTS, *keep)
+    return attach_history(narrow, history_features(sources).values())
 
 
-def _unpacked(lined_up: DataFrame) -> list[str]:
-    return [f"{source}.*" for source in lined_up.columns if source != APPLICANT]
+def _join_all(applicants: DataFrame, history: Iterable[DataFrame]) -> DataFrame:
+    for features in history:
+        applicants = applicants.join(features, APPLICANT, "left")
+    return applicants

@@ -35,16 +35,12 @@ def _of_type(table: DataFrame, kind: type, without: Collection[str]) -> list[str
 
 
 def derive(table: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
-    """Add or replace columns in a single projection."""
+    """Add or replace columns in a single projection; replaced ones keep their place."""
     if expressions.keys().isdisjoint(table.columns):
         return table.selectExpr("*", *named(expressions))
-    return table.selectExpr(*select_list(table, expressions))
-
-
-def select_list(table: DataFrame, expressions: Mapping[str, str]) -> list[str]:
-    """The table's columns, with the named expressions in place of theirs or else after them."""
-    unchanged = {name: quoted(name) for name in table.columns}
-    return list((unchanged | dict(zip(expressions, named(expressions)))).values())
+    items = {name: quoted(name) for name in table.columns}
+    items.update(zip(expressions, named(expressions)))
+    return table.selectExpr(*items.values())
 
 
 def aggregate(table: DataFrame, keys: Sequence[str], expressions: Mapping[str, str]) -> DataFrame:

@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.features.applicant import attach_history
+from riskloom.features.applicant import attach_history, history_of
 from riskloom.features.application import latest_forms
-from riskloom.features.history import history_features
 from riskloom.modeling.model import DefaultModel
 from riskloom.modeling.tracking import RunStore
 from riskloom.operators.keyed import KeySet
@@ -35,11 +34,11 @@ def intake_features(spark: SparkSession, input_dir: str) -> DataFrame:
     """The feature table of the new applicants, each from their latest form."""
     sources = checked_sources(spark, input_dir, ["application_intake", *HISTORY_TABLES])
     intake = sources["application_intake"]
-    history = history_features(_history_of(KeySet(intake, APPLICANT), sources))
-    return attach_history(latest_forms(intake), history.values())
+    history = history_of(intake, _narrowed(sources, KeySet(intake, APPLICANT)))
+    return attach_history(latest_forms(intake), [history])
 
 
-def _history_of(applicants: KeySet, sources: Tables) -> Tables:
+def _narrowed(sources: Tables, applicants: KeySet) -> Tables:
     """New applicants are usually few, and then others' history is dropped before the rollups."""
     if not applicants.is_small:
         return sources

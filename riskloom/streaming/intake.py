@@ -6,7 +6,7 @@ batch only picks out its own applicants.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.features.applicant import attach_history, combined_history
+from riskloom.features.applicant import attach_history, history_of_everyone
 from riskloom.features.application import FORM_RECENCY, distinct_forms, latest_forms
 from riskloom.functions.cleaning import clean
 from riskloom.functions.columns import aggregate
@@ -31,7 +31,7 @@ _UTC_DAY = f"date_from_unix_date(int(floor(unix_seconds(submitted_at) / {SECONDS
 
 def stored_history(spark: SparkSession, input_dir: str) -> DataFrame:
     """Everyone's history features, computed from the six history tables and stored."""
-    return materialize(combined_history(checked_sources(spark, input_dir, HISTORY_TABLES)))
+    return materialize(history_of_everyone(checked_sources(spark, input_dir, HISTORY_TABLES)))
 
 
 def application_feature_stream(forms: DataFrame, history: DataFrame, output_dir: str) -> StreamJob:
