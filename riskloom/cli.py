@@ -19,6 +19,7 @@ from riskloom.plans import (
     exploration,
     feature_table,
     ingestion,
+    model_inputs,
     model_report,
     refresh,
     scoring,
@@ -66,6 +67,11 @@ def select(spark: SparkSession, args: Namespace) -> None:
     selection.run_feature_selection(spark, args.input, args.output)
 
 
+def prepare(spark: SparkSession, args: Namespace) -> None:
+    """Write the numeric training matrix with its fitted encoders and medians."""
+    model_inputs.run_preparation(spark, args.input, args.output)
+
+
 def train(spark: SparkSession, args: Namespace) -> None:
     """Train and evaluate the default classifier, and register it as the next version."""
     report = args.drop_lists_from
@@ -107,11 +113,21 @@ def report(spark: SparkSession, args: Namespace) -> None:
     model_report.run_model_report(spark, args.models, args.output, args.version)
 
 
+def permute(spark: SparkSession, args: Namespace) -> None:
+    """Measure what a saved model loses when each feature is shuffled."""
+    model_report.run_permutation_importance(spark, args.models, args.output, args.version)
+
+
 def score(spark: SparkSession, args: Namespace) -> None:
     """Score each new applicant's latest form with a saved model."""
     scoring.run_scoring(spark, args.input, args.models, args.output, args.version)
 
 
+def explain(spark: SparkSession, args: Namespace) -> None:
+    """Break each new applicant's score down by feature."""
+    scoring.run_explanation(spark, args.input, args.models, args.output, args.version)
+
+
 def refresh_bureau(spark: SparkSession, args: Namespace) -> None:
     """Merge bureau_updates into the stored loans and features; the first call also reads bureau."""
     stored = refresh.BureauFeatures(spark, args.output)
@@ -193,13 +209,16 @@ COMMANDS = {
     profile_joined: _BATCH,
     explore: _BATCH,
     select: _BATCH,
+    prepare: _BATCH,
     train: (*_TRAINING, "drop_lists_from"),
     prune: (*_TRAINING, "restore"),
     uplift: _TRAINING,
     runs: ("models",),
     register: ("models", "run_id"),
     report: ("models", "output", "version"),
+    permute: ("models", "output", "version"),
     score: (*_BATCH, "models", "version"),
+    explain: (*_BATCH, "models", "version"),
     refresh_bureau: (*_BATCH, "delivery"),
     refresh_cards: (*_BATCH, "delivery"),
     stream_installments: _STREAM,

@@ -1,7 +1,7 @@
 """From the curated feature table to a complete numeric matrix, learning from train rows only."""
 
 import json
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -141,7 +141,11 @@ class TrainingData:
         return replace(self, matrix=matrix, preparation=self.preparation.only(features))
 
 
-def prepare_training_data(curated: DataFrame, split: StratifiedSplit) -> TrainingData:
+def prepare_training_data(
+    curated: DataFrame,
+    split: StratifiedSplit,
+    store: Callable[[DataFrame], DataFrame] = materialize,
+) -> TrainingData:
     """Split, encode, impute and weight a stored table of id, target and features."""
     assigned = split.assign(curated)
     features = all_columns(curated, without=[APPLICANT, TARGET])
@@ -153,4 +157,4 @@ def prepare_training_data(curated: DataFrame, split: StratifiedSplit) -> Trainin
     )
     keep = [TARGET, "split", "held_out", f"IF({TARGET} = 1, {literal(weight)}, 1) AS class_weight"]
     matrix = preparation.transform(assigned, [APPLICANT], keep, "fold")
-    return TrainingData(materialize(matrix), split, preparation, weight, assigned, train)
+    return TrainingData(store(matrix), split, preparation, weight, assigned, train)

@@ -4,7 +4,7 @@ import json
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType
 
@@ -43,17 +43,18 @@ class Codebook:
         self, table: DataFrame, row_key: Sequence[str], categories: Mapping[str, str]
     ) -> DataFrame:
         """Add the code of each column's category, given as SQL; null where there is no entry."""
-        map_type = MapType(StringType(), self.entries.schema["code"].dataType).simpleString()
-        inline = {
-            code_of(name): F.try_element_at(
-                F.from_json(F.lit(json.dumps(self._inline[name])), map_type),
-                F.expr(_short(category)),
-            )
-            for name, category in categories.items()
-        }
-        coded = table.withColumns(inline)
+        coded = table.withColumns(
+            {code_of(name): self._inline_code(name, text) for name, text in categories.items()}
+        )
         return coded if self._is_all_inline else self._complete(coded, row_key, categories)
 
+    def _inline_code(self, column: str, category: str) -> Column:
+        codes = self._inline[column]
+        map_type = MapType(StringType(), self.entries.schema["code"].dataType).simpleString()
+        has_digests = any(len(value) > MAX_PLAIN_BYTES for value in codes)
+        value = F.expr(_short(category) if has_digests else category)
+        return F.try_element_at(F.from_json(F.lit(json.dumps(codes)), map_type), value)
+
     def _complete(
         self, coded: DataFrame, row_key: Sequence[str], categories: Mapping[str, str]
     ) -> DataFrame:

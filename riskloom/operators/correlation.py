@@ -37,6 +37,7 @@ def pairwise_correlations(table: DataFrame, columns: Sequence[str]) -> DataFrame
     if merge_tasks > 1:
         gathered = moments.repartition(merge_tasks)
         moments = gathered.mapInArrow(partial(_condense, width), moments.schema)
+    # One set of matrices per task is left, and they are merged one at a time.
     return moments.repartition(1).mapInArrow(partial(_correlate, list(columns)), _PAIR_SCHEMA)
 
 

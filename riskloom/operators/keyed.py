@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from riskloom.sources.scratch import materialize
 
-MAX_BROADCAST_KEYS = 2_000_000
+MAX_BROADCAST_KEYS = 1_000_000
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

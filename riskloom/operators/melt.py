@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import aggregate
-from riskloom.functions.expressions import array_of, literal, named
+from riskloom.functions.expressions import array_of, literal
 from riskloom.operators.keyed import union_all
 
 COLUMNS_PER_SCAN = 32
@@ -63,6 +63,8 @@ def per_position(
     width = len(next(iter(labels.values())))
     blanks = cells.sparkSession.range(0, width, 1, 1).selectExpr("int(id) AS position")
     padded = cells.selectExpr("*", "true AS is_cell").unionByName(blanks, allowMissingColumns=True)
-    described = aggregate(padded, ["position"], {"n_rows": "count(is_cell)", **statistics})
-    constants = {name: at_position(values) for name, values in labels.items()}
-    return described.selectExpr(*named(constants), "*")
+    # Labels hang on an aggregate, or else a filter on them would be pushed down to every cell.
+    constants = {name: at_position(values, "max(position)") for name, values in labels.items()}
+    outputs = {**constants, "n_rows": "count(is_cell)", **statistics}
+    described = aggregate(padded, ["position"], outputs)
+    return described.selectExpr(*labels, f"* EXCEPT ({', '.join(labels)})")

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from riskloom.errors import CheckFailed
 from riskloom.functions.columns import aggregate
 from riskloom.functions.expressions import array_of, as_double, literal
 from riskloom.operators.melt import melt_stored, per_position
@@ -64,10 +65,13 @@ def order_statistics(
             else:
                 unsettled.append(bracket)
         brackets = _narrow(table, values, unsettled) if unsettled else []
+        if len(brackets) != len(unsettled):
+            raise CheckFailed("the table changed between two passes over it")
     return found
 
 
 def _first_pass(table: DataFrame, values: Sequence[str], ranks: Sequence[str]) -> list[Row]:
+    """Bracket the ranks by order of magnitude."""
     bucket = magnitude_bucket("value", FIRST_PASS_BUCKETS_PER_OCTAVE)
     cells = melt_stored(table, values).where("value IS NOT NULL")
     buckets = _count_buckets(cells.selectExpr("position AS span", f"{bucket} AS bucket", "value"))
@@ -77,6 +81,7 @@ def _first_pass(table: DataFrame, values: Sequence[str], ranks: Sequence[str]) -
 
 
 def _narrow(table: DataFrame, values: Sequence[str], brackets: Sequence[Row]) -> list[Row]:
+    """Split each bracket's span of values evenly, reading only the columns that still need it."""
     spark = table.sparkSession
     sources = sorted({bracket.source for bracket in brackets})
     cells = melt_stored(table, (values[source] for source in sources))
@@ -109,7 +114,11 @@ def _count_buckets(cells: DataFrame) -> DataFrame:
 
 
 def _brackets(candidates: DataFrame) -> list[Row]:
-    """The bucket that holds each wanted rank, with the rank counted from the bucket's start."""
+    """For each column (``source``) and wanted rank (``slot``), the bucket that holds that rank.
+
+    A bracket has the bucket's ``low`` and ``high`` values, its ``size``, and the ``rank`` counted
+    from the bucket's start.
+    """
     hits = candidates.where("rank >= below AND rank < below + size")
     within = "rank - below AS rank"
     return hits.selectExpr("source", "slot", "n", "low", "high", "size", within).collect()

@@ -1,9 +1,10 @@
-"""Scoring new applications in bulk with a saved model."""
+"""Scoring and explaining new applications in bulk with a saved model."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.features.applicant import attach_history, history_of
 from riskloom.features.application import latest_forms
+from riskloom.modeling.attribution import attributions
 from riskloom.modeling.model import DefaultModel
 from riskloom.modeling.tracking import RunStore
 from riskloom.operators.keyed import KeySet
@@ -11,7 +12,7 @@ from riskloom.sources.publishing import publication
 from riskloom.sources.schemas import APPLICANT, BUREAU_LOAN, HISTORY_TABLES, SUBMISSION
 from riskloom.sources.tables import Tables, checked_sources, write_table
 
-APPLICATION_SCORES = "application_scores"
+APPLICATION_SCORES, ATTRIBUTIONS = "application_scores", "attributions"
 
 
 def load_model(spark: SparkSession, model_dir: str, version: int | None = None) -> DefaultModel:
@@ -30,6 +31,21 @@ def run_scoring(
         return write_table(scores, folder, APPLICATION_SCORES)
 
 
+def run_explanation(
+    spark: SparkSession, input_dir: str, model_dir: str, output_dir: str, version: int | None = None
+) -> DataFrame:
+    """Write what each feature contributes to each intake applicant's score."""
+    shares = explain_intake(spark, input_dir, load_model(spark, model_dir, version))
+    with publication(spark, output_dir) as folder:
+        return write_table(shares, folder, ATTRIBUTIONS)
+
+
+def explain_intake(spark: SparkSession, input_dir: str, model: DefaultModel) -> DataFrame:
+    """Each new applicant's predicted log-odds, broken down into one signed share per feature."""
+    matrix = model.preparation.transform(intake_features(spark, input_dir), [APPLICANT])
+    return attributions(model, matrix, [APPLICANT])
+
+
 def intake_features(spark: SparkSession, input_dir: str) -> DataFrame:
     """The feature table of the new applicants, each from their latest form."""
     sources = checked_sources(spark, input_dir, ["application_intake", *HISTORY_TABLES])

@@ -14,13 +14,14 @@ from riskloom.modeling.encoding import HIGH_CARDINALITY_COLUMNS, OrdinalEncoder,
 from riskloom.modeling.guards import guard_checks
 from riskloom.modeling.preparation import FEATURE_VALUES
 from riskloom.modeling.split import N_FOLDS, StratifiedSplit, mark_explanation_sample
-from riskloom.plans.training import load_training_data
+from riskloom.plans.model_inputs import load_training_data, run_preparation
 from riskloom.queries.inputs import cleaned_applications, joined_history
 from riskloom.sources.schemas import APPLICANT, SUBMISSION, TARGET
 from riskloom.sources.scratch import materialize, scratch_folder
 from riskloom.sources.tables import read_source, write_table
 
 EMPLOYER = "organization_type"
+LOGGED_EXAMPLES = 10
 ROW_KEY = ("origin", "row_id")
 
 log = logging.getLogger(__name__)
@@ -43,14 +44,15 @@ def explanation_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def ordinal_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled and new applications with integer codes that were learned on the labelled ones.
 
-    Categories without a code are also written out with their column, and a warning says where.
+    Categories without a code are also written out with their column, and a warning names some.
     """
     labelled = cleaned_applications(spark, data_dir)
     columns = text_columns(labelled, without=HIGH_CARDINALITY_COLUMNS)
     encoder, new = OrdinalEncoder.fit(labelled, columns), _new_forms(spark, data_dir, columns)
     report_dir = scratch_folder(spark, "encoding")
-    if not write_table(encoder.unseen(new), report_dir, "unseen_categories").isEmpty():
-        log.warning("new applications have categories without a code; see %s", report_dir)
+    unseen = write_table(encoder.unseen(new), report_dir, "unseen_categories")
+    if examples := [f"{row.column_name}={row.category!r}" for row in unseen.take(LOGGED_EXAMPLES)]:
+        log.warning("no code for %s; the full list is in %s", ", ".join(examples), report_dir)
     n_unseen = row_sum(indicator(f"{name} IS NULL") for name in columns)
     coded = encoder.encode(_stacked(labelled, new, columns), ROW_KEY)
     return coded.selectExpr("*", f"{n_unseen} AS n_unseen")
@@ -101,8 +103,7 @@ def role_based_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_input_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete numeric training matrix. The fitted encoders and medians are saved beside it."""
-    data = load_training_data(spark, data_dir, min_rows=0)
-    data.preparation.save(spark, scratch_folder(spark, "preparation"))
+    data = run_preparation(spark, data_dir, scratch_folder(spark, "model-inputs"))
     flags = {
         name: f"{FEATURE_VALUES}[{place}]"
         for place, name in enumerate(data.preparation.features)

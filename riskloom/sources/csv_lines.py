@@ -35,7 +35,8 @@ def parse_csv_lines(lines: DataFrame, schema: StructType, line: str = "raw_line"
     typed = lines.selectExpr("*", f"{fields} AS _fields").selectExpr("*", *named(values))
 
     has_open_quote = f"(octet_length({line}) - octet_length(replace({line}, '\"'))) % 2 = 1"
-    strict = [field.name for field in schema if not is_day_offset(field)]
+    numbers = [field for field in schema if not isinstance(field.dataType, StringType)]
+    strict = [field.name for field in numbers if not is_day_offset(field)]
     unreadable = (f"({texts[name]} != '' AND {name} IS NULL)" for name in strict)
     reasons = {
         FIELD_COUNT: f"size(_fields) != {len(schema)} OR {has_open_quote}",

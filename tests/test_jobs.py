@@ -9,13 +9,15 @@ import pytest
 
 from riskloom import cli
 from riskloom.errors import CheckFailed
-from riskloom.plans.exploration import read_drop_lists, run_exploration
+from riskloom.plans.exploration import profile_joined, read_drop_lists, run_exploration
 from riskloom.plans.feature_table import publish_features
 from riskloom.profiling import validation
+from riskloom.queries.inputs import joined_features
 from riskloom.queries.sql import application_profile as application_sql
 from riskloom.queries.sql import joined_profile as joined_sql
 from riskloom.sources.publishing import current_version
 from riskloom.sources.schemas import SOURCE_TABLES
+from riskloom.sources.scratch import materialize
 from riskloom.sources.tables import literal_table, read_table
 from tests.comparing import assert_same_table
 from tests.samples import stop_before_publishing
@@ -65,6 +67,15 @@ def test_checks_report_absent_columns_and_go_on(spark):
     assert (flags.pop("has_credit_card"), set(flags.values())) == ("FAIL", {"MISSING"})
 
 
+def test_the_joined_profile_goes_on_without_some_columns(spark, tiny_dir, tmp_path, caplog):
+    features = materialize(joined_features(spark, tiny_dir).drop("cc_dpd_rate", "has_pos_cash"))
+    findings = profile_joined(features.limit(299), features, str(tmp_path))
+    for check in ("feature_range_check", "missingness_consistency_check"):
+        assert findings[check].where("status = 'MISSING'").count() == 1
+    assert findings["joined_overview"].count() == 213
+    assert "changed the row count from 299 to 300" in caplog.text
+
+
 def test_a_join_that_multiplies_rows_is_not_published(spark, tmp_path):
     with pytest.raises(CheckFailed, match="3 applications became 4"):
         publish_features(spark.range(3), spark.range(4), str(tmp_path))
