@@ -39,19 +39,21 @@ class KeySet:
     """The distinct values of short key columns, stored and counted, to filter other tables by.
 
     They are broadcast only if they are few, so that a large table is filtered without a shuffle.
-    Beyond that the joins are ordinary ones.
+    Beyond that the joins are ordinary ones. Files outside the keys' range are not read at all.
     """
 
     def __init__(self, rows: DataFrame, *columns: str):
-        distinct = materialize(rows.select(*columns).dropna().distinct())
         self.columns = list(columns)
-        self.is_small = distinct.count() <= MAX_BROADCAST_KEYS
-        self.rows = distinct
-        self._side = F.broadcast(distinct) if self.is_small else distinct
+        self.rows = materialize(rows.select(*columns).dropna().distinct())
+        leading = F.col(columns[0])
+        size, lowest, highest = self.rows.agg(F.count("*"), F.min(leading), F.max(leading)).first()
+        self.is_small = size <= MAX_BROADCAST_KEYS
+        self._side = F.broadcast(self.rows) if self.is_small else self.rows
+        self._in_range = leading.between(lowest, highest)
 
     def matching(self, table: DataFrame) -> DataFrame:
         """The rows of ``table`` that have one of the keys."""
-        return table.join(self._side, self.columns, "left_semi")
+        return table.where(self._in_range).join(self._side, self.columns, "left_semi")
 
     def others(self, table: DataFrame) -> DataFrame:
         """The rows of ``table`` that have none of the keys."""

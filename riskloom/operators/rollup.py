@@ -130,7 +130,7 @@ class Rollup:
         if stuck:
             raise ValueError(f"cannot be merged without the raw rows: {', '.join(stuck)}")
         merged = {name: f"{part.merge}({name})" for name, part in parts.items()}
-        return self._per_key(stored.select(self.key, *parts).unionByName(new), merged)
+        return self._per_key(stored.selectExpr(self.key, *parts).unionByName(new), merged)
 
     def finish(self, partials: DataFrame) -> DataFrame:
         """The features, followed by the partials from which they were computed."""

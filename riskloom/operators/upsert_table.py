@@ -15,6 +15,9 @@ from riskloom.sources import files
 COMPACT_AFTER = 16
 DELETED = "_deleted"
 
+# A commit holds either all current rows or the changes of one delivery.
+_WHOLE, _CHANGES = "whole", "changes"
+
 
 class _Commit(NamedTuple):
     sequence: int
@@ -79,11 +82,12 @@ class UpsertTable:
         """Apply at most one row per key. One whose ``_deleted`` column is true removes its key."""
         if not delivery or "/" in delivery:
             raise ValueError(f"a delivery's name must be usable as a file name: {delivery!r}")
-        if self.has(delivery):
+        commits = self._commits()
+        if any(commit.delivery == delivery for commit in commits):
             return
-        self._commit("whole" if self.is_empty() else "changes", delivery, rows)
+        self._commit(len(commits), _CHANGES if commits else _WHOLE, delivery, rows)
         if len(self._live()) > self.compact_after:
-            self._commit("whole", delivery, self.read())
+            self._commit(len(commits) + 1, _WHOLE, delivery, self.read())
 
     def read(self) -> DataFrame:
         """The current rows. Only those whose key changed since the last whole copy are shuffled."""
@@ -119,11 +123,11 @@ class UpsertTable:
         for commit in self._commits():
             if commit.delivery == before:
                 break
-            live = [commit] if commit.kind == "whole" else [*live, commit]
+            live = [commit] if commit.kind == _WHOLE else [*live, commit]
         return live
 
-    def _commit(self, kind: str, delivery: str, rows: DataFrame) -> None:
-        commit = _Commit(len(self._commits()), kind, files.unique_name(), delivery)
+    def _commit(self, sequence: int, kind: str, delivery: str, rows: DataFrame) -> None:
+        commit = _Commit(sequence, kind, files.unique_name(), delivery)
         deleted = DELETED if DELETED in rows.columns else f"false AS {DELETED}"
         stamped = rows.selectExpr(*self.schema.names, f"{commit.sequence}L AS _sequence", deleted)
         stamped.write.parquet(files.join(self.folder, "rows", commit.name))

@@ -10,6 +10,7 @@ import pytest
 from riskloom.operators import correlation, quantiles
 from riskloom.operators.codebook import Codebook
 from riskloom.operators.density import density_curves
+from riskloom.operators.melt import melt
 from riskloom.operators.running_totals import running_totals
 from riskloom.operators.summaries import column_summary
 from riskloom.sources.tables import literal_table
@@ -51,6 +52,14 @@ def test_order_statistics_tell_apart_bigints_that_are_equal_as_doubles(spark):
     assert (found.count, found.values) == (100, [2**62 + 37, 2**62 + 99, None])
 
 
+def test_quantile_sketches_keep_their_rank_error_far_beyond_their_size(spark):
+    n, levels = 1_000_000, {"low": 0.01, "middle": 0.5, "high": 0.99}
+    cells = melt(spark.range(n), ["double(id)", f"double(id * 7919 % {n})", "double(NULL)"])
+    estimates = quantiles.approximate_quantiles(cells, ["ordered", "scattered", "void"], levels)
+    within = pytest.approx([n, *(level * n for level in levels.values())], abs=0.001 * n)
+    assert [list(row[1:]) for row in rows_of(estimates)] == [within, within, [0, None, None, None]]
+
+
 @pytest.mark.parametrize("rows_per_slice", [10_000, 40])
 def test_running_totals(spark, rows_per_slice):
     sizes = {"hot": 400, "small": 7, "single": 1}
