@@ -12,7 +12,8 @@ from riskloom.operators.keyed import union_all
 from riskloom.sources.schemas import APPLICANT, HISTORY_TABLES, TARGET
 from riskloom.sources.tables import Tables
 
-# Each absence flag, and the feature that is present exactly when its source knows the applicant.
+# Each absence flag, in the order of the history tables, and the feature that is present exactly
+# when that source knows the applicant.
 HISTORY_FLAGS = {
     "has_bureau_record": "bureau_loan_count",
     "has_bureau_balance": "bureau_bal_total_months",

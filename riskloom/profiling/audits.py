@@ -92,23 +92,11 @@ def approximate_distinct_counts(tables: Tables) -> DataFrame:
 
 def describe_tables(tables: Tables) -> DataFrame:
     """Per column: its place and type, and the exact numbers of rows, nulls and distinct values."""
-    cells_by_type, start = defaultdict(list), 0
-    for table in tables.values():
-        for kind in dict.fromkeys(map(_lossless_type, table.schema)):
-            alike = {
-                position: f"CAST({quoted(field.name)} AS {kind})"
-                for position, field in enumerate(table.schema, start)
-                if _lossless_type(field) == kind
-            }
-            cells = melt(table, alike.values())
-            overall = f"int({at_position(alike)}) AS position"
-            cells_by_type[kind].append(cells.selectExpr(overall, "value"))
-        start += len(table.columns)
     per_value = union_all(
-        aggregate(union_all(cells), ["position", "value"], {"n": "count(*)"}).selectExpr(
+        aggregate(cells, ["position", "value"], {"n": "count(*)"}).selectExpr(
             "position", "value IS NULL AS is_null", "n"
         )
-        for cells in cells_by_type.values()
+        for cells in _cells_by_type(tables)
     )
     counts = {
         "n_rows": "coalesce(sum(n), 0)",
@@ -131,6 +119,7 @@ def _labels(tables: Tables) -> dict[str, Sequence]:
 
 
 def _defects(field: StructField) -> str:
+    """An aggregate that counts a column's rows and each kind of defect."""
     value = quoted(field.name)
     tests = {"n_null": f"{value} IS NULL"}
     if is_floating(field):
@@ -156,6 +145,21 @@ def _sketches(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     return sketches.selectExpr("posexplode_outer(sketches) AS (position, value)")
 
 
+def _cells_by_type(tables: Tables) -> list[DataFrame]:
+    """The cells of all tables, apart by the type that holds them, numbered as in ``_labels``."""
+    by_type, start = defaultdict(list), 0
+    for table in tables.values():
+        columns_by_type = defaultdict(dict)
+        for position, field in enumerate(table.schema, start):
+            columns_by_type[_lossless_type(field)][position] = quoted(field.name)
+        for kind, columns in columns_by_type.items():
+            cells = melt(table, (f"CAST({column} AS {kind})" for column in columns.values()))
+            overall = f"int({at_position(columns)}) AS position"
+            by_type[kind].append(cells.selectExpr(overall, "value"))
+        start += len(table.columns)
+    return [union_all(cells) for cells in by_type.values()]
+
+
 def _lossless_type(field: StructField) -> str:
     if isinstance(field.dataType, IntegralType):
         return "BIGINT"

@@ -98,12 +98,10 @@ def join_coverage(sources: Tables) -> DataFrame:
     """Per history table: how many of its rows reach an applicant, and whether its join is safe."""
     applicants, history = sources["application_train"].select(APPLICANT), history_features(sources)
     owned = melt(rows_per_applicant(sources), history, [TARGET])
-    joined = (
-        applicants.join(features, APPLICANT, "left").selectExpr(
-            f"{number} AS position", "true AS is_joined"
-        )
-        for number, features in enumerate(history.values())
-    )
+    joined = []
+    for position, features in enumerate(history.values()):
+        attached = applicants.join(features, APPLICANT, "left")
+        joined.append(attached.selectExpr(f"{position} AS position", "true AS is_joined"))
     coverage = {
         "n_rows": "coalesce(sum(value), 0)",
         "n_matched_rows": f"coalesce(sum(IF({TARGET} IS NULL, 0, value)), 0)",
