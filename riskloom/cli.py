@@ -131,7 +131,7 @@ def explain(spark: SparkSession, args: Namespace) -> None:
 def refresh_bureau(spark: SparkSession, args: Namespace) -> None:
     """Merge bureau_updates into the stored loans and features; the first call also reads bureau."""
     stored = refresh.BureauFeatures(spark, args.output)
-    if stored.table.is_empty():
+    if not stored.is_started():
         stored.start(checked_source(spark, args.input, "bureau"))
     stored.apply(args.delivery, checked_source(spark, args.input, "bureau_updates"))
 

@@ -8,12 +8,13 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.batches import per_batch
 from riskloom.functions.expressions import falling_rank, literal
 from riskloom.modeling.evaluation import risk_steps, roc_auc
 from riskloom.modeling.model import DefaultModel
 from riskloom.modeling.preparation import FEATURE_VALUES
 from riskloom.modeling.split import SEED
-from riskloom.modeling.trees import Tree, per_batch
+from riskloom.modeling.trees import Tree
 from riskloom.sources.schemas import APPLICANT, TARGET
 from riskloom.sources.tables import literal_table
 

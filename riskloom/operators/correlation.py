@@ -12,7 +12,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from riskloom.functions.expressions import as_double
+from riskloom.functions.batches import columns_by_rows
+from riskloom.functions.expressions import array_of, as_double
 from riskloom.session import parallelism
 
 TASKS_PER_MERGE_TASK = 32
@@ -32,7 +33,9 @@ def pairwise_correlations(table: DataFrame, columns: Sequence[str]) -> DataFrame
     too. The correlation is null if either column is constant on the pair's rows.
     """
     width = len(columns)
-    moments = table.selectExpr(*map(as_double, columns)).mapInArrow(_summarize, "moments binary")
+    # One array column is converted to Arrow much faster than hundreds of scalar ones.
+    rows = table.selectExpr(f"{array_of(map(as_double, columns))} AS cells")
+    moments = rows.mapInArrow(_summarize, "moments binary")
     merge_tasks = parallelism(table.sparkSession) // TASKS_PER_MERGE_TASK
     if merge_tasks > 1:
         gathered = moments.repartition(merge_tasks)
@@ -42,8 +45,7 @@ def pairwise_correlations(table: DataFrame, columns: Sequence[str]) -> DataFrame
 
 
 def _summarize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    blocks = ([column.to_numpy(zero_copy_only=False) for column in b.columns] for b in batches)
-    return _pack(_moments(np.stack(block)) for block in blocks)
+    return _pack(_moments(columns_by_rows(batch["cells"])) for batch in batches)
 
 
 def _condense(width: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

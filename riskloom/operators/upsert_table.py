@@ -1,6 +1,7 @@
 """A keyed Parquet table that takes changes exactly once, at a cost that follows the changes."""
 
 import json
+import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -80,8 +81,8 @@ class UpsertTable:
 
     def upsert(self, delivery: str, rows: DataFrame) -> None:
         """Apply at most one row per key. One whose ``_deleted`` column is true removes its key."""
-        if not delivery or "/" in delivery:
-            raise ValueError(f"a delivery's name must be usable as a file name: {delivery!r}")
+        if not re.fullmatch(r"[\w.-]+", delivery):
+            raise InputError(f"name a delivery with letters, digits, '.', '_' or '-': {delivery!r}")
         commits = self._commits()
         if any(commit.delivery == delivery for commit in commits):
             return

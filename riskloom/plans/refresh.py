@@ -12,6 +12,7 @@ from riskloom.features.history import CREDIT_CARDS, bureau_features
 from riskloom.functions.cleaning import clean, nan_to_null
 from riskloom.operators.keyed import KeySet, first_per_key
 from riskloom.operators.upsert_table import DELETED, UpsertTable
+from riskloom.session import concurrently
 from riskloom.sources import files
 from riskloom.sources.schemas import APPLICANT, BUREAU_LOAN, SCHEMAS
 from riskloom.sources.tables import empty_source
@@ -63,8 +64,16 @@ class BureauFeatures:
 
     def start(self, bureau: DataFrame) -> None:
         """Write the starting loans and their features."""
-        self.loans.start(bureau)
-        self.table.upsert(START, bureau_features(bureau).withColumn("delivery", F.lit(START)))
+        features = bureau_features(bureau).withColumn("delivery", F.lit(START))
+        concurrently(
+            bureau.sparkSession,
+            lambda: self.loans.start(bureau),
+            lambda: self.table.upsert(START, features),
+        )
+
+    def is_started(self) -> bool:
+        """Whether both starting tables are complete."""
+        return self.table.has(START) and self.loans.table.has(START)
 
     def apply(self, delivery: str, updates: DataFrame) -> None:
         """Merge the updates and recompute the former and present owners of their loans only."""

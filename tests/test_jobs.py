@@ -9,9 +9,12 @@ import pytest
 
 from riskloom import cli
 from riskloom.errors import CheckFailed
+from riskloom.operators.upsert_table import UpsertTable
 from riskloom.plans.exploration import profile_joined, read_drop_lists, run_exploration
 from riskloom.plans.feature_table import publish_features
 from riskloom.profiling import validation
+from riskloom.queries import refresh
+from riskloom.queries.features import credit_card_features
 from riskloom.queries.inputs import joined_features
 from riskloom.queries.sql import application_profile as application_sql
 from riskloom.queries.sql import joined_profile as joined_sql
@@ -92,6 +95,21 @@ def test_a_rerun_after_a_stop_leaves_one_complete_table(spark, tiny_dir, tmp_pat
     assert read_table(spark, str(tmp_path), "applicant_features").toArrow().shape == (300, 215)
 
 
+@pytest.mark.parametrize(
+    ("command", "table", "query"),
+    [
+        ("refresh-bureau", "bureau_features", refresh.bureau_feature_refresh),
+        ("refresh-cards", "card_features", credit_card_features),
+    ],
+)
+def test_a_delivery_submitted_twice_counts_once(spark, tiny_dir, tmp_path, command, table, query):
+    arguments = [command, "--input", tiny_dir, "--output", str(tmp_path), "--delivery", "2025.03"]
+    assert [cli.main(arguments), cli.main(arguments)] == [0, 0]
+    expected = query(spark, tiny_dir).drop("refreshed")
+    stored = UpsertTable.open(spark, str(tmp_path / table)).read()
+    assert_same_table(stored.select(expected.columns), expected)
+
+
 @pytest.mark.usefixtures("spark")
 def test_all_input_problems_are_named_at_once(tiny_dir, tmp_path, capsys):
     for name in set(SOURCE_TABLES) - {"bureau", "bureau_balance"}:
