@@ -20,11 +20,7 @@ _scope: ContextVar[list[files.NewFolder] | None] = ContextVar("scratch", default
 
 def scratch_folder(spark: SparkSession, label: str = "scratch") -> str:
     """A new, empty folder that every executor can reach, kept until the application ends."""
-    folder = files.NewFolder(spark, _checkpoint_root(spark), f"{label}-")
-    folder.remove_on_exit()
-    if (made := _scope.get()) is not None:
-        made.append(folder)
-    return folder.path
+    return _new_folder(spark, label).path
 
 
 @contextmanager
@@ -46,7 +42,34 @@ def materialize(table: DataFrame, spark: SparkSession | None = None) -> DataFram
     Unlike a row checkpoint, the copy lets later steps skip columns and gives them its true size.
     """
     spark = spark or table.sparkSession
-    path = scratch_folder(spark)
+    return _write_and_read(table, spark, scratch_folder(spark))
+
+
+class LoopState:
+    """The table that a loop carries from step to step. Only its latest copy stays on disk."""
+
+    def __init__(self):
+        self._folder: files.NewFolder | None = None
+
+    def store(self, table: DataFrame) -> DataFrame:
+        """Like ``materialize``, but the table that the previous call returned is gone afterwards."""
+        spark, outdated = table.sparkSession, self._folder
+        self._folder = _new_folder(spark, "state")
+        stored = _write_and_read(table, spark, self._folder.path)
+        if outdated is not None:
+            outdated.remove()
+        return stored
+
+
+def _new_folder(spark: SparkSession, label: str) -> files.NewFolder:
+    folder = files.NewFolder(spark, _checkpoint_root(spark), f"{label}-")
+    folder.remove_on_exit()
+    if (made := _scope.get()) is not None:
+        made.append(folder)
+    return folder
+
+
+def _write_and_read(table: DataFrame, spark: SparkSession, path: str) -> DataFrame:
     table.write.mode("append").parquet(path)
     return spark.read.schema(table.schema).parquet(path)
 
