@@ -90,7 +90,8 @@ def per_text(compute: Callable[[list[str]], pa.Array], result_type: str) -> Colu
 def _slices(texts: list[str]) -> Iterator[list[str]]:
     first, size = 0, 0
     for number, text in enumerate(texts):
-        if number > first and (size + len(text) > SLICE_CHARACTERS or number - first == SLICE_TEXTS):
+        is_full = size + len(text) > SLICE_CHARACTERS or number - first == SLICE_TEXTS
+        if is_full and number > first:
             yield texts[first:number]
             first, size = number, 0
         size += len(text)

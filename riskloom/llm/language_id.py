@@ -168,14 +168,15 @@ def _fit_duels(sample: DataFrame, duels: Sequence[tuple], settings: LanguageSett
         for sign, side in zip((1, -1), duel)
         for code in side
     ]
-    sides = literal_table(sample.sparkSession, line_up, "duel int, lang string, sign int, quota int")
+    columns = "duel int, lang string, sign int, quota int"
+    sides = literal_table(sample.sparkSession, line_up, columns)
 
     def fit(examples: pa.Table) -> pa.Table:
         ordered = examples.sort_by([("draw", "ascending"), ("lang", "ascending")])
         return pa.table({"duel": examples["duel"][:1], "weights": [_fit_svm(ordered, settings)]})
 
-    examples = sample.join(F.broadcast(sides), "lang").where("rank <= quota")
-    machines = examples.groupBy("duel").applyInArrow(fit, "duel int, weights array<float>").toArrow()
+    examples = sample.join(F.broadcast(sides), "lang").where("rank <= quota").groupBy("duel")
+    machines = examples.applyInArrow(fit, "duel int, weights array<float>").toArrow()
     rows = machines["weights"].combine_chunks().flatten().to_numpy()
     weights[machines["duel"].to_numpy()] = rows.reshape(weights.shape)
     return weights

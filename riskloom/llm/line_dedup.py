@@ -43,12 +43,13 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = WINDOW_LINES) ->
 
 
 def _first_occurrences(docs: DataFrame, window_lines: int) -> DataFrame:
-    """Per document ``key``, the numbers of its windows that occur nowhere earlier, as ``firsts``."""
+    """Per document ``key``, its ``firsts``: the numbers of windows that occur nowhere earlier."""
 
     def hashes(content: Column) -> Column:
         def of_window(number: Column) -> Column:
             lines = F.slice(content, number + 1, window_lines)
-            return F.struct(F.xxhash64(lines).alias("low"), F.xxhash64(F.lit(1), lines).alias("high"))
+            low, high = F.xxhash64(lines), F.xxhash64(F.lit(1), lines)
+            return F.struct(low.alias("low"), high.alias("high"))
 
         return F.transform(indices(F.size(content) - window_lines + 1), of_window)
 

@@ -121,5 +121,5 @@ def _words(stretches: pa.Array, cut: bool) -> pa.LargeListArray:
         is_bound[spaces + 3] = False
     is_bound[ends] = True
     bounds = np.flatnonzero(is_bound)
-    words = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
+    words = pa.LargeStringArray.from_buffers(len(bounds) - 1, *map(pa.py_buffer, (bounds, data)))
     return pa.LargeListArray.from_arrays(np.searchsorted(bounds, ends), words)

@@ -147,7 +147,8 @@ def _paths(nodes: Mapping[int, Row], at: int, so_far: Mapping[tuple, float]) ->
     node = nodes[at]
     if node.leftChild < 0:
         return
-    statistic, (threshold,) = STATISTICS[node.split.featureIndex], node.split.leftCategoriesOrThreshold
+    statistic = STATISTICS[node.split.featureIndex]
+    (threshold,) = node.split.leftCategoriesOrThreshold
     for comparison, child in (("<=", node.leftChild), (">", node.rightChild)):
         bounds = {**so_far, (statistic, comparison): threshold}
         yield tuple(sorted(Condition(*side, bound) for side, bound in bounds.items()))

@@ -38,8 +38,8 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How likely each document is to be of good quality, and whether its label was held out."""
     docs, held_out = read_table(spark, sf_dir, "documents"), in_fold(*QUALITY_HOLD_OUT)
     measured = materialize(quality.measure(docs).select("doc_id", "statistics"))
-    model = quality.fit_rule_ensemble(measured, read_table(spark, sf_dir, "labels").where(~held_out))
-    scored = quality.score_quality(measured, model)
+    labels = read_table(spark, sf_dir, "labels").where(~held_out)
+    scored = quality.score_quality(measured, quality.fit_rule_ensemble(measured, labels))
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 

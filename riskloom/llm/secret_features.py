@@ -10,7 +10,8 @@ from riskloom.llm.characters import MIXER, Characters, lower_code, span_hashes
 FEATURE_BITS = 18
 
 # Each kind of character is a bit, so a token's kinds are their union.
-_LOWER_HEX, _LOWER, _UPPER_HEX, _UPPER, _DIGIT, _FOREIGN, _JOINER, _SYMBOL = (2**n for n in range(8))
+_LOWER_HEX, _LOWER, _UPPER_HEX, _UPPER = 1, 2, 4, 8
+_DIGIT, _FOREIGN, _JOINER, _SYMBOL = 16, 32, 64, 128
 _KINDS = {
     _LOWER_HEX: "abcdef",
     _LOWER: string.ascii_lowercase,

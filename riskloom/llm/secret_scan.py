@@ -29,10 +29,12 @@ class SecretPattern(NamedTuple):
 
 PATTERNS = {
     "assign": SecretPattern(
-        r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 8
+        r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
+        group=2,
+        min_length=8,
     ),
-    "access": SecretPattern("AKIA[A-Z0-9]+", 0, 16),
-    "hex": SecretPattern("[0-9a-f]{32,}", 0, 32),
+    "access": SecretPattern("AKIA[A-Z0-9]+", group=0, min_length=16),
+    "hex": SecretPattern("[0-9a-f]{32,}", group=0, min_length=32),
 }
 TAGGED = "crf"
 
@@ -135,7 +137,8 @@ def _match_patterns(texts: list[str]) -> list[list[Secret]]:
     for kind, (expression, group, min_length) in PATTERNS.items():
         # Arrow's automaton rules most texts out far faster than Python could search them.
         for number in pc.indices_nonzero(pc.match_substring_regex(column, expression)).to_pylist():
-            spans = (match.span(group) for match in re.finditer(expression, texts[number], re.ASCII))
+            matches = re.finditer(expression, texts[number], re.ASCII)
+            spans = (match.span(group) for match in matches)
             found[number] += [Secret(kind, a, b) for a, b in spans if b - a >= min_length]
     return found
 

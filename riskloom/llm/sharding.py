@@ -93,7 +93,7 @@ def write_shards(docs: DataFrame, folder: str, layout: ShardLayout = ShardLayout
 
 
 def hilbert_index(bits: int, cells: np.ndarray) -> np.ndarray:
-    """The position on the curve of each column of coordinates below ``2**bits`` (Skilling, 2004)."""
+    """The curve position of each column of coordinates below ``2**bits`` (Skilling, 2004)."""
     axes = cells.astype(np.int64)
     for level in range(bits - 1, 0, -1):
         below = (1 << level) - 1

@@ -65,7 +65,9 @@ def with_simhash(docs: DataFrame, shingle_words: int = SimHashSettings.shingle_w
     return unpacked(precomputed(packed(docs), "hashes", shingled), {"fingerprint": fingerprint})
 
 
-def near_duplicate_groups(docs: DataFrame, settings: SimHashSettings = SimHashSettings()) -> DataFrame:
+def near_duplicate_groups(
+    docs: DataFrame, settings: SimHashSettings = SimHashSettings()
+) -> DataFrame:
     """``(doc_id, fingerprint, component_id)`` per row: the least id reachable over links.
 
     Null and empty texts link like any other with their fingerprint. The component id is null only
@@ -76,7 +78,9 @@ def near_duplicate_groups(docs: DataFrame, settings: SimHashSettings = SimHashSe
     )
 
 
-def drop_near_duplicates(docs: DataFrame, settings: SimHashSettings = SimHashSettings()) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, settings: SimHashSettings = SimHashSettings()
+) -> DataFrame:
     """One unchanged row of each group: that of the least id, once even if it is repeated.
 
     Of different texts under that id, the one with the lowest hash stays.
@@ -95,7 +99,9 @@ def close_pairs(fingerprints: DataFrame, settings: SimHashSettings) -> DataFrame
     value = F.col("fingerprint")
     lanes = [F.pmod(F.xxhash64(value.bitwiseAND(m)), F.lit(n_lanes)) for m in settings.field_masks]
     entries = fingerprints.select(
-        value, F.bit_count(value).alias("ones"), F.posexplode(F.array(*lanes)).alias("field", "lane")
+        value,
+        F.bit_count(value).alias("ones"),
+        F.posexplode(F.array(*lanes)).alias("field", "lane"),
     )
     # A shelf holds a lane's fingerprints of one population count. A crowded one gets more tiles.
     n_tiles = F.ceil(F.count("*") / settings.tile_size).cast("int")

@@ -25,7 +25,9 @@ _CHUNK = pa.struct({"context": pa.string(), "start": pa.int32(), "stop": pa.int3
 _TRANSFER = pa.struct({"scores": pa.list_(pa.float64()), "overhangs": pa.list_(pa.int32())})
 
 
-def encode_documents(docs: DataFrame, model: PieceModel, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
+def encode_documents(
+    docs: DataFrame, model: PieceModel, chunk_chars: int = CHUNK_CHARS
+) -> DataFrame:
     """Replace ``text`` by ``token_ids``: null for a null text, and none for an empty one.
 
     The ids are those that SentencePiece gives the whole text, whatever ``chunk_chars`` is. Only
@@ -50,7 +52,9 @@ def decode_documents(encoded: DataFrame, model: PieceModel) -> DataFrame:
     return encoded.withColumn("text", per_arrow_batch(model.decode, "string", F.col("token_ids")))
 
 
-def encode_and_verify(docs: DataFrame, model: PieceModel, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
+def encode_and_verify(
+    docs: DataFrame, model: PieceModel, chunk_chars: int = CHUNK_CHARS
+) -> DataFrame:
     """Encode, and add ``n_tokens`` and ``round_trip``: whether the ids decode to the same text."""
     # Until the decoded text is known, the result's column carries a hash of the original.
     digest = F.xxhash64("text")

@@ -1,7 +1,7 @@
 """Allowing or blocking pages by rules, and where no rule fits by the standing of their host.
 
 The rules also name the seeds of the host graph. Trust flows from allowed hosts along links
-(Gyöngyi et al., 2004), and distrust flows from blocked hosts against them, to those who link there.
+(Gyöngyi et al., 2004), and distrust from blocked hosts against them, to those who link there.
 """
 
 from collections.abc import Sequence

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from riskloom.llm.arrays import indices, let, window_count
 
 # Kana and Han characters are words by themselves, since those scripts use no spaces.
-_UNSPACED = r"぀-鿿"
+_UNSPACED = r"\u3040-\u9fff"
 WORD = rf"[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]+|[{_UNSPACED}]"
 
 # Appending to an array copies it, so the hash starts afresh after this many steps.
