@@ -13,7 +13,10 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def precomputed(table: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a column that Spark will not inline; it cannot call Python on a value with a lambda."""
+    """Add a column that Spark will not inline into what follows.
+
+    A filter on it then repeats no work, and Python can be called on it even if it has a lambda.
+    """
     return table.withColumn(name, F.explode_outer(F.array(value)))
 
 
