@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm import language_id
+from riskloom.llm.arrays import precomputed
 from riskloom.llm.decontamination import drop_contaminated
 from riskloom.llm.documents import in_fold, packed, recounted, unpacked
 from riskloom.llm.line_dedup import remove_repeated_lines
@@ -40,7 +41,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     # The text travels beside the packed row and not also in it.
     rows = packed(docs, doc_id=F.col("doc_id"), text=F.col("text"))
     cut = remove_repeated_lines(rows.withColumn("row", F.col("row").withField("text", F.lit(""))))
-    kept = cut.where((F.col("n_removed_lines") == 0) | F.col("text").rlike(r"\S"))
+    stays = (F.col("n_removed_lines") == 0) | F.col("text").rlike(r"\S")
+    kept = precomputed(cut, "stays", stays).where("stays")
     return recounted(unpacked(kept, {"text": F.col("text")}))
 
 
