@@ -2,7 +2,6 @@
 
 import os
 from functools import cached_property
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -18,6 +17,11 @@ DEFAULT_MODEL_FILE = "piece_bpe_32k.model"
 # How SentencePiece writes a space.
 SPACE = "▁"
 
+# The library returns Python lists, which take ten times the memory of Arrow's.
+WORDS_PER_CALL = 2000
+
+_IDS = pa.list_(pa.int32())
+
 
 class PieceModel:
     """A BPE or unigram model with byte fallback. It travels to the tasks as its file's bytes."""
@@ -55,21 +59,23 @@ class PieceModel:
         return self._whole.normalize(text)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of texts that are not null."""
-        return self.segment(pa.array(map(self.normalize, texts.to_pylist()), pa.string()))
+        """The ids of each text; null for null."""
+        normalized = (text and self.normalize(text) for text in texts.to_pylist())
+        return self.segment(pa.array(normalized, pa.string()))
 
     def segment(self, stretches: pa.Array) -> pa.ListArray:
         """The best pieces of normalised stretches that begin and end between two pieces.
 
         Where no piece spans two words, each distinct word of the batch is segmented only once.
         """
-        words = _words(stretches, self._words_are_apart)
-        coded = words.flatten().dictionary_encode()
-        found = self.verbatim.encode(coded.dictionary.to_pylist(), num_threads=1)
-        offsets = np.cumsum([0, *map(len, found)], dtype=np.int32)
-        ids = np.fromiter(chain.from_iterable(found), np.int32, offsets[-1])
-        by_word = pa.ListArray.from_arrays(offsets, ids).take(coded.indices)
-        return pa.ListArray.from_arrays(by_word.offsets.take(words.offsets), by_word.values)
+        words = _words(stretches.fill_null(""), self._words_are_apart)
+        coded, parts = words.flatten().dictionary_encode(), [pa.array([], _IDS)]
+        for start in range(0, len(coded.dictionary), WORDS_PER_CALL):
+            some = coded.dictionary.slice(start, WORDS_PER_CALL).to_pylist()
+            parts.append(pa.array(self.verbatim.encode(some, num_threads=1), _IDS))
+        by_word = pa.concat_arrays(parts).take(coded.indices)
+        offsets = by_word.offsets.take(words.offsets)
+        return pa.ListArray.from_arrays(offsets, by_word.values, mask=stretches.is_null())
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids; null for null. An id that is no piece reads as unknown."""

@@ -33,14 +33,11 @@ def encode_documents(
     The ids are those that SentencePiece gives the whole text, whatever ``chunk_chars`` is. Only
     between equally good paths of a unigram model may the choice differ.
     """
-    rows = packed(docs, key=document_key(), text=F.make_valid_utf8("text"))
-    rows = rows.withColumn("row", F.col("row").dropFields("text"))
-    text = F.coalesce("text", F.lit(""))
-    is_long = (F.octet_length(text) > chunk_chars) & (F.length(text) > chunk_chars)
-    traced = per_arrow_batch(model.encode, "array<int>", text)
-    short = rows.where(~is_long).select("row", F.when(F.isnotnull("text"), traced).alias("ids"))
-    long = _encode_in_chunks(rows.where(is_long), PieceLattice(model), chunk_chars)
-    return unpacked(short.unionByName(long), {"token_ids": F.col("ids")})
+    short, long = _by_length(docs, chunk_chars)
+    traced = per_arrow_batch(model.encode, "array<int>", F.col("text"))
+    encoded = short.select("row", "key", traced.alias("token_ids"))
+    both = encoded.union(_encode_in_chunks(long, PieceLattice(model), chunk_chars))
+    return unpacked(both, {"token_ids": F.col("token_ids")})
 
 
 def decode_documents(encoded: DataFrame, model: PieceModel) -> DataFrame:
@@ -56,14 +53,30 @@ def encode_and_verify(
     docs: DataFrame, model: PieceModel, chunk_chars: int = CHUNK_CHARS
 ) -> DataFrame:
     """Encode, and add ``n_tokens`` and ``round_trip``: whether the ids decode to the same text."""
-    # Until the decoded text is known, the result's column carries a hash of the original.
-    digest = F.xxhash64("text")
-    encoded = encode_documents(docs.withColumn("round_trip", digest), model, chunk_chars)
+    short, long = _by_length(docs, chunk_chars)
+
+    # One function does both, so that a task needs only one Python worker.
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = model.encode(texts)
+        return pa.StructArray.from_arrays([ids, model.decode(ids)], ["token_ids", "text"])
+
+    trip = per_arrow_batch(there_and_back, "token_ids array<int>, text string", F.col("text"))
+    decoded = short.withColumn("trip", trip).select("row", "key", "trip.*")
+    chunked = decode_documents(_encode_in_chunks(long, PieceLattice(model), chunk_chars), model)
     results = {
+        "token_ids": F.col("token_ids"),
         "n_tokens": F.coalesce(F.array_size("token_ids"), F.lit(0)).cast("bigint"),
-        "round_trip": F.col("round_trip") == digest,
+        "round_trip": F.xxhash64("text") == F.col("key.text_hash"),
     }
-    return decode_documents(encoded, model).withColumns(results).drop("text")
+    return unpacked(decoded.union(chunked), results)
+
+
+def _by_length(docs: DataFrame, chunk_chars: int) -> tuple[DataFrame, DataFrame]:
+    """``(row, key, text)`` of the documents that are one chunk, and of the others."""
+    rows = packed(docs, key=document_key(), text=F.make_valid_utf8("text"))
+    rows = rows.withColumn("row", F.col("row").dropFields("text"))
+    is_long = (F.length("text") > chunk_chars).eqNullSafe(True)
+    return rows.where(~is_long), rows.where(is_long)
 
 
 def _encode_in_chunks(rows: DataFrame, lattice: PieceLattice, chunk_chars: int) -> DataFrame:
@@ -92,8 +105,8 @@ def _encode_in_chunks(rows: DataFrame, lattice: PieceLattice, chunk_chars: int)
     stretch = F.substring("chunk.context", first + 1, last - first)
     traced = per_arrow_batch(lattice.model.segment, "array<int>", stretch)
     paths = chunks.join(overhangs, ["key", "number"]).select("key", "number", traced.alias("part"))
-    ids = _in_order(paths).select("key", F.flatten("parts").alias("ids"))
-    return stored.where("number = 0").join(ids, "key").select("row", "ids")
+    ids = _in_order(paths).select("key", F.flatten("parts").alias("token_ids"))
+    return stored.where("number = 0").join(ids, "key").select("row", "key", "token_ids")
 
 
 def _in_order(chunks: DataFrame) -> DataFrame:
