@@ -1,11 +1,19 @@
 """Starting a Spark session and running independent actions on it side by side."""
 
+import re
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from functools import cache
+from tempfile import TemporaryDirectory
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from riskloom.errors import InputError
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 8
 
 # No result depends on these settings. They suit wide tables and stream state that never expires.
@@ -20,6 +28,8 @@ SQL_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_local_folder_lock = Lock()
+
 
 def build_session(name: str = "riskloom", options: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Resources are left to ``spark-submit``, which may override the defaults."""
@@ -31,6 +41,25 @@ def build_session(name: str = "riskloom", options: Mapping[str, str] | None = No
     return spark
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The folder for intermediate results that the session names.
+
+    Only a session on a single machine may name none. It gets one that ends with this process.
+    """
+    context = spark.sparkContext
+    if named := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
+        return named
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise InputError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    with _local_folder_lock:
+        return _local_folder().name
+
+
+@cache
+def _local_folder() -> TemporaryDirectory:
+    return TemporaryDirectory(prefix="riskloom-", ignore_cleanup_errors=True)
+
+
 def parallelism(spark: SparkSession) -> int:
     """How many tasks a large stage is meant to have, even while executors are still starting."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -41,9 +70,9 @@ def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run actions that do not depend on each other and return their results in order.
 
     Small Spark jobs leave most of a cluster idle, so submitting them together shortens a run.
-    The caller's job group and tags carry over, and the first failure is raised.
+    The caller's job group, tags and context variables carry over, and the first failure is raised.
     """
     inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inherit(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inherit(action)) for action in actions]
         return [future.result() for future in futures]

@@ -3,18 +3,15 @@
 What is stored here outlives any executor, so losing one never restarts a job from the raw tables.
 """
 
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.errors import InputError
+from riskloom.session import shared_folder
 from riskloom.sources import files
 
-CHECKPOINT_SETTING = "spark.checkpoint.dir"
-
 _scope: ContextVar[list[files.NewFolder] | None] = ContextVar("scratch", default=None)
 
 
@@ -25,7 +22,7 @@ def scratch_folder(spark: SparkSession, label: str = "scratch") -> str:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders that this thread makes inside the block when the block ends."""
+    """Remove the scratch folders that the block makes, also ``concurrently``, when it ends."""
     made = []
     token = _scope.set(made)
     try:
@@ -52,7 +49,7 @@ class LoopState:
         self._folder: files.NewFolder | None = None
 
     def store(self, table: DataFrame) -> DataFrame:
-        """Like ``materialize``, but the table that the previous call returned is gone afterwards."""
+        """Like ``materialize``, but the previous call's table is gone afterwards."""
         spark, outdated = table.sparkSession, self._folder
         self._folder = _new_folder(spark, "state")
         stored = _write_and_read(table, spark, self._folder.path)
@@ -62,7 +59,7 @@ class LoopState:
 
 
 def _new_folder(spark: SparkSession, label: str) -> files.NewFolder:
-    folder = files.NewFolder(spark, _checkpoint_root(spark), f"{label}-")
+    folder = files.NewFolder(spark, shared_folder(spark), f"{label}-")
     folder.remove_on_exit()
     if (made := _scope.get()) is not None:
         made.append(folder)
@@ -72,14 +69,3 @@ def _new_folder(spark: SparkSession, label: str) -> files.NewFolder:
 def _write_and_read(table: DataFrame, spark: SparkSession, path: str) -> DataFrame:
     table.write.mode("append").parquet(path)
     return spark.read.schema(table.schema).parquet(path)
-
-
-def _checkpoint_root(spark: SparkSession) -> str:
-    if configured := spark.conf.get(CHECKPOINT_SETTING, None):
-        return configured
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        if not context.master.startswith("local"):
-            raise InputError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="riskloom-"))
-    return context.getCheckpointDir()

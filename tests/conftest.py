@@ -11,6 +11,12 @@ from tests.comparing import duckdb_over
 from tests.samples import write_roughened_copy
 
 
+def sample_dir(name: str) -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return Path(os.environ["TEST_DATA_DIR"]) / name
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     options = {
@@ -29,20 +35,20 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
     """The smallest sample data set, as it is."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return str(sample_dir("sf0.001"))
 
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
     """The largest sample data set, as it is."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return str(sample_dir("sf0.1"))
 
 
 @pytest.fixture(scope="session")
 def rough_dir(tmp_path_factory) -> str:
     """A few thousand applicants, with odd values, repeats and a hot key worked into every table."""
     folder = tmp_path_factory.mktemp("rough")
-    write_roughened_copy(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01", folder)
+    write_roughened_copy(sample_dir("sf0.01"), folder)
     return str(folder)
 
 
