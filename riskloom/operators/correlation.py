@@ -2,9 +2,10 @@
 
 One ``corr`` aggregate per pair does not compile for 20,000 pairs, and MLlib's matrix cannot skip
 nulls pair by pair. So every task reduces its rows to a few square matrices with matrix products,
-and those are merged. The table is read once, and what is shuffled depends on its width alone.
+and those are merged in a tree. The table is read once, and a task sends on only its matrices.
 """
 
+import math
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial, reduce
 
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from riskloom.functions.batches import columns_by_rows
 from riskloom.functions.expressions import array_of, as_double
-from riskloom.session import parallelism
+from riskloom.sources.scratch import materialize
 
 TASKS_PER_MERGE_TASK = 32
 
@@ -35,12 +36,11 @@ def pairwise_correlations(table: DataFrame, columns: Sequence[str]) -> DataFrame
     width = len(columns)
     # One array column is converted to Arrow much faster than hundreds of scalar ones.
     rows = table.selectExpr(f"{array_of(map(as_double, columns))} AS cells")
-    moments = rows.mapInArrow(_summarize, "moments binary")
-    merge_tasks = parallelism(table.sparkSession) // TASKS_PER_MERGE_TASK
-    if merge_tasks > 1:
-        gathered = moments.repartition(merge_tasks)
-        moments = gathered.mapInArrow(partial(_condense, width), moments.schema)
-    # One set of matrices per task is left, and they are merged one at a time.
+    moments = materialize(rows.mapInArrow(_summarize, "moments binary"))
+    n_sets = moments.count()
+    while n_sets > TASKS_PER_MERGE_TASK:
+        n_sets = math.ceil(n_sets / TASKS_PER_MERGE_TASK)
+        moments = moments.repartition(n_sets).mapInArrow(partial(_condense, width), moments.schema)
     return moments.repartition(1).mapInArrow(partial(_correlate, list(columns)), _PAIR_SCHEMA)
 
 

@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from riskloom.functions.columns import aggregate, numeric_columns, text_columns
-from riskloom.functions.expressions import as_double, clipped, indicator, quoted
+from riskloom.functions.expressions import array_of, as_double, clipped, indicator, quoted
 from riskloom.operators.melt import at_position, melt, melt_stored, per_position
 
 NUMERIC, CATEGORICAL = "numeric", "categorical"
+ANCHOR_ROWS = 200
 
 _N = "double(count(value))"
 _SKEW_CORRECTION = f"sqrt({_N} * ({_N} - 1)) / ({_N} - 2)"
@@ -19,28 +20,25 @@ _STATISTICS = {
     "min_value": "min(value)",
     "max_value": "max(value)",
     "mean_value": "avg(value)",
-    "skew": f"IF({_N} > 2 AND {_VARIES}, skewness(value) * {_SKEW_CORRECTION}, NULL)",
     "n_zeros": "count_if(value = 0)",
     "only_small_codes": "coalesce(bool_and(value IN (0, 1, 2)), false)",
 }
 
 
 def column_summary(
-    table: DataFrame,
-    target: str | None = None,
-    columns: Sequence[str] | None = None,
-    stored: bool = True,
+    table: DataFrame, target: str | None = None, columns: Sequence[str] | None = None
 ) -> DataFrame:
-    """One row per column: its name, position, kind, row count and the statistics below.
+    """One row per column of a stored table: its name, position, kind, row count and statistics.
 
     ``n_values`` counts non-null values; it is the only statistic that means something for a
-    categorical column. ``skew`` is corrected for sample bias, and ``only_small_codes`` tells
-    whether there are values and all are 0, 1 or 2. Given a 0/1 ``target`` there are also the mean
-    (``mean_target0/1``) and the share of zeros (``zero_share_target0/1``) in each class, the mean
-    target at the values 0 and 1 (``rate_at_0/1``) and the signed correlation ``target_corr``.
+    categorical column. ``only_small_codes`` tells whether there are values and all are 0, 1 or 2.
 
-    The result is lazy, so statistics that a caller does not select are never computed. Pass
-    ``stored=False`` if the table is a costly plan that must not be evaluated more than once.
+    Given a 0/1 ``target`` there are also the mean (``mean_target0/1``) and the share of zeros
+    (``zero_share_target0/1``) in each class, the mean target at the values 0 and 1
+    (``rate_at_0/1``), the signed correlation ``target_corr`` and the bias-corrected ``skew``. The
+    last two are measured from one of the column's own values, so shifting it does not change them.
+
+    The result is lazy, so statistics that a caller does not select are never computed.
     """
     columns = table.columns if columns is None else columns
     numeric = set(numeric_columns(table))
@@ -52,8 +50,22 @@ def column_summary(
         "column_name": columns,
         "kind": [NUMERIC if name in numeric else CATEGORICAL for name in columns],
     }
-    cells = (melt_stored if stored else melt)(table, values, [target] if target else [])
-    return per_position(cells, labels, _STATISTICS | (_against(target) if target else {}))
+    cells = melt_stored(table, values, [target] if target else [])
+    if not target:
+        return per_position(cells, labels, _STATISTICS)
+    anchor = at_position(_anchors(table, values))
+    shifted = cells.selectExpr("*", f"value - double({anchor}) AS gap")
+    return per_position(shifted, labels, _STATISTICS | _against(target))
+
+
+def _anchors(table: DataFrame, values: Sequence[str]) -> list[float]:
+    """Some value of each expression, or 0. Only those that the first rows lack cost a scan."""
+    head = table.selectExpr(array_of(values)).take(ANCHOR_ROWS)
+    found = {at: value for (row,) in head for at, value in enumerate(row) if value is not None}
+    if lacking := [at for at in range(len(values)) if at not in found]:
+        least = melt_stored(table, (values[at] for at in lacking)).groupBy("position").min("value")
+        found |= {lacking[position]: value for position, value in least.collect()}
+    return [found.get(at) or 0.0 for at in range(len(values))]
 
 
 def _against(target: str) -> dict[str, str]:
@@ -67,9 +79,12 @@ def _against(target: str) -> dict[str, str]:
             f"rate_at_{level}": f"avg(IF(value = {level}, {target}, NULL))",
         }
     rate = f"avg(IF(value IS NULL, NULL, {target}))"
-    spreads = f"sqrt(var_pop(value) * {rate} * (1 - {rate}))"
-    pearson = clipped(f"try_divide(covar_pop(value, {target}), {spreads})", -1.0, 1.0)
-    return statistics | {"target_corr": f"IF({_VARIES}, {pearson}, NULL)"}
+    spreads = f"sqrt(var_pop(gap) * {rate} * (1 - {rate}))"
+    pearson = clipped(f"try_divide(covar_pop(gap, {target}), {spreads})", -1.0, 1.0)
+    return statistics | {
+        "target_corr": f"IF({_VARIES}, {pearson}, NULL)",
+        "skew": f"IF({_N} > 2 AND {_VARIES}, skewness(gap) * {_SKEW_CORRECTION}, NULL)",
+    }
 
 
 def category_counts(table: DataFrame, target: str | None = None) -> DataFrame:

@@ -150,3 +150,16 @@ def test_codebook_gives_the_same_codes_inline_and_by_join(spark, max_inline):
     table = literal_table(spark, rows, "id int, a string, b string")
     coded = codebook.look_up(table, ["id"], {"a": "a", "b": "b"}).drop("a", "b")
     assert rows_of(coded) == [(1, 1, 3), (2, 2, 4), (3, None, None), (4, None, None)]
+
+
+def test_shifting_a_column_changes_neither_its_correlation_nor_its_skew(spark, monkeypatch):
+    monkeypatch.setattr(correlation, "TASKS_PER_MERGE_TASK", 2)
+    score = "IF(id < 500, NULL, (id * id % 1009 + 300 * int(id % 7 = 0)) / 1024)"
+    shifted = (f"{score} + {shift} AS plus_{shift}" for shift in ("0", "1e9", "1e12"))
+    table = spark.range(0, 3000, 1, 5).selectExpr("int(id % 7 = 0) AS label", *shifted)
+    summary = column_summary(table, "label", table.columns[1:]).toPandas()
+    pairs = correlation.pairwise_correlations(table, table.columns)
+    matrix = pairs.where("position_1 = 0 AND position_2 > 0")
+    found = [*summary.target_corr, *matrix.toPandas().correlation]
+    assert len(found) == 6 and min(found) > 0.1
+    assert np.ptp(found) < 1e-12 and np.ptp(summary["skew"]) < 1e-12
