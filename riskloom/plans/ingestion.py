@@ -14,11 +14,9 @@ from riskloom.sources.tables import Tables, checked_source, write_tables
 ACCEPTED, QUARANTINE = "accepted_applications", "quarantined_lines"
 
 
-def run_csv_load(
-    spark: SparkSession, csv_dir: str, output_dir: str, line_breaks_in_values: bool = True
-) -> Tables:
+def run_csv_load(spark: SparkSession, csv_dir: str, output_dir: str) -> Tables:
     """Write the seven source tables from CSV. Nothing is written unless all inputs are there."""
-    sources = read_csv_sources(spark, csv_dir, line_breaks_in_values=line_breaks_in_values)
+    sources = read_csv_sources(spark, csv_dir)
     with publication(spark, output_dir) as folder:
         return write_tables(spark, sources, folder)
 

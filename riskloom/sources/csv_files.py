@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
 from riskloom.errors import InputError
@@ -22,9 +23,11 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# A file whose values may hold line breaks cannot be split, so exports are cut into many files.
+# A file whose values hold line breaks cannot be split, so exports are cut into many files.
 VALUES_PER_FILE = 1_000_000
 
+_FILE = "_metadata.file_path"
+
 
 def write_csv(table: DataFrame, folder: str, name: str) -> None:
     """Export a table to a new CSV folder; nulls become empty fields."""
@@ -34,17 +37,14 @@ def write_csv(table: DataFrame, folder: str, name: str) -> None:
 
 
 def read_csv_sources(
-    spark: SparkSession,
-    folder: str,
-    names: Sequence[str] = SOURCE_TABLES,
-    line_breaks_in_values: bool = True,
+    spark: SparkSession, folder: str, names: Sequence[str] = SOURCE_TABLES
 ) -> Tables:
     """Source tables under their declared schemas, after checking that all of them are complete.
 
     File and column names may be in any case, and columns in any order; undeclared ones are
     ignored. NaN, empty fields and day offsets that are no number become null. Any other bad record
-    fails the read. Without ``line_breaks_in_values`` Spark can split one large file over many
-    tasks; with it, tables that hold text are read by one task per file.
+    fails the read. A large file is split over many tasks, unless a parallel pass over its lines
+    finds a line break inside a quoted value.
     """
     stored = {entry.lower(): files.join(folder, entry) for entry in files.list_names(spark, folder)}
     paths = {name: stored[f"{name}.csv"] for name in names if f"{name}.csv" in stored}
@@ -58,26 +58,33 @@ def read_csv_sources(
     ]
     if problems:
         raise InputError(f"unusable input in {folder}: " + "; ".join(problems))
-    return {
-        name: _read(spark, paths[name], headers[name], SCHEMAS[name], line_breaks_in_values)
-        for name in names
-    }
+    reads = (partial(_read, spark, paths[name], headers[name], SCHEMAS[name]) for name in names)
+    return dict(zip(names, concurrently(spark, *reads)))
 
 
 def _header(spark: SparkSession, path: str) -> list[str]:
     return [column.lower() for column in spark.read.options(**DIALECT).csv(path).columns]
 
 
-def _read(
-    spark: SparkSession, path: str, header: list[str], declared: StructType, line_breaks: bool
-) -> DataFrame:
+def _files_with_line_breaks(spark: SparkSession, path: str) -> list[str]:
+    """A line with an odd number of quotes begins or ends inside a value."""
+    n_quotes = """octet_length(value) - octet_length(replace(value, '"'))"""
+    unbalanced = spark.read.text(path).where(f"({n_quotes}) % 2 = 1")
+    return [name for (name,) in unbalanced.select(_FILE).distinct().collect()]
+
+
+def _read(spark: SparkSession, path: str, header: list[str], declared: StructType) -> DataFrame:
     # Exports write whole numbers as -210.0 if their column has gaps, so these are parsed later.
     parsed = {f.name: f.dataType for f in declared if not isinstance(f.dataType, IntegralType)}
     layout = StructType([StructField(name, parsed.get(name, StringType())) for name in header])
-    has_text = any(isinstance(field.dataType, StringType) for field in declared)
-    records = spark.read.options(**DIALECT).csv(
-        path, layout, mode="FAILFAST", enforceSchema=False, multiLine=line_breaks and has_text
-    )
+    unsplittable = _files_with_line_breaks(spark, path)
+
+    def read_files(whole: bool) -> DataFrame:
+        reader = spark.read.options(**DIALECT, mode="FAILFAST", enforceSchema=False)
+        records = reader.csv(path, layout, multiLine=whole)
+        return records.where(F.col(_FILE).isin(unsplittable) == whole)
+
+    records = read_files(False).union(read_files(True)) if unsplittable else read_files(False)
     return nan_to_null(records.selectExpr(*named({f.name: _typed(f) for f in declared})))
 
 

@@ -55,6 +55,19 @@ def test_exports_may_differ_in_case_order_and_extra_columns(spark, tmp_path, lin
     assert rows_of(describe_tables({"t": loaded}))[0] == ("t", "months_balance", 2, "int", 2, 1, 1)
 
 
+def test_a_large_file_is_split_unless_it_has_line_breaks_in_values(spark, tmp_path):
+    session, folder = spark.newSession(), tmp_path / "bureau_balance.csv"
+    session.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    folder.mkdir()
+    for number, status in enumerate(['"a, ""b"""', '"a\nb"']):
+        lines = ["sk_id_bureau,months_balance,status", *(f"{n},-1,{status}" for n in range(20_000))]
+        (folder / f"{number} of 2.csv").write_text("\n".join(lines))
+    loaded = read_statuses(session, tmp_path).selectExpr("status", "spark_partition_id() AS task")
+    by_status = loaded.toPandas().groupby("status").task
+    assert dict(by_status.size()) == {'a, "b"': 20_000, "a\nb": 20_000}
+    assert by_status.nunique()['a, "b"'] > 4 and by_status.nunique()["a\nb"] == 1
+
+
 def test_a_bad_number_fails_the_load(spark, tmp_path):
     (tmp_path / "bureau_balance.csv").write_text("sk_id_bureau,months_balance,status\n7,soon,C\n")
     with pytest.raises(Exception, match="months_balance is not a whole number: soon"):
@@ -115,7 +128,10 @@ def test_reasons_of_rejected_lines(spark):
 def test_sample_lines_are_split_as_the_standard_library_splits_them(spark, rough_dir):
     lines = read_source(spark, rough_dir, "previous_csv_lines").collect()
     records = {row.line_id: row.raw_line for row in lines if row.line_no > 1 and row.raw_line}
-    results = ingest_previous_csv(spark, rough_dir).collect()
+    parsed = ingest_previous_csv(spark, rough_dir)
+    declared = read_source(spark, rough_dir, "previous_application").dtypes
+    assert parsed.dtypes == [("line_id", "bigint"), ("reject_reason", "string"), *declared]
+    results = parsed.collect()
     assert sorted(row.line_id for row in results) == sorted(records)
     for row in results:
         (fields,) = csv.reader([records[row.line_id]])
