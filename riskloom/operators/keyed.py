@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from riskloom.sources.scratch import materialize
 
 MAX_BROADCAST_KEYS = 1_000_000
+SALTS = 16
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -39,7 +40,7 @@ class KeySet:
     """The distinct values of short key columns, stored and counted, to filter other tables by.
 
     They are broadcast only if they are few, so that a large table is filtered without a shuffle.
-    Beyond that the joins are ordinary ones. Files outside the keys' range are not read at all.
+    Beyond that the joins shuffle. A table that is sorted by key is read only within their range.
     """
 
     def __init__(self, rows: DataFrame, *columns: str):
@@ -51,9 +52,19 @@ class KeySet:
         self._side = F.broadcast(self.rows) if self.is_small else self.rows
         self._in_range = leading.between(lowest, highest)
 
-    def matching(self, table: DataFrame) -> DataFrame:
-        """The rows of ``table`` that have one of the keys."""
-        return table.where(self._in_range).join(self._side, self.columns, "left_semi")
+    def matching(self, table: DataFrame, spread_by: Sequence[str] = ()) -> DataFrame:
+        """The rows of ``table`` that have one of the keys.
+
+        Where a key can have many rows, ``spread_by`` names columns that tell them apart. A shuffle
+        is then salted with them, adaptive execution can split it further, and an aggregation by
+        key that follows combines rows before it brings them together.
+        """
+        rows = table.where(self._in_range)
+        if self.is_small or set(spread_by) <= set(self.columns):
+            return rows.join(self._side, self.columns, "left_semi")
+        salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
+        copies = self.rows.withColumn("_salt", F.explode(F.lit(list(range(SALTS)))))
+        return salted.join(copies, [*self.columns, "_salt"], "left_semi").drop("_salt")
 
     def others(self, table: DataFrame) -> DataFrame:
         """The rows of ``table`` that have none of the keys."""

@@ -1,11 +1,12 @@
-"""A keyed Parquet table that takes changes exactly once, at a cost that follows the changes."""
+"""A keyed Parquet table that takes changes exactly once, and rewrites itself part by part."""
 
 import json
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import takewhile
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
@@ -13,11 +14,18 @@ from riskloom.errors import InputError
 from riskloom.operators.keyed import KeySet, first_per_key
 from riskloom.sources import files
 
-COMPACT_AFTER = 16
 DELETED = "_deleted"
 
-# A commit holds either all current rows or the changes of one delivery.
-_WHOLE, _CHANGES = "whole", "changes"
+# How many parts a new table gets; by default one for each core of the cluster.
+PARTS_SETTING = "spark.riskloom.table.parts"
+
+# A part's changes are merged once there are this many. Its base is rewritten with them only if
+# they amount to this share of it, so what is rewritten stays in proportion to what has changed.
+COMPACT_AFTER = 8
+REWRITE_SHARE = 0.25
+
+# The name of the starting rows, which no delivery can have.
+_START = "+start"
 
 
 class _Commit(NamedTuple):
@@ -31,18 +39,35 @@ class _Commit(NamedTuple):
         return f"{self.sequence:010d}.{self.kind}.{self.attempt}.{self.delivery}"
 
 
+class _Segment(NamedTuple):
+    """What one commit wrote to one part."""
+
+    commit: str
+    n_rows: int
+
+
+# By part, its base and then its changes.
+_Parts = dict[int, list[_Segment]]
+
+
 def _commits_in(spark: SparkSession, folder: str) -> list[_Commit]:
     marks = (name.split(".", 3) for name in files.list_marks(spark, files.join(folder, "commits")))
     return [_Commit(int(sequence), *rest) for sequence, *rest in marks]
 
 
+def _layout_after(spark: SparkSession, folder: str, commit: _Commit) -> dict:
+    return json.loads(files.read_text(spark, files.join(folder, "commits", commit.name)))
+
+
 class UpsertTable:
     """One current row per key, written by a single job in named deliveries.
 
     A delivery is written to a folder of its own and counts once its marker exists in ``commits``.
     So a stop halfway changes nothing that a reader sees, and a delivery that comes again is
     skipped. Of several rows for a key, the greatest in the ``recency`` columns wins, then the one
-    delivered last. Now and then the current rows are written out whole to keep reads short.
+    delivered last. A ``lasting`` column keeps the greatest value of all of them.
+
+    Rows are divided into parts by a hash of the first key, and sorted by key within their files.
     """
 
     def __init__(
@@ -52,6 +77,7 @@ class UpsertTable:
         schema: StructType,
         keys: Sequence[str],
         recency: Sequence[str] = (),
+        lasting: Sequence[str] = (),
         compact_after: int = COMPACT_AFTER,
     ):
         self.spark = spark
@@ -59,6 +85,7 @@ class UpsertTable:
         self.schema = schema
         self.keys = list(keys)
         self.recency = recency
+        self.lasting = lasting
         self.compact_after = compact_after
 
     @classmethod
@@ -67,83 +94,156 @@ class UpsertTable:
         commits = _commits_in(spark, folder)
         if not commits:
             raise InputError(f"nothing has been delivered to {folder}")
-        layout = json.loads(files.read_text(spark, files.join(folder, "commits", commits[-1].name)))
+        layout = _layout_after(spark, folder, commits[-1])
         schema = StructType.fromJson(layout["schema"])
-        return cls(spark, folder, schema, layout["keys"], layout["recency"])
+        return cls(spark, folder, schema, layout["keys"], layout["recency"], layout["lasting"])
+
+    @classmethod
+    def of(cls, rows: DataFrame, folder: str, key: str) -> "UpsertTable":
+        """A table of just these rows, for looking up a few keys again and again."""
+        table = cls(rows.sparkSession, folder, rows.schema, [key])
+        table.start(rows)
+        return table
 
     def is_empty(self) -> bool:
-        """Whether no delivery has been applied yet."""
+        """Whether nothing has been written yet."""
         return not self._commits()
 
     def has(self, delivery: str) -> bool:
-        """Whether the delivery has been applied."""
+        """Whether the delivery has been applied. A name that none can have is an error."""
+        if not re.fullmatch(r"[\w.-]+", delivery):
+            raise InputError(f"name a delivery with letters, digits, '.', '_' or '-': {delivery!r}")
         return any(commit.delivery == delivery for commit in self._commits())
 
+    def start(self, rows: DataFrame) -> None:
+        """Write the starting rows, one per key, unless the table has been written to before."""
+        if self.is_empty():
+            self._commit("changes", _START, rows)
+
     def upsert(self, delivery: str, rows: DataFrame) -> None:
         """Apply at most one row per key. One whose ``_deleted`` column is true removes its key."""
-        if not re.fullmatch(r"[\w.-]+", delivery):
-            raise InputError(f"name a delivery with letters, digits, '.', '_' or '-': {delivery!r}")
-        commits = self._commits()
-        if any(commit.delivery == delivery for commit in commits):
-            return
-        self._commit(len(commits), _CHANGES if commits else _WHOLE, delivery, rows)
-        if len(self._live()) > self.compact_after:
-            self._commit(len(commits) + 1, _WHOLE, delivery, self.read())
+        if not self.has(delivery):
+            self._compact(delivery, self._commit("changes", delivery, rows))
 
     def read(self) -> DataFrame:
-        """The current rows. Only those whose key changed since the last whole copy are shuffled."""
-        live = self._live()
-        whole = self._scan(live[:1])
-        if len(live) <= 1:
-            return self._visible(whole)
-        changes = self._scan(live[1:])
+        """The current rows. Only those whose key has changed since its part's base are shuffled."""
+        _, parts = self._parts()
+        bases = self._scan({part: segments[:1] for part, segments in parts.items()})
+        if not _has_changes(parts):
+            return self._visible(bases)
+        changes = self._scan({part: segments[1:] for part, segments in parts.items()})
         changed = KeySet(changes, *self.keys)
-        untouched, contested = changed.others(whole), changed.matching(whole).unionByName(changes)
+        untouched, contested = changed.others(bases), changed.matching(bases).unionByName(changes)
         return self._visible(untouched.unionByName(self._newest(contested)))
 
     def delivered(self, delivery: str) -> DataFrame:
         """The rows that one delivery brought, whether or not they are still current."""
-        commits = [commit for commit in self._commits() if commit.delivery == delivery]
-        return self._visible(self._scan(commits[:1]))
+        names = [commit.name for commit in self._commits() if commit.delivery == delivery]
+        return self._visible(self._read_folders(names[:1]))
 
     def look_up(self, wanted: KeySet, before: str | None = None) -> DataFrame:
-        """The rows that match ``wanted`` in some or all key columns, now or before a delivery."""
-        return self._visible(self._newest(wanted.matching(self._scan(self._live(before)))))
+        """The rows that match ``wanted`` in the leading key columns, now or before a delivery.
+
+        Only the parts of the wanted keys are read.
+        """
+        n_parts, parts = self._parts(before)
+        touched = wanted.rows.select(F.collect_set(self._part(n_parts))).first()[0] if parts else []
+        parts = {part: parts[part] for part in parts.keys() & touched}
+        versions = wanted.matching(self._scan(parts), spread_by=self.keys)
+        return self._visible(self._newest(versions) if _has_changes(parts) else versions)
 
     def having(self, wanted: KeySet) -> DataFrame:
-        """The current rows that match ``wanted`` in its columns, which need not be keys."""
-        ever_matched = KeySet(wanted.matching(self._scan(self._live())), *self.keys)
-        return wanted.matching(self.look_up(ever_matched)).selectExpr(*self.schema.names)
+        """The current rows that match ``wanted`` in columns that are not keys.
+
+        These columns and the keys are scanned in all parts, the others only where they match.
+        """
+        ever_matched = wanted.matching(self._scan(self._parts()[1]), spread_by=self.keys)
+        current = self.look_up(KeySet(ever_matched, *self.keys))
+        return wanted.matching(current, spread_by=self.keys).selectExpr(*self.schema.names)
 
     def _commits(self) -> list[_Commit]:
         return _commits_in(self.spark, self.folder)
 
-    def _live(self, before: str | None = None) -> list[_Commit]:
-        """The last whole copy and the changes after it."""
-        live = []
-        for commit in self._commits():
-            if commit.delivery == before:
-                break
-            live = [commit] if commit.kind == _WHOLE else [*live, commit]
-        return live
-
-    def _commit(self, sequence: int, kind: str, delivery: str, rows: DataFrame) -> None:
-        commit = _Commit(sequence, kind, files.unique_name(), delivery)
+    def _parts(self, before: str | None = None) -> tuple[int, _Parts]:
+        """The number of parts, and the segments of those that have rows."""
+        commits = list(takewhile(lambda commit: commit.delivery != before, self._commits()))
+        if not commits:
+            configured = self.spark.conf.get(PARTS_SETTING, None)
+            return int(configured or self.spark.sparkContext.defaultParallelism), {}
+        layout = _layout_after(self.spark, self.folder, commits[-1])
+        parts = {int(part): [_Segment(*s) for s in of] for part, of in layout["parts"].items()}
+        return layout["n_parts"], parts
+
+    def _part(self, n_parts: int) -> Column:
+        leading = self.schema[self.keys[0]]
+        return F.pmod(F.xxhash64(F.col(leading.name).cast(leading.dataType)), F.lit(n_parts))
+
+    def _commit(
+        self, kind: str, delivery: str, rows: DataFrame, replacing: Mapping[int, int] | None = None
+    ) -> _Parts:
+        """Add the rows to their parts, each ``replacing`` its segments from the given one on."""
+        n_parts, parts = self._parts()
+        commit = _Commit(len(self._commits()), kind, files.unique_name(), delivery)
+        folder = files.join(self.folder, "rows", commit.name)
         deleted = DELETED if DELETED in rows.columns else f"false AS {DELETED}"
         stamped = rows.selectExpr(*self.schema.names, f"{commit.sequence}L AS _sequence", deleted)
-        stamped.write.parquet(files.join(self.folder, "rows", commit.name))
-        layout = {"schema": self.schema.jsonValue(), "keys": self.keys, "recency": self.recency}
+        # Rebalancing lets several tasks write a part that holds a hot key.
+        clustered = stamped.withColumn("_part", self._part(n_parts)).hint("rebalance", "_part")
+        ordered = clustered.sortWithinPartitions("_part", *self.keys)
+        ordered.write.partitionBy("_part").parquet(folder)
+
+        for part, first in (replacing or {}).items():
+            del parts[part][first:]
+        written = self.spark.read.schema("_sequence bigint, _part int").parquet(folder)
+        for part, n_rows in written.groupBy("_part").count().collect():
+            parts.setdefault(part, []).append(_Segment(commit.name, n_rows))
+        layout = {
+            "schema": self.schema.jsonValue(),
+            "keys": self.keys,
+            "recency": self.recency,
+            "lasting": self.lasting,
+            "n_parts": n_parts,
+            "parts": parts,
+        }
         marker = files.join(self.folder, "commits", commit.name)
         files.publish_text(self.spark, marker, json.dumps(layout))
+        return parts
+
+    def _compact(self, delivery: str, parts: _Parts) -> None:
+        replacing = {
+            part: int(sum(each.n_rows for each in of[1:]) < REWRITE_SHARE * of[0].n_rows)
+            for part, of in parts.items()
+            if len(of) > self.compact_after
+        }
+        if not replacing:
+            return
+
+        def merged_from(first: int) -> DataFrame:
+            chosen = (part for part in replacing if replacing[part] == first)
+            return self._newest(self._scan({part: parts[part][first:] for part in chosen}))
+
+        # A deletion has to be remembered until the row that it hides is rewritten.
+        merged = merged_from(0).where(f"NOT {DELETED}").union(merged_from(1))
+        self._commit("merged", delivery, merged, replacing)
 
-    def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
+    def _scan(self, parts: _Parts) -> DataFrame:
+        return self._read_folders(
+            f"{segment.commit}/_part={part}" for part, of in parts.items() for segment in of
+        )
+
+    def _read_folders(self, names: Iterable[str]) -> DataFrame:
         stamps = [StructField("_sequence", LongType()), StructField(DELETED, BooleanType())]
-        paths = [files.join(self.folder, "rows", commit.name) for commit in commits]
+        paths = [files.join(self.folder, "rows", name) for name in names]
         return self.spark.read.schema(StructType([*self.schema, *stamps])).parquet(*paths)
 
     def _newest(self, versions: DataFrame) -> DataFrame:
+        kept = {name: F.max(name).over(Window.partitionBy(*self.keys)) for name in self.lasting}
         order = [F.desc(name) for name in (*self.recency, "_sequence")]
-        return first_per_key(versions, self.keys, order)
+        return first_per_key(versions.withColumns(kept), self.keys, order)
 
     def _visible(self, rows: DataFrame) -> DataFrame:
         return rows.where(f"NOT {DELETED}").selectExpr(*self.schema.names)
+
+
+def _has_changes(parts: _Parts) -> bool:
+    return any(len(segments) > 1 for segments in parts.values())

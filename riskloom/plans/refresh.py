@@ -6,91 +6,114 @@ submit the same deliveries again.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from riskloom.features.history import CREDIT_CARDS, bureau_features
+from riskloom.features.history import BUREAU, CREDIT_CARDS, bureau_features
 from riskloom.functions.cleaning import clean, nan_to_null
+from riskloom.functions.columns import aggregate
+from riskloom.functions.expressions import first_label
 from riskloom.operators.keyed import KeySet, first_per_key
+from riskloom.operators.rollup import Rollup, any_where
 from riskloom.operators.upsert_table import DELETED, UpsertTable
 from riskloom.session import concurrently
 from riskloom.sources import files
 from riskloom.sources.schemas import APPLICANT, BUREAU_LOAN, SCHEMAS
+from riskloom.sources.scratch import materialize, scratch_scope
 from riskloom.sources.tables import empty_source
 
-START = "start"
-
 # Of two updates to one loan, the one that is greater in these columns is the newer.
 UPDATE_RECENCY = ("reported_at", "update_id")
 
+_WITH_UPDATE_MARK = Rollup(
+    APPLICANT, {**BUREAU.features, "owns_updated": any_where("update_id IS NOT NULL")}
+)
+
 
 class BureauLoans:
-    """The stored bureau table. A loan has the values of its newest update, whenever that came."""
+    """The stored bureau table. A loan has the values of its newest update, whenever that came.
+
+    Through all updates, a loan remembers whether it ``was_there`` at the start, and its
+    ``first_owner`` then.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
-        updates = SCHEMAS["bureau_updates"]
-        schema = StructType([*SCHEMAS["bureau"], *(updates[name] for name in UPDATE_RECENCY)])
-        path = files.join(folder, "bureau_loans")
-        self.table = UpsertTable(spark, path, schema, [BUREAU_LOAN], UPDATE_RECENCY)
+        schema = self._starting(empty_source(spark, "bureau")).schema
+        path, origin = files.join(folder, "bureau_loans"), ("was_there", "first_owner")
+        self.table = UpsertTable(spark, path, schema, [BUREAU_LOAN], UPDATE_RECENCY, origin)
 
     def start(self, bureau: DataFrame) -> None:
         """Write the starting loans, which any update outranks."""
-        never_updated = ("timestamp(NULL) AS reported_at", "bigint(NULL) AS update_id")
-        self.table.upsert(START, nan_to_null(bureau).selectExpr("*", *never_updated))
+        self.table.start(self._starting(bureau))
 
     def apply(self, delivery: str, updates: DataFrame) -> None:
         """Merge update messages, which may be late, repeated and in any order."""
         newest = first_per_key(updates, [BUREAU_LOAN], [F.desc(name) for name in UPDATE_RECENCY])
-        self.table.upsert(delivery, nan_to_null(newest))
+        no_origin = ("false AS was_there", "bigint(NULL) AS first_owner")
+        self.table.upsert(delivery, nan_to_null(newest).selectExpr("*", *no_origin))
 
     def read(self) -> DataFrame:
         """The current loans with their winning ``update_id``, and their ``outcome`` so far."""
-        current = self.table.read().drop("reported_at")
-        updated = current.where("update_id IS NOT NULL")
-        started = self.table.delivered(START).selectExpr(BUREAU_LOAN, "'updated' AS outcome")
-        known = KeySet(updated, BUREAU_LOAN).prefilter(started)
-        changed = updated.join(known, BUREAU_LOAN, "left").fillna({"outcome": "inserted"})
-        unchanged = current.where("update_id IS NULL").selectExpr("*", "'unchanged' AS outcome")
-        return changed.unionByName(unchanged)
+        outcomes = {"unchanged": "update_id IS NULL", "updated": "was_there"}
+        outcome = f"{first_label(outcomes, 'inserted')} AS outcome"
+        return self.table.read().selectExpr(*SCHEMAS["bureau"].names, "update_id", outcome)
+
+    @staticmethod
+    def _starting(bureau: DataFrame) -> DataFrame:
+        never_updated = ("timestamp(NULL) AS reported_at", "bigint(NULL) AS update_id")
+        origin = ("true AS was_there", f"{APPLICANT} AS first_owner")
+        return nan_to_null(bureau).selectExpr("*", *never_updated, *origin)
 
 
 class BureauFeatures:
-    """Stored bureau features that follow the stored loans."""
+    """Stored bureau features that follow the stored loans.
+
+    Beside them is noted whether the applicant ``owns_updated`` loans now, and for good whether one
+    that they started with was updated (``owned_updated``).
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
-        features = bureau_features(empty_source(spark, "bureau")).schema
-        schema = StructType([*features, StructField("delivery", StringType())])
+        schema = self._starting(empty_source(spark, "bureau")).schema
+        path = files.join(folder, "bureau_features")
         self.loans = BureauLoans(spark, folder)
-        self.table = UpsertTable(spark, files.join(folder, "bureau_features"), schema, [APPLICANT])
+        self.table = UpsertTable(spark, path, schema, [APPLICANT], lasting=["owned_updated"])
 
     def start(self, bureau: DataFrame) -> None:
         """Write the starting loans and their features."""
-        features = bureau_features(bureau).withColumn("delivery", F.lit(START))
         concurrently(
             bureau.sparkSession,
             lambda: self.loans.start(bureau),
-            lambda: self.table.upsert(START, features),
+            lambda: self.table.start(self._starting(bureau)),
         )
 
     def is_started(self) -> bool:
         """Whether both starting tables are complete."""
-        return self.table.has(START) and self.loans.table.has(START)
+        return not (self.table.is_empty() or self.loans.table.is_empty())
 
     def apply(self, delivery: str, updates: DataFrame) -> None:
         """Merge the updates and recompute the former and present owners of their loans only."""
         if self.table.has(delivery):
             return
         self.loans.apply(delivery, updates)
-        loans, updated = self.loans.table, KeySet(updates, BUREAU_LOAN)
-        versions = loans.look_up(updated, before=delivery).unionByName(loans.look_up(updated))
-        owners = KeySet(versions, APPLICANT)
-        recomputed = owners.rows.join(bureau_features(loans.having(owners)), APPLICANT, "left")
-        marks = {"delivery": F.lit(delivery), DELETED: F.isnull("bureau_loan_count")}
-        self.table.upsert(delivery, recomputed.withColumns(marks))
+        with scratch_scope():
+            loans, updated = self.loans.table, KeySet(updates, BUREAU_LOAN)
+            versions = loans.look_up(updated, before=delivery).unionByName(loans.look_up(updated))
+            was_first = {"owned_updated": f"bool_or({APPLICANT} <=> first_owner)"}
+            owners = materialize(aggregate(versions, [APPLICANT], was_first).dropna())
+            features = _WITH_UPDATE_MARK.apply(clean(loans.having(KeySet(owners, APPLICANT))))
+            recomputed = owners.join(features, APPLICANT, "left")
+            self.table.upsert(delivery, recomputed.withColumn(DELETED, F.isnull("owns_updated")))
 
     def read(self) -> DataFrame:
-        """The current features, and whether a row has been ``refreshed`` since the start."""
-        refreshed = f"delivery != '{START}' AS refreshed"
-        return self.table.read().selectExpr("* EXCEPT (delivery)", refreshed)
+        """The current features, and whether an updated loan was theirs at the start or is now.
+
+        So ``refreshed`` does not depend on how the updates were cut into deliveries.
+        """
+        refreshed = "owned_updated OR owns_updated = 1 AS refreshed"
+        return self.table.read().selectExpr(APPLICANT, *BUREAU.features, refreshed)
+
+    @staticmethod
+    def _starting(bureau: DataFrame) -> DataFrame:
+        untouched = ("0 AS owns_updated", "false AS owned_updated")
+        return bureau_features(bureau).selectExpr("*", *untouched)
 
 
 class CardFeatures:

@@ -35,7 +35,9 @@ def bureau_feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bureau features after the updates, recomputed for just the applicants that they touch."""
     features = BureauFeatures(spark, scratch_folder(spark, "bureau"))
     features.start(read_source(spark, data_dir, "bureau"))
-    features.apply("updates", read_source(spark, data_dir, "bureau_updates"))
+    updates = read_source(spark, data_dir, "bureau_updates")
+    for delivery, condition in UPDATE_DELIVERIES.items():
+        features.apply(delivery, updates.where(condition))
     return features.read()
 
 

@@ -17,6 +17,7 @@ from riskloom.operators.keyed import KeySet
 from riskloom.operators.upsert_table import UpsertTable
 from riskloom.sources import files
 from riskloom.sources.schemas import APPLICANT, BUREAU_LOAN
+from riskloom.sources.scratch import scratch_folder
 from riskloom.streaming.runner import StreamJob
 
 
@@ -37,7 +38,8 @@ def bureau_balance_feature_stream(
     Changed loans are stored under their owner, who is then rolled up again from all their loans.
     """
     spark, loan_history = statuses.sparkSession, bureau_loan_history(statuses)
-    owners = bureau.select(BUREAU_LOAN, APPLICANT).where(f"{APPLICANT} IS NOT NULL")
+    owned = bureau.select(BUREAU_LOAN, APPLICANT).where(f"{APPLICANT} IS NOT NULL")
+    owners = UpsertTable.of(owned, scratch_folder(spark, "owners"), BUREAU_LOAN)
     loans = UpsertTable(
         spark,
         files.join(output_dir, "bureau_loan_history"),
@@ -46,7 +48,8 @@ def bureau_balance_feature_stream(
     )
 
     def refresh_owners(changed_loans: DataFrame, delivery: str) -> DataFrame:
-        loans.upsert(delivery, changed_loans.join(owners, BUREAU_LOAN))
+        their_owners = owners.look_up(KeySet(changed_loans, BUREAU_LOAN))
+        loans.upsert(delivery, changed_loans.join(their_owners, BUREAU_LOAN))
         return BUREAU_BALANCE.apply(loans.look_up(KeySet(loans.delivered(delivery), APPLICANT)))
 
     schema = bureau_balance_features(loan_history, bureau).schema

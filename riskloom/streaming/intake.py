@@ -1,13 +1,18 @@
 """Jobs on the feed of incoming application forms.
 
 ``history`` comes from ``stored_history``. It is rolled up once before a stream starts, and each
-batch only picks out its own applicants.
+batch reads only the parts that hold its own applicants.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.features.applicant import attach_history, history_of_everyone
-from riskloom.features.application import FORM_RECENCY, distinct_forms, latest_forms
+from riskloom.features.application import (
+    FORM_RECENCY,
+    distinct_forms,
+    latest_forms,
+    with_engineered_features,
+)
 from riskloom.functions.cleaning import clean
 from riskloom.functions.columns import aggregate
 from riskloom.functions.expressions import array_of, quoted
@@ -19,7 +24,7 @@ from riskloom.operators.upsert_table import UpsertTable
 from riskloom.profiling.structure import NULL_DROP_PCT, NULL_PCT
 from riskloom.sources import files
 from riskloom.sources.schemas import APPLICANT, FORM_COLUMNS, HISTORY_TABLES, SUBMISSION
-from riskloom.sources.scratch import materialize
+from riskloom.sources.scratch import scratch_folder
 from riskloom.sources.tables import checked_sources
 from riskloom.streaming.runner import StreamJob
 
@@ -29,42 +34,46 @@ SECONDS_PER_DAY = 86_400
 _UTC_DAY = f"date_from_unix_date(int(floor(unix_seconds(submitted_at) / {SECONDS_PER_DAY})))"
 
 
-def stored_history(spark: SparkSession, input_dir: str) -> DataFrame:
+def stored_history(spark: SparkSession, input_dir: str) -> UpsertTable:
     """Everyone's history features, computed from the six history tables and stored."""
-    return materialize(history_of_everyone(checked_sources(spark, input_dir, HISTORY_TABLES)))
+    history = history_of_everyone(checked_sources(spark, input_dir, HISTORY_TABLES))
+    return UpsertTable.of(history, scratch_folder(spark, "history"), APPLICANT)
 
 
-def application_feature_stream(forms: DataFrame, history: DataFrame, output_dir: str) -> StreamJob:
+def application_feature_stream(
+    forms: DataFrame, history: UpsertTable, output_dir: str
+) -> StreamJob:
     """Keep one feature row per applicant, made from their newest form.
 
     The table itself prefers the newer form, so late and repeated forms need no stream state.
     """
 
     def to_features(batch: DataFrame, delivery: str) -> DataFrame:
-        return attach_history(latest_forms(batch), [KeySet(batch, APPLICANT).prefilter(history)])
+        return attach_history(latest_forms(batch), [history.look_up(KeySet(batch, APPLICANT))])
 
-    schema = attach_history(forms, [history]).drop("received_at").schema
+    schema = attach_history(forms, [history.read()]).drop("received_at").schema
     folder = files.join(output_dir, "application_features")
     table = UpsertTable(forms.sparkSession, folder, schema, [APPLICANT], FORM_RECENCY)
     return StreamJob(forms, table, to_features)
 
 
 def application_score_stream(
-    forms: DataFrame, history: DataFrame, model: DefaultModel, output_dir: str
+    forms: DataFrame, history: UpsertTable, model: DefaultModel, output_dir: str
 ) -> StreamJob:
     """Score each form once, when it first arrives. The table itself tells which are known."""
 
     def score(features: DataFrame) -> DataFrame:
-        return model.predict(features, [SUBMISSION], [APPLICANT, "total_credit_sources"])
+        complete = with_engineered_features(features)
+        return model.predict(complete, [SUBMISSION], [APPLICANT, "total_credit_sources"])
 
-    schema = score(attach_history(forms, [history])).schema
+    schema = score(attach_history(forms, [history.read()])).schema
     folder = files.join(output_dir, "form_scores")
     table = UpsertTable(forms.sparkSession, folder, schema, [SUBMISSION])
 
     def to_scores(batch: DataFrame, delivery: str) -> DataFrame:
         scored_before = table.look_up(KeySet(batch, SUBMISSION))
         new = distinct_forms(batch).join(scored_before, SUBMISSION, "left_anti")
-        return score(attach_history(new, [KeySet(batch, APPLICANT).prefilter(history)]))
+        return score(attach_history(new, [history.look_up(KeySet(batch, APPLICANT))]))
 
     return StreamJob(forms, table, to_scores)
 

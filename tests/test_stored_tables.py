@@ -1,12 +1,15 @@
 """Upsert tables and the refresh jobs on top of them, including stops at the worst moment."""
 
+import re
 from datetime import UTC, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
+from riskloom.errors import InputError
 from riskloom.operators import keyed
-from riskloom.operators.upsert_table import UpsertTable
+from riskloom.operators.upsert_table import PARTS_SETTING, UpsertTable
 from riskloom.plans.refresh import BureauFeatures, BureauLoans, CardFeatures
 from riskloom.sources.scratch import materialize, scratch_folder, scratch_scope
 from riskloom.sources.tables import literal_table
@@ -56,6 +59,46 @@ def test_newest_row_wins(spark, tmp_path, monkeypatch, compact_after, max_broadc
     assert rows_of(table.having(red)) == [(1, 5, "red")]
 
 
+def test_a_one_key_delivery_reads_and_rewrites_only_its_own_part(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(PARTS_SETTING, 4)
+    table = table_in(session, tmp_path, compact_after=2)
+    table.start(changes(session, *((n, 0, "grey", False) for n in range(400))))
+    table.upsert("a", changes(session, (7, 1, "red", False)))
+    table.upsert("b", changes(session, (7, 2, None, True)))
+
+    commits = sorted(tmp_path.glob("rows/*"))
+    start, *later = ({part.name for part in commit.glob("_part=*")} for commit in commits)
+    assert len(start) == 4 and len(later) == 3 and len(set().union(*later)) == 1
+    (merged,) = tmp_path.glob("rows/*.merged.*/*/*.parquet")
+    assert pq.read_metadata(merged).num_rows == 1
+    found = table.look_up(keyed.KeySet(changes(session, (7, 0, None, False)), "id"))
+    own_files = (name for name in found.inputFiles() if str(tmp_path) in name)
+    assert {Path(name).parent.name for name in own_files} == later[0]
+    assert found.isEmpty() and table.read().count() == 399
+
+
+@pytest.mark.parametrize("method", ["having", "look_up"])
+def test_a_hot_owner_is_salted_and_combined_before_its_shuffle(
+    spark, tmp_path, monkeypatch, capsys, method
+):
+    monkeypatch.setattr(keyed, "MAX_BROADCAST_KEYS", 0)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    loans = session.range(90).selectExpr("IF(id % 3 = 0, 0, id) AS owner", "id")
+    keys = ["id"] if method == "having" else ["owner", "id"]
+    table = UpsertTable(session, str(tmp_path), loans.schema, keys)
+    table.start(loans)
+    table.upsert("again", loans)
+
+    per_owner = getattr(table, method)(keyed.KeySet(loans, "owner")).groupBy("owner").count()
+    per_owner.explain()
+    plan = capsys.readouterr().out
+    shuffles = re.findall(r"Exchange hashpartitioning\(owner#\d+L, \d+\).*\n(.*)", plan)
+    assert shuffles and all("partial_count" in below for below in shuffles)
+    assert rows_of(per_owner)[:2] == [(0, 30), (1, 1)]
+
+
 def test_a_delivery_that_stopped_halfway_is_invisible(spark, tmp_path):
     table = table_in(spark, tmp_path)
     table.upsert("a", changes(spark, (1, 1, "red", False)))
@@ -91,6 +134,17 @@ def test_a_refresh_that_stopped_between_its_two_tables_is_completed(spark, tmp_p
     assert rows_of(stored) == [(2, 2, True), (3, 1, False)]
 
 
+def test_a_loan_that_only_passes_through_an_applicant_leaves_no_mark(spark, tmp_path):
+    features = BureauFeatures(spark, str(tmp_path))
+    features.start(source_rows(spark, "bureau", (1, 10), (2, 10), (3, 20), (4, 30)))
+    features.apply("start", updates(spark, (1, 1, 1, 20)))
+    features.apply("next", updates(spark, (2, 2, 1, 30)))
+    stored = features.read().select("sk_id_curr", "bureau_loan_count", "refreshed")
+    assert rows_of(stored) == [(10, 1, True), (20, 1, False), (30, 2, True)]
+    with pytest.raises(InputError, match="name a delivery"):
+        features.apply("+start", updates(spark))
+
+
 def test_a_card_delivery_applied_twice_counts_once(spark, tmp_path):
     month = {"sk_id_curr": 1, "months_balance": -7, "sk_dpd": 2}
     oldest = source_rows(spark, "credit_card_balance", month)
