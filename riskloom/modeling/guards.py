@@ -6,7 +6,6 @@ from riskloom.functions.columns import aggregate, numeric_columns
 from riskloom.functions.expressions import literal
 from riskloom.modeling.preparation import FEATURE_VALUES, TrainingData
 from riskloom.modeling.split import IS_TEST, IS_TRAIN
-from riskloom.operators.keyed import union_all
 from riskloom.sources.schemas import APPLICANT, TARGET
 
 MIN_TRAINING_ROWS = 300_000
@@ -19,9 +18,10 @@ ADVISORY_CHECKS = ("train_drift", "test_drift")
 def guard_checks(data: TrainingData, min_rows: int = MIN_TRAINING_ROWS) -> DataFrame:
     """One row ``(check_name, observed, passed)`` per check."""
     features = data.preparation.features
-    encoded = data.preparation.encode(data.fitted_on, [APPLICANT])
+    encoded = data.preparation.encode(data.assigned, [APPLICANT])
     n_unencoded = len(set(features) - set(numeric_columns(encoded)))
     n_fills = sum(fill is not None for fill in data.preparation.medians.values())
+    n_leaked = max(data.preparation.n_test_rows, data.n_test_rows_weighed)
     drift_rule = f"<= {literal(MAX_DRIFT)}"
     checks = {
         "min_rows": ("coalesce(sum(n_train + n_test), 0)", f">= {min_rows}"),
@@ -30,7 +30,7 @@ def guard_checks(data: TrainingData, min_rows: int = MIN_TRAINING_ROWS) -> DataF
         "string_features": (literal(n_unencoded), "= 0"),
         "missing_cells": ("coalesce(sum(n_missing), 0)", "= 0"),
         "split_overlap": ("count_if(n_train > 0 AND n_test > 0)", "= 0"),
-        "test_rows_fitted": ("count_if(n_fitted > 0 AND n_test > 0)", "= 0"),
+        "test_rows_fitted": (literal(n_leaked), "= 0"),
         "imputed_features": (literal(n_fills), f"= coalesce(max(width), {len(features)})"),
     }
     rows = ", ".join(
@@ -48,7 +48,7 @@ def _drift(split: str) -> str:
 
 
 def _per_applicant(data: TrainingData) -> DataFrame:
-    """How often each applicant occurs in either split and among the rows that were fitted on."""
+    """How often each applicant occurs in either split, and what their rows lack."""
     in_matrix = data.matrix.selectExpr(
         APPLICANT,
         TARGET,
@@ -56,14 +56,12 @@ def _per_applicant(data: TrainingData) -> DataFrame:
         f"size({FEATURE_VALUES}) AS width",
         f"size(filter({FEATURE_VALUES}, value -> value IS NULL OR isnan(value))) AS n_missing",
     )
-    in_fit = data.fitted_on.selectExpr(APPLICANT, "true AS was_fitted")
     counts = {
         "n_train": f"count_if({IS_TRAIN})",
         "n_test": f"count_if({IS_TEST})",
         "train_positives": f"count_if({IS_TRAIN} AND {TARGET} = 1)",
         "test_positives": f"count_if({IS_TEST} AND {TARGET} = 1)",
-        "n_fitted": "count(was_fitted)",
         "n_missing": "sum(n_missing)",
         "width": "max(width)",
     }
-    return aggregate(union_all([in_matrix, in_fit]), [APPLICANT], counts)
+    return aggregate(in_matrix, [APPLICANT], counts)

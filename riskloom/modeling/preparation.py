@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.errors import CheckFailed, InputError
 from riskloom.functions.columns import all_columns, derive, numeric_columns, text_columns
-from riskloom.functions.expressions import array_of, literal
+from riskloom.functions.expressions import array_of, literal, share
 from riskloom.modeling.encoding import HIGH_CARDINALITY_COLUMNS, OrdinalEncoder, TargetEncoder
 from riskloom.modeling.imputation import fit_medians, imputed_array, require_complete
-from riskloom.modeling.split import IS_TRAIN, N_FOLDS, StratifiedSplit
+from riskloom.modeling.split import IS_TEST, IS_TRAIN, N_FOLDS, StratifiedSplit
 from riskloom.operators.codebook import Codebook
-from riskloom.profiling.signal import target_balance
 from riskloom.session import concurrently
 from riskloom.sources import files
 from riskloom.sources.schemas import APPLICANT, TARGET
@@ -26,32 +25,40 @@ SAVED_FILES = ("preparation.json", "ordinal_codes.parquet", "target_encodings.pa
 
 @dataclass(frozen=True)
 class Preparation:
-    """The fitted encoders and fill values. ``medians`` lists the features in matrix order."""
+    """The fitted encoders and fill values. ``medians`` lists the features in matrix order.
+
+    ``n_test_rows`` counts the test applicants among the rows that they were learned from.
+    """
 
     ordinal: OrdinalEncoder
     target: TargetEncoder
     medians: Mapping[str, float]
+    n_test_rows: int
 
     @classmethod
-    def fit(cls, train: DataFrame, features: Sequence[str]) -> "Preparation":
-        """Learn from train rows that carry their ``fold``."""
+    def fit(
+        cls, train: DataFrame, features: Sequence[str], target_encoded: Collection[str]
+    ) -> "Preparation":
+        """Learn from rows that carry their ``split`` and ``fold``."""
         spark = train.sparkSession
         numbers = [name for name in numeric_columns(train) if name in features]
         texts = [name for name in text_columns(train) if name in features]
         if unusable := sorted(set(features) - {*numbers, *texts}):
             raise CheckFailed(f"features cannot be made numeric: {', '.join(unusable)}")
-        by_rate = [name for name in texts if name in HIGH_CARDINALITY_COLUMNS]
+        by_rate = [name for name in texts if name in target_encoded]
         by_code = [name for name in texts if name not in by_rate]
 
         def fit_texts() -> Preparation:
-            encoders = concurrently(
+            *encoders, n_test_rows = concurrently(
                 spark,
                 lambda: OrdinalEncoder.fit(train, by_code),
                 lambda: TargetEncoder.fit(train, by_rate, N_FOLDS),
+                train.where(IS_TEST).count,
             )
+            unfilled = cls(*encoders, {}, n_test_rows)
             categories = train.selectExpr(APPLICANT, "fold", *texts)
-            encoded = cls(*encoders, {}).encode(categories, [APPLICANT], "fold")
-            return cls(*encoders, fit_medians(encoded, texts))
+            encoded = unfilled.encode(categories, [APPLICANT], "fold")
+            return replace(unfilled, medians=fit_medians(encoded, texts))
 
         of_texts, medians = concurrently(spark, fit_texts, lambda: fit_medians(train, numbers))
         medians |= of_texts.medians
@@ -69,7 +76,7 @@ class Preparation:
             for encoder in (self.ordinal, self.target)
         )
         medians = {name: fill for name, fill in self.medians.items() if name in features}
-        return Preparation(ordinal, target, medians)
+        return Preparation(ordinal, target, medians, self.n_test_rows)
 
     def encode(self, table: DataFrame, row_key: Sequence[str], fold: str = "NULL") -> DataFrame:
         """Replace every category by its number; an unseen one without a default becomes null."""
@@ -98,6 +105,7 @@ class Preparation:
             "target_columns": self.target.columns,
             "priors": self.target.priors,
             "medians": self.medians,
+            "n_test_rows": self.n_test_rows,
         }
         files.write_text(spark, files.join(folder, "preparation.json"), json.dumps(state, indent=1))
 
@@ -114,6 +122,7 @@ class Preparation:
             OrdinalEncoder(state["ordinal_columns"], codes),
             TargetEncoder(state["target_columns"], state["priors"], encodings),
             state["medians"],
+            state["n_test_rows"],
         )
 
 
@@ -122,16 +131,16 @@ class TrainingData:
     """A stored matrix of all labelled applicants, and what was fitted to make it.
 
     ``matrix`` has the id, target, ``split``, ``held_out``, ``class_weight`` and ``feature_values``.
-    ``assigned`` has the same rows before preparation, and ``fitted_on`` is the very table from
-    which the preparation and the weight were learned.
+    ``assigned`` has the same rows before preparation, and ``n_test_rows_weighed`` counts the test
+    applicants in the aggregate that gave the weight.
     """
 
     matrix: DataFrame
     split: StratifiedSplit
     preparation: Preparation
     positive_weight: float
+    n_test_rows_weighed: int
     assigned: DataFrame
-    fitted_on: DataFrame
 
     def only(self, features: Collection[str]) -> "TrainingData":
         """The same applicants and split with fewer features."""
@@ -145,16 +154,18 @@ def prepare_training_data(
     curated: DataFrame,
     split: StratifiedSplit,
     store: Callable[[DataFrame], DataFrame] = materialize,
+    target_encoded: Collection[str] = HIGH_CARDINALITY_COLUMNS,
 ) -> TrainingData:
     """Split, encode, impute and weight a stored table of id, target and features."""
     assigned = split.assign(curated)
     features = all_columns(curated, without=[APPLICANT, TARGET])
     train = assigned.where(IS_TRAIN)
-    preparation, weight = concurrently(
+    balance = share(f"count_if({TARGET} = 0)", f"count_if({TARGET} = 1)", otherwise=1.0)
+    preparation, (weight, n_test_rows) = concurrently(
         curated.sparkSession,
-        lambda: Preparation.fit(train, features),
-        lambda: target_balance(train).first().scale_pos_weight,
+        lambda: Preparation.fit(train, features, target_encoded),
+        train.selectExpr(balance, f"count_if({IS_TEST})").first,
     )
     keep = [TARGET, "split", "held_out", f"IF({TARGET} = 1, {literal(weight)}, 1) AS class_weight"]
     matrix = preparation.transform(assigned, [APPLICANT], keep, "fold")
-    return TrainingData(store(matrix), split, preparation, weight, assigned, train)
+    return TrainingData(store(matrix), split, preparation, weight, n_test_rows, assigned)

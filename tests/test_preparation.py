@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from riskloom.functions.columns import derive
+from riskloom.modeling import preparation
 from riskloom.modeling.guards import guard_checks
 from riskloom.modeling.imputation import require_complete
 from riskloom.modeling.preparation import Preparation, prepare_training_data
@@ -135,12 +136,14 @@ def test_a_remaining_gap_stops_the_job(spark, gap):
         require_complete(table, "cells").collect()
 
 
-def test_guards_notice_leaks_overlaps_and_gaps(data):
+def test_guards_notice_leaks_overlaps_and_gaps(spark, data, monkeypatch):
     sound = guard_checks(data, min_rows=200)
     assert sound.where("NOT passed AND check_name != 'test_drift'").isEmpty()
     stray = data.matrix.where("split = 'test'").orderBy("sk_id_curr").limit(2)
     stray = derive(stray, {"split": "'train'", "feature_values": "array(1D, 2D, 3D, 4D, NULL)"})
-    broken = replace(data, matrix=data.matrix.union(stray), fitted_on=data.assigned)
+    monkeypatch.setattr(preparation, "IS_TRAIN", "true")
+    fitted_on_all = prepare_training_data(applicants(spark, 200), data.split)
+    broken = replace(fitted_on_all, matrix=data.matrix.union(stray))
     failed = guard_checks(broken).where("NOT passed AND check_name NOT LIKE '%drift'")
     assert dict(rows_of(failed.drop("passed"))) == {
         "min_rows": 202,
