@@ -36,14 +36,18 @@ class StratifiedSplit:
 
     @classmethod
     def fit(
-        cls, applicants: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED
+        cls,
+        applicants: DataFrame,
+        test_share: float = TEST_SHARE,
+        seed: int = SEED,
+        held_out_share: float = HELD_OUT_SHARE,
     ) -> "StratifiedSplit":
         """Find the cuts. They depend on the ids and targets alone."""
         n_test = _test_size("n", test_share)
         n_train = f"(n - {n_test})"
         ranks = [
             n_test,
-            f"{n_test} + round({n_train} * {literal(HELD_OUT_SHARE)})",
+            f"{n_test} + round({n_train} * {literal(held_out_share)})",
             *(f"{n_test} + ({n_train} * {fold}) DIV {N_FOLDS}" for fold in range(1, N_FOLDS)),
         ]
         draws = [f"IF({TARGET} = {level}, {_draw('split', seed)}, NULL)" for level in (0, 1)]
@@ -54,7 +58,7 @@ class StratifiedSplit:
     def assign(self, applicants: DataFrame) -> DataFrame:
         """Add ``split``, and for train rows their ``fold`` and whether they are ``held_out``.
 
-        Held-out rows are the tenth of the train rows on which boosting decides when to stop.
+        Held-out rows are those train rows on which boosting decides when to stop.
         """
         is_test, within_held_out, *within_folds = map(self._draws_below, self.ends)
         fold = row_sum(indicator(f"NOT {within}") for within in within_folds)

@@ -10,7 +10,7 @@ from riskloom.features.applicant import applicant_features
 from riskloom.features.curated import CURATED_DROP_LIST, curate
 from riskloom.modeling.guards import MIN_TRAINING_ROWS
 from riskloom.modeling.preparation import TrainingData, prepare_training_data
-from riskloom.modeling.split import StratifiedSplit
+from riskloom.modeling.split import HELD_OUT_SHARE, StratifiedSplit
 from riskloom.session import concurrently
 from riskloom.sources.publishing import publication
 from riskloom.sources.scratch import materialize
@@ -21,7 +21,7 @@ MATRIX = "model_inputs"
 
 def run_preparation(spark: SparkSession, input_dir: str, output_dir: str) -> TrainingData:
     """Publish the matrix with its fitted encoders and medians, for use with any learner."""
-    curated, split = _curated_and_split(spark, input_dir, CURATED_DROP_LIST)
+    curated, split = _curated_and_split(spark, input_dir, CURATED_DROP_LIST, HELD_OUT_SHARE)
     with publication(spark, output_dir) as folder:
         store = partial(write_table, folder=folder, name=MATRIX)
         data = prepare_training_data(curated, split, store)
@@ -34,21 +34,22 @@ def load_training_data(
     input_dir: str,
     min_rows: int = MIN_TRAINING_ROWS,
     drop_list: Iterable[str] = CURATED_DROP_LIST,
+    held_out_share: float = HELD_OUT_SHARE,
 ) -> TrainingData:
     """Join, curate, split and prepare the source tables; stop if too few applicants remain."""
-    curated, split = _curated_and_split(spark, input_dir, drop_list)
+    curated, split = _curated_and_split(spark, input_dir, drop_list, held_out_share)
     if (n_rows := curated.count()) < min_rows:
         raise CheckFailed(f"only {n_rows} joined rows where training needs {min_rows}")
     return prepare_training_data(curated, split)
 
 
 def _curated_and_split(
-    spark: SparkSession, input_dir: str, drop_list: Iterable[str]
+    spark: SparkSession, input_dir: str, drop_list: Iterable[str], held_out_share: float
 ) -> tuple[DataFrame, StratifiedSplit]:
     sources = checked_sources(spark, input_dir)
     curated, split = concurrently(
         spark,
         lambda: materialize(curate(applicant_features(sources), drop_list)),
-        lambda: StratifiedSplit.fit(sources["application_train"]),
+        lambda: StratifiedSplit.fit(sources["application_train"], held_out_share=held_out_share),
     )
     return curated, split
