@@ -26,6 +26,7 @@ from riskloom.plans import (
     selection,
     training,
 )
+from riskloom.plans.explore_and_train import run_explore_and_train
 from riskloom.session import build_session
 from riskloom.sources.tables import checked_source
 from riskloom.streaming import history, intake
@@ -34,7 +35,7 @@ from riskloom.streaming.runner import StreamJob, read_feed
 
 def load_csv(spark: SparkSession, args: Namespace) -> None:
     """Load the seven source CSV files into typed tables."""
-    ingestion.run_csv_load(spark, args.input, args.output, not args.single_line)
+    ingestion.run_csv_load(spark, args.input, args.output)
 
 
 def ingest_lines(spark: SparkSession, args: Namespace) -> None:
@@ -62,6 +63,11 @@ def explore(spark: SparkSession, args: Namespace) -> None:
     exploration.run_exploration(spark, args.input, args.output)["headline"].show(vertical=True)
 
 
+def audit(spark: SparkSession, args: Namespace) -> None:
+    """List implausible values, and measure what dividing by zero does to the ratio features."""
+    exploration.run_value_audit(spark, args.input, args.output)
+
+
 def select(spark: SparkSession, args: Namespace) -> None:
     """Decide from the data which features to keep, and write only those."""
     selection.run_feature_selection(spark, args.input, args.output)
@@ -82,6 +88,11 @@ def train(spark: SparkSession, args: Namespace) -> None:
     summaries.where(summaries.run_id == run.run_id).show(truncate=False, vertical=True)
 
 
+def explore_and_train(spark: SparkSession, args: Namespace) -> None:
+    """Explore the tables, then train and evaluate a model on the features that this recommends."""
+    run_explore_and_train(spark, args.input, args.output, _settings(args), args.min_rows)
+
+
 def prune(spark: SparkSession, args: Namespace) -> None:
     """Compare the baseline with a model that lacks its least important features."""
     experiments.run_pruned_retraining(
@@ -97,9 +108,9 @@ def uplift(spark: SparkSession, args: Namespace) -> None:
 
 
 def runs(spark: SparkSession, args: Namespace) -> None:
-    """List the latest finished training runs."""
+    """List all finished training runs, the latest first."""
     summaries = RunStore(spark, args.models).summaries()
-    summaries.orderBy(summaries.run_id.desc()).show(truncate=False)
+    summaries.orderBy(summaries.run_id.desc()).show(summaries.count(), truncate=False)
 
 
 def register(spark: SparkSession, args: Namespace) -> None:
@@ -113,6 +124,16 @@ def report(spark: SparkSession, args: Namespace) -> None:
     model_report.run_model_report(spark, args.models, args.output, args.version)
 
 
+def explain_test(spark: SparkSession, args: Namespace) -> None:
+    """Break each test applicant's score down by feature."""
+    model_report.run_test_attributions(spark, args.models, args.output, args.version)
+
+
+def export_trees(spark: SparkSession, args: Namespace) -> None:
+    """Write a saved model as a table of tree nodes."""
+    model_report.run_tree_export(spark, args.models, args.output, args.version)
+
+
 def permute(spark: SparkSession, args: Namespace) -> None:
     """Measure what a saved model loses when each feature is shuffled."""
     model_report.run_permutation_importance(spark, args.models, args.output, args.version)
@@ -189,7 +210,6 @@ OPTIONS = {
     "delivery": {"required": True, "help": "unique name of this delivery"},
     "run_id": {"required": True, "help": "id of a finished run"},
     "version": {"type": int, "help": "model version; default: the latest"},
-    "single_line": {"action": "store_true", "help": "no value holds a line break; split big files"},
     "min_rows": {"type": int, "default": MIN_TRAINING_ROWS, "help": "default: %(default)s"},
     "drop_lists_from": {"help": "report folder whose drop lists replace the curated one"},
     "restore": {"action": "store_true", "help": "bring features back until the loss is recovered"},
@@ -200,23 +220,28 @@ OPTIONS = {
 
 _BATCH = ("input", "output")
 _TRAINING = ("input", "models", "min_rows", *_BOOSTING)
+_SAVED_MODEL = ("models", "output", "version")
 _STREAM = ("landing", "output", "files_per_batch", "interval")
 COMMANDS = {
-    load_csv: (*_BATCH, "single_line"),
+    load_csv: _BATCH,
     ingest_lines: _BATCH,
     features: _BATCH,
     profile_applications: _BATCH,
     profile_joined: _BATCH,
     explore: _BATCH,
+    audit: _BATCH,
     select: _BATCH,
     prepare: _BATCH,
     train: (*_TRAINING, "drop_lists_from"),
+    explore_and_train: (*_BATCH, "min_rows", *_BOOSTING),
     prune: (*_TRAINING, "restore"),
     uplift: _TRAINING,
     runs: ("models",),
     register: ("models", "run_id"),
-    report: ("models", "output", "version"),
-    permute: ("models", "output", "version"),
+    report: _SAVED_MODEL,
+    explain_test: _SAVED_MODEL,
+    export_trees: _SAVED_MODEL,
+    permute: _SAVED_MODEL,
     score: (*_BATCH, "models", "version"),
     explain: (*_BATCH, "models", "version"),
     refresh_bureau: (*_BATCH, "delivery"),

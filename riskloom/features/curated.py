@@ -1,4 +1,4 @@
-"""The columns that the credit team has decided to keep out of the model, with the reason."""
+"""The fixed list of columns that training leaves out by default, with the reason for each."""
 
 from collections.abc import Iterable
 
@@ -11,8 +11,8 @@ def _building(measures: str, statistics: Iterable[str] = BUILDING_STATISTICS) ->
     return tuple(f"{measure}_{name}" for measure in measures.split() for name in statistics)
 
 
-# Fixed outcome of profiling the production data. Engineered features are listed too, although
-# the feature table lacks them, so that they stay out if they are ever added to it.
+# Unlike an exploration's drop lists, this one does not depend on the input. Engineered features
+# are listed too, although the feature table lacks them, so that they stay out if they are added.
 CURATED_DROPS = {
     "high_null": (
         *_building("commonarea nonlivingapartments livingapartments floorsmin years_build"),

@@ -52,9 +52,19 @@ def indicator(condition: str) -> str:
     return f"IF({condition}, 1, 0)"
 
 
+def below_floor(divisor: str, floor: float = DIVISOR_FLOOR) -> str:
+    """Whether a divisor is too small to divide by; zero and negative ones are."""
+    return f"{divisor} < {literal(floor)}"
+
+
 def floored_ratio(numerator: str, divisor: str, floor: float = DIVISOR_FLOOR) -> str:
     """A ratio whose divisor is raised to at least ``floor``; null if either side is null."""
-    return f"({numerator}) / IF({divisor} < {literal(floor)}, {literal(floor)}, {divisor})"
+    return f"({numerator}) / IF({below_floor(divisor, floor)}, {literal(floor)}, {divisor})"
+
+
+def guarded_ratio(numerator: str, divisor: str) -> str:
+    """A ratio that is null where ``floored_ratio`` would raise the divisor."""
+    return f"({numerator}) / IF({below_floor(divisor)}, NULL, {divisor})"
 
 
 def signed_ratio(numerator: str, divisor: str, zero: float | None = ZERO_DIVISOR_SUBSTITUTE) -> str:

@@ -1,4 +1,4 @@
-"""A short Markdown digest of a report folder. The tables beside it hold every row, unrounded."""
+"""Summaries of a report folder: Markdown to read, and an exploration's key figures as a table."""
 
 from collections.abc import Sequence
 from functools import partial
@@ -7,6 +7,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.functions.columns import numeric_columns
+from riskloom.functions.expressions import as_double, literal
+from riskloom.operators.keyed import union_all
+from riskloom.operators.melt import at_position, melt
 from riskloom.session import concurrently
 from riskloom.sources import files
 from riskloom.sources.tables import Tables
@@ -15,51 +19,126 @@ DIGEST_FILE = "digest.md"
 DECIMALS = 4
 
 
+class Quote(NamedTuple):
+    """What the exploration's digest takes from a finding. All fields but the title are SQL."""
+
+    title: str
+    item: str
+    figure: str = "NULL"
+    verdict: str = "NULL"
+    n_applicants: str = "NULL"
+    where: str = "true"
+
+
+HEADLINE_SECTION = "exploration_report_run"
+EXPLORATION_QUOTES = {
+    HEADLINE_SECTION: Quote("Headline figures", "name", "value"),
+    "null_profile": Quote("Application columns by share of nulls", "null_bucket", "n_in_bucket"),
+    "class_separation": Quote(
+        "Numeric features that separate best", "feature", "norm_diff", where="separation_rank <= 10"
+    ),
+    "category_spread_top5": Quote("Categories that differ most in risk", "column_name", "spread"),
+    "application_redundant_pairs": Quote(
+        "Redundant application features", "pair", "abs_corr", "preferred"
+    ),
+    "engineered_vs_components": Quote(
+        "Do engineered features beat their components?", "feature", "abs_corr", "outperforms"
+    ),
+    "application_drop_list": Quote("Application columns to drop", "column_name", verdict="reason"),
+    "column_inventory": Quote("Joined columns by source", "source_group", "n_in_source"),
+    "missingness_consistency_check": Quote(
+        "Do absence flags agree with nulls?", "flag_name", "abs_diff", "status"
+    ),
+    "feature_range_check": Quote("Expected ranges", "column_name", "n_violations", "status"),
+    "joined_target_ranking": Quote(
+        "History features closest to default", "feature", "abs_corr", where="history_rank <= 10"
+    ),
+    "cross_features_vs_components": Quote(
+        "Do cross-table features match their components?", "feature", "abs_corr", "recommendation"
+    ),
+    "history_flag_signal": Quote(
+        "Missing history that predicts default", "flag_name", "abs_diff", where="informative"
+    ),
+    "no_history_segments": Quote(
+        "Applicants by absent sources", "no_history_count", "default_rate", "NULL", "n_applicants"
+    ),
+    "joined_redundant_pairs": Quote("Redundant joined features", "pair", "abs_corr", "preferred"),
+    "joined_drop_list": Quote("Joined columns to drop", "column_name", verdict="reason"),
+}
+_QUOTED = {"item": "string", "figure": "double", "verdict": "string", "n_applicants": "bigint"}
+
+
 class Section(NamedTuple):
-    """The leading ``max_rows`` rows of a table, by a rising SQL expression."""
+    """The rows of a model's table that meet a condition, by a rising SQL expression."""
 
     title: str
     table: str
     order: str
-    max_rows: int = 100
-
-
-EXPLORATION_SECTIONS = (
-    Section("Headline figures", "headline", "n_applicants"),
-    Section("Numeric features that separate best", "class_separation", "separation_rank", 10),
-    Section("Categories that differ most in default rate", "category_spread_top5", "spread_rank"),
-    Section("Application columns to drop", "application_drop_list", "(reason, column_name)"),
-    Section("Expected ranges", "feature_range_check", "(status, column_name)"),
-    Section("History features closest to default", "top_history_features", "history_rank"),
-    Section("Does missing history predict default?", "history_flag_signal", "-abs_diff"),
-    Section("Joined columns to drop", "joined_drop_list", "(reason, column_name)"),
-)
+    where: str = "true"
+
+
 MODEL_SECTIONS = (
     Section("Test applicants", "overview", "n_scored"),
+    Section("Best round on the held-out applicants", "validation_curve", "round_no", "is_best"),
     Section("Precision and recall at the 0.5 threshold", "class_metrics", "support"),
     Section("Confusion counts", "confusion_counts", "(target, predicted)"),
-    Section("Most important features", "importances", "importance_rank", 30),
+    Section("The 30 most important features", "importances", "importance_rank", "top30"),
 )
 
 
-def write_digest(
-    spark: SparkSession, title: str, sections: Sequence[Section], tables: Tables, folder: str
-) -> None:
-    """Write ``digest.md`` into the folder."""
-    parts = concurrently(spark, *(partial(_section, each, tables[each.table]) for each in sections))
+def exploration_digest(findings: Tables) -> DataFrame:
+    """``(section, item, figure, verdict, n_applicants)``, unrounded, from the written findings."""
+    names = numeric_columns(findings["headline"])
+    cells = melt(findings["headline"], map(as_double, names))
+    tables = findings | {HEADLINE_SECTION: cells.selectExpr("*", f"{at_position(names)} AS name")}
+    for name in ("application_redundant_pairs", "joined_redundant_pairs"):
+        tables[name] = tables[name].selectExpr("*", "concat(column_1, '|', column_2) AS pair")
+    sections = (
+        tables[section]
+        .where(quote.where)
+        .selectExpr(
+            f"{literal(section)} AS section",
+            *(f"{kind}({getattr(quote, name)}) AS {name}" for name, kind in _QUOTED.items()),
+        )
+        for section, quote in EXPLORATION_QUOTES.items()
+    )
+    return union_all(sections).distinct()
+
+
+def write_exploration_summary(digest: DataFrame, folder: str) -> None:
+    """Write every section of the digest, whole, as ``digest.md``. Its size follows the columns."""
+    rows = sorted(digest.collect(), key=lambda row: (-(row.figure or 0), row.item))
+    parts = []
+    for section, quote in EXPLORATION_QUOTES.items():
+        shown = [name for name in _QUOTED if getattr(quote, name) != "NULL"]
+        lines = [[row[name] for name in shown] for row in rows if row.section == section]
+        parts.append(_grid(quote.title, [getattr(quote, name) for name in shown], lines))
+    _write(digest.sparkSession, "Exploration", parts, folder)
+
+
+def write_model_summary(spark: SparkSession, title: str, tables: Tables, folder: str) -> None:
+    """Write a model's evaluation as ``digest.md``."""
+
+    def render(section: Section) -> str:
+        table = tables[section.table].where(section.where)
+        return _grid(section.title, table.columns, table.orderBy(F.expr(section.order)).collect())
+
+    parts = concurrently(spark, *(partial(render, section) for section in MODEL_SECTIONS))
+    _write(spark, title, parts, folder)
+
+
+def _write(spark: SparkSession, title: str, parts: Sequence[str], folder: str) -> None:
     text = "\n\n".join([f"# {title}", *parts])
     files.write_text(spark, files.join(folder, DIGEST_FILE), text + "\n")
 
 
-def _section(section: Section, table: DataFrame) -> str:
-    rows = table.orderBy(F.expr(section.order).asc_nulls_last()).take(section.max_rows + 1)
-    lines = [table.columns, ["---"] * len(table.columns), *rows[: section.max_rows]]
+def _grid(title: str, header: Sequence[str], rows: Sequence[Sequence]) -> str:
+    lines = [header, ["---"] * len(header), *rows]
     grid = "\n".join(f"| {' | '.join(map(_cell, line))} |" for line in lines)
-    extent = f"First {section.max_rows} rows" if len(rows) > section.max_rows else "All rows"
-    return f"## {section.title}\n\n{extent} of `{section.table}`.\n\n{grid}"
+    return f"## {title}\n\n{grid if rows else 'This section has no rows.'}"
 
 
 def _cell(value: object) -> str:
-    if value is None:
-        return ""
-    return str(round(value, DECIMALS) if isinstance(value, float) else value)
+    if isinstance(value, float):
+        return str(round(value, DECIMALS)).removesuffix(".0")
+    return "" if value is None else str(value).replace("|", r"\|")

@@ -17,11 +17,12 @@ from riskloom.functions.columns import aggregate, numeric_columns, text_columns
 from riskloom.operators.correlation import pairwise_correlations
 from riskloom.operators.keyed import union_all
 from riskloom.operators.summaries import category_counts, column_summary
-from riskloom.plans.digest import EXPLORATION_SECTIONS, write_digest
+from riskloom.plans.digest import exploration_digest, write_exploration_summary
 from riskloom.plans.feature_table import FEATURE_TABLE
 from riskloom.profiling import (
     audits,
     categories,
+    divisors,
     ranking,
     redundancy,
     selection,
@@ -32,7 +33,7 @@ from riskloom.profiling import (
 from riskloom.session import concurrently
 from riskloom.sources.publishing import publication
 from riskloom.sources.schemas import APPLICANT, TARGET
-from riskloom.sources.scratch import materialize
+from riskloom.sources.scratch import materialize, scratch_scope
 from riskloom.sources.tables import (
     Tables,
     checked_source,
@@ -50,20 +51,20 @@ log = logging.getLogger(__name__)
 def run_application_profile(spark: SparkSession, input_dir: str, output_dir: str) -> Tables:
     """Write the findings about the application table alone."""
     applications = checked_source(spark, input_dir, "application_train")
-    with publication(spark, output_dir) as folder:
+    with scratch_scope(), publication(spark, output_dir) as folder:
         return profile_applications(applications, folder)
 
 
 def run_joined_profile(spark: SparkSession, input_dir: str, output_dir: str) -> Tables:
     """Write the checks of and findings about the joined feature table, before any imputation."""
     sources = checked_sources(spark, input_dir)
-    features = materialize(applicant_features(sources))
-    with publication(spark, output_dir) as folder:
+    with scratch_scope(), publication(spark, output_dir) as folder:
+        features = materialize(applicant_features(sources))
         return profile_joined(sources["application_train"], features, folder)
 
 
 def run_exploration(spark: SparkSession, input_dir: str, output_dir: str) -> Tables:
-    """Write the feature table, both sets of findings, their ``headline`` figures and a digest."""
+    """Write the feature table, both sets of findings, their ``headline`` and their ``digest``."""
     sources = checked_sources(spark, input_dir)
     applications = sources["application_train"]
 
@@ -71,7 +72,7 @@ def run_exploration(spark: SparkSession, input_dir: str, output_dir: str) -> Tab
         features = write_table(applicant_features(sources), folder, FEATURE_TABLE)
         return profile_joined(applications, features, folder)
 
-    with publication(spark, output_dir) as folder:
+    with scratch_scope(), publication(spark, output_dir) as folder:
         alone, joined = concurrently(
             spark,
             partial(profile_applications, applications, folder),
@@ -79,10 +80,22 @@ def run_exploration(spark: SparkSession, input_dir: str, output_dir: str) -> Tab
         )
         findings = alone | joined
         findings["headline"] = write_table(_headline(findings), folder, "headline")
-        write_digest(spark, "Exploration", EXPLORATION_SECTIONS, findings, folder)
+        findings["digest"] = write_table(exploration_digest(findings), folder, "digest")
+        write_exploration_summary(findings["digest"], folder)
         return findings
 
 
+def run_value_audit(spark: SparkSession, input_dir: str, output_dir: str) -> Tables:
+    """Write every implausible value, and what divisors of zero do to the ratio features."""
+    sources = checked_sources(spark, input_dir)
+    findings = {
+        "implausible_values": lambda: validation.implausible_values(applicant_features(sources)),
+        "zero_divisor_audit": lambda: divisors.zero_divisor_audit(sources),
+    }
+    with scratch_scope(), publication(spark, output_dir) as folder:
+        return _write_findings(spark, findings, folder)
+
+
 def read_drop_lists(spark: SparkSession, report_dir: str) -> list[str]:
     """The columns that an exploration advises training to drop; informative flags are spared."""
     listed = union_all(read_table(spark, report_dir, name) for name in DROP_LISTS)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.features.applicant import attach_history, history_of
-from riskloom.features.application import latest_forms
+from riskloom.features.application import latest_forms, with_engineered_features
 from riskloom.modeling.attribution import attributions
 from riskloom.modeling.model import DefaultModel
 from riskloom.modeling.tracking import RunStore
@@ -47,11 +47,14 @@ def explain_intake(spark: SparkSession, input_dir: str, model: DefaultModel) ->
 
 
 def intake_features(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The feature table of the new applicants, each from their latest form."""
+    """The feature table of the new applicants, each from their latest form.
+
+    It includes the engineered features, which some models use.
+    """
     sources = checked_sources(spark, input_dir, ["application_intake", *HISTORY_TABLES])
     intake = sources["application_intake"]
     history = history_of(intake, _narrowed(sources, KeySet(intake, APPLICANT)))
-    return attach_history(latest_forms(intake), [history])
+    return with_engineered_features(attach_history(latest_forms(intake), [history]))
 
 
 def _narrowed(sources: Tables, applicants: KeySet) -> Tables:

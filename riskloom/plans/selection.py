@@ -8,7 +8,7 @@ from riskloom.features.curated import curate
 from riskloom.functions.expressions import is_any_of
 from riskloom.operators.summaries import column_summary
 from riskloom.plans.exploration import feature_correlations
-from riskloom.profiling import ranking, redundancy, selection, structure, validation
+from riskloom.profiling import ranking, redundancy, selection, signal, structure, validation
 from riskloom.session import concurrently
 from riskloom.sources.publishing import publication
 from riskloom.sources.schemas import APPLICATION_COLUMNS, TARGET
@@ -49,4 +49,6 @@ def decide_features(features: DataFrame) -> DataFrame:
         redundancy.redundant_pairs(of_joined),
         validation.range_check(features),
     )
-    return selection.feature_decisions(summary, application_drops, joined_drops)
+    nulls = summary.selectExpr("column_name", f"{structure.NULL_PCT} AS null_pct")
+    flags = signal.history_flag_signal(summary)
+    return selection.feature_decisions(nulls, flags, application_drops, joined_drops)

@@ -8,8 +8,7 @@ from riskloom.functions.columns import aggregate
 from riskloom.functions.expressions import is_any_of, settled
 from riskloom.operators.keyed import union_all
 from riskloom.profiling.ranking import DROP_CANDIDATE
-from riskloom.profiling.signal import history_flag_signal
-from riskloom.profiling.structure import DROP_ADVICE, NULL_PCT
+from riskloom.profiling.structure import DROP_ADVICE
 from riskloom.profiling.validation import FAIL
 from riskloom.sources.schemas import APPLICANT, TARGET
 from riskloom.sources.tables import literal_table
@@ -45,17 +44,17 @@ def joined_drop_list(
 
 
 def feature_decisions(
-    summary: DataFrame, application_drops: DataFrame, joined_drops: DataFrame
+    nulls: DataFrame, flag_signal: DataFrame, application_drops: DataFrame, joined_drops: DataFrame
 ) -> DataFrame:
-    """Keep or drop each summarised column. An informative absence flag overrules both lists."""
-    columns = summary.where(f"column_name != '{TARGET}'")
-    informative = history_flag_signal(summary).where("informative")
+    """Keep or drop each ``(column_name, null_pct)``. An informative flag overrules both lists."""
+    columns = nulls.where(f"column_name != '{TARGET}'")
+    informative = flag_signal.where("informative")
     decided = _first_reason(
         {
             "informative_flag": informative.selectExpr("flag_name AS column_name"),
             "application_list": application_drops,
             "joined_list": joined_drops,
-            "mostly_null": columns.where(f"{NULL_PCT} > {MOSTLY_NULL_PCT}"),
+            "mostly_null": columns.where(f"null_pct > {MOSTLY_NULL_PCT}"),
             "unlisted": columns,
         }
     )

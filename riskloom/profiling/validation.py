@@ -5,10 +5,18 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from riskloom.features.applicant import HISTORY_FLAGS
+from riskloom.features.application import DAYS_PER_YEAR
 from riskloom.features.history import history_features
 from riskloom.features.presence import rows_per_applicant
-from riskloom.functions.columns import aggregate
-from riskloom.functions.expressions import as_double, first_label, indicator, is_any_of, literal
+from riskloom.functions.columns import aggregate, numeric_columns
+from riskloom.functions.expressions import (
+    array_of,
+    as_double,
+    first_label,
+    indicator,
+    is_any_of,
+    literal,
+)
 from riskloom.operators.keyed import union_all
 from riskloom.operators.melt import at_position, melt, per_position
 from riskloom.sources.schemas import APPLICANT, TARGET
@@ -16,6 +24,7 @@ from riskloom.sources.tables import Tables
 
 PASS, FAIL, MISSING, ALL_NULL = "PASS", "FAIL", "MISSING", "PASS (all null)"
 MISSINGNESS_TOLERANCE = 0.01
+APPLICANT_AGES = (20.0, 70.0)
 
 # Inclusive limits; None leaves a side open. Utilisation may overshoot a little through fees.
 EXPECTED_RANGES = {
@@ -94,6 +103,40 @@ def range_check(
     return measured.selectExpr(*labels, *statistics, f"{first_label(verdicts, PASS)} AS status")
 
 
+def implausible_values(
+    features: DataFrame,
+    ages: tuple[float, float] = APPLICANT_AGES,
+    ranges: Mapping[str, tuple[float | None, float | None]] = EXPECTED_RANGES,
+) -> DataFrame:
+    """One row per applicant and column with an unlikely age, a negative amount or a broken range.
+
+    ``observed`` and ``broken_limit`` are in years for an age. A null or a value on a limit is fine.
+    """
+    rules = [
+        ("days_birth", "age", f"days_birth / {DAYS_PER_YEAR}", *ages),
+        *((c, "negative_amount", c, 0.0, None) for c in numeric_columns(features, prefix="amt_")),
+        *((c, "out_of_range", c, *ranges[c]) for c in ranges if c in features.columns),
+    ]
+    names, rule_names, values, lows, highs = zip(*rules)
+    low, high = at_position(lows), at_position(highs)
+    broken = f"CASE WHEN value < {low} THEN {low} WHEN value > {high} THEN {high} END"
+    judged = f"(value, position) -> struct(position, value AS observed, {broken} AS broken_limit)"
+    cells = f"transform({array_of(f'double({value})' for value in values)}, {judged})"
+    return (
+        features.selectExpr(APPLICANT, f"filter({cells}, c -> c.broken_limit IS NOT NULL) AS found")
+        .selectExpr(APPLICANT, "size(found) AS n_findings", "inline_outer(found)")
+        .where("position IS NOT NULL")
+        .selectExpr(
+            APPLICANT,
+            f"{at_position(names)} AS column_name",
+            f"{at_position(rule_names)} AS rule_name",
+            "observed",
+            "broken_limit",
+            "n_findings",
+        )
+    )
+
+
 def join_coverage(sources: Tables) -> DataFrame:
     """Per history table: how many of its rows reach an applicant, and whether its join is safe."""
     applicants, history = sources["application_train"].select(APPLICANT), history_features(sources)

@@ -19,7 +19,15 @@ from riskloom.operators.quantiles import approximate_quantiles
 from riskloom.operators.summaries import column_summary
 from riskloom.plans.exploration import feature_correlations, run_exploration, run_joined_profile
 from riskloom.plans.selection import DECISIONS, run_feature_selection
-from riskloom.profiling import ranking, redundancy, selection, signal, structure, validation
+from riskloom.profiling import (
+    divisors,
+    ranking,
+    redundancy,
+    selection,
+    signal,
+    structure,
+    validation,
+)
 from riskloom.profiling.origins import HISTORY_PREFIXES
 from riskloom.queries.inputs import cleaned_applications, joined_features, joined_history
 from riskloom.sources.schemas import APPLICANT, APPLICATION_COLUMNS, EXTERNAL_SCORES, TARGET
@@ -44,10 +52,20 @@ def feature_range_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.range_check(joined_history(spark, data_dir))
 
 
+def implausible_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every applicant's values that break a plausibility rule, for inspection."""
+    return validation.implausible_values(joined_features(spark, data_dir))
+
+
+def zero_divisor_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far dividing by zero credit distorts each ratio feature, against leaving it missing."""
+    return divisors.zero_divisor_audit(read_sources(spark, data_dir, divisors.SOURCES))
+
+
 def history_flag_signal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether having no record in a history source predicts default."""
     flags = history_flags(read_sources(spark, data_dir)).select(TARGET, *HISTORY_FLAGS)
-    return signal.history_flag_signal(column_summary(flags, TARGET, stored=False))
+    return signal.history_flag_signal(column_summary(materialize(flags), TARGET))
 
 
 def no_history_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,15 +86,16 @@ def key_feature_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_separation_top20(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 history features whose class means differ most, beside their correlation rank."""
-    history = joined_history(spark, data_dir)
-    summary = column_summary(history, TARGET, numeric_columns(history), stored=False)
+    history = materialize(joined_history(spark, data_dir))
+    summary = column_summary(history, TARGET, numeric_columns(history))
     return ranking.history_separation(materialize(summary))
 
 
 def cross_features_vs_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each cross-table or trend feature adds signal to what it is made from."""
     compared = ranking.columns_compared(CROSS_TABLE_COMPONENTS)
-    summary = column_summary(joined_history(spark, data_dir), TARGET, compared, stored=False)
+    history = materialize(joined_history(spark, data_dir).select(TARGET, *compared))
+    summary = column_summary(history, TARGET, compared)
     return ranking.cross_table_verdicts(ranking.strengths_from_summary(summary))
 
 
@@ -157,12 +176,18 @@ def exploration_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_exploration(spark, data_dir, scratch_folder(spark, "exploration"))["headline"]
 
 
+def exploration_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the same findings, and return their key figures, verdicts and drop lists by section."""
+    return run_exploration(spark, data_dir, scratch_folder(spark, "exploration"))["digest"]
+
+
 def _summary(spark: SparkSession, data_dir: str, choose: Callable[..., list[str]]) -> DataFrame:
     """The summary of the columns that ``choose`` picks from either side of the feature table."""
     applications, history = cleaned_applications(spark, data_dir), joined_history(spark, data_dir)
     own, added = choose(applications), choose(history, without=APPLICATION_COLUMNS)
+    stored = materialize(history.selectExpr(TARGET, *added))
     sides = [
         (column_summary(applications, TARGET, own), len(own)),
-        (column_summary(history, TARGET, added, stored=False), len(added)),
+        (column_summary(stored, TARGET, added), len(added)),
     ]
     return numbered_on(sides)

@@ -11,6 +11,7 @@ from riskloom.queries.sql.fragments import (
     redundant_pairs,
     separation,
     target_correlations,
+    without_placeholders,
 )
 
 _CELLS = cells(JOINED, "sk_id_curr, target")
@@ -80,6 +81,49 @@ FROM (SELECT *, CASE WHEN number < low_limit OR number > high_limit THEN number
       LEFT JOIN {_CELLS} USING (column_name))
 GROUP BY column_name, low_limit, high_limit"""
 
+IMPLAUSIBLE_VALUES = f"""
+WITH cell AS (SELECT sk_id_curr, column_name, number FROM {_CELLS}),
+ruled AS (
+    SELECT sk_id_curr, column_name, 'age' AS rule_name, number / 365 AS observed, 20 AS low,
+           70 AS high
+    FROM cell WHERE column_name = 'days_birth'
+    UNION ALL
+    SELECT sk_id_curr, column_name, 'negative_amount', number, 0, NULL
+    FROM cell WHERE column_name ^@ 'amt_'
+    UNION ALL
+    SELECT sk_id_curr, column_name, 'out_of_range', number, low_limit, high_limit
+    FROM cell JOIN ({FEATURE_RANGE_CHECK}) USING (column_name))
+SELECT * EXCLUDE (low, high), if(observed < low, low, high) AS broken_limit,
+       (count(*) OVER (PARTITION BY sk_id_curr))::INT AS n_findings
+FROM ruled WHERE observed < low OR observed > high"""
+
+ZERO_DIVISOR_AUDIT = f"""
+WITH card AS (
+    SELECT sk_id_curr, bool_or(credit < 1e-6) AS card_hit, avg(used) AS mean_used,
+           max(used) AS most_used,
+           avg(used) FILTER (months_balance >= -6) - avg(used) FILTER (months_balance < -6) AS trend
+    FROM (SELECT *, amt_credit_limit_actual AS credit,
+                 amt_balance / if(credit >= 1e-6, credit, NULL) AS used
+          FROM {without_placeholders("credit_card_balance")})
+    GROUP BY sk_id_curr),
+variant AS (
+    SELECT target,
+           unnest(['bureau_utilization_ratio', 'credit_request_ratio', 'annuity_request_ratio',
+                   'cc_avg_utilization', 'cc_max_utilization', 'cc_utilization_trend']) AS feature,
+           unnest([bureau_total_credit < 1e-6, prev_avg_credit < 1e-6, prev_avg_annuity < 1e-6,
+                   card_hit, card_hit, card_hit]) AS hit,
+           unnest([bureau_utilization_ratio, credit_request_ratio, annuity_request_ratio,
+                   cc_avg_utilization, cc_max_utilization, cc_utilization_trend]) AS floored,
+           unnest([NULL, NULL, NULL, mean_used, most_used, trend]) AS by_month
+    FROM {JOINED} LEFT JOIN card USING (sk_id_curr))
+SELECT feature, count(*) FILTER (hit) AS n_affected,
+       count(floored) AS n_floored, count(guarded) AS n_guarded,
+       min(floored) AS min_floored, min(guarded) AS min_guarded,
+       max(floored) AS max_floored, max(guarded) AS max_guarded,
+       abs({pearson("floored", "target")}) AS abs_corr_floored,
+       abs({pearson("guarded", "target")}) AS abs_corr_guarded
+FROM (SELECT *, if(hit, by_month, floored) AS guarded FROM variant) GROUP BY feature"""
+
 HISTORY_FLAG_SIGNAL = f"""
 SELECT column_name AS flag_name, avg(target) FILTER (number = 0) AS default_rate_0,
        avg(target) FILTER (number = 1) AS default_rate_1,

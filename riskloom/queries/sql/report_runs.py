@@ -44,3 +44,49 @@ SELECT count(*) AS n_applicants, count(*) - count(DISTINCT sk_id_curr) AS n_dupl
        (SELECT feature FROM ({joined.JOINED_TARGET_RANKING}) WHERE history_rank = 1)
            AS top_history_feature
 FROM application_train"""
+
+
+def _section(name: str, rows: str, item: str, figure: str, verdict: str = "NULL") -> str:
+    applicants = "n_applicants" if name == "no_history_segments" else "NULL"
+    return f"""
+    SELECT DISTINCT '{name}' AS section, ({item})::VARCHAR AS item, {figure}::DOUBLE AS figure,
+           {verdict}::VARCHAR AS verdict, {applicants}::BIGINT AS n_applicants
+    FROM {rows}"""
+
+
+_PAIR = ("column_1 || '|' || column_2", "abs_corr", "preferred")
+_DROP = ("column_name", "NULL", "reason")
+_HEADLINE = f"SELECT COLUMNS(* EXCLUDE top_history_feature)::DOUBLE FROM ({EXPLORATION_REPORT_RUN})"
+_SECTIONS = {
+    "exploration_report_run": (f"(UNPIVOT ({_HEADLINE}) ON COLUMNS(*))", "name", "value"),
+    "null_profile": (f"({alone.NULL_PROFILE})", "null_bucket", "n_in_bucket"),
+    "class_separation": (
+        f"({alone.CLASS_SEPARATION}) WHERE separation_rank <= 10", "feature", "norm_diff"
+    ),
+    "category_spread_top5": (f"({alone.CATEGORY_SPREAD_TOP5})", "column_name", "spread"),
+    "application_redundant_pairs": (f"({alone.APPLICATION_REDUNDANT_PAIRS})", *_PAIR),
+    "joined_redundant_pairs": (f"({joined.JOINED_REDUNDANT_PAIRS})", *_PAIR),
+    "engineered_vs_components": (
+        f"({alone.ENGINEERED_VS_COMPONENTS})", "feature", "abs_corr", "outperforms"
+    ),
+    "application_drop_list": (f"({alone.APPLICATION_DROP_LIST})", *_DROP),
+    "joined_drop_list": (f"({joined.JOINED_DROP_LIST})", *_DROP),
+    "column_inventory": (f"({joined.COLUMN_INVENTORY})", "source_group", "n_in_source"),
+    "missingness_consistency_check": (
+        f"({joined.MISSINGNESS_CONSISTENCY_CHECK})", "flag_name", "abs_diff", "status"
+    ),
+    "feature_range_check": (
+        f"({joined.FEATURE_RANGE_CHECK})", "column_name", "n_violations", "status"
+    ),
+    "joined_target_ranking": (
+        f"({joined.JOINED_TARGET_RANKING}) WHERE history_rank <= 10", "feature", "abs_corr"
+    ),
+    "cross_features_vs_components": (
+        f"({joined.CROSS_FEATURES_VS_COMPONENTS})", "feature", "abs_corr", "recommendation"
+    ),
+    "history_flag_signal": (
+        f"({joined.HISTORY_FLAG_SIGNAL}) WHERE informative", "flag_name", "abs_diff"
+    ),
+    "no_history_segments": (f"({joined.NO_HISTORY_SEGMENTS})", "no_history_count", "default_rate"),
+}
+EXPLORATION_DIGEST = " UNION ALL ".join(_section(name, *parts) for name, parts in _SECTIONS.items())

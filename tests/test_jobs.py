@@ -40,7 +40,9 @@ def test_every_written_finding_matches_its_statement(spark, rough_dir, rough_sql
     assert {"commonarea_avg", "days_since_last_application"} <= dropped
     assert not dropped & informative
     digest = Path(current_version(spark, str(tmp_path))) / "digest.md"
-    assert "| sk_id_curr | identifier |  |" in digest.read_text()
+    for drop_list in ("application_drop_list", "joined_drop_list"):
+        lines = (f"| {row.column_name} | {row.reason} |" for row in findings[drop_list].collect())
+        assert set(lines) <= set(digest.read_text().splitlines())
 
 
 def test_empty_tables_give_empty_findings(spark, tiny_dir, tmp_path):
@@ -54,6 +56,8 @@ def test_empty_tables_give_empty_findings(spark, tiny_dir, tmp_path):
     assert (headline.positive_rate, headline.scale_pos_weight) == (0, 1)
     consistency = findings["missingness_consistency_check"].collect()
     assert {row.status for row in consistency} == {"MISSING"}
+    digest = Path(current_version(spark, str(tmp_path / "report"))) / "digest.md"
+    assert "## Redundant joined features\n\nThis section has no rows." in digest.read_text()
 
 
 def test_checks_report_absent_columns_and_go_on(spark):

@@ -73,6 +73,9 @@ STATEMENTS = {
     joined.final_feature_selection: joined_sql.FINAL_FEATURE_SELECTION,
     joined.joined_profile_run: report_sql.JOINED_PROFILE_RUN,
     joined.exploration_report_run: report_sql.EXPLORATION_REPORT_RUN,
+    joined.implausible_values: joined_sql.IMPLAUSIBLE_VALUES,
+    joined.zero_divisor_audit: joined_sql.ZERO_DIVISOR_AUDIT,
+    joined.exploration_digest: report_sql.EXPLORATION_DIGEST,
     preparation.ordinal_encoding: preparation_sql.ORDINAL_ENCODING,
     preparation.unseen_categories: preparation_sql.UNSEEN_CATEGORIES,
     preparation.target_encoding: preparation_sql.TARGET_ENCODING,
