@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from riskloom.sources.scratch import materialize
 
 MAX_BROADCAST_ROWS = 500_000
+HOT_KEYS = 1000
 
 
 def document_key() -> Column:
@@ -39,14 +40,24 @@ def recounted(docs: DataFrame) -> DataFrame:
 
 
 def lookup_side(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Store a narrow table for a join, and have it broadcast if its counted rows are few.
-
-    Otherwise both sides of the join are plain shuffles, whose hot keys adaptive execution splits.
-    """
+    """Store a table of document keys for a join, and broadcast it if its counted rows are few."""
     stored = materialize(table)
     return F.broadcast(stored) if stored.count() <= max_rows else stored
 
 
+def attach(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """Left-join a stored table of one row per key onto rows whose key may be very common.
+
+    The entries of the ``HOT_KEYS`` most frequent keys are broadcast. Only the other rows are
+    shuffled, and none of their keys can hold more than one in ``HOT_KEYS`` of all rows.
+    """
+    frequent = rows.groupBy(key).count().orderBy(F.desc("count"), key).limit(HOT_KEYS)
+    hot = F.broadcast(materialize(frequent.select(key)))
+    entries = F.broadcast(lookup.join(hot, key, "left_semi"))
+    common, rare = (rows.join(hot, key, how) for how in ("left_semi", "left_anti"))
+    return common.join(entries, key, "left").union(rare.join(lookup, key, "left"))
+
+
 def in_fold(fold: int, n_folds: int) -> Column:
     """Whether the CRC-32 of the id, written as text, leaves this remainder; false for a null id."""
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import indices, let, precomputed, window_count
 from riskloom.llm.characters import per_arrow_batch
-from riskloom.llm.documents import document_key, lookup_side, lower_words, packed, unpacked
+from riskloom.llm.documents import attach, document_key, lookup_side, lower_words, packed, unpacked
 from riskloom.llm.graphs import connected_components
 from riskloom.sources.scratch import materialize
 
@@ -138,7 +138,7 @@ def _with_leaders(docs: DataFrame, settings: SimHashSettings) -> DataFrame:
     firsts = linked.join(distinct, "fingerprint").groupBy("root").agg(F.min("first").alias("best"))
     leaders = distinct.join(linked.join(materialize(firsts), "root"), "fingerprint", "left")
     leaders = leaders.select("fingerprint", F.coalesce("best", "first")["key"].alias("leader"))
-    return rows.join(materialize(leaders), "fingerprint")
+    return attach(rows, materialize(leaders), "fingerprint")
 
 
 def _majority_bits(hashes: pa.ListArray) -> pa.Array:

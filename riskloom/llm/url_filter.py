@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import constant_array, let
-from riskloom.llm.documents import ascii_lower, lookup_side, packed, unpacked
+from riskloom.llm.documents import ascii_lower, attach, packed, unpacked
 from riskloom.llm.graphs import personalised_pagerank
 from riskloom.session import concurrently
 from riskloom.sources.scratch import materialize
@@ -64,7 +64,7 @@ def filter_urls(
         .agg(F.coalesce(_if_majority(ALLOW), _if_majority(BLOCK)).alias("verdict"))
         .where("verdict IS NOT NULL")
     )
-    standing = lookup_side(host_standing(host_links(pages), seeds, settings))
+    standing = materialize(host_standing(host_links(pages), seeds, settings))
     results = {
         "host": F.col("host"),
         "path": F.col("path"),
@@ -73,7 +73,7 @@ def filter_urls(
         "trust": F.coalesce("trust", F.lit(0.0)),
         "distrust": F.coalesce("distrust", F.lit(0.0)),
     }
-    return unpacked(ruled.join(standing, "host", "left"), results)
+    return unpacked(attach(ruled, standing, "host"), results)
 
 
 def host_links(pages: DataFrame) -> DataFrame:

@@ -1,0 +1,11 @@
+"""The helpers that several operators share."""
+
+from riskloom.llm import documents
+from tests.comparing import assert_same_table
+
+
+def test_hot_and_rare_keys_are_joined_alike(spark, monkeypatch):
+    monkeypatch.setattr(documents, "HOT_KEYS", 2)
+    rows = spark.range(90).selectExpr("IF(id % 3 < 2, id % 3, nullif(id, 5)) AS host", "id")
+    lookup = spark.range(0, 90, 2).selectExpr("id AS host", "-id AS standing")
+    assert_same_table(documents.attach(rows, lookup, "host"), rows.join(lookup, "host", "left"))
