@@ -58,6 +58,14 @@ def attach(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     return common.join(entries, key, "left").union(rare.join(lookup, key, "left"))
 
 
+def is_low_draw(draw: Column, n_rows: Column | int, size: int) -> Column:
+    """Whether a 64-bit hash is among about the ``2 * size`` lowest of ``n_rows``.
+
+    Thinning by it before ranking keeps the task that draws a sample of ``size`` small.
+    """
+    return (draw / 2.0**64 + 0.5) * n_rows <= 2 * size
+
+
 def in_fold(fold: int, n_folds: int) -> Column:
     """Whether the CRC-32 of the id, written as text, leaves this remainder; false for a null id."""
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)

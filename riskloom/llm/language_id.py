@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.characters import Characters, lower_code, per_text
-from riskloom.llm.documents import packed, unpacked
+from riskloom.llm.documents import is_low_draw, packed, unpacked
 from riskloom.sources.scratch import materialize, scratch_scope
 from riskloom.sources.tables import literal_table
 
@@ -140,12 +140,10 @@ def _training_sample(docs: DataFrame, settings: LanguageSettings) -> DataFrame:
     """Sparse ``features`` of each language's texts with the lowest hashes, by ``rank`` from 1."""
     labelled = docs.select("lang", "text").where(F.col("lang") != UNDETERMINED)
     sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
-    # Thinning to about twice the bound comes first, so that no task has to rank a whole language.
-    draw = F.col("draw") / 2.0**64 + 0.5
     thinned = (
         labelled.join(F.broadcast(sizes.limit(settings.max_languages)), "lang")
         .withColumn("draw", F.xxhash64("text", F.lit(settings.seed)))
-        .where(draw * F.col("count") <= 2 * settings.max_texts_per_side)
+        .where(is_low_draw(F.col("draw"), F.col("count"), settings.max_texts_per_side))
     )
     features = per_text(_sparse_features, "positions array<int>, values array<float>")
     return (

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from riskloom.functions.expressions import array_of, indicator, literal, row_sum
-from riskloom.llm.documents import packed, unpacked
+from riskloom.llm.documents import is_low_draw, packed, unpacked
 from riskloom.llm.text_statistics import STATISTICS, text_statistics
 from riskloom.sources import files
 from riskloom.sources.scratch import scratch_folder, scratch_scope
@@ -114,12 +114,10 @@ def _training_sample(measured: DataFrame, labels: DataFrame, settings: RuleSetti
         .agg(F.avg("quality").alias("label"))
         .where(F.col("label").isin(0, 1))
     )
-    return (
-        measured.select("doc_id", "statistics")
-        .join(agreed, "doc_id")
-        .orderBy(F.xxhash64("doc_id", F.lit(settings.seed)), "statistics")
-        .limit(settings.max_training_rows)
-    )
+    labelled = measured.select("doc_id", "statistics").join(agreed, "doc_id")
+    draw, size = F.xxhash64("doc_id", F.lit(settings.seed)), settings.max_training_rows
+    thinned = labelled.where(is_low_draw(draw, labelled.count(), size))
+    return thinned.orderBy(draw, "statistics").limit(size)
 
 
 def _candidate_rules(sample: DataFrame, settings: RuleSettings) -> list[Rule]:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.characters import per_text
 from riskloom.llm.crf import BEGIN, INSIDE, OUTSIDE, ChainCrf, CrfSettings
-from riskloom.llm.documents import packed, recounted, unpacked
+from riskloom.llm.documents import is_low_draw, packed, recounted, unpacked
 from riskloom.llm.secret_examples import Span, training_texts
 from riskloom.llm.secret_features import FEATURE_BITS, Tokens
 
@@ -68,15 +68,13 @@ def fit_secret_tagger(docs: DataFrame, settings: TaggerSettings = TaggerSettings
     room = F.greatest(F.length("text") - settings.excerpt_chars + 1, F.lit(1))
     excerpt = F.substring("text", F.pmod(draw, room).cast("int") + 1, settings.excerpt_chars)
     drawn = (
-        docs.where(F.col("text") != "")
+        docs.where((F.col("text") != "") & is_low_draw(draw, docs.count(), settings.n_examples))
         .select(draw.alias("draw"), F.make_valid_utf8(excerpt).alias("excerpt"))
         .distinct()
         .orderBy("draw")
         .limit(settings.n_examples)
     )
-    # Aggregating merges the tasks' candidates on an executor, so only the sample is collected.
-    sample = drawn.agg(F.sort_array(F.collect_list(F.struct("draw", "excerpt")))).first()[0]
-    excerpts = [row.excerpt for row in sample]
+    excerpts = [row.excerpt for row in drawn.collect()]
     examples = list(training_texts(excerpts, settings.n_examples, settings.seed))
     return fit_on_examples(examples, settings.crf)
 
