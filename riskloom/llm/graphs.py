@@ -4,23 +4,33 @@ Each step is stored in the shared folder, so a lost executor costs at most that
 has a plain shuffle on both sides, which lets adaptive execution split the edges of a hub.
 """
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.errors import InputError
 from riskloom.sources.scratch import LoopState, materialize
 
+LINKS_PER_TASK = 500_000
+
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """``(node, root)`` for links ``(high, low)``, where the root is the least node reachable.
 
     ``high`` must exceed ``low``. Roots get no row of their own. Large-star and small-star steps
-    alternate (Kiveris et al., 2014), which takes about the logarithm of the longest chain.
+    alternate (Kiveris et al., 2014), which takes about the logarithm of the longest chain. After
+    each pair of steps, every task also shortcuts the chains among its own share of the links.
     """
     state = LoopState()
     links = state.store(links.select("high", "low"))
     while not _are_stars(links):
-        links = state.store(_small_star(_large_star(links)))
+        n_tasks = math.ceil(links.count() / links_per_task)
+        stepped = _small_star(_large_star(links)).repartition(n_tasks)
+        links = state.store(stepped.mapInArrow(_shortcut, links.schema))
     return links.toDF("node", "root")
 
 
@@ -36,6 +46,20 @@ def _small_star(links: DataFrame) -> DataFrame:
     return joined.selectExpr("IF(low = least, high, low) AS high", "least AS low").distinct()
 
 
+def _shortcut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace a task's links by one from each node to the least that it reaches over them."""
+    if not (pairs := [np.stack([batch["high"], batch["low"]]) for batch in batches]):
+        return
+    nodes, ends = np.unique(np.hstack(pairs), return_inverse=True)
+    roots = np.arange(len(nodes))
+    while np.ptp(tops := roots[ends], axis=0).any():
+        np.minimum.at(roots, tops.max(axis=0), tops.min(axis=0))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    is_member = nodes[roots] != nodes
+    yield pa.record_batch({"high": nodes[is_member], "low": nodes[roots][is_member]})
+
+
 def _least_neighbours(links: DataFrame) -> DataFrame:
     # As an aggregate the node is shuffled anew for the join, and only then can a hub be split.
     least = links.groupBy("high").agg(F.max("high").alias("node"), F.min("low").alias("least"))

@@ -78,13 +78,15 @@ def test_small_lanes_and_tiles_lose_and_repeat_no_pair(spark, radius):
     assert sorted(found.collect()) == sorted(pair for pair in pairs if distance(*pair) <= radius)
 
 
-def test_components_of_a_long_chain_a_hub_and_a_clique(spark):
+@pytest.mark.parametrize("links_per_task", [50, 1000])
+def test_components_of_a_long_chain_a_hub_and_a_clique(spark, links_per_task):
     nodes = Random(2).sample(range(-200, 200), 130)
     spokes = ((nodes[60], node) for node in nodes[61:120])
     links = [*pairwise(nodes[:60]), *spokes, *combinations(nodes[120:], 2)]
     table = literal_table(spark, [(max(link), min(link)) for link in links], "high int, low int")
     roots = {(node, min(group)) for node, group in groups_of(nodes, links).items()}
-    assert sorted(connected_components(table).collect()) == sorted(r for r in roots if r[0] != r[1])
+    found = connected_components(table, links_per_task).collect()
+    assert sorted(found) == sorted((node, root) for node, root in roots if node != root)
 
 
 def test_an_empty_table(spark):
