@@ -37,9 +37,9 @@ def pairwise_correlations(table: DataFrame, columns: Sequence[str]) -> DataFrame
     # One array column is converted to Arrow much faster than hundreds of scalar ones.
     rows = table.selectExpr(f"{array_of(map(as_double, columns))} AS cells")
     moments = materialize(rows.mapInArrow(_summarize, "moments binary"))
-    n_sets = moments.count()
-    while n_sets > TASKS_PER_MERGE_TASK:
-        n_sets = math.ceil(n_sets / TASKS_PER_MERGE_TASK)
+    n_sets, fan_in = moments.count(), max(TASKS_PER_MERGE_TASK, 2)
+    while n_sets > fan_in:
+        n_sets = math.ceil(n_sets / fan_in)
         moments = moments.repartition(n_sets).mapInArrow(partial(_condense, width), moments.schema)
     return moments.repartition(1).mapInArrow(partial(_correlate, list(columns)), _PAIR_SCHEMA)
 
