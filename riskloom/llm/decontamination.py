@@ -14,14 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm import arrays
-from riskloom.llm.documents import (
-    document_key,
-    lookup_side,
-    lower_words,
-    packed,
-    recounted,
-    unpacked,
-)
+from riskloom.llm.documents import document_key, lower_words, packed, recounted, unpacked
+from riskloom.llm.joins import Salting, lookup_side
 from riskloom.sources.scratch import materialize
 
 SEPARATORS = "".join(chr(code) for code in range(128) if not chr(code).isalnum())
@@ -38,7 +32,7 @@ class OverlapSettings:
     document is contaminated if at least one in ``words_per_hit`` of its words is hit.
 
     A benchmark of more than ``max_broadcast_hashes`` windows is scanned for in several passes. One
-    whose windows exceed ``max_broadcast_bytes`` as text verifies its hits in a shuffle join.
+    whose windows exceed ``max_broadcast_bytes`` as text verifies its hits in a salted join.
     """
 
     window_words: int = 13
@@ -102,10 +96,11 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, settings: OverlapSettings)
 
     phrases = windows.select("phrase", "item_id")
     if n_bytes <= settings.max_broadcast_bytes:
-        phrases = F.broadcast(phrases)
+        hits = suspects.join(F.broadcast(phrases), "phrase")
+    else:
+        hits = Salting(suspects, "phrase").join(suspects, phrases)
     return (
-        suspects.join(phrases, "phrase")
-        .groupBy("key", "n_words")
+        hits.groupBy("key", "n_words")
         .agg(
             arrays.merged_spans(F.collect_set("span")).alias("spans"),
             F.sort_array(F.collect_set("item_id")).alias("item_ids"),

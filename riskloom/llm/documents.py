@@ -6,11 +6,6 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.sources.scratch import materialize
-
-MAX_BROADCAST_ROWS = 500_000
-HOT_KEYS = 1000
-
 
 def document_key() -> Column:
     """What identifies a document. It is never null, so it can be joined on even if the id is."""
@@ -39,25 +34,6 @@ def recounted(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
-def lookup_side(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Store a table of document keys for a join, and broadcast it if its counted rows are few."""
-    stored = materialize(table)
-    return F.broadcast(stored) if stored.count() <= max_rows else stored
-
-
-def attach(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
-    """Left-join a stored table of one row per key onto rows whose key may be very common.
-
-    The entries of the ``HOT_KEYS`` most frequent keys are broadcast. Only the other rows are
-    shuffled, and none of their keys can hold more than one in ``HOT_KEYS`` of all rows.
-    """
-    frequent = rows.groupBy(key).count().orderBy(F.desc("count"), key).limit(HOT_KEYS)
-    hot = F.broadcast(materialize(frequent.select(key)))
-    entries = F.broadcast(lookup.join(hot, key, "left_semi"))
-    common, rare = (rows.join(hot, key, how) for how in ("left_semi", "left_anti"))
-    return common.join(entries, key, "left").union(rare.join(lookup, key, "left"))
-
-
 def is_low_draw(draw: Column, n_rows: Column | int, size: int) -> Column:
     """Whether a 64-bit hash is among about the ``2 * size`` lowest of ``n_rows``.
 

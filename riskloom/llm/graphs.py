@@ -1,7 +1,8 @@
 """Connected components and personalised PageRank as loops of joins and aggregations.
 
-Each step is stored in the shared folder, so a lost executor costs at most that step. Every join
-has a plain shuffle on both sides, which lets adaptive execution split the edges of a hub.
+Each step is stored in the shared folder, so a lost executor costs at most that step. PageRank salts
+the edges of its hubs. Those of the component search change with every step, so its joins have a
+plain shuffle on both sides, which lets adaptive execution split them.
 """
 
 import math
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.errors import InputError
+from riskloom.llm.joins import Salting
 from riskloom.sources.scratch import LoopState, materialize
 
 LINKS_PER_TASK = 500_000
@@ -85,15 +87,16 @@ def personalised_pagerank(
     """
     if not (0 <= damping < 1 and tolerance > 0):
         raise InputError("damping must be at least 0 and below 1, and tolerance above 0")
-    degrees = materialize(edges.groupBy("source").count())
-    shares = edges.join(degrees, "source").withColumn("share", damping / F.col("count"))
+    hubs, degrees = Salting(edges, "source"), edges.groupBy("source").count()
+    shares = hubs.join(edges, degrees).withColumn("share", damping / F.col("count"))
     shares = materialize(shares.drop("count"))
     state = LoopState()
     ranks = state.store(seeds.selectExpr("node", "1D AS score", "1D AS under_way").distinct())
     n_seeds = under_way = ranks.count()
     while under_way > tolerance * n_seeds:
+        senders = ranks.where("under_way > 0").selectExpr("node AS source", "under_way")
         passed = (
-            shares.join(ranks.where("under_way > 0"), F.col("source") == F.col("node"))
+            hubs.join(shares, senders)
             .selectExpr("target AS node", "under_way * share AS amount")
             .selectExpr("node", "amount AS score", "amount AS under_way")
         )

@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import indices, let, precomputed, window_count
 from riskloom.llm.characters import per_arrow_batch
-from riskloom.llm.documents import attach, document_key, lookup_side, lower_words, packed, unpacked
+from riskloom.llm.documents import document_key, lower_words, packed, unpacked
 from riskloom.llm.graphs import connected_components
+from riskloom.llm.joins import attach, lookup_side
 from riskloom.sources.scratch import materialize
 
 WHITE_SPACE = "\t\n\v\f\r"

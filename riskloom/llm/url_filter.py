@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import constant_array, let
-from riskloom.llm.documents import ascii_lower, attach, packed, unpacked
+from riskloom.llm.documents import ascii_lower, packed, unpacked
 from riskloom.llm.graphs import personalised_pagerank
+from riskloom.llm.joins import attach
 from riskloom.session import concurrently
 from riskloom.sources.scratch import materialize
 

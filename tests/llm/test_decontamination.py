@@ -7,7 +7,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.llm import decontamination
+from riskloom.llm import decontamination, joins
 from riskloom.llm.decontamination import OverlapSettings, find_contamination
 from riskloom.sources.tables import literal_table
 from tests.llm.corpus import ODD_ROWS, carried_rows, documents, id_text_counts, prose
@@ -66,7 +66,8 @@ def assert_overlaps(found):
 @pytest.mark.parametrize(
     "settings", [OverlapSettings(), OverlapSettings(max_broadcast_hashes=7, max_broadcast_bytes=0)]
 )
-def test_overlap_is_the_same_however_little_may_be_broadcast(spark, settings):
+def test_overlap_is_the_same_however_little_may_be_broadcast(spark, monkeypatch, settings):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 2)
     found = find_contamination(documents(spark, ROWS), benchmark(spark), settings)
     assert_overlaps(carried_rows(found))
 

@@ -5,6 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from riskloom.llm import joins
 from riskloom.llm.graphs import personalised_pagerank
 from riskloom.llm.queries import URL_RULES
 from riskloom.llm.url_filter import UrlRule, filter_urls
@@ -59,10 +60,11 @@ def test_distrust_flows_to_those_who_link_and_trust_to_those_linked(spark):
     }
 
 
-def test_scores_solve_the_pagerank_equation_on_a_graph_with_cycles_and_a_hub(spark):
+def test_scores_solve_the_pagerank_equation_on_a_graph_with_cycles_and_hubs(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 6)
     n, damping = 40, 0.3
     linked = np.random.default_rng(1).random((n, n)) < 0.05
-    linked[::3, 0], linked[5] = True, False
+    linked[::3, 0], linked[1, ::2], linked[5] = True, True, False
     edges = literal_table(spark, np.argwhere(linked).tolist(), "source int, target int")
     seeds = literal_table(spark, [(1,), (2,), (2,)], "node int")
     scores = dict(personalised_pagerank(edges, seeds, damping, tolerance=1e-3).collect())
