@@ -113,17 +113,22 @@ def profile_applications(applications: DataFrame, folder: str) -> Tables:
     """Write all findings about raw applications, and ``application_overview`` to sum them up."""
     spark = applications.sparkSession
     cleaned, texts = clean(applications), text_columns(applications)
-    summary, counts, correlations = concurrently(
+
+    def summarise() -> tuple[DataFrame, signal.Tails]:
+        summary = materialize(column_summary(cleaned, TARGET))
+        return summary, signal.find_tails(cleaned, summary)
+
+    (summary, tails), counts, correlations = concurrently(
         spark,
-        lambda: materialize(column_summary(cleaned, TARGET)),
+        summarise,
         lambda: materialize(category_counts(cleaned, TARGET)),
         lambda: materialize(feature_correlations(with_engineered_features(cleaned))),
     )
     strengths = ranking.strengths_from_matrix(correlations)
     nulls, pairs = structure.null_profile(summary), redundancy.redundant_pairs(correlations)
     findings = {
-        "class_density_curves": lambda: signal.class_density_curves(cleaned, summary),
-        "skewed_features": lambda: signal.skewed_features(cleaned, summary),
+        "class_density_curves": lambda: signal.class_density_curves(cleaned, summary, tails),
+        "skewed_features": lambda: signal.skewed_features(cleaned, summary, tails),
         "duplicate_ids": lambda: audits.duplicate_key_counts({"application_train": applications}),
         "type_counts": lambda: structure.type_counts(summary),
         "application_columns": lambda: structure.column_inventory(summary),

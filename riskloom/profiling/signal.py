@@ -1,5 +1,7 @@
 """How single features relate to default. ``summary`` is a ``column_summary`` with the target."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,8 +29,13 @@ HEAVY_SKEW = 2
 INFORMATIVE_RATE_GAP = 0.02
 DENSITY_FEATURES = 20
 DENSITY_MIN_VALUES = 11
+TAIL_LEVELS = (0.01, 0.99)
+
+# By feature, its exact quantiles at the tail levels.
+Tails = Mapping[str, Sequence[float | None]]
 
 _IS_FEATURE = f"kind = '{NUMERIC}' AND NOT {is_any_of('column_name', [APPLICANT, TARGET])}"
+_IS_SKEWED = f"{_IS_FEATURE} AND abs(skew) > {HEAVY_SKEW}"
 _RATE_GAP = "abs(rate_at_1 - rate_at_0)"
 _FLAG_RATES = (
     "column_name AS flag_name",
@@ -70,15 +77,23 @@ def class_separation(summary: DataFrame) -> DataFrame:
     return gaps.where("norm_diff IS NOT NULL").selectExpr("*", f"{rank} AS separation_rank")
 
 
-def skewed_features(table: DataFrame, summary: DataFrame) -> DataFrame:
+def find_tails(table: DataFrame, summary: DataFrame) -> Tails:
+    """The percentiles for both ``skewed_features`` and ``class_density_curves``, in one search."""
+    skewed = (row.column_name for row in summary.where(_IS_SKEWED).select("column_name").collect())
+    return exact_quantiles(table, sorted({*skewed, *_best_separating(summary)}), TAIL_LEVELS)
+
+
+def skewed_features(table: DataFrame, summary: DataFrame, tails: Tails | None = None) -> DataFrame:
     """Heavily skewed features with their extremes, mean and exact 99th percentile."""
     skewed = materialize(
-        summary.where(f"{_IS_FEATURE} AND abs(skew) > {HEAVY_SKEW}").selectExpr(
+        summary.where(_IS_SKEWED).selectExpr(
             "column_name AS feature", "skew", "min_value", "max_value", "mean_value"
         )
     )
-    tails = exact_quantiles(table, sorted(row.feature for row in skewed.collect()), [0.99])
-    rows = [(name, p99) for name, (p99,) in tails.items()]
+    if tails is None:
+        names = sorted(row.feature for row in skewed.collect())
+        tails = exact_quantiles(table, names, TAIL_LEVELS[-1:])
+    rows = [(name, p99) for name, (*_, p99) in tails.items()]
     percentiles = literal_table(table.sparkSession, rows, "feature string, p99 double")
     return skewed.join(percentiles, "feature")
 
@@ -144,17 +159,19 @@ def no_history_segments(features: DataFrame) -> DataFrame:
     )
 
 
-def class_density_curves(table: DataFrame, summary: DataFrame) -> DataFrame:
+def class_density_curves(
+    table: DataFrame, summary: DataFrame, tails: Tails | None = None
+) -> DataFrame:
     """Density curves per class, for plotting.
 
     Panel 'top20' has the features that separate the classes best, clipped to their 1st and 99th
     percentiles so that outliers do not flatten the picture; two-valued ones are left out. Panel
     'external' has the external scores as they are.
     """
-    best = class_separation(summary).where(f"separation_rank <= {DENSITY_FEATURES}")
-    names = [row.feature for row in best.select("feature").collect()]
-    bounds = exact_quantiles(table, names, [0.01, 0.99])
-    values = [clipped(as_double(name), *bounds[name]) for name in names]
+    names = _best_separating(summary)
+    if tails is None:
+        tails = exact_quantiles(table, names, TAIL_LEVELS)
+    values = [clipped(as_double(name), *tails[name]) for name in names]
     curves = density_curves(table, [*values, *EXTERNAL_SCORES], TARGET)
     is_external = f"position >= {len(names)}"
     drawn = curves.where(f"n_values >= {DENSITY_MIN_VALUES} AND (has_third_value OR {is_external})")
@@ -166,3 +183,8 @@ def class_density_curves(table: DataFrame, summary: DataFrame) -> DataFrame:
         "x",
         "density",
     )
+
+
+def _best_separating(summary: DataFrame) -> list[str]:
+    best = class_separation(summary).where(f"separation_rank <= {DENSITY_FEATURES}")
+    return [row.feature for row in best.select("feature").collect()]
