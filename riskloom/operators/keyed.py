@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from riskloom.sources.scratch import materialize
 
 MAX_BROADCAST_KEYS = 1_000_000
+MAX_STRETCHES = 1_000_000
 SALTS = 16
 
 
@@ -50,7 +51,7 @@ class KeySet:
         size, lowest, highest = self.rows.agg(F.count("*"), F.min(leading), F.max(leading)).first()
         self.is_small = size <= MAX_BROADCAST_KEYS
         self._side = F.broadcast(self.rows) if self.is_small else self.rows
-        self._in_range = leading.between(lowest, highest)
+        self._bounds, self._in_range = (lowest, highest), leading.between(lowest, highest)
 
     def matching(self, table: DataFrame, spread_by: Sequence[str] = ()) -> DataFrame:
         """The rows of ``table`` that have one of the keys.
@@ -71,8 +72,19 @@ class KeySet:
         return table.join(self._side, self.columns, "left_anti")
 
     def prefilter(self, table: DataFrame) -> DataFrame:
-        """At least the matching rows; the others are dropped only if that takes no shuffle."""
-        return self.matching(table) if self.is_small else table
+        """At least the matching rows, found without a shuffle. The leading key is a whole number.
+
+        The range of too many keys is cut into about ``MAX_STRETCHES`` even stretches at most. Those
+        that hold a key are broadcast instead, and the rows in all others are dropped.
+        """
+        if self.is_small:
+            return self.matching(table)
+        lowest, highest = self._bounds
+        low_bits = ((highest - lowest) // MAX_STRETCHES).bit_length()
+        stretch = F.shiftright(F.col(self.columns[0]).cast("bigint"), low_bits)
+        occupied = F.broadcast(self.rows.select(stretch.alias("_stretch")).distinct())
+        rows = table.where(self._in_range)
+        return rows.join(occupied, stretch == F.col("_stretch"), "left_semi")
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:

@@ -58,11 +58,9 @@ def intake_features(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def _narrowed(sources: Tables, applicants: KeySet) -> Tables:
-    """New applicants are usually few, and then others' history is dropped before the rollups."""
-    if not applicants.is_small:
-        return sources
+    """Drop other applicants' history before the rollups, as far as that takes no shuffle."""
     own = {
-        name: applicants.matching(sources[name])
+        name: applicants.prefilter(sources[name])
         for name in HISTORY_TABLES
         if APPLICANT in sources[name].columns
     }

@@ -9,9 +9,11 @@ import pytest
 
 from riskloom import cli
 from riskloom.errors import CheckFailed
+from riskloom.operators import keyed
 from riskloom.operators.upsert_table import UpsertTable
 from riskloom.plans.exploration import profile_joined, read_drop_lists, run_exploration
 from riskloom.plans.feature_table import publish_features
+from riskloom.plans.scoring import intake_features
 from riskloom.profiling import validation
 from riskloom.queries import refresh
 from riskloom.queries.features import credit_card_features
@@ -60,6 +62,13 @@ def test_empty_tables_give_empty_findings(spark, tiny_dir, tmp_path):
     assert "## Redundant joined features\n\nThis section has no rows." in digest.read_text()
 
 
+def test_new_applicants_keep_their_history_however_many_they_are(spark, tiny_dir, monkeypatch):
+    from_exact_keys = intake_features(spark, tiny_dir).toArrow()
+    monkeypatch.setattr(keyed, "MAX_BROADCAST_KEYS", 0)
+    monkeypatch.setattr(keyed, "MAX_STRETCHES", 8)
+    assert_same_table(intake_features(spark, tiny_dir), from_exact_keys)
+
+
 def test_checks_report_absent_columns_and_go_on(spark):
     features = literal_table(
         spark,

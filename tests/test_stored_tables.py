@@ -99,6 +99,14 @@ def test_a_hot_owner_is_salted_and_combined_before_its_shuffle(
     assert rows_of(per_owner)[:2] == [(0, 30), (1, 1)]
 
 
+def test_too_many_keys_to_broadcast_still_thin_a_table_out(spark, monkeypatch):
+    monkeypatch.setattr(keyed, "MAX_BROADCAST_KEYS", 0)
+    monkeypatch.setattr(keyed, "MAX_STRETCHES", 20)
+    keys = keyed.KeySet(literal_table(spark, [(-70,), (3,), (70,), (None,)], "id bigint"), "id")
+    kept = keys.prefilter(spark.range(-200, 200))
+    assert sorted(row.id for row in kept.collect()) == [*range(-70, -64), *range(8), *range(64, 71)]
+
+
 def test_a_delivery_that_stopped_halfway_is_invisible(spark, tmp_path):
     table = table_in(spark, tmp_path)
     table.upsert("a", changes(spark, (1, 1, "red", False)))
