@@ -1,6 +1,7 @@
 """Starting a Spark session and running independent actions on it side by side."""
 
 import re
+import socket
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -28,12 +29,18 @@ SQL_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Over TCP, a short Python task waits longer for its worker than it computes, and training runs
+# thousands of them. A cluster has to opt in, as its temporary paths may be too long for a socket.
+SINGLE_MACHINE_SETTINGS = {"spark.python.unix.domain.socket.enabled": "true"}
+
 _local_folder_lock = Lock()
 
 
 def build_session(name: str = "riskloom", options: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Resources are left to ``spark-submit``, which may override the defaults."""
     settings = STARTUP_SETTINGS | dict(options or {})
+    if _is_single_machine(settings.get("spark.master", "")) and hasattr(socket, "AF_UNIX"):
+        settings = SINGLE_MACHINE_SETTINGS | settings
     spark = SparkSession.builder.appName(name).config(map=settings).getOrCreate()
     for key, value in SQL_DEFAULTS.items():
         if spark.conf.get(key, None) is None:
@@ -49,12 +56,16 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if named := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
         return named
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not _is_single_machine(context.master):
         raise InputError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     with _local_folder_lock:
         return _local_folder().name
 
 
+def _is_single_machine(master: str) -> bool:
+    return re.fullmatch(r"local(\[.*\])?", master) is not None
+
+
 @cache
 def _local_folder() -> TemporaryDirectory:
     return TemporaryDirectory(prefix="riskloom-", ignore_cleanup_errors=True)
