@@ -2,8 +2,8 @@
 
 import json
 import re
+from bisect import bisect_left
 from collections.abc import Iterable, Mapping, Sequence
-from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -50,13 +50,24 @@ class _Segment(NamedTuple):
 _Parts = dict[int, list[_Segment]]
 
 
-def _commits_in(spark: SparkSession, folder: str) -> list[_Commit]:
-    marks = (name.split(".", 3) for name in files.list_marks(spark, files.join(folder, "commits")))
-    return [_Commit(int(sequence), *rest) for sequence, *rest in marks]
+def _marker(folder: str, sequence: int) -> str:
+    return files.join(folder, "commits", f"{sequence:010d}")
 
 
-def _layout_after(spark: SparkSession, folder: str, commit: _Commit) -> dict:
-    return json.loads(files.read_text(spark, files.join(folder, "commits", commit.name)))
+def _count_commits(spark: SparkSession, folder: str) -> int:
+    """Commits are numbered without gaps, so a few probes find their end however many there are."""
+
+    def is_absent(sequence: int) -> bool:
+        return not files.exists(spark, _marker(folder, sequence))
+
+    limit = 1
+    while not is_absent(limit - 1):
+        limit *= 2
+    return bisect_left(range(limit - 1), True, lo=limit // 2, key=is_absent)
+
+
+def _layout_after(spark: SparkSession, folder: str, sequence: int) -> dict:
+    return json.loads(files.read_text(spark, _marker(folder, sequence)))
 
 
 class UpsertTable:
@@ -68,6 +79,7 @@ class UpsertTable:
     delivered last. A ``lasting`` column keeps the greatest value of all of them.
 
     Rows are divided into parts by a hash of the first key, and sorted by key within their files.
+    Earlier commits are never listed, so a table that has taken a million deliveries stays fast.
     """
 
     def __init__(
@@ -91,10 +103,10 @@ class UpsertTable:
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> "UpsertTable":
         """The table that a job keeps in a folder, as its last commit describes it."""
-        commits = _commits_in(spark, folder)
-        if not commits:
+        n_commits = _count_commits(spark, folder)
+        if not n_commits:
             raise InputError(f"nothing has been delivered to {folder}")
-        layout = _layout_after(spark, folder, commits[-1])
+        layout = _layout_after(spark, folder, n_commits - 1)
         schema = StructType.fromJson(layout["schema"])
         return cls(spark, folder, schema, layout["keys"], layout["recency"], layout["lasting"])
 
@@ -107,13 +119,13 @@ class UpsertTable:
 
     def is_empty(self) -> bool:
         """Whether nothing has been written yet."""
-        return not self._commits()
+        return not files.exists(self.spark, _marker(self.folder, 0))
 
     def has(self, delivery: str) -> bool:
         """Whether the delivery has been applied. A name that none can have is an error."""
         if not re.fullmatch(r"[\w.-]+", delivery):
             raise InputError(f"name a delivery with letters, digits, '.', '_' or '-': {delivery!r}")
-        return any(commit.delivery == delivery for commit in self._commits())
+        return self._commit_of(delivery) is not None
 
     def start(self, rows: DataFrame) -> None:
         """Write the starting rows, one per key, unless the table has been written to before."""
@@ -138,8 +150,8 @@ class UpsertTable:
 
     def delivered(self, delivery: str) -> DataFrame:
         """The rows that one delivery brought, whether or not they are still current."""
-        names = [commit.name for commit in self._commits() if commit.delivery == delivery]
-        return self._visible(self._read_folders(names[:1]))
+        commit = self._commit_of(delivery)
+        return self._visible(self._read_folders([commit.name] if commit else []))
 
     def look_up(self, wanted: KeySet, before: str | None = None) -> DataFrame:
         """The rows that match ``wanted`` in the leading key columns, now or before a delivery.
@@ -161,16 +173,27 @@ class UpsertTable:
         current = self.look_up(KeySet(ever_matched, *self.keys))
         return wanted.matching(current, spread_by=self.keys).selectExpr(*self.schema.names)
 
-    def _commits(self) -> list[_Commit]:
-        return _commits_in(self.spark, self.folder)
+    def _attempts(self, delivery: str) -> str:
+        return files.join(self.folder, "attempts", f"delivery={delivery}")
+
+    def _commit_of(self, delivery: str) -> _Commit | None:
+        """The first of a delivery's attempts that the marker of its number confirms."""
+        for name in files.list_marks(self.spark, self._attempts(delivery)):
+            number, *rest = name.split(".", 3)
+            sequence = int(number)
+            is_taken = files.exists(self.spark, _marker(self.folder, sequence))
+            if is_taken and _layout_after(self.spark, self.folder, sequence)["commit"] == name:
+                return _Commit(sequence, *rest)
+        return None
 
     def _parts(self, before: str | None = None) -> tuple[int, _Parts]:
         """The number of parts, and the segments of those that have rows."""
-        commits = list(takewhile(lambda commit: commit.delivery != before, self._commits()))
-        if not commits:
+        excluded = self._commit_of(before) if before else None
+        n_commits = excluded.sequence if excluded else _count_commits(self.spark, self.folder)
+        if not n_commits:
             configured = self.spark.conf.get(PARTS_SETTING, None)
             return int(configured or self.spark.sparkContext.defaultParallelism), {}
-        layout = _layout_after(self.spark, self.folder, commits[-1])
+        layout = _layout_after(self.spark, self.folder, n_commits - 1)
         parts = {int(part): [_Segment(*s) for s in of] for part, of in layout["parts"].items()}
         return layout["n_parts"], parts
 
@@ -183,7 +206,7 @@ class UpsertTable:
     ) -> _Parts:
         """Add the rows to their parts, each ``replacing`` its segments from the given one on."""
         n_parts, parts = self._parts()
-        commit = _Commit(len(self._commits()), kind, files.unique_name(), delivery)
+        commit = _Commit(_count_commits(self.spark, self.folder), kind, files.unique_name(), delivery)
         folder = files.join(self.folder, "rows", commit.name)
         deleted = DELETED if DELETED in rows.columns else f"false AS {DELETED}"
         stamped = rows.selectExpr(*self.schema.names, f"{commit.sequence}L AS _sequence", deleted)
@@ -198,6 +221,7 @@ class UpsertTable:
         for part, n_rows in written.groupBy("_part").count().collect():
             parts.setdefault(part, []).append(_Segment(commit.name, n_rows))
         layout = {
+            "commit": commit.name,
             "schema": self.schema.jsonValue(),
             "keys": self.keys,
             "recency": self.recency,
@@ -205,8 +229,8 @@ class UpsertTable:
             "n_parts": n_parts,
             "parts": parts,
         }
-        marker = files.join(self.folder, "commits", commit.name)
-        files.publish_text(self.spark, marker, json.dumps(layout))
+        files.publish_text(self.spark, files.join(self._attempts(delivery), commit.name))
+        files.publish_text(self.spark, _marker(self.folder, commit.sequence), json.dumps(layout))
         return parts
 
     def _compact(self, delivery: str, parts: _Parts) -> None:

@@ -3,6 +3,7 @@
 import re
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,6 +12,7 @@ from riskloom.errors import InputError
 from riskloom.operators import keyed
 from riskloom.operators.upsert_table import PARTS_SETTING, UpsertTable
 from riskloom.plans.refresh import BureauFeatures, BureauLoans, CardFeatures
+from riskloom.sources import files
 from riskloom.sources.scratch import materialize, scratch_folder, scratch_scope
 from riskloom.sources.tables import literal_table
 from tests.comparing import rows_of
@@ -117,6 +119,35 @@ def test_a_delivery_that_stopped_halfway_is_invisible(spark, tmp_path):
     assert rows_of(table.read()) == [(1, 2, "blue")]
 
 
+def test_an_attempt_whose_number_went_to_another_delivery_does_not_count(spark, tmp_path):
+    table = table_in(spark, tmp_path)
+    with stop_before_publishing("commits/"):
+        table.upsert("a", changes(spark, (1, 1, "lost", False)))
+    assert table.is_empty() and not table.has("a")
+    table.upsert("..", changes(spark, (2, 1, "red", False)))
+    assert table.has("..") and not table.has("a")
+    table.upsert("a", changes(spark, (1, 1, "blue", False)))
+    assert rows_of(table.delivered("a")) == [(1, 1, "blue")]
+    assert rows_of(table.read()) == [(1, 1, "blue"), (2, 1, "red")]
+
+
+@pytest.mark.parametrize("n_commits", [1023, 1024, 1500])
+def test_a_long_history_is_probed_and_never_listed(spark, tmp_path, monkeypatch, n_commits):
+    table = table_in(spark, tmp_path)
+    table.upsert("a", changes(spark, (1, 1, "red", False)))
+    (first,) = tmp_path.glob("commits/0*")
+    for sequence in range(1, n_commits):
+        first.with_name(f"{sequence:010d}").write_text(first.read_text())
+
+    listing, probing = Mock(wraps=files.list_names), Mock(wraps=files.exists)
+    monkeypatch.setattr(files, "list_names", listing)
+    monkeypatch.setattr(files, "exists", probing)
+    table.upsert("b", changes(spark, (2, 1, "blue", False)))
+    assert {Path(call.args[1]).name for call in listing.call_args_list} == {"delivery=b"}
+    assert probing.call_count < 50 and first.with_name(f"{n_commits:010d}").exists()
+    assert table.has("a") and rows_of(table.read()) == [(1, 1, "red"), (2, 1, "blue")]
+
+
 def test_an_older_loan_update_that_arrives_later_changes_nothing(spark, tmp_path):
     loans = BureauLoans(spark, str(tmp_path))
     loans.start(source_rows(spark, "bureau", (10, 1, "Active"), (11, 1, "Active")))
