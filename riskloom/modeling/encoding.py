@@ -41,6 +41,17 @@ class OrdinalEncoder:
         coded = self.codebook.look_up(table, row_key, _null_as_text(self.columns))
         return _replace(coded, {name: code_of(name) for name in self.columns})
 
+    def medians(self) -> dict[str, float]:
+        """Each column's median code, from the counts of its categories; 0 if it had no rows."""
+        counts = self.codebook.entries.drop("category")
+        ranked = running_totals(counts, "column_name", "code", ["n_rows"])
+        low, high = (
+            f"min(IF(running_n_rows > {rank}, double(code), NULL))"
+            for rank in ("(total_n_rows - 1) div 2", "total_n_rows div 2")
+        )
+        middles = aggregate(ranked, ["column_name"], {"median": f"({low} + {high}) / 2"})
+        return dict.fromkeys(self.columns, 0.0) | dict(middles.collect())
+
     def unseen(self, table: DataFrame) -> DataFrame:
         """The categories of ``table`` that have no code, with their column and number of rows."""
         counts = category_counts(table.selectExpr(*named(_null_as_text(self.columns))))

@@ -40,7 +40,6 @@ class Preparation:
         cls, train: DataFrame, features: Sequence[str], target_encoded: Collection[str]
     ) -> "Preparation":
         """Learn from rows that carry their ``split`` and ``fold``."""
-        spark = train.sparkSession
         numbers = [name for name in numeric_columns(train) if name in features]
         texts = [name for name in text_columns(train) if name in features]
         if unusable := sorted(set(features) - {*numbers, *texts}):
@@ -48,21 +47,24 @@ class Preparation:
         by_rate = [name for name in texts if name in target_encoded]
         by_code = [name for name in texts if name not in by_rate]
 
-        def fit_texts() -> Preparation:
-            *encoders, n_test_rows = concurrently(
-                spark,
-                lambda: OrdinalEncoder.fit(train, by_code),
-                lambda: TargetEncoder.fit(train, by_rate, N_FOLDS),
-                train.where(IS_TEST).count,
-            )
-            unfilled = cls(*encoders, {}, n_test_rows)
-            categories = train.selectExpr(APPLICANT, "fold", *texts)
-            encoded = unfilled.encode(categories, [APPLICANT], "fold")
-            return replace(unfilled, medians=fit_medians(encoded, texts))
-
-        of_texts, medians = concurrently(spark, fit_texts, lambda: fit_medians(train, numbers))
-        medians |= of_texts.medians
-        return replace(of_texts, medians={name: medians[name] for name in features})
+        def fit_codes() -> tuple[OrdinalEncoder, dict[str, float]]:
+            encoder = OrdinalEncoder.fit(train, by_code)
+            return encoder, encoder.medians()
+
+        def fit_rates() -> tuple[TargetEncoder, dict[str, float]]:
+            encoder = TargetEncoder.fit(train, by_rate, N_FOLDS)
+            categories = train.selectExpr(APPLICANT, "fold", *by_rate)
+            return encoder, fit_medians(encoder.encode(categories, [APPLICANT], "fold"), by_rate)
+
+        (ordinal, of_codes), (target, of_rates), of_numbers, n_test_rows = concurrently(
+            train.sparkSession,
+            fit_codes,
+            fit_rates,
+            lambda: fit_medians(train, numbers),
+            train.where(IS_TEST).count,
+        )
+        medians = of_codes | of_rates | of_numbers
+        return cls(ordinal, target, {name: medians[name] for name in features}, n_test_rows)
 
     @property
     def features(self) -> list[str]:

@@ -8,10 +8,11 @@ import pytest
 
 from riskloom.functions.columns import derive
 from riskloom.modeling import preparation
+from riskloom.modeling.encoding import OrdinalEncoder
 from riskloom.modeling.guards import guard_checks
 from riskloom.modeling.imputation import require_complete
 from riskloom.modeling.preparation import Preparation, prepare_training_data
-from riskloom.modeling.split import StratifiedSplit, mark_explanation_sample
+from riskloom.modeling.split import IS_TRAIN, StratifiedSplit, mark_explanation_sample
 from riskloom.queries import preparation as queries
 from riskloom.queries.sql.features import CURATED_FEATURE_TABLE
 from tests.comparing import assert_same_table, rows_of
@@ -55,6 +56,20 @@ def test_split_and_folds_have_exact_sizes(spark, n):
         assert rows.held_out.sum() == train.held_out.sum() == int(len(train) / 10 + 0.5)
 
 
+@pytest.mark.parametrize("n", [0, 1, 2, 201])
+def test_medians_of_codes_follow_from_the_category_counts(spark, n):
+    table, columns = applicants(spark, n), ["organization_type", "housing"]
+    encoder = OrdinalEncoder.fit(table, columns)
+    codes = encoder.encode(table, ["sk_id_curr"]).toPandas()[columns].astype(float)
+    assert encoder.medians() == codes.median().fillna(0.0).to_dict()
+
+
+@pytest.mark.parametrize("feature", ["income", "housing", "organization_type"])
+def test_a_feature_is_prepared_alike_without_the_other_kinds(data, feature):
+    alone = Preparation.fit(data.assigned.where(IS_TRAIN), [feature], ["organization_type"])
+    assert alone.medians == pytest.approx({feature: data.preparation.medians[feature]})
+
+
 def test_split_and_sample_ignore_layout_and_favour_nobody(spark):
     table = applicants(spark, 50_000)
     split = StratifiedSplit.fit(table)
