@@ -10,6 +10,7 @@ from riskloom.llm import secret_scan
 from riskloom.llm.crf import OUTSIDE, ChainCrf
 from riskloom.llm.secret_examples import training_texts
 from tests.llm.corpus import ODD_ROWS, carried_rows, documents, id_text_counts, prose
+from tests.llm.snippets import HARMLESS, LEAKS
 
 HEX = "0a1b2c3d4e5f60718293a4b5c6d7e8f9"
 
@@ -83,6 +84,17 @@ def test_the_tagger_finds_unseen_secrets_to_the_character(tagger):
     assert len(tagged & truth) > 0.95 * max(len(tagged), len(truth))
 
 
+def test_the_tagger_carries_over_to_forms_that_it_never_saw(tagger):
+    def tagged(text):
+        (found,) = secret_scan.find_secrets(tagger, [text])
+        return [text[start:end] for kind, start, end in found if kind == "crf"]
+
+    leaks = [(form.replace("@@", secret, 1), secret) for form, secret in LEAKS]
+    missed = [text for text, secret in leaks if not any(secret in span for span in tagged(text))]
+    assert len(missed) <= 0.2 * len(LEAKS)
+    assert len([text for text in HARMLESS if tagged(text)]) <= 0.15 * len(HARMLESS)
+
+
 def test_the_tagger_adds_what_no_pattern_knows_and_leaves_other_text_alone(spark, tagger):
     clean = prose(Random(-1), 50_000) + " Call +1 (555) 555-0199 about order 4000123412341234."
     hidden = "zq_live_9fK2mXv7LpQ4sT8wYb3NcR6d"
