@@ -82,8 +82,9 @@ def personalised_pagerank(
 
     Every ``node`` of the seeds starts with 1, and a node passes ``damping`` of what it receives on
     to its targets in equal parts. The scores are personalised PageRank up to a common factor, on a
-    scale that does not shrink as the graph grows. Passing stops once the amount still under way is
-    at most ``tolerance`` per seed.
+    scale that does not shrink as the graph grows. Passing stops once the total still under way is
+    at most ``tolerance``, however many seeds there are. All scores together then lack at most
+    ``tolerance * damping / (1 - damping)``.
     """
     if not (0 <= damping < 1 and tolerance > 0):
         raise InputError("damping must be at least 0 and below 1, and tolerance above 0")
@@ -92,8 +93,8 @@ def personalised_pagerank(
     shares = materialize(shares.drop("count"))
     state = LoopState()
     ranks = state.store(seeds.selectExpr("node", "1D AS score", "1D AS under_way").distinct())
-    n_seeds = under_way = ranks.count()
-    while under_way > tolerance * n_seeds:
+    under_way = ranks.count()
+    while under_way > tolerance:
         senders = ranks.where("under_way > 0").selectExpr("node AS source", "under_way")
         passed = (
             hubs.join(shares, senders)

@@ -38,6 +38,8 @@ class PropagationSettings:
     """A host is blocked if its distrust reaches ``min_distrust`` and exceeds its trust.
 
     A seed has at least 1, and the only host that links to a blocked seed gets ``damping``.
+    Passing stops once the total under way is at most the share ``tolerance`` of ``min_distrust``,
+    or of a single seed's 1 if there is no such threshold.
     """
 
     damping: float = 0.85
@@ -91,10 +93,11 @@ def host_standing(
     """``(host, trust, distrust, verdict)`` of all hosts that ``(host, verdict)`` seeds reach."""
     spark = links.sparkSession
     links, seeds = concurrently(spark, partial(materialize, links), partial(materialize, seeds))
+    tolerance = settings.tolerance * (settings.min_distrust if settings.min_distrust > 0 else 1)
 
     def spread(edges: DataFrame, verdict: str, name: str) -> DataFrame:
         origins = seeds.where(F.col("verdict") == verdict).selectExpr("host AS node")
-        ranks = personalised_pagerank(edges, origins, settings.damping, settings.tolerance)
+        ranks = personalised_pagerank(edges, origins, settings.damping, tolerance)
         return ranks.toDF("host", name)
 
     backwards = links.selectExpr("target AS source", "source AS target")

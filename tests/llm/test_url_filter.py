@@ -8,7 +8,7 @@ import pytest
 from riskloom.llm import joins
 from riskloom.llm.graphs import personalised_pagerank
 from riskloom.llm.queries import URL_RULES
-from riskloom.llm.url_filter import UrlRule, filter_urls
+from riskloom.llm.url_filter import PropagationSettings, UrlRule, filter_urls, host_standing
 from riskloom.sources.tables import literal_table
 from tests.llm.corpus import carried_rows, documents
 
@@ -60,6 +60,30 @@ def test_distrust_flows_to_those_who_link_and_trust_to_those_linked(spark):
     }
 
 
+def test_thousands_of_unlinked_seeds_change_no_other_host(spark):
+    links = [("feeder", "farm"), ("farm", "bad"), ("good", "news"), ("news", "blog")]
+    seeds = [("bad", "block"), ("good", "allow")]
+    unlinked = [(f"{host}{n}", verdict) for host, verdict in seeds for n in range(3000)]
+
+    def standing(seeds):
+        found = host_standing(
+            literal_table(spark, links, "source string, target string"),
+            literal_table(spark, seeds, "host string, verdict string"),
+        )
+        return {host: rest for host, *rest in found.collect() if host.isalpha()}
+
+    crowded = standing(seeds + unlinked)
+    assert crowded["feeder"] == [0, pytest.approx(0.85**2), "block"]
+    assert crowded == standing(seeds)
+
+
+def test_a_low_threshold_is_followed_as_far_as_it_reaches(spark):
+    chain = literal_table(spark, [(n + 1, n) for n in range(4)], "source int, target int")
+    seeds = literal_table(spark, [(0, "block")], "host int, verdict string")
+    found = host_standing(chain, seeds, PropagationSettings(damping=0.01, min_distrust=5e-7))
+    assert {row.host for row in found.collect() if row.verdict == "block"} == {0, 1, 2, 3}
+
+
 def test_scores_solve_the_pagerank_equation_on_a_graph_with_cycles_and_hubs(spark, monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 6)
     n, damping = 40, 0.3
