@@ -139,17 +139,20 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def _training_sample(docs: DataFrame, settings: LanguageSettings) -> DataFrame:
     """Sparse ``features`` of each language's texts with the lowest hashes, by ``rank`` from 1."""
     labelled = docs.select("lang", "text").where(F.col("lang") != UNDETERMINED)
-    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
+    drawn = labelled.withColumn("draw", F.xxhash64("text", F.lit(settings.seed)))
+    # Copies and texts without a letter add nothing to the sample, so they must not thin it.
+    n_texts = F.count_distinct(F.when(F.col("text").rlike(r"\p{L}"), F.col("draw")))
+    sizes = drawn.groupBy("lang").agg(F.count("*").alias("n_rows"), n_texts.alias("n_texts"))
+    learned = sizes.orderBy(F.desc("n_rows"), "lang").limit(settings.max_languages)
     thinned = (
-        labelled.join(F.broadcast(sizes.limit(settings.max_languages)), "lang")
-        .withColumn("draw", F.xxhash64("text", F.lit(settings.seed)))
-        .where(is_low_draw(F.col("draw"), F.col("count"), settings.max_texts_per_side))
+        drawn.join(F.broadcast(learned), "lang")
+        .where(is_low_draw(F.col("draw"), F.col("n_texts"), settings.max_texts_per_side))
+        .dropDuplicates(["lang", "draw"])
     )
     features = per_text(_sparse_features, "positions array<int>, values array<float>")
     return (
         thinned.select("lang", "draw", features.alias("features"))
         .where(F.size("features.positions") > 0)
-        .dropDuplicates(["lang", "draw"])
         .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
         .where(F.col("rank") <= settings.max_texts_per_side)
     )

@@ -63,6 +63,16 @@ def test_the_model_depends_on_neither_ids_nor_row_order(spark, model):
     assert [again.predict([text])[0].as_py() for text in texts] == model.predict(texts).to_pylist()
 
 
+@pytest.mark.parametrize("padding", ["copies", "numbers"])
+def test_copies_and_texts_without_letters_do_not_shrink_the_sample(spark, model, padding):
+    rows = written(1, 60)
+    _, text, code = rows[0]
+    rows += [(-n, text if padding == "copies" else str(n), code) for n in range(1, 5000)]
+    again = fit_language_model(documents(spark, rows, SCHEMA), SETTINGS)
+    assert np.array_equal(again.families.weights, model.families.weights)
+    assert np.array_equal(again.languages["germanic"].weights, model.languages["germanic"].weights)
+
+
 def test_a_cycle_of_duels_goes_to_the_narrowest_loser():
     winners, _ = Tournament(list("abc"), np.array([[0.9], [-0.5], [0.1]])).play(np.ones((1, 1)))
     assert list(winners) == ["c"]
