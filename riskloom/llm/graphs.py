@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from riskloom.errors import InputError
 from riskloom.llm.joins import Salting
+from riskloom.session import parallelism
 from riskloom.sources.scratch import LoopState, materialize
 
 LINKS_PER_TASK = 500_000
@@ -26,11 +27,12 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     ``high`` must exceed ``low``. Roots get no row of their own. Large-star and small-star steps
     alternate (Kiveris et al., 2014), which takes about the logarithm of the longest chain. After
     each pair of steps, every task also shortcuts the chains among its own share of the links.
+    Even a small graph is spread over all tasks; a large one gets one per ``links_per_task`` links.
     """
     state = LoopState()
     links = state.store(links.select("high", "low"))
     while not _are_stars(links):
-        n_tasks = math.ceil(links.count() / links_per_task)
+        n_tasks = max(parallelism(links.sparkSession), math.ceil(links.count() / links_per_task))
         stepped = _small_star(_large_star(links)).repartition(n_tasks)
         links = state.store(stepped.mapInArrow(_shortcut, links.schema))
     return links.toDF("node", "root")

@@ -11,6 +11,7 @@ from xxhash import xxh64_intdigest
 from riskloom.llm import simhash
 from riskloom.llm.graphs import connected_components
 from riskloom.llm.simhash import SimHashSettings
+from riskloom.session import parallelism
 from riskloom.sources.tables import literal_table
 from tests.llm.corpus import ODD_ROWS, documents, id_text_counts, prose
 
@@ -89,5 +90,18 @@ def test_components_of_a_long_chain_a_hub_and_a_clique(spark, links_per_task):
     assert sorted(found) == sorted((node, root) for node, root in roots if node != root)
 
 
+def test_a_small_graph_is_spread_over_all_tasks(spark, monkeypatch):
+    chain = literal_table(spark, [(n + 1, n) for n in range(20)], "high int, low int")
+    map_in_arrow, n_tasks = type(chain).mapInArrow, []
+
+    def counted(links, *args):
+        n_tasks.append(links.rdd.getNumPartitions())
+        return map_in_arrow(links, *args)
+
+    monkeypatch.setattr(type(chain), "mapInArrow", counted)
+    assert sorted(connected_components(chain).collect()) == [(n + 1, 0) for n in range(20)]
+    assert min(n_tasks) >= parallelism(spark)
+
+
 def test_an_empty_table(spark):
     assert simhash.drop_near_duplicates(documents(spark, [])).isEmpty()
