@@ -92,9 +92,10 @@ def hilbert_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's secrets: counts and a digest of the patterns' spans, and all spans."""
+    """Each document's secrets: counts and a digest of the patterns' matches, and all spans."""
     docs = _texts(spark, sf_dir)
-    scanned = secret_scan.scan_secrets(docs, secret_scan.fit_secret_tagger(docs))
+    tagger = secret_scan.fit_secret_tagger(docs)
+    scanned = secret_scan.scan_secrets(docs, tagger, whole_matches=True)
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))

@@ -97,15 +97,16 @@ def fit_on_examples(
     return ChainCrf.fit(tokens.features, 2**FEATURE_BITS, tokens.closing, tags, settings)
 
 
-def scan_secrets(docs: DataFrame, tagger: ChainCrf) -> DataFrame:
+def scan_secrets(docs: DataFrame, tagger: ChainCrf, whole_matches: bool = False) -> DataFrame:
     """Add ``secrets``, an array of ``(kind, start, end)`` that is empty for a null or empty text.
 
     Each pattern gives its leftmost matches that do not overlap, and the tagger adds its own spans
     as ``crf``, so spans of different kinds may overlap. They are ordered by start, and then by kind
-    as in ``PATTERNS`` with the tagger last.
+    as in ``PATTERNS`` with the tagger last. An assignment's span is its value, or with
+    ``whole_matches`` everything from its keyword on.
     """
     secrets = per_text(
-        lambda texts: pa.array(find_secrets(tagger, texts), _SPANS),
+        lambda texts: pa.array(find_secrets(tagger, texts, whole_matches), _SPANS),
         "array<struct<kind: string, start: int, end: int>>",
     )
     return docs.withColumn("secrets", secrets)
@@ -118,9 +119,11 @@ def redact_secrets(docs: DataFrame, tagger: ChainCrf, placeholder: str = "[SECRE
     return recounted(unpacked(rows, {"text": text}))
 
 
-def find_secrets(tagger: ChainCrf, texts: list[str]) -> list[list[Secret]]:
+def find_secrets(
+    tagger: ChainCrf, texts: list[str], whole_matches: bool = False
+) -> list[list[Secret]]:
     """The secrets of a few texts, as ``scan_secrets`` finds them inside a task."""
-    found, tokens = _match_patterns(texts), Tokens(texts)
+    found, tokens = _match_patterns(texts, whole_matches), Tokens(texts)
     tags = tagger.decode(tokens.features, tokens.closing)
     continues = (tags == INSIDE) & (np.roll(tags, 1) != OUTSIDE)
     firsts = (tags != OUTSIDE) & ~continues
@@ -130,14 +133,15 @@ def find_secrets(tagger: ChainCrf, texts: list[str]) -> list[list[Secret]]:
     return [sorted(secrets, key=lambda secret: secret.start) for secrets in found]
 
 
-def _match_patterns(texts: list[str]) -> list[list[Secret]]:
+def _match_patterns(texts: list[str], whole_matches: bool = False) -> list[list[Secret]]:
     found, column = [[] for _ in texts], pa.array(texts, pa.large_string())
     for kind, (expression, group, min_length) in PATTERNS.items():
         # Arrow's automaton rules most texts out far faster than Python could search them.
         for number in pc.indices_nonzero(pc.match_substring_regex(column, expression)).to_pylist():
             matches = re.finditer(expression, texts[number], re.ASCII)
-            spans = (match.span(group) for match in matches)
-            found[number] += [Secret(kind, a, b) for a, b in spans if b - a >= min_length]
+            kept = (match for match in matches if len(match[group]) >= min_length)
+            spans = (match.span(0 if whole_matches else group) for match in kept)
+            found[number] += [Secret(kind, *span) for span in spans]
     return found
 
 

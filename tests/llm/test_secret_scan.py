@@ -1,12 +1,13 @@
 """The secret scan. Every key and password here is made up for the tests and opens nothing."""
 
+from hashlib import sha256
 from itertools import product
 from random import Random
 
 import numpy as np
 import pytest
 
-from riskloom.llm import secret_scan
+from riskloom.llm import queries, secret_scan
 from riskloom.llm.crf import OUTSIDE, ChainCrf
 from riskloom.llm.secret_examples import training_texts
 from tests.llm.corpus import ODD_ROWS, carried_rows, documents, id_text_counts, prose
@@ -75,6 +76,22 @@ def test_patterns(tagger, text, expected):
     assert [secret for secret in found if secret.kind != "crf"] == expected
 
 
+def test_the_query_reports_whole_matches(spark, tagger, tmp_path, monkeypatch):
+    monkeypatch.setattr(secret_scan, "fit_secret_tagger", lambda _: tagger)
+    expected = {
+        f'\U0001f600 TOKEN = "{HEX}"': "assign:2:43,hex:11:43",
+        "password=1234567 my_api_key:AKIAABCDEFGHIJ12": "assign:20:44,access:28:44",
+        None: "",
+    }
+    documents(spark, list(enumerate(expected))).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = sorted(queries.secret_spans(spark, str(tmp_path)).collect())
+    for row, base in zip(rows, expected.values(), strict=True):
+        counts = [base.count(kind) for kind in ("assign", "access", "hex")]
+        assert [row.n_assign, row.n_access, row.n_hex] == counts
+        assert row.base_sha256 == sha256(base.encode()).hexdigest()
+        assert ",".join(span for span in row.spans.split(",") if "crf" not in span) == base
+
+
 def test_the_tagger_finds_unseen_secrets_to_the_character(tagger):
     excerpts = [prose(Random(n), 40) for n in range(1000, 1200)]
     texts, planted = zip(*training_texts(excerpts, 1500, seed=7))
