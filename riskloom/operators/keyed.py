@@ -50,7 +50,9 @@ class KeySet:
         leading = F.col(columns[0])
         size, lowest, highest = self.rows.agg(F.count("*"), F.min(leading), F.max(leading)).first()
         self.is_small = size <= MAX_BROADCAST_KEYS
-        self._side = F.broadcast(self.rows) if self.is_small else self.rows
+        # Left to itself, Spark would broadcast millions of keys because their file is small.
+        self._strategy = "broadcast" if self.is_small else "merge"
+        self._side = self.rows.hint(self._strategy)
         self._bounds, self._in_range = (lowest, highest), leading.between(lowest, highest)
 
     def matching(self, table: DataFrame, spread_by: Sequence[str] = ()) -> DataFrame:
@@ -65,7 +67,8 @@ class KeySet:
             return rows.join(self._side, self.columns, "left_semi")
         salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
         copies = self.rows.withColumn("_salt", F.explode(F.lit(list(range(SALTS)))))
-        return salted.join(copies, [*self.columns, "_salt"], "left_semi").drop("_salt")
+        kept = salted.join(copies.hint(self._strategy), [*self.columns, "_salt"], "left_semi")
+        return kept.drop("_salt")
 
     def others(self, table: DataFrame) -> DataFrame:
         """The rows of ``table`` that have none of the keys."""

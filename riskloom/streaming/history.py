@@ -49,7 +49,8 @@ def bureau_balance_feature_stream(
 
     def refresh_owners(changed_loans: DataFrame, delivery: str) -> DataFrame:
         their_owners = owners.look_up(KeySet(changed_loans, BUREAU_LOAN))
-        loans.upsert(delivery, changed_loans.join(their_owners, BUREAU_LOAN))
+        # Both sides grow with the batch, so neither may be gathered for a broadcast.
+        loans.upsert(delivery, changed_loans.join(their_owners.hint("merge"), BUREAU_LOAN))
         return BUREAU_BALANCE.apply(loans.look_up(KeySet(loans.delivered(delivery), APPLICANT)))
 
     schema = bureau_balance_features(loan_history, bureau).schema

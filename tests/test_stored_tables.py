@@ -101,6 +101,17 @@ def test_a_hot_owner_is_salted_and_combined_before_its_shuffle(
     assert rows_of(per_owner)[:2] == [(0, 30), (1, 1)]
 
 
+def test_too_many_keys_are_not_broadcast_however_small_their_file(spark, monkeypatch, capsys):
+    monkeypatch.setattr(keyed, "MAX_BROADCAST_KEYS", 4)
+    loans = spark.range(100).selectExpr("id % 20 AS owner", "id")
+    keys = keyed.KeySet(loans.where("owner < 5"), "owner")
+    picked = [keys.matching(loans), keys.matching(loans, spread_by=["id"]), keys.others(loans)]
+    for rows in picked:
+        rows.explain()
+        assert "Broadcast" not in capsys.readouterr().out
+    assert [rows.count() for rows in picked] == [25, 25, 75]
+
+
 def test_too_many_keys_to_broadcast_still_thin_a_table_out(spark, monkeypatch):
     monkeypatch.setattr(keyed, "MAX_BROADCAST_KEYS", 0)
     monkeypatch.setattr(keyed, "MAX_STRETCHES", 20)
