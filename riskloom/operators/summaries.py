@@ -5,15 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from riskloom.functions.columns import aggregate, numeric_columns, text_columns
-from riskloom.functions.expressions import array_of, as_double, clipped, indicator, quoted
+from riskloom.functions.expressions import array_of, as_double, clipped, quoted
 from riskloom.operators.melt import at_position, melt, melt_stored, per_position
 
 NUMERIC, CATEGORICAL = "numeric", "categorical"
 ANCHOR_ROWS = 200
 
-_N = "double(count(value))"
+_N = "double(sum(n))"
 _SKEW_CORRECTION = f"sqrt({_N} * ({_N} - 1)) / ({_N} - 2)"
-_VARIES = "min(value) < max(value)"
+_VARIES = "min(low) < max(high)"
 
 _STATISTICS = {
     "n_values": "count(value)",
@@ -24,6 +24,19 @@ _STATISTICS = {
     "only_small_codes": "coalesce(bool_and(value IN (0, 1, 2)), false)",
 }
 
+# Given a target, each cell feeds only these, and every statistic is derived from them.
+_PER_CLASS = {
+    "n_cells": "count(*)",
+    "n": "count(value)",
+    "low": "min(value)",
+    "high": "max(value)",
+    "total": "sum(value)",
+    **{f"n_at_{code}": f"sum(IF(value = {code}, 1D, 0D))" for code in (0, 1, 2)},
+    "gaps": "sum(gap)",
+    "variance": "var_pop(gap)",
+    "skewness": "coalesce(skewness(gap), 0)",
+}
+
 
 def column_summary(
     table: DataFrame, target: str | None = None, columns: Sequence[str] | None = None
@@ -55,7 +68,10 @@ def column_summary(
         return per_position(cells, labels, _STATISTICS)
     anchor = at_position(_anchors(table, values))
     shifted = cells.selectExpr("*", f"value - double({anchor}) AS gap")
-    return per_position(shifted, labels, _STATISTICS | _against(target))
+    whole = "OVER (PARTITION BY position)"
+    shift = f"try_divide(gaps, n) - try_divide(sum(gaps) {whole}, sum(n) {whole}) AS shift"
+    classes = aggregate(shifted, ["position", target], _PER_CLASS).selectExpr("*", shift)
+    return per_position(classes, labels, _over_classes(target))
 
 
 def _anchors(table: DataFrame, values: Sequence[str]) -> list[float]:
@@ -68,22 +84,38 @@ def _anchors(table: DataFrame, values: Sequence[str]) -> list[float]:
     return [found.get(at) or 0.0 for at in range(len(values))]
 
 
-def _against(target: str) -> dict[str, str]:
-    statistics = {}
+def _over_classes(target: str) -> dict[str, str]:
+    """The statistics from ``_PER_CLASS`` and each class mean's ``shift`` from the column's."""
+
+    def mean(amount: str, weight: str = "n", among: str = f"{target} IS NOT NULL") -> str:
+        counted = f"IF({among}, {weight}, NULL)"
+        return f"try_divide(sum({counted} * ({amount})), sum({counted}))"
+
+    statistics = {
+        "n_rows": "coalesce(sum(n_cells), 0)",
+        "n_values": "coalesce(sum(n), 0)",
+        "min_value": "min(low)",
+        "max_value": "max(high)",
+        "mean_value": "try_divide(sum(total), sum(n))",
+        "n_zeros": "coalesce(sum(bigint(n_at_0)), 0)",
+        "only_small_codes": "coalesce(sum(n_at_0 + n_at_1 + n_at_2) = nullif(sum(n), 0), false)",
+    }
     for level in (0, 1):
+        is_class = f"{target} = {level}"
         statistics |= {
-            f"mean_target{level}": f"avg(IF({target} = {level}, value, NULL))",
-            f"zero_share_target{level}": (
-                f"avg(IF({target} = {level}, {indicator('value = 0')}, NULL))"
-            ),
-            f"rate_at_{level}": f"avg(IF(value = {level}, {target}, NULL))",
+            f"mean_target{level}": f"max(IF({is_class}, try_divide(total, n), NULL))",
+            f"zero_share_target{level}": f"max(IF({is_class}, n_at_0 / n_cells, NULL))",
+            f"rate_at_{level}": mean(target, f"n_at_{level}"),
         }
-    rate = f"avg(IF(value IS NULL, NULL, {target}))"
-    spreads = f"sqrt(var_pop(gap) * {rate} * (1 - {rate}))"
-    pearson = clipped(f"try_divide(covar_pop(gap, {target}), {spreads})", -1.0, 1.0)
+    rate, variance = mean(target), mean("variance + shift * shift", among="true")
+    covariance = f"{mean(f'shift * {target}')} - {mean('shift')} * {rate}"
+    spreads = f"sqrt({variance} * {rate} * (1 - {rate}))"
+    pearson = clipped(f"try_divide({covariance}, {spreads})", -1.0, 1.0)
+    cubes = "skewness * pow(variance, 1.5D) + 3 * shift * variance + pow(shift, 3)"
+    skew = f"try_divide({mean(cubes, among='true')}, pow({variance}, 1.5D))"
     return statistics | {
         "target_corr": f"IF({_VARIES}, {pearson}, NULL)",
-        "skew": f"IF({_N} > 2 AND {_VARIES}, skewness(gap) * {_SKEW_CORRECTION}, NULL)",
+        "skew": f"IF({_N} > 2 AND {_VARIES}, {skew} * {_SKEW_CORRECTION}, NULL)",
     }
 
 

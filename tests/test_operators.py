@@ -163,3 +163,18 @@ def test_shifting_a_column_changes_neither_its_correlation_nor_its_skew(spark, m
     found = [*summary.target_corr, *matrix.toPandas().correlation]
     assert len(found) == 6 and min(found) > 0.1
     assert np.ptp(found) < 1e-12 and np.ptp(summary["skew"]) < 1e-12
+
+
+def test_statistics_against_the_target_come_from_few_sums_per_class(spark, capsys):
+    rows = [(0, 0.0), (0, 1.0), (0, 7.0), (0, None), (1, 1.0), (1, 4.0), (1, 9.0), (1, 1.0)]
+    table = literal_table(spark, rows, "target int, x double")
+    summary = column_summary(table, "target", ["x"])
+    summary.explain()
+    per_cell = [line for line in capsys.readouterr().out.splitlines() if "partial_" in line][-1]
+    assert per_cell.count("partial_") <= 11
+
+    found, known = summary.first(), table.toPandas()
+    assert (found.n_rows, found.n_values, found.n_zeros) == (8, 7, 1)
+    assert (found.zero_share_target0, found.mean_target1, found.rate_at_1) == (0.25, 3.75, 2 / 3)
+    expected = pytest.approx([known.x.corr(known.target), known.x.skew()], abs=1e-12)
+    assert [found.target_corr, found.skew] == expected
