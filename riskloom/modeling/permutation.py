@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.batches import per_batch
 from riskloom.functions.expressions import falling_rank, literal
-from riskloom.modeling.evaluation import risk_steps, roc_auc
+from riskloom.modeling.array_auc import roc_auc_by_element, slice_starts
 from riskloom.modeling.model import DefaultModel
 from riskloom.modeling.preparation import FEATURE_VALUES
 from riskloom.modeling.split import SEED
@@ -32,8 +32,9 @@ def permutation_importance(model: DefaultModel, matrix: DataFrame, seed: int = S
     variants = with_donors(matrix, seed).withColumn(
         "variants", per_batch(rescore, "array<double>", FEATURE_VALUES, "donor_values")
     )
-    scored = variants.selectExpr(TARGET, "posexplode_outer(variants) AS (position, risk)")
-    aucs = roc_auc(risk_steps(scored), ["", *(model.features[feature] for feature in used)])
+    starts = slice_starts(model.score(matrix), "log_odds", matrix.count())
+    names = ["", *(model.features[feature] for feature in used)]
+    aucs = roc_auc_by_element(variants, "variants", names, starts)
 
     positions = {feature: position for position, feature in enumerate(used, 1)}
     wanted = [(name, positions.get(feature, 0)) for feature, name in enumerate(model.features)]
@@ -72,25 +73,30 @@ def log_odds_with_each_swap(
 ) -> np.ndarray:
     """The rows' log-odds, then the same with each of ``features`` alone taken from the donor.
 
-    A swap can move a row to another leaf only if the feature is tested on the row's own path, so a
-    tree is walked once per level and not once per feature.
+    A swap can move a row to another leaf only if the donor's value turns it off its own path, so
+    a tree is walked again only from such turns and not once per feature.
     """
     rows = np.arange(own.shape[1])
     log_odds, changes = np.zeros(len(rows)), np.zeros(own.shape)
+    both = np.stack([own, donor])
     for tree in trees:
-        leaves = tree.leaves(own)
-        log_odds += tree.leaf_values[leaves]
-        swapped_above = []
+        leaves, starts = tree.leaves(own), tree.features * len(rows)
+        own_values = tree.leaf_values.take(leaves)
+        log_odds += own_values
+        turned_by = []
         for level in range(tree.depth):
-            nodes = ((leaves + len(tree.leaf_values)) >> (tree.depth - level)) - 1
-            swapped = tree.features[nodes]
-            for _ in range(level, tree.depth):
-                tested = tree.features[nodes]
-                cells = tested * len(rows) + rows
-                values = np.where(tested == swapped, donor.take(cells), own.take(cells))
-                nodes = 2 * nodes + 1 + (values > tree.thresholds[nodes])
-            change = tree.leaf_values[nodes - len(tree.features)] - tree.leaf_values[leaves]
-            is_first_test = np.all([swapped != earlier for earlier in swapped_above], axis=0)
-            changes[swapped, rows] += change * is_first_test
-            swapped_above.append(swapped)
+            children = ((leaves + len(tree.leaf_values)) >> (tree.depth - level - 1)) - 1
+            nodes = (children - 1) >> 1
+            swapped = starts.take(nodes)
+            nodes = 2 * nodes + 1 + (donor.take(swapped + rows) >= tree.thresholds.take(nodes))
+            turns = np.all([nodes != children, *(swapped != above for above in turned_by)], axis=0)
+            turned_by.append(np.where(turns, swapped, -1))
+            moved = np.flatnonzero(turns)
+            nodes, swapped = nodes.take(moved), swapped.take(moved)
+            for _ in range(level + 1, tree.depth):
+                tested = starts.take(nodes)
+                values = both.take((tested == swapped) * own.size + tested + moved)
+                nodes = 2 * nodes + 1 + (values >= tree.thresholds.take(nodes))
+            change = tree.leaf_values.take(nodes - len(tree.features)) - own_values.take(moved)
+            changes.ravel()[swapped + moved] += change
     return np.vstack([log_odds, log_odds + changes[list(features)]])
