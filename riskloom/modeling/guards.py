@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from riskloom.functions.columns import aggregate, numeric_columns
 from riskloom.functions.expressions import literal
+from riskloom.modeling.imputation import has_gap
 from riskloom.modeling.preparation import FEATURE_VALUES, TrainingData
 from riskloom.modeling.split import IS_TEST, IS_TRAIN
 from riskloom.sources.schemas import APPLICANT, TARGET
@@ -49,12 +50,14 @@ def _drift(split: str) -> str:
 
 def _per_applicant(data: TrainingData) -> DataFrame:
     """How often each applicant occurs in either split, and what their rows lack."""
+    # Spark interprets a lambda for every cell, so only rows that have a gap are counted through.
+    n_missing = f"size(filter({FEATURE_VALUES}, value -> value IS NULL OR isnan(value)))"
     in_matrix = data.matrix.selectExpr(
         APPLICANT,
         TARGET,
         "split",
         f"size({FEATURE_VALUES}) AS width",
-        f"size(filter({FEATURE_VALUES}, value -> value IS NULL OR isnan(value))) AS n_missing",
+        f"IF({has_gap(FEATURE_VALUES)}, {n_missing}, 0) AS n_missing",
     )
     counts = {
         "n_train": f"count_if({IS_TRAIN})",

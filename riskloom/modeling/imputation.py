@@ -51,14 +51,18 @@ def imputed_array(fills: Mapping[str, float]) -> str:
     return array_of(f"coalesce({as_double(name)}, {literal(fill)})" for name, fill in fills.items())
 
 
+def has_gap(values: str) -> str:
+    """SQL for whether an array of doubles is null or holds a null or NaN."""
+    return f"array_contains({values}, double('NaN')) IS NOT FALSE"
+
+
 def require_complete(table: DataFrame, values: str) -> DataFrame:
     """Make any job on the result fail at the first null or NaN in an array column.
 
     The test rides along with the rows, so it costs no pass of its own.
     """
-    has_gap = f"array_contains({values}, double('NaN')) IS NOT FALSE"
     failure = f"raise_error('a missing value remains in {values} after imputation')"
-    return derive(table, {values: f"IF({has_gap}, {failure}, {values})"})
+    return derive(table, {values: f"IF({has_gap(values)}, {failure}, {values})"})
 
 
 def history_roles(features: DataFrame) -> dict[str, list[str]]:
