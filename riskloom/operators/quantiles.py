@@ -38,7 +38,8 @@ class OrderStatistics:
 
 def magnitude_bucket(value: str, per_octave: int) -> str:
     """SQL for a bucket number that never falls as the value rises and needs no known range."""
-    step = f"floor((log2(abs(double({value}))) + {_LOWEST_OCTAVE}) * {per_octave})"
+    # Spark's log2 is this same quotient, but takes the logarithm of 2 anew for every value.
+    step = f"floor((ln(abs(double({value}))) / ln(2D) + {_LOWEST_OCTAVE}) * {per_octave})"
     return f"CASE WHEN {value} > 0 THEN {step} WHEN {value} < 0 THEN -{step} ELSE 0 END"
 
 

@@ -11,7 +11,7 @@ from riskloom.features.curated import CURATED_DROP_LIST, curate
 from riskloom.modeling.guards import MIN_TRAINING_ROWS
 from riskloom.modeling.preparation import TrainingData, prepare_training_data
 from riskloom.modeling.split import HELD_OUT_SHARE, StratifiedSplit
-from riskloom.session import concurrently
+from riskloom.session import concurrently, wide_rows
 from riskloom.sources.publishing import publication
 from riskloom.sources.scratch import materialize
 from riskloom.sources.tables import checked_sources, write_table
@@ -47,9 +47,11 @@ def _curated_and_split(
     spark: SparkSession, input_dir: str, drop_list: Iterable[str], held_out_share: float
 ) -> tuple[DataFrame, StratifiedSplit]:
     sources = checked_sources(spark, input_dir)
-    curated, split = concurrently(
-        spark,
-        lambda: materialize(curate(applicant_features(sources), drop_list)),
-        lambda: StratifiedSplit.fit(sources["application_train"], held_out_share=held_out_share),
-    )
+    applications = sources["application_train"]
+    with wide_rows(spark):
+        curated, split = concurrently(
+            spark,
+            lambda: materialize(curate(applicant_features(sources), drop_list)),
+            lambda: StratifiedSplit.fit(applications, held_out_share=held_out_share),
+        )
     return curated, split

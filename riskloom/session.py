@@ -3,8 +3,9 @@
 import pickle
 import re
 import socket
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from functools import cache
 from tempfile import TemporaryDirectory
@@ -16,14 +17,18 @@ from pyspark.sql import SparkSession
 from riskloom.errors import InputError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+METHOD_LIMIT_SETTING = "spark.sql.codegen.hugeMethodLimit"
 MAX_CONCURRENT_ACTIONS = 8
 
+# A generated method reaches this many bytes when it copies about forty columns.
+WIDE_METHOD_BYTES = 2500
+
 # No result depends on these settings. They suit wide tables and stream state that never expires.
 STARTUP_SETTINGS = {"spark.ui.enabled": "false", "spark.sql.codegen.cache.maxEntries": "1000"}
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # The JVM never compiles longer methods, so Spark had better not fuse a stage into one.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+    METHOD_LIMIT_SETTING: "8000",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -78,6 +83,27 @@ def parallelism(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
 
 
+@contextmanager
+def wide_rows(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark fuses no stage into a long method. No result depends on that.
+
+    The JVM runs one method that copies dozens of columns several times slower than the short ones
+    of separate operators. Only a block that lowered the session's limit puts it back.
+    """
+    chosen = spark.conf.get(METHOD_LIMIT_SETTING, None)
+    if chosen is not None and int(chosen) <= WIDE_METHOD_BYTES:
+        yield
+        return
+    spark.conf.set(METHOD_LIMIT_SETTING, WIDE_METHOD_BYTES)
+    try:
+        yield
+    finally:
+        if chosen is None:
+            spark.conf.unset(METHOD_LIMIT_SETTING)
+        else:
+            spark.conf.set(METHOD_LIMIT_SETTING, chosen)
+
+
 def broadcast_with_code(spark: SparkSession, value: object) -> Broadcast:
     """Send an object and this package's code behind it once per Python worker, not per task."""
     return spark.sparkContext.broadcast(_WithCode(value))
